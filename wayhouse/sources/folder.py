@@ -1,0 +1,49 @@
+"""Source tables that lie in one folder, each as ``<table>.parquet`` (a file or a folder of files)."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import date
+from functools import cache, partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wayhouse.sources.schemas import LOADED_ON, schema_of
+
+# Anything that gives the rows of a source table by name: a folder, a database, the staging views.
+Source = Callable[[str], DataFrame]
+
+
+def table_path(source_dir: str, table: str) -> str:
+    """Where a source table lies."""
+    return f"{source_dir.rstrip('/')}/{table}.parquet"
+
+
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Exactly the table's declared columns and types. A missing column is an error, not a null."""
+    return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in schema_of(table)))
+
+
+def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """All rows of a source table."""
+    return as_declared(spark.read.parquet(table_path(source_dir, table)), table)
+
+
+def folder_source(spark: SparkSession, source_dir: str) -> Source:
+    """The folder as a source. Each table's files are listed once, when it is first asked for."""
+    return cache(partial(read_table, spark, source_dir))
+
+
+def loaded_between(source: Source, after: date | None = None, through: date | None = None) -> Source:
+    """The rows that ``source`` received after one day and up to another; ``None`` leaves an end open."""
+
+    def read(table: str) -> DataFrame:
+        rows = source(table)
+        if after is not None:
+            rows = rows.where(F.col(LOADED_ON) > after)
+        if through is not None:
+            rows = rows.where(F.col(LOADED_ON) <= through)
+        return rows
+
+    return read
