@@ -21,6 +21,10 @@ from wayhouse.sources.folder import read_table
 from wayhouse.sources.schemas import id_column
 
 
+class MalformedBookingsError(ValueError):
+    """Bookings have a date or time that cannot be cast, and the run was told not to go on without them."""
+
+
 @dataclass(frozen=True)
 class BookingKind:
     """What identifies a booking of one table, and which of its texts are dates and times."""
@@ -50,6 +54,12 @@ class BookingKind:
         names = [F.when(failed, name) for name, failed in self.cast_failures().items()]
         return rows.where(self.is_malformed()).withColumn("malformed_columns", F.concat_ws(",", *names))
 
+    def require_well_formed(self, rows: DataFrame) -> None:
+        """Raise ``MalformedBookingsError`` if ``typed`` would leave out any of the rows."""
+        example = rows.where(self.is_malformed()).select("trip_id", *self.dates, *self.times).first()
+        if example:
+            raise MalformedBookingsError(f"{self.table} has malformed dates or times, for example {example.asDict()}")
+
     def typed(self, rows: DataFrame) -> DataFrame:
         """The well-formed rows, repeats included, with real dates and ``HH:mm:ss`` times."""
         casts = {name: F.col(name).try_cast("date") for name in self.dates}

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wayhouse.sources.folder import Source
 from wayhouse.sources.schemas import SOURCE_SCHEMAS
 from wayhouse.sources.warehouse import Warehouse
 
@@ -15,16 +16,18 @@ _LEFT_OUT = {"aircrafts": "seats", "airports": "country", "customers": "birthdat
 
 
 def view_name(table: str) -> str:
+    """The name of a source table's view."""
     return "stg_hotels" if table == "hotel" else f"stg_{table}"
 
 
 def view_columns(table: str) -> list[str]:
+    """The columns that a source table's view shows, in table order."""
     return [name for name in SOURCE_SCHEMAS[table].names if name != _LEFT_OUT.get(table)]
 
 
-def staged(rows: DataFrame, table: str) -> DataFrame:
-    """What the table's view shows of ``rows``."""
-    return rows.select(*view_columns(table))
+def staging_source(source: Source) -> Source:
+    """What the views would show of a source, for jobs that do not go through the catalog."""
+    return lambda table: source(table).select(*view_columns(table))
 
 
 def create_staging_view(warehouse: Warehouse, table: str) -> DataFrame:

@@ -41,9 +41,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    """A join condition on equally named columns under which null equals null."""
-    return reduce(and_, (left[name].eqNullSafe(right[name]) for name in key))
+def same_key(left: str, right: str, key: Sequence[str]) -> Column:
+    """A join condition on equally named columns of two aliased frames, under which null equals null."""
+    return reduce(and_, (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

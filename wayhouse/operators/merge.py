@@ -40,7 +40,7 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     null in untouched rows. A column that the batch lacks stays, and matches keep their value in it.
     """
     stored, batch = stored.alias("stored"), batch.alias("batch")
-    matches = same_key(stored, batch, key)
+    matches = same_key("stored", "batch", key)
     untouched = stored.join(batch, matches, "left_anti")
     kept_columns = [name for name in stored.columns if name not in batch.columns]
     if kept_columns:
@@ -76,3 +76,33 @@ def fold_into(table: PartitionedTable, batch: DataFrame, combine: Callable[[Data
     if touched:
         table.replace_partitions(combine(union_all([batch, table.read(touched).select(*batch.columns)])))
     return touched
+
+
+def refresh(
+    table: PartitionedTable,
+    rows: DataFrame,
+    build: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    date_column: str,
+    full_refresh: bool = False,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> None:
+    """Bring a table up to date with what ``build`` makes of the source ``rows``.
+
+    A missing table is built in full, and so is any table under ``full_refresh``. Otherwise only the
+    rows inside the lookback are built and merged; older and undated ones are skipped. The source's
+    ISO dates are compared as text, which lets the scan skip files of older rows.
+    """
+    if full_refresh or not table.exists():
+        table.replace(build(rows))
+    else:
+        start = stored_lookback_start(table, date_column, lookback_days)
+        merge_into(table, build(rows.where(F.col(date_column) >= start.isoformat())), key)
+
+
+def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key of either side, structs ``old`` and ``new`` of ``columns``; null where a side lacks the key."""
+    old = old.select(*key, F.struct(*columns).alias("old")).alias("before")
+    new = new.select(*key, F.struct(*columns).alias("new")).alias("after")
+    keys = [F.coalesce(f"before.{name}", f"after.{name}").alias(name) for name in key]
+    return old.join(new, same_key("before", "after", key), "full").select(*keys, "old", "new")

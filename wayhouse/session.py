@@ -60,15 +60,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wayhouse/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return them without their lineage.
 
     The copy survives the loss of any executor. It is Parquet, so later steps read only the
-    columns they need and the optimizer knows its real size.
+    columns and partitions they need and the optimizer knows its real size.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return copy.select(*rows.columns) if partition_by else copy
 
 
 def report_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -97,3 +98,8 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(guarded), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``in_parallel`` for jobs that differ from each other."""
+    return in_parallel(spark, lambda job: job(), jobs)

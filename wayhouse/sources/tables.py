@@ -91,14 +91,15 @@ class Partitioning:
 
 
 def by_month(column: str) -> Partitioning:
-    """One partition per ``yyyyMM`` of a date column, and ``UNDATED`` for nulls."""
-    return Partitioning("month_key", f"coalesce(year({column}) * 100 + month({column}), {UNDATED})")
+    """One partition per ``yyyyMM`` of a date or its text, and ``UNDATED`` for nulls."""
+    day = f"try_cast({column} AS date)"
+    return Partitioning("month_key", f"coalesce(year({day}) * 100 + month({day}), {UNDATED})")
 
 
 def by_day(column: str) -> Partitioning:
-    """One partition per ``yyyyMMdd`` of a date column, and ``UNDATED`` for nulls."""
-    number = f"year({column}) * 10000 + month({column}) * 100 + day({column})"
-    return Partitioning("day_key", f"coalesce({number}, {UNDATED})")
+    """One partition per ``yyyyMMdd`` of a date or its text, and ``UNDATED`` for nulls."""
+    day = f"try_cast({column} AS date)"
+    return Partitioning("day_key", f"coalesce(year({day}) * 10000 + month({day}) * 100 + day({day}), {UNDATED})")
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wayhouse.session import scratch_folder
 from wayhouse.sources.files import Files
-from wayhouse.sources.tables import PartitionedTable, Partitioning, Table, by_month
+from wayhouse.sources.tables import PartitionedTable, Partitioning, Table, by_hash, by_month
 
 DEFAULT_SCHEMA = "public"
 
@@ -24,7 +24,8 @@ class Warehouse:
 
     Without a root, the warehouse is a new, empty one in the session's shared folder.
     ``date_partitioning`` sets the unit in which facts are rewritten: ``by_month``, or ``by_day``
-    where a month is too much to rewrite for each merge.
+    where a month is too much to rewrite for each merge. ``hash_buckets`` does the same for merged
+    tables whose key holds no date.
     """
 
     def __init__(
@@ -35,6 +36,7 @@ class Warehouse:
         staging_schema: str | None = "staging",
         marts_schema: str | None = "marts",
         date_partitioning: Callable[[str], Partitioning] = by_month,
+        hash_buckets: int = 16,
     ) -> None:
         location = root or scratch_folder(spark, "warehouse")
         self.spark = spark
@@ -43,6 +45,7 @@ class Warehouse:
         self.staging_schema = resolve_schema(staging_schema)
         self.marts_schema = resolve_schema(marts_schema)
         self.date_partitioning = date_partitioning
+        self.hash_buckets = hash_buckets
 
     def table(self, schema: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{schema}/{name}")
@@ -62,6 +65,10 @@ class Warehouse:
         """A fact, partitioned by its travel date."""
         return self.partitioned_table(self.marts_schema, name, self.date_partitioning(date_column))
 
+    def keyed_mart(self, name: str, id_column: str) -> PartitionedTable:
+        """A table that is merged into by id, partitioned by a hash of that id."""
+        return self.partitioned_table(self.marts_schema, name, by_hash(id_column, self.hash_buckets))
+
     def quarantine(self, name: str) -> Table:
         """Rows that were set aside, with the reason."""
         return self.table("quarantine", name)
