@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME_PATTERN = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
+DURATION_PATTERN = r"\A(?:([0-9]{1,3})h )?([0-9]{1,4})m?\z"
 
 # The zone whose wall clock the audit columns show.
 AUDIT_ZONE = "Asia/Jakarta"
@@ -55,6 +56,12 @@ def epoch_seconds(date_column: str, time_column: str) -> Column:
     return F.unix_date(date_column).cast("bigint") * SECONDS_PER_DAY + hour_of(time_column) * 3600 + minute * 60 + second
 
 
+def duration_minutes(column: str) -> Column:
+    """The minutes of a duration written ``135`` or ``2h 15m``; null for any other text."""
+    hours, minutes = (F.regexp_extract(column, DURATION_PATTERN, group).try_cast("int") for group in (1, 2))
+    return 60 * F.zeroifnull(hours) + minutes
+
+
 def day_or_night(hour: Column) -> Column:
     """``Day`` from 06:00 to 17:59, ``Night`` at other hours, null without an hour."""
     return F.when(hour.between(FIRST_DAY_HOUR, LAST_DAY_HOUR), "Day").when(hour.isNotNull(), "Night")

@@ -63,6 +63,15 @@ def merge_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) ->
     table.replace_partitions(upsert(table.read(most_copies), batch, key) if table.exists() else batch)
 
 
+def replace_groups(table: PartitionedTable, rows: DataFrame, group: Sequence[str]) -> None:
+    """Put ``rows`` in place of all stored rows of their groups. The group has to determine the partition."""
+    if not table.exists():
+        table.replace(rows)
+        return
+    rows = materialize(rows, "groups")
+    table.replace_partitions(upsert(table.read(table.partitions_of(rows)), rows, group))
+
+
 def fold_into(table: PartitionedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
     """Replace the partitions that a batch touches by ``combine`` of their rows and the batch's.
 
