@@ -128,8 +128,10 @@ def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:
             for model, cells in entries.items()
         ]
     )
-    counted = values.groupBy("test", "value").agg(
-        F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent")
+    counted = (
+        values.where(F.col("value").isNotNull())
+        .groupBy("test", "value")
+        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent"))
     )
     by_kind = [
         F.when(
