@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 
 from wayhouse.defaults import REPORTING_DAY
 from wayhouse.functions.money import AMOUNT, GRAND_AMOUNT, or_zero, ratio, total, total_or_zero
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import completed_years, month_start, parse_date
-from wayhouse.models.bookings import FLIGHTS, STAYS, BookingKind, read_bookings, read_flights, read_master
+from wayhouse.models.bookings import FLIGHTS, STAYS, BookingKind, read_bookings, read_current, read_flights, read_master
 from wayhouse.operators.ranking import equal_tile, exact_quantiles, with_positions
 from wayhouse.session import materialize
-from wayhouse.sources.folder import read_table
+from wayhouse.sources.inputs import SourceLike, read_table
 
 TOP_SCORE = 5
 AGE_BAND_YEARS = 10
 GREATEST_AGE = 110
 
 
-def customer_spend_segments(spark: SparkSession, source_dir: str, *, segments: int = 4) -> DataFrame:
+def customer_spend_segments(spark: SparkSession, source: SourceLike, *, segments: int = 4) -> DataFrame:
     """Customers in segments of equal size by total spend, 1 being the highest; ties go to the lower id."""
 
     def spend_on(kind: BookingKind) -> Column:
         return total_or_zero(F.when(F.col("product") == kind.product, F.col("price"))).alias(f"{kind.product}_spend")
 
     spend = (
-        read_bookings(spark, source_dir)
-        .dropna(subset="customer_id")
+        read_bookings(spark, source)
+        .where(filled("customer_id"))
         .groupBy("customer_id")
         .agg(spend_on(FLIGHTS), spend_on(STAYS))
         .withColumn("total_spend", (F.col("flight_spend") + F.col("hotel_spend")).cast(GRAND_AMOUNT))
@@ -37,14 +38,14 @@ def customer_spend_segments(spark: SparkSession, source_dir: str, *, segments: i
     return ranked.select(*spend.columns, equal_tile(segments).alias("segment"))
 
 
-def customer_rfm_scores(spark: SparkSession, source_dir: str, *, reporting_day: date = REPORTING_DAY) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: SourceLike, *, reporting_day: date = REPORTING_DAY) -> DataFrame:
     """Scores from 1 to 5 for how recently, how often and for how much each customer has travelled.
 
     A customer earns a point for every full fifth of all customers who are strictly worse. That is the
     same as lying above a quintile, so twelve exact quintiles take the place of three rankings.
     """
     customers = (
-        read_bookings(spark, source_dir)
+        read_bookings(spark, source)
         .where(F.col("customer_id").isNotNull() & (F.col("travel_date") <= reporting_day))
         .groupBy("customer_id")
         .agg(
@@ -54,7 +55,11 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str, *, reporting_day:
         )
     )
     customers = materialize(customers, "rfm")
-    merits = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("trips"), "monetary_score": F.col("spend")}
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("trips"),
+        "monetary_score": F.col("spend"),
+    }
     values = customers.select(*(merit.cast(AMOUNT).alias(score) for score, merit in merits.items()))
     fifths = {f"cut_{n}": (n, TOP_SCORE) for n in range(1, TOP_SCORE)}
     quintiles = exact_quantiles(values.unpivot([], list(merits), "score", "merit"), "merit", ["score"], fifths)
@@ -67,12 +72,12 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str, *, reporting_day:
     )
 
 
-def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Of the customers who first travelled in a month, how many travel in each month from then on."""
     # A customer's set holds each calendar month once, whatever the number of bookings.
     active = (
-        read_bookings(spark, source_dir)
-        .dropna(subset=["customer_id", "travel_date"])
+        read_bookings(spark, source)
+        .where(filled("customer_id", "travel_date"))
         .groupBy("customer_id")
         .agg(F.collect_set(month_start("travel_date")).alias("months"))
         .withColumn("cohort_month", F.array_min("months"))
@@ -86,17 +91,17 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def passenger_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+def passenger_demographics(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Flights and revenue by the customer's country, gender and decade of age on the day of departure.
 
     Flights are added up per customer and day before the join, which leaves an agency one row a day.
     """
     days = (
-        read_flights(spark, source_dir, "customer_id", "departure_date", "price")
+        read_flights(spark, source, "customer_id", "departure_date", "price")
         .groupBy("customer_id", "departure_date")
         .agg(F.count("*").alias("bookings"), F.sum("price").alias("price"))
     )
-    customers = read_master(spark, source_dir, "customers", "customer_gender", "customer_country", "birthdate")
+    customers = read_master(spark, source, "customers", "customer_gender", "customer_country", "birthdate")
     age = F.col("age")
     band = F.when(age.between(0, GREATEST_AGE), age - age % AGE_BAND_YEARS)
     return (
@@ -107,11 +112,11 @@ def passenger_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def customer_travel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_travel_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     """One row for every known customer, booked or not: counts, spend, first and last travel, favourites."""
-    known = read_table(spark, source_dir, "customers").select("customer_id").dropna().distinct()
-    flights = travel_habits(spark, source_dir, FLIGHTS, "airline_id").alias("flight")
-    stays = travel_habits(spark, source_dir, STAYS, "hotel_id").alias("stay")
+    known = read_table(spark, source, "customers").select("customer_id").dropna().distinct()
+    flights = travel_habits(spark, source, FLIGHTS, "airline_id").alias("flight")
+    stays = travel_habits(spark, source, STAYS, "hotel_id").alias("stay")
     return (
         known.join(flights, "customer_id", "left")
         .join(stays, "customer_id", "left")
@@ -128,15 +133,15 @@ def customer_travel_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def travel_habits(spark: SparkSession, source_dir: str, kind: BookingKind, choice: str) -> DataFrame:
+def travel_habits(spark: SparkSession, source: SourceLike, kind: BookingKind, choice: str) -> DataFrame:
     """Per customer: ``bookings``, ``spend``, ``first_travel``, ``last_travel`` and ``favourite``.
 
     The favourite is the most frequent value of the column ``choice``; ties go to the least.
     """
-    bookings = kind.current(read_table(spark, source_dir, kind.table), ["customer_id", choice, kind.travel_date, "price"])
+    bookings = read_current(spark, source, kind, "customer_id", choice, kind.travel_date, "price")
     preference = F.when(F.col(choice).isNotNull(), F.struct(-F.col("bookings"), choice))
     return (
-        bookings.dropna(subset="customer_id")
+        bookings.where(filled("customer_id"))
         .groupBy("customer_id", choice)
         .agg(
             F.count("*").alias("bookings"),

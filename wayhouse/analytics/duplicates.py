@@ -13,6 +13,7 @@ from wayhouse.models.bookings import read_master
 from wayhouse.operators.joins import salted_join
 from wayhouse.operators.similarity import one_edit_apart
 from wayhouse.session import materialize
+from wayhouse.sources.inputs import SourceLike
 
 # What the source enters when a birthdate is not known.
 PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
@@ -32,14 +33,14 @@ def with_comparable_identity(customers: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_customer_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_customer_pairs(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Pairs of ids with the same birthdate and family name, and first names at most one edit apart.
 
     Distinct names are matched first and only then turned into ids, so no pair of customers is formed
     unless it is reported.
     """
     block = ["born", "family"]
-    people = with_comparable_identity(read_master(spark, source_dir, "customers"))
+    people = with_comparable_identity(read_master(spark, source, "customers"))
     people = materialize(people.select(*block, "first", "customer_id"), "people").dropna()
     shared = people.groupBy(*block, "first").agg(F.count("*").alias("ids")).where("ids > 1")
     names = one_edit_apart(people, block, "first").withColumn("name_distance", F.lit(1))

@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.sketches import distinct_estimate, distinct_sketch
 from wayhouse.functions.temporal import parse_date
 from wayhouse.models.bookings import BOOKING_KINDS, FLIGHTS, ROUTE, read_flights
 from wayhouse.operators.joins import union_all
-from wayhouse.sources.folder import read_table
+from wayhouse.sources.inputs import SourceLike, read_table
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's position is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2000
 
 
-def approx_route_travellers(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_route_travellers(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Distinct travellers, companions included, per route, per origin and overall, to about 1%.
 
     The rows are sketched once, per route; the wider levels merge those sketches.
     """
-    rows = read_table(spark, source_dir, FLIGHTS.table).select(*ROUTE, "customer_id").dropna()
+    rows = read_table(spark, source, FLIGHTS.table).select(*ROUTE, "customer_id").dropna()
     routes = rows.groupBy(*ROUTE).agg(F.count("*").alias("rows"), distinct_sketch("customer_id").alias("sketch"))
     levels = routes.rollup(*ROUTE).agg(
         F.get(F.lit(["route", "origin", "total"]), F.bit_count(F.grouping_id())).alias("group_level"),
@@ -31,23 +32,23 @@ def approx_route_travellers(spark: SparkSession, source_dir: str) -> DataFrame:
     return levels.select("group_level", *ROUTE, "row_count", "travellers")
 
 
-def approx_fare_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_fare_quantiles(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The median, 90th and 99th percentile fare per airline and class, each a price that was really paid."""
-    flights = read_flights(spark, source_dir, "airline_id", "travel_class", "price").dropna(subset="price")
+    flights = read_flights(spark, source, "airline_id", "travel_class", "price").where(filled("price"))
     fares = F.percentile_approx("price", list(FARE_QUANTILES.values()), QUANTILE_ACCURACY)
     return flights.groupBy("airline_id", "travel_class").agg(
         F.count("*").alias("bookings"), *(fares[place].alias(name) for place, name in enumerate(FARE_QUANTILES))
     )
 
 
-def approx_active_customers_30d(spark: SparkSession, source_dir: str, *, days: int = 30) -> DataFrame:
+def approx_active_customers_30d(spark: SparkSession, source: SourceLike, *, days: int = 30) -> DataFrame:
     """For each travel date, the distinct customers who flew or checked in during the ``days`` up to it.
 
     The rows are sketched once, per date; each sketch is then handed to the dates that look back at it.
     """
     rows = union_all(
         [
-            read_table(spark, source_dir, kind.table).select("customer_id", parse_date(kind.travel_date).alias("day"))
+            read_table(spark, source, kind.table).select("customer_id", parse_date(kind.travel_date).alias("day"))
             for kind in BOOKING_KINDS
         ]
     )
@@ -61,5 +62,5 @@ def approx_active_customers_30d(spark: SparkSession, source_dir: str, *, days: i
             F.sum(F.when(F.col("day") == F.col("travel_date"), F.col("rows"))).alias("row_count"),
             distinct_estimate("sketch").alias("active_customers"),
         )
-        .dropna(subset="row_count")
+        .where(filled("row_count"))
     )

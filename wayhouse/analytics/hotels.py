@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayhouse.functions.money import ratio
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import month_start, nights_booked
 from wayhouse.models.bookings import STAYS, read_master, read_stays
 from wayhouse.operators.baskets import frequent_pairs
 from wayhouse.operators.joins import Lookup
 from wayhouse.session import materialize
-from wayhouse.sources.folder import read_table
+from wayhouse.sources.inputs import SourceLike, read_table
 
 
-def hotel_occupancy_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def hotel_occupancy_daily(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Rooms taken, arrivals and rooms with breakfast per hotel and night.
 
     A stay is two events, a room taken and a room given back, however long it lasts. Their running
     total per hotel holds until the next event, and only that total is spread over the nights.
     """
-    stays = _overnight_stays(spark, source_dir, "hotel_id", "breakfast_included").dropna(subset="hotel_id")
+    stays = _overnight_stays(spark, source, "hotel_id", "breakfast_included").where(filled("hotel_id"))
     change = F.col("change")
     days = (
         stays.selectExpr("*", "stack(2, check_in_date, 1, check_out_date, -1) AS (day, change)")
@@ -45,9 +46,9 @@ def hotel_occupancy_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def city_room_rate_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def city_room_rate_monthly(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Room nights, revenue and average daily rate per city and month. A price is shared equally by its nights."""
-    stays = _overnight_stays(spark, source_dir, "hotel_id", "price").dropna(subset="price")
+    stays = _overnight_stays(spark, source, "hotel_id", "price").where(filled("price"))
     months = F.sequence(month_start("check_in_date"), F.date_sub("check_out_date", 1), F.expr("INTERVAL 1 MONTH"))
     nights_in_month = F.datediff(
         F.least("check_out_date", F.add_months("stay_month", 1)), F.greatest("check_in_date", "stay_month")
@@ -59,26 +60,26 @@ def city_room_rate_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum(nights_in_month).alias("room_nights"),
             F.sum(ratio(F.col("price") * nights_in_month, nights_booked())).alias("revenue"),
         )
-        .join(read_master(spark, source_dir, "hotel", "city", "country"), "hotel_id", "left")
+        .join(read_master(spark, source, "hotel", "city", "country"), "hotel_id", "left")
         .groupBy("country", "city", "stay_month")
         .agg(F.sum("room_nights").alias("room_nights"), F.sum("revenue").alias("revenue"))
         .withColumn("avg_daily_rate", ratio("revenue", "room_nights"))
     )
 
 
-def stay_length_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
+def stay_length_by_score(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Mean and median nights and the price per night, by whole hotel score and with or without breakfast.
 
     The median is exact. It is taken from the number of stays of each length, of which there are few.
     """
     lengths = (
-        _overnight_stays(spark, source_dir, "hotel_id", "price", "breakfast_included")
+        _overnight_stays(spark, source, "hotel_id", "price", "breakfast_included")
         .groupBy("hotel_id", "breakfast_included", nights_booked().alias("nights"))
         .agg(F.count("*").alias("stays"), F.count("price").alias("priced_stays"), F.sum("price").alias("price"))
     )
     band = F.when(F.col("hotel_score").between(1, 5), F.floor("hotel_score")).cast("int")
     return (
-        lengths.join(read_master(spark, source_dir, "hotel", "hotel_score"), "hotel_id", "left")
+        lengths.join(read_master(spark, source, "hotel", "hotel_score"), "hotel_id", "left")
         .groupBy(band.alias("score_band"), "breakfast_included")
         .agg(
             F.sum("stays").alias("stays"),
@@ -89,14 +90,14 @@ def stay_length_by_score(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def overlapping_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+def overlapping_stays(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Stays that begin before an earlier stay of the same customer has ended, and by how many nights.
 
     A customer's earlier days are summed up as one latest check-out per day, and only the stays of one
     day are put in order, by trip. An agency's stays are thereby spread over its days.
     """
-    stays = _overnight_stays(spark, source_dir, "trip_id", "customer_id", "hotel_id")
-    stays = stays.where(F.col("customer_id").isNotNull())
+    stays = _overnight_stays(spark, source, "trip_id", "customer_id", "hotel_id")
+    stays = stays.where(filled("customer_id"))
     day = ["customer_id", "check_in_date"]
     before = (Window.unboundedPreceding, -1)
     earlier_days = Window.partitionBy("customer_id").orderBy("check_in_date").rowsBetween(*before)
@@ -113,15 +114,15 @@ def overlapping_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def destination_affinity(spark: SparkSession, source_dir: str, *, min_customers: int = 3) -> DataFrame:
+def destination_affinity(spark: SparkSession, source: SourceLike, *, min_customers: int = 3) -> DataFrame:
     """Pairs of cities in which the same customers stay, in both directions, for cross-selling.
 
     ``confidence`` is the share of the first city's visitors who also visit the second. ``lift`` says
     how many times more that is than among all visitors.
     """
-    stays = read_stays(spark, source_dir, "customer_id", "hotel_id").dropna()
-    cities = Lookup(read_master(spark, source_dir, "hotel", "city").dropna(), "hotel_id")
-    located = cities.attach(stays, how="inner", key_rows=read_table(spark, source_dir, STAYS.table))
+    stays = read_stays(spark, source, "customer_id", "hotel_id").dropna()
+    cities = Lookup(read_master(spark, source, "hotel", "city").dropna(), "hotel_id")
+    located = cities.attach(stays, how="inner", key_rows=read_table(spark, source, STAYS.table))
     visits = materialize(located.select("customer_id", "city").distinct(), "visits")
     everyone = visits.select("customer_id").distinct().count()
     visitors = visits.groupBy("city").count()
@@ -137,5 +138,5 @@ def destination_affinity(spark: SparkSession, source_dir: str, *, min_customers:
     )
 
 
-def _overnight_stays(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    return read_stays(spark, source_dir, *STAYS.dates, *columns).where("check_out_date > check_in_date")
+def _overnight_stays(spark: SparkSession, source: SourceLike, *columns: str) -> DataFrame:
+    return read_stays(spark, source, *STAYS.dates, *columns).where("check_out_date > check_in_date")

@@ -6,44 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayhouse.functions.money import AMOUNT
+from wayhouse.functions.nulls import filled
 from wayhouse.models.bookings import ROUTE, read_flights
 from wayhouse.operators.components import connected_components
 from wayhouse.operators.joins import Lookup, union_all
 from wayhouse.operators.pagerank import page_rank
 from wayhouse.operators.paths import cheapest_paths
 from wayhouse.session import materialize
-from wayhouse.sources.folder import read_table
+from wayhouse.sources.inputs import SourceLike, read_table
 from wayhouse.sources.schemas import BOOKING_TABLES
 
 
-def airport_hub_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def airport_hub_rank(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each airport's PageRank in the network of routes weighted by flights. The scores add up to one."""
-    flights = read_flights(spark, source_dir, *ROUTE).where("airport_src <> airport_dst")
+    flights = read_flights(spark, source, *ROUTE).where("airport_src <> airport_dst")
     routes = materialize(flights.groupBy(*ROUTE).agg(F.count("*").alias("flights")), "routes")
     departures = routes.groupBy(F.col("airport_src").alias("airport_id")).agg(F.sum("flights").alias("departures"))
     scores = page_rank(routes).toDF("airport_id", "hub_score")
     return scores.join(departures, "airport_id", "left").fillna({"departures": 0})
 
 
-def cheapest_airport_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+def cheapest_airport_paths(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The cheapest chain of routes between every two connected airports, beside the direct fare if any.
 
     A route costs the least positive price ever paid on it. Dates and times play no part.
     """
-    flights = read_flights(spark, source_dir, *ROUTE, "price").where("price > 0 AND airport_src <> airport_dst")
+    flights = read_flights(spark, source, *ROUTE, "price").where("price > 0 AND airport_src <> airport_dst")
     routes = materialize(flights.groupBy(*ROUTE).agg(F.min("price").alias("direct_fare")), "routes")
     paths = cheapest_paths(routes.select(*ROUTE, F.col("direct_fare").cast(AMOUNT)))
     return paths.toDF(*ROUTE, "fare", "legs").join(routes, list(ROUTE), "left")
 
 
-def travel_companion_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def travel_companion_groups(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every customer's group of direct and indirect travel companions, named by its least id, and its size.
 
     It reads the landed rows, since the facts keep one customer per booking. Each member of a trip is
     linked to the trip's least customer only, so a trip of n customers gives n - 1 links.
     """
-    members = union_all([read_table(spark, source_dir, table).select("trip_id", "customer_id") for table in BOOKING_TABLES])
-    members = members.where(F.col("customer_id").isNotNull())
+    members = union_all([read_table(spark, source, table).select("trip_id", "customer_id") for table in BOOKING_TABLES])
+    members = members.where(filled("customer_id"))
     shared_trips = (
         members.groupBy("trip_id")
         .agg(F.min("customer_id").alias("leader"), F.max("customer_id").alias("last"))

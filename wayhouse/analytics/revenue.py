@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayhouse.functions.money import mean_price, ratio, total, total_or_zero
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import month_start
 from wayhouse.models.bookings import ROUTE, read_bookings, read_flights, read_master
+from wayhouse.sources.inputs import SourceLike
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
 DAYS_TO_PRIOR_YEAR = 364
 
 
-def class_yield_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def class_yield_monthly(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Revenue, average fare and share of the month's revenue per travel class, as the class is spelled."""
-    flights = read_flights(spark, source_dir, "departure_date", "travel_class", "price")
+    flights = read_flights(spark, source, "departure_date", "travel_class", "price")
     return (
         flights.groupBy(month_start("departure_date").alias("departure_month"), "travel_class")
         .agg(F.count("*").alias("bookings"), total().alias("revenue"), mean_price().alias("avg_price"))
@@ -23,11 +25,11 @@ def class_yield_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def revenue_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_calendar_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Bookings, customers and revenue of flights and hotels per month, quarter, year and product, and in total."""
     months = (
-        read_bookings(spark, source_dir)
-        .where(F.col("travel_date").isNotNull())
+        read_bookings(spark, source)
+        .where(filled("travel_date"))
         .groupBy("product", month_start("travel_date").alias("month"), "customer_id")
         .agg(F.count("*").alias("bookings"), F.sum("price").alias("price"))
         .withColumns(
@@ -45,11 +47,11 @@ def revenue_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return totals.select("group_level", *levels, "bookings", "customers", "revenue")
 
 
-def airline_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def airline_revenue_trend(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each airline's daily revenue, with the last seven days, the year to date and the same weekday last year."""
-    flights = read_flights(spark, source_dir, "airline_id", "departure_date", "price")
+    flights = read_flights(spark, source, "airline_id", "departure_date", "price")
     days = (
-        flights.dropna(subset=["airline_id", "departure_date"])
+        flights.where(filled("airline_id", "departure_date"))
         .groupBy("airline_id", "departure_date")
         .agg(F.count("*").alias("bookings"), total_or_zero().alias("revenue"))
     )
@@ -64,15 +66,15 @@ def airline_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def airline_top_routes(spark: SparkSession, source_dir: str, *, routes: int = 5) -> DataFrame:
+def airline_top_routes(spark: SparkSession, source: SourceLike, *, routes: int = 5) -> DataFrame:
     """Each airline's routes with the highest revenue in every year; ties go to the lower airport ids."""
-    flights = read_flights(spark, source_dir, "airline_id", *ROUTE, "departure_date", "price").dropna()
+    flights = read_flights(spark, source, "airline_id", *ROUTE, "departure_date", "price").dropna()
     best_first = Window.partitionBy("airline_id", "year_actual").orderBy(F.desc("revenue"), *ROUTE)
     return (
         flights.groupBy("airline_id", F.year("departure_date").alias("year_actual"), *ROUTE)
         .agg(F.count("*").alias("bookings"), total().alias("revenue"))
         .withColumn("route_rank", F.row_number().over(best_first))
         .where(F.col("route_rank") <= routes)
-        .join(read_master(spark, source_dir, "airlines", "airline_name"), "airline_id", "left")
+        .join(read_master(spark, source, "airlines", "airline_name"), "airline_id", "left")
         .select("airline_id", "year_actual", "route_rank", "airline_name", *ROUTE, "bookings", "revenue")
     )

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from wayhouse.functions.geo import great_circle_km, is_on_globe
 from wayhouse.functions.money import mean_price, ratio, total
+from wayhouse.functions.nulls import filled
 from wayhouse.models.bookings import FLIGHTS, ROUTE, read_flights, read_master
 from wayhouse.operators.joins import Lookup
 from wayhouse.operators.ranking import exact_quantiles
 from wayhouse.session import materialize
+from wayhouse.sources.inputs import SourceLike
 
 MIN_FLIGHTS_FOR_RANGE = 8
 OUTLIER_RANGES = 3
@@ -28,24 +30,24 @@ def with_both_airports(routes: DataFrame, airports: DataFrame, how: str = "left"
     return routes
 
 
-def route_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Bookings, travellers and revenue per route, with its cities. Null and unknown airports keep their rows."""
-    flights = read_flights(spark, source_dir, *ROUTE, "customer_id", "price")
+    flights = read_flights(spark, source, *ROUTE, "customer_id", "price")
     routes = flights.groupBy(*ROUTE).agg(
         F.count("*").alias("bookings"),
         F.count_distinct("customer_id").alias("travellers"),
         total().alias("revenue"),
         mean_price().alias("avg_price"),
     )
-    named = with_both_airports(routes, read_master(spark, source_dir, "airports", "city"))
+    named = with_both_airports(routes, read_master(spark, source, "airports", "city"))
     return named.select(*ROUTE, "src_city", "dst_city", "bookings", "travellers", "revenue", "avg_price")
 
 
-def route_distance_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_distance_yield(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Great-circle distance, passenger kilometres and revenue per passenger kilometre of priced flights."""
-    flights = read_flights(spark, source_dir, *ROUTE, "price").dropna(subset="price")
+    flights = read_flights(spark, source, *ROUTE, "price").where(filled("price"))
     routes = flights.groupBy(*ROUTE).agg(F.count("*").alias("bookings"), total().alias("revenue"))
-    airports = read_master(spark, source_dir, "airports", "latitude", "longitude")
+    airports = read_master(spark, source, "airports", "latitude", "longitude")
     distance = great_circle_km("src_latitude", "src_longitude", "dst_latitude", "dst_longitude")
     return (
         with_both_airports(routes, airports.where(is_on_globe("latitude", "longitude")), "inner")
@@ -55,9 +57,9 @@ def route_distance_yield(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def route_airline_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def route_airline_share(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each airline's share and rank on a route, and the route's concentration (the sum of squared shares)."""
-    carriers = read_flights(spark, source_dir, *ROUTE, "airline_id").dropna()
+    carriers = read_flights(spark, source, *ROUTE, "airline_id").dropna()
     route = Window.partitionBy(*ROUTE)
     return (
         carriers.groupBy(*ROUTE, "airline_id")
@@ -68,17 +70,17 @@ def route_airline_share(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def fare_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def fare_outliers(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Flights priced more than three interquartile ranges outside the quartiles of their route and class.
 
     The quartiles are exact. A market of fewer than eight flights has no usual range.
     """
     market = [*ROUTE, "travel_class"]
-    flights = read_flights(spark, source_dir, *FLIGHTS.key, *market, "price").dropna(subset=[*market, "price"])
+    flights = read_flights(spark, source, *FLIGHTS.key, *market, "price").where(filled(*market, "price"))
     flights = materialize(flights, "priced-flights")
     quartiles = exact_quantiles(flights, "price", market, {"q1": (1, 4), "q3": (3, 4)})
     usual = materialize(quartiles.where(F.col("group_rows") >= MIN_FLIGHTS_FOR_RANGE).drop("group_rows"), "quartiles")
     price, margin = F.col("price"), OUTLIER_RANGES * (F.col("q3") - F.col("q1"))
     side = F.when(price < F.col("q1") - margin, "low").when(price > F.col("q3") + margin, "high")
     judged = Lookup(usual, *market).attach(flights, how="inner")
-    return judged.select(*flights.columns, "q1", "q3", side.alias("side")).dropna(subset="side")
+    return judged.select(*flights.columns, "q1", "q3", side.alias("side")).where(filled("side"))

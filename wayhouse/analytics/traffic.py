@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayhouse.analytics.routes import with_both_airports
 from wayhouse.functions.money import ratio, total
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import (
     SECONDS_PER_DAY,
     day_or_night,
@@ -18,7 +19,7 @@ from wayhouse.functions.temporal import (
 )
 from wayhouse.models.bookings import FLIGHTS, ROUTE, read_flights, read_master
 from wayhouse.operators.joins import Lookup
-from wayhouse.sources.folder import read_table
+from wayhouse.sources.inputs import SourceLike, read_table
 
 TIGHT_LAYOVER_MINUTES = 45
 LONGEST_LAYOVER_MINUTES = 1440
@@ -27,9 +28,9 @@ LONGEST_FLIGHT_MINUTES = 9999
 _PERIOD_SECONDS = 64 * SECONDS_PER_DAY
 
 
-def day_night_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+def day_night_mix(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each origin's departures and revenue by day or night and by weekday or weekend, with their shares."""
-    flights = read_flights(spark, source_dir, "airport_src", "departure_date", "departure_time", "price")
+    flights = read_flights(spark, source, "airport_src", "departure_date", "departure_time", "price")
     return (
         flights.groupBy(
             "airport_src",
@@ -41,20 +42,20 @@ def day_night_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def airport_monthly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+def airport_monthly_traffic(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Departures, arrivals, destinations and international departures per airport and month of departure."""
     routes = (
-        read_flights(spark, source_dir, *ROUTE, "departure_date")
-        .where(F.col("departure_date").isNotNull())
+        read_flights(spark, source, *ROUTE, "departure_date")
+        .where(filled("departure_date"))
         .groupBy(*ROUTE, month_start("departure_date").alias("traffic_month"))
         .agg(F.count("*").alias("flights"))
     )
-    ends = with_both_airports(routes, read_master(spark, source_dir, "airports", "country")).select(
+    ends = with_both_airports(routes, read_master(spark, source, "airports", "country")).select(
         "*", F.posexplode(F.array(*ROUTE)).alias("end", "airport_id")
     )
     departs, abroad, flights = F.col("end") == 0, F.col("src_country") != F.col("dst_country"), F.col("flights")
     return (
-        ends.dropna(subset="airport_id")
+        ends.where(filled("airport_id"))
         .groupBy("airport_id", "traffic_month")
         .agg(
             F.sum(F.when(departs, flights).otherwise(0)).alias("departures"),
@@ -65,7 +66,7 @@ def airport_monthly_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def airline_seat_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def airline_seat_load(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Booked passengers against seats per airline and month.
 
     It reads the landed rows, because the fact keeps one passenger per trip and would lose companions.
@@ -73,12 +74,12 @@ def airline_seat_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     departure = ["airline_id", "flight_number", "departure_date"]
     rows = (
-        read_table(spark, source_dir, FLIGHTS.table)
+        read_table(spark, source, FLIGHTS.table)
         .withColumn("departure_date", parse_date("departure_date"))
         .select(*departure, "trip_id", "customer_id", "aircraft_id")
-        .dropna(subset=[*departure, "trip_id"])
+        .where(filled(*departure, "trip_id"))
     )
-    aircraft = Lookup(read_master(spark, source_dir, "aircrafts", "seats"), "aircraft_id")
+    aircraft = Lookup(read_master(spark, source, "aircrafts", "seats"), "aircraft_id")
     passengers = aircraft.attach(rows).groupBy(*departure, "trip_id", "customer_id").agg(F.max("seats").alias("seats"))
     departures = passengers.groupBy(*departure).agg(F.count("*").alias("passengers"), F.max("seats").alias("seats"))
     return (
@@ -89,14 +90,14 @@ def airline_seat_load(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def airport_connections(spark: SparkSession, source_dir: str) -> DataFrame:
+def airport_connections(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Transfers per airport: how many there are, how many are tight or impossible, and the mean layover.
 
     A transfer is a leg that leaves, within a day, from where the trip's previous leg landed, and does
     not simply fly back. Legs are put in order per trip and period, so that no task sorts a whole
     trip; those near the end of a period are repeated in the next as possible previous legs.
     """
-    legs = read_flights(spark, source_dir, *FLIGHTS.key, *ROUTE, "flight_duration").dropna(subset=[*FLIGHTS.key, *ROUTE])
+    legs = read_flights(spark, source, *FLIGHTS.key, *ROUTE, "flight_duration").where(filled(*FLIGHTS.key, *ROUTE))
     minutes = F.when(F.col("flight_duration").rlike(r"\A[0-9]{1,4}\z"), F.col("flight_duration").try_cast("int"))
     leaves = F.col("leaves")
     own_period = F.floor(leaves / _PERIOD_SECONDS)

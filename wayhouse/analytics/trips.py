@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayhouse.functions.money import GRAND_AMOUNT, ratio, total, total_or_zero
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import month_start, nights_booked
 from wayhouse.models.bookings import FLIGHTS, ROUTE, read_flights, read_stays
+from wayhouse.sources.inputs import SourceLike
 
 
 def leg_order() -> Column:
@@ -16,10 +18,10 @@ def leg_order() -> Column:
     return F.struct(day.isNull(), day, time.isNull(), time)
 
 
-def trip_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
+def trip_bundles(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The trips with both a flight and a stay, and what each side of the package is worth."""
     flights = (
-        read_flights(spark, source_dir, "trip_id", "departure_date", "price")
+        read_flights(spark, source, "trip_id", "departure_date", "price")
         .groupBy("trip_id")
         .agg(
             F.count("*").alias("flights"),
@@ -28,24 +30,24 @@ def trip_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     return (
-        flights.join(_stays_per_trip(spark, source_dir), "trip_id")
+        flights.join(_stays_per_trip(spark, source), "trip_id")
         .select("trip_id", "flights", "stays", "first_departure", "nights", "flight_revenue", "hotel_revenue")
         .withColumn("package_revenue", (F.col("flight_revenue") + F.col("hotel_revenue")).cast(GRAND_AMOUNT))
     )
 
 
-def hotel_attach_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def hotel_attach_rate(spark: SparkSession, source: SourceLike) -> DataFrame:
     """How often a trip with flights also books a hotel, by the destination and class of its first flight."""
     segment = ["airport_dst", "travel_class"]
     first_flights = (
-        read_flights(spark, source_dir, *FLIGHTS.key, *segment)
-        .where(F.col("trip_id").isNotNull())
+        read_flights(spark, source, *FLIGHTS.key, *segment)
+        .where(filled("trip_id"))
         .groupBy("trip_id")
         .agg(F.min_by(F.struct(*segment), leg_order()).alias("first"))
         .select("trip_id", "first.*")
     )
     return (
-        first_flights.join(_stays_per_trip(spark, source_dir), "trip_id", "left")
+        first_flights.join(_stays_per_trip(spark, source), "trip_id", "left")
         .groupBy(*segment)
         .agg(
             F.count("*").alias("trips"),
@@ -56,13 +58,13 @@ def hotel_attach_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def trip_itineraries(spark: SparkSession, source_dir: str) -> DataFrame:
+def trip_itineraries(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each trip's legs in order, written like ``12>40,40>12``, and whether it is one way, round or broken.
 
     A trip is broken if a leg starts elsewhere than the one before ended. Legs are first chained per
     trip and month; a trip then gathers one finished piece per month, however many legs it has.
     """
-    flights = read_flights(spark, source_dir, *FLIGHTS.key, *ROUTE, "price").dropna(subset=[*FLIGHTS.key, *ROUTE])
+    flights = read_flights(spark, source, *FLIGHTS.key, *ROUTE, "price").where(filled(*FLIGHTS.key, *ROUTE))
     legs = flights.select(
         "trip_id",
         month_start("departure_date").alias("month"),
@@ -105,8 +107,8 @@ def _chain(pieces: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     ).drop("pieces")
 
 
-def _stays_per_trip(spark: SparkSession, source_dir: str) -> DataFrame:
-    stays = read_stays(spark, source_dir, "trip_id", "check_in_date", "check_out_date", "price")
+def _stays_per_trip(spark: SparkSession, source: SourceLike) -> DataFrame:
+    stays = read_stays(spark, source, "trip_id", "check_in_date", "check_out_date", "price")
     return stays.groupBy("trip_id").agg(
         F.count("*").alias("stays"),
         F.sum(F.greatest(nights_booked(), F.lit(0))).alias("nights"),

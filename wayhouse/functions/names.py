@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark has no function for Unicode normalisation, but it ships the ICU library for its collations.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
-def comparable_name(column: str) -> Column:
-    """The name without outer spaces, with composed accents (NFC), in lower case; null if empty.
 
-    Spark has no Unicode normalisation, so names that are not plain ASCII go through Arrow for it.
-    """
-    compose = F.pandas_udf(lambda names: names.astype("string").str.normalize("NFC"), "string")
-    trimmed = F.nullif(F.trim(column), F.lit(""))
-    beyond_ascii = F.when(F.octet_length(trimmed) > F.length(trimmed), trimmed)
-    return F.lower(F.coalesce(compose(beyond_ascii), trimmed))
+def comparable_name(column: str) -> Column:
+    """The name without outer spaces, with composed accents (NFC), in lower case; null if empty."""
+    name = F.nullif(F.trim(column), F.lit(""))
+    composed = F.reflect(F.lit(_NORMALIZER), F.lit("compose"), name, F.lit(False))
+    return F.lower(F.when(F.octet_length(name) > F.length(name), composed).otherwise(name))

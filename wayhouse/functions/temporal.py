@@ -50,10 +50,15 @@ def hour_of(time_column: str) -> Column:
     return F.substring(time_column, 1, 2).cast("int")
 
 
+def second_of_day(time_column: str) -> Column:
+    """Seconds from midnight to an ``HH:mm:ss`` time."""
+    minute, second = (F.substring(time_column, start, 2).cast("int") for start in (4, 7))
+    return hour_of(time_column) * 3600 + minute * 60 + second
+
+
 def epoch_seconds(date_column: str, time_column: str) -> Column:
     """Seconds from 1970 to a date and ``HH:mm:ss`` time, on a clock without daylight saving."""
-    minute, second = (F.substring(time_column, start, 2).cast("int") for start in (4, 7))
-    return F.unix_date(date_column).cast("bigint") * SECONDS_PER_DAY + hour_of(time_column) * 3600 + minute * 60 + second
+    return F.unix_date(date_column).cast("bigint") * SECONDS_PER_DAY + second_of_day(time_column)
 
 
 def duration_minutes(column: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wayhouse.defaults import FORECAST_START
 from wayhouse.models.bookings import read_flights
 from wayhouse.session import materialize
+from wayhouse.sources.inputs import SourceLike
 
 WEEKS_PER_YEAR = 52
 RECENT_WEEKS = 8
@@ -22,14 +23,14 @@ SEASON_PRIOR_FLIGHTS = 10
 
 
 def airport_demand_forecast(
-    spark: SparkSession, source_dir: str, *, start: date = FORECAST_START, weeks: int = 8
+    spark: SparkSession, source: SourceLike, *, start: date = FORECAST_START, weeks: int = 8
 ) -> DataFrame:
     """The forecast and the actual departures of every known origin for the ``weeks`` from ``start`` on.
 
     Most airports have too few flights to show a season. So the whole network is forecast, and each
     airport gets its share of it, taken from all its earlier weeks with recent ones counting more.
     """
-    flights = read_flights(spark, source_dir, "airport_src", "departure_date").dropna()
+    flights = read_flights(spark, source, "airport_src", "departure_date").dropna()
     week = F.floor(F.datediff("departure_date", F.lit(start)) / 7).cast("int").alias("week")
     counts = materialize(flights.groupBy("airport_src", week).agg(F.count("*").alias("actual")), "airport-weeks")
     past = counts.where("week < 0")

@@ -15,6 +15,7 @@ from wayhouse.learning.features import cabin_indicators, indicator, with_feature
 from wayhouse.models.bookings import FLIGHTS, ROUTE, read_flights
 from wayhouse.operators.joins import Lookup
 from wayhouse.session import materialize
+from wayhouse.sources.inputs import SourceLike
 
 AIRLINE_SLOTS = 512
 RIDGE_PENALTY = 1e-4
@@ -23,14 +24,14 @@ ROUTE_PRIOR_FLIGHTS = 2
 DAYS_PER_YEAR = 365.25
 
 
-def fare_prediction(spark: SparkSession, source_dir: str, *, training_end: date = TRAINING_END) -> DataFrame:
+def fare_prediction(spark: SparkSession, source: SourceLike, *, training_end: date = TRAINING_END) -> DataFrame:
     """The predicted and the true price of every priced flight that departs on or after ``training_end``.
 
     A ridge regression explains the logarithm of the fare by duration, cabin, airline, season and the
     route's price level. Only earlier flights' prices enter it, and no prediction leaves their range.
     """
     flights = (
-        read_flights(spark, source_dir, *FLIGHTS.key, "flight_duration", "travel_class", "price", "airline_id", *ROUTE)
+        read_flights(spark, source, *FLIGHTS.key, "flight_duration", "travel_class", "price", "airline_id", *ROUTE)
         .where("price > 0 AND departure_date IS NOT NULL")
         .withColumn("label", F.when(F.col("departure_date") < training_end, F.log("price")))
     )

@@ -22,6 +22,7 @@ from wayhouse.operators.components import connected_components
 from wayhouse.operators.joins import Lookup, union_all
 from wayhouse.operators.similarity import one_edit_apart
 from wayhouse.session import in_parallel, materialize
+from wayhouse.sources.inputs import SourceLike
 from wayhouse.sources.schemas import LOADED_ON
 
 IDENTITY = ("first", "family", "born")
@@ -31,13 +32,15 @@ MIN_PROBABILITY = 0.9
 _IDS_PER_DRAW = 100
 
 
-def customer_identity_map(spark: SparkSession, source_dir: str, *, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def customer_identity_map(
+    spark: SparkSession, source: SourceLike, *, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
     """Every customer id with the ``golden_customer_id`` of its person, which is the person's least id."""
-    return _resolved(spark, source_dir, min_probability).select("customer_id", "golden_customer_id")
+    return _resolved(spark, source, min_probability).select("customer_id", "golden_customer_id")
 
 
 def customer_golden_records(
-    spark: SparkSession, source_dir: str, *, min_probability: float = MIN_PROBABILITY
+    spark: SparkSession, source: SourceLike, *, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
     """One master record per person: the latest known value of each attribute, and the travel of all their ids."""
 
@@ -45,7 +48,7 @@ def customer_golden_records(
         return F.max_by(value, F.when(value.isNotNull(), F.struct(LOADED_ON, "customer_id")))
 
     return (
-        _resolved(spark, source_dir, min_probability)
+        _resolved(spark, source, min_probability)
         .groupBy("golden_customer_id")
         .agg(
             F.count("*").alias("merged_ids"),
@@ -58,8 +61,8 @@ def customer_golden_records(
     )
 
 
-def _resolved(spark: SparkSession, source_dir: str, min_probability: float) -> DataFrame:
-    people = materialize(_describe_people(spark, source_dir), "people")
+def _resolved(spark: SparkSession, source: SourceLike, min_probability: float) -> DataFrame:
+    people = materialize(_describe_people(spark, source), "people")
     size = people.count()
     traits = Lookup(people.select("customer_id", F.struct(*IDENTITY, *CIRCUMSTANCES).alias("traits")), "customer_id")
     candidates = materialize(_with_pattern(_candidate_pairs(people), traits), "candidates")
@@ -72,11 +75,11 @@ def _resolved(spark: SparkSession, source_dir: str, min_probability: float) -> D
     )
 
 
-def _describe_people(spark: SparkSession, source_dir: str) -> DataFrame:
+def _describe_people(spark: SparkSession, source: SourceLike) -> DataFrame:
     return (
-        with_comparable_identity(read_master(spark, source_dir, CUSTOMERS.table))
-        .join(travel_habits(spark, source_dir, FLIGHTS, "airport_src").alias("flight"), "customer_id", "left")
-        .join(travel_habits(spark, source_dir, STAYS, "hotel_id").alias("stay"), "customer_id", "left")
+        with_comparable_identity(read_master(spark, source, CUSTOMERS.table))
+        .join(travel_habits(spark, source, FLIGHTS, "airport_src").alias("flight"), "customer_id", "left")
+        .join(travel_habits(spark, source, STAYS, "hotel_id").alias("stay"), "customer_id", "left")
         .select(
             "customer_id",
             *CUSTOMERS.attributes,

@@ -11,26 +11,27 @@ from pyspark.sql import functions as F
 
 from wayhouse.analytics.trips import leg_order
 from wayhouse.defaults import TRAINING_END
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import duration_minutes
 from wayhouse.learning.features import cabin_indicators, indicator, with_feature_vector
 from wayhouse.models.bookings import FLIGHTS, ROUTE, STAYS, read_flights
 from wayhouse.session import materialize
-from wayhouse.sources.folder import read_table
+from wayhouse.sources.inputs import SourceLike, read_table
 
 AIRPORT_SLOTS = 4096
 RIDGE_PENALTY = 0.02
 MAX_ITERATIONS = 25
 
 
-def hotel_attach_propensity(spark: SparkSession, source_dir: str, *, training_end: date = TRAINING_END) -> DataFrame:
+def hotel_attach_propensity(spark: SparkSession, source: SourceLike, *, training_end: date = TRAINING_END) -> DataFrame:
     """For each trip that starts on or after ``training_end``, the probability that it books a hotel.
 
     A logistic regression learns from earlier trips what their shape, length, cabin and destination
     say. ``has_hotel`` is what really happened, for judging the model; it is no input to it.
     """
-    with_hotel = read_table(spark, source_dir, STAYS.table).select("trip_id").distinct()
+    with_hotel = read_table(spark, source, STAYS.table).select("trip_id").distinct()
     trips = (
-        _describe_trips(read_flights(spark, source_dir, *FLIGHTS.key, "flight_duration", "travel_class", *ROUTE))
+        _describe_trips(read_flights(spark, source, *FLIGHTS.key, "flight_duration", "travel_class", *ROUTE))
         .join(with_hotel.withColumn("has_hotel", F.lit(True)), "trip_id", "left")
         .fillna({"has_hotel": False})
     )
@@ -49,7 +50,7 @@ def hotel_attach_propensity(spark: SparkSession, source_dir: str, *, training_en
 
 def _describe_trips(flights: DataFrame) -> DataFrame:
     return (
-        flights.dropna(subset=["trip_id", "departure_date"])
+        flights.where(filled("trip_id", "departure_date"))
         .groupBy("trip_id")
         .agg(
             F.min("departure_date").alias("first_departure"),

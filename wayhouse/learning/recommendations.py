@@ -11,6 +11,7 @@ from wayhouse.defaults import TRAINING_END
 from wayhouse.models.bookings import read_stays
 from wayhouse.operators.joins import Lookup
 from wayhouse.session import materialize
+from wayhouse.sources.inputs import SourceLike
 
 # A circle's taste starts out as general popularity, weighted like this many of its own visits.
 POPULARITY_WEIGHT = 30.0
@@ -19,7 +20,7 @@ CIRCLE_WEIGHT = 8.0
 
 
 def hotel_recommendations(
-    spark: SparkSession, source_dir: str, *, training_end: date = TRAINING_END, hotels: int = 10
+    spark: SparkSession, source: SourceLike, *, training_end: date = TRAINING_END, hotels: int = 10
 ) -> DataFrame:
     """The best ``hotels`` for each guest with a check-in before ``training_end``, ranked by a score.
 
@@ -27,7 +28,7 @@ def hotel_recommendations(
     visit with the most popular ones. A guest's score is their own stays at a hotel plus its weight
     on the shortlist. The work grows with the stays: guests are never scored against all hotels.
     """
-    stays = read_stays(spark, source_dir, "customer_id", "hotel_id", "check_in_date").dropna()
+    stays = read_stays(spark, source, "customer_id", "hotel_id", "check_in_date").dropna()
     stays = stays.where(F.col("check_in_date") < training_end)
     visits = materialize(stays.groupBy("customer_id", "hotel_id").agg(F.count("*").alias("score")), "hotel-visits")
     favourite = F.min_by("hotel_id", F.struct(-F.col("score"), "hotel_id"))

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayhouse.functions.money import AMOUNT
+from wayhouse.functions.nulls import filled
 from wayhouse.models.bookings import FLIGHTS, STAYS, read_bookings
 from wayhouse.session import in_parallel, materialize
+from wayhouse.sources.inputs import SourceLike
 
 MEASURES = ("flights", "stays", "spend")
 # k-means can settle in a poor split, so it is started a few times and the tightest result is kept.
@@ -18,14 +20,14 @@ MAX_ITERATIONS = 50
 SETTLED_WITHIN = 0.005
 
 
-def customer_clusters(spark: SparkSession, source_dir: str, *, clusters: int = 5) -> DataFrame:
+def customer_clusters(spark: SparkSession, source: SourceLike, *, clusters: int = 5) -> DataFrame:
     """Each customer's flights, stays and spend, and a k-means cluster numbered from 0 by rising spend.
 
     The three measures enter as standardised logarithms, so that neither money nor an agency dominates.
     """
     customers = (
-        read_bookings(spark, source_dir)
-        .dropna(subset="customer_id")
+        read_bookings(spark, source)
+        .where(filled("customer_id"))
         .groupBy("customer_id")
         .agg(
             F.count_if(F.col("product") == FLIGHTS.product).alias("flights"),

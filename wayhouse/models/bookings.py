@@ -14,10 +14,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import is_malformed_date, is_malformed_time, padded_time
 from wayhouse.operators.dedup import latest_per_key
 from wayhouse.operators.joins import union_all
-from wayhouse.sources.folder import read_table
+from wayhouse.session import in_parallel, materialize
+from wayhouse.sources.inputs import SourceLike, open_source, read_table
 from wayhouse.sources.schemas import id_column
 
 
@@ -88,21 +90,40 @@ BOOKING_KINDS = (FLIGHTS, STAYS)
 ROUTE = ("airport_src", "airport_dst")
 
 
-def read_flights(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+class SettledSource:
+    """A source whose current flights and stays are worked out once, for any number of reports to share."""
+
+    def __init__(self, spark: SparkSession, source: SourceLike) -> None:
+        self._source = open_source(spark, source)
+        stored = in_parallel(spark, lambda kind: materialize(kind.current(self(kind.table)), kind.table), BOOKING_KINDS)
+        self.current = dict(zip(BOOKING_KINDS, stored))
+
+    def __call__(self, table: str) -> DataFrame:
+        return self._source(table)
+
+
+def read_current(spark: SparkSession, source: SourceLike, kind: BookingKind, *columns: str) -> DataFrame:
+    """Some columns of the current bookings of one kind."""
+    if isinstance(source, SettledSource):
+        return source.current[kind].select(*columns)
+    return kind.current(read_table(spark, source, kind.table), columns)
+
+
+def read_flights(spark: SparkSession, source: SourceLike, *columns: str) -> DataFrame:
     """The current flights: one per trip, departure date and time."""
-    return FLIGHTS.current(read_table(spark, source_dir, FLIGHTS.table), columns)
+    return read_current(spark, source, FLIGHTS, *columns)
 
 
-def read_stays(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+def read_stays(spark: SparkSession, source: SourceLike, *columns: str) -> DataFrame:
     """The current stays: one per trip and check-in date."""
-    return STAYS.current(read_table(spark, source_dir, STAYS.table), columns)
+    return read_current(spark, source, STAYS, *columns)
 
 
-def read_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_bookings(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Flights and stays together: ``product``, ``trip_id``, ``customer_id``, ``travel_date`` and ``price``."""
     return union_all(
         [
-            kind.current(read_table(spark, source_dir, kind.table), ["trip_id", "customer_id", kind.travel_date, "price"])
+            read_current(spark, source, kind, "trip_id", "customer_id", kind.travel_date, "price")
             .withColumnRenamed(kind.travel_date, "travel_date")
             .withColumn("product", F.lit(kind.product))
             for kind in BOOKING_KINDS
@@ -110,8 +131,8 @@ def read_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def read_master(spark: SparkSession, source_dir: str, table: str, *columns: str) -> DataFrame:
+def read_master(spark: SparkSession, source: SourceLike, table: str, *columns: str) -> DataFrame:
     """The id and the named columns of the current record of every non-null id in a master table."""
     key = id_column(table)
-    rows = read_table(spark, source_dir, table).where(F.col(key).isNotNull())
+    rows = read_table(spark, source, table).where(filled(key))
     return latest_per_key(rows, [key], [key, *columns] if columns else None)

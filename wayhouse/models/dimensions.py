@@ -55,7 +55,8 @@ class Dimension:
             *audit_columns(run_time),
         ]
         if self.record_source:
-            columns += [F.lit(self.record_source).alias("record_source"), F.lit(in_utc(run_time)).alias("dwh_loaded_at")]
+            columns.append(F.lit(self.record_source).alias("record_source"))
+            columns.append(F.lit(in_utc(run_time)).alias("dwh_loaded_at"))
         return latest_per_key(rows, [source_id], [source_id, *self.attributes]).select(*columns)
 
 

@@ -6,9 +6,10 @@ unknown keeps its row and gets a null key, and no booking is ever doubled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,26 @@ _CHECK_IN_CALENDAR_COLUMNS = {
 }
 
 
+class Role(NamedTuple):
+    """A part that a master dimension plays: the booking's id ``column`` becomes the fact's ``key``."""
+
+    column: str
+    dimension: Dimension
+    key: str
+
+
+# Customers come first: they are the likeliest to need a shuffle, and the rows are still narrow then.
+CUSTOMER_ROLE = Role("customer_id", CUSTOMERS, "sk_customer_id")
+FLIGHT_ROLES = (
+    CUSTOMER_ROLE,
+    Role("airline_id", AIRLINES, "sk_airline_id"),
+    Role("aircraft_id", AIRCRAFTS, "sk_aircraft_id"),
+    Role("airport_src", AIRPORTS, "sk_airport_src_id"),
+    Role("airport_dst", AIRPORTS, "sk_airport_dst_id"),
+)
+HOTEL_ROLES = (CUSTOMER_ROLE, Role("hotel_id", HOTELS, "sk_hotel_id"))
+
+
 def flight_booking_key() -> Column:
     """The key of a flight. A corrected flight number changes it, although the flight stays the same."""
     return surrogate_key("trip_id", "departure_date", "departure_time", "flight_number").alias("sk_flight_booking_id")
@@ -43,29 +64,36 @@ def hotel_booking_key() -> Column:
     return surrogate_key("trip_id", "check_in_date", "check_out_date").alias("sk_hotel_booking_id")
 
 
+def with_keys(
+    bookings: DataFrame, roles: Sequence[Role], dimensions: Dimensions, key_rows: DataFrame | None = None
+) -> DataFrame:
+    """Add each role's surrogate key. Frequent ids are looked for in ``key_rows`` if that is cheaper to scan."""
+
+    def measured(dimension: Dimension) -> Lookup:
+        keys = dimensions[dimension.name].select(dimension.natural_key, dimension.surrogate_key)
+        return Lookup(keys, dimension.natural_key)
+
+    wanted = {role.dimension.name: role.dimension for role in roles}
+    lookups = dict(zip(wanted, in_parallel(bookings.sparkSession, measured, wanted.values())))
+    for column, dimension, key in roles:
+        renamed = {dimension.surrogate_key: key}
+        bookings = lookups[dimension.name].attach(bookings, column, rename=renamed, key_rows=key_rows)
+    return bookings
+
+
 def flight_fact(rows: DataFrame, dimensions: Dimensions, run_time: datetime) -> DataFrame:
     """One row per flight, with the keys of its customer, airline, aircraft, airports, day and minute.
 
     Days outside the calendar and times with seconds have no row to refer to and get null.
     """
-    customers, airlines, aircrafts, airports = _key_lookups(dimensions, CUSTOMERS, AIRLINES, AIRCRAFTS, AIRPORTS)
     days = _day_lookup(dimensions, "date_id", *_FLIGHT_CALENDAR_COLUMNS)
     minutes = Lookup(dimensions["dim_time"].select("time_actual", "time_id"), "time_actual", bounded=True)
 
-    # Customers come first: only they are likely to need a shuffle, and the rows are still narrow.
-    flights = customers.attach(FLIGHTS.current(rows), "customer_id", key_rows=rows)
-    flights = airlines.attach(flights, "airline_id", key_rows=rows)
-    flights = aircrafts.attach(flights, "aircraft_id", key_rows=rows)
-    flights = airports.attach(flights, "airport_src", rename={"sk_airport_id": "sk_airport_src_id"}, key_rows=rows)
-    flights = airports.attach(flights, "airport_dst", rename={"sk_airport_id": "sk_airport_dst_id"}, key_rows=rows)
+    flights = with_keys(FLIGHTS.current(rows), FLIGHT_ROLES, dimensions, key_rows=rows)
     flights = minutes.attach(days.attach(flights, "departure_date"), "departure_time")
     return flights.select(
         flight_booking_key(),
-        "sk_customer_id",
-        "sk_airline_id",
-        "sk_aircraft_id",
-        "sk_airport_src_id",
-        "sk_airport_dst_id",
+        *(role.key for role in FLIGHT_ROLES),
         "date_id",
         "time_id",
         F.col("trip_id").alias("nk_trip_id"),
@@ -83,18 +111,15 @@ def flight_fact(rows: DataFrame, dimensions: Dimensions, run_time: datetime) ->
 
 def hotel_fact(rows: DataFrame, dimensions: Dimensions, run_time: datetime) -> DataFrame:
     """One row per stay, with the keys of its customer, hotel and both days, and its number of nights."""
-    customers, hotels = _key_lookups(dimensions, CUSTOMERS, HOTELS)
-    check_ins = _day_lookup(dimensions, "date_id", *_CHECK_IN_CALENDAR_COLUMNS)
-    check_outs = _day_lookup(dimensions, "date_id")
+    check_in_columns = {"date_id": "check_in_date_id", **_CHECK_IN_CALENDAR_COLUMNS}
+    check_ins, check_outs = _day_lookup(dimensions, *check_in_columns), _day_lookup(dimensions, "date_id")
 
-    stays = customers.attach(STAYS.current(rows), "customer_id", key_rows=rows)
-    stays = hotels.attach(stays, "hotel_id", key_rows=rows)
-    stays = check_ins.attach(stays, "check_in_date", rename={"date_id": "check_in_date_id", **_CHECK_IN_CALENDAR_COLUMNS})
+    stays = with_keys(STAYS.current(rows), HOTEL_ROLES, dimensions, key_rows=rows)
+    stays = check_ins.attach(stays, "check_in_date", rename=check_in_columns)
     stays = check_outs.attach(stays, "check_out_date", rename={"date_id": "check_out_date_id"})
     return stays.select(
         hotel_booking_key(),
-        "sk_customer_id",
-        "sk_hotel_id",
+        *(role.key for role in HOTEL_ROLES),
         "check_in_date_id",
         "check_out_date_id",
         F.col("trip_id").alias("nk_trip_id"),
@@ -108,41 +133,41 @@ def hotel_fact(rows: DataFrame, dimensions: Dimensions, run_time: datetime) -> D
     )
 
 
-def _key_lookups(dimensions: Dimensions, *wanted: Dimension) -> list[Lookup]:
-    def measured(dimension: Dimension) -> Lookup:
-        keys = dimensions[dimension.name].select(dimension.natural_key, dimension.surrogate_key)
-        return Lookup(keys, dimension.natural_key)
-
-    return in_parallel(dimensions["dim_date"].sparkSession, measured, wanted)
-
-
 def _day_lookup(dimensions: Dimensions, *columns: str) -> Lookup:
     return Lookup(dimensions["dim_date"].select("date_actual", *columns), "date_actual", bounded=True)
 
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact's table name, its bookings, its merge key, the dimensions it needs and how it is built."""
+    """A fact's table name, its bookings, its merge key, the dimensions it refers to and how it is built."""
 
     name: str
     bookings: BookingKind
     key: str
-    dimensions: tuple[str, ...]
+    roles: tuple[Role, ...]
+    generated_dimensions: tuple[str, ...]
     build: Callable[[DataFrame, Dimensions, datetime], DataFrame]
 
+    @property
+    def dimensions(self) -> tuple[str, ...]:
+        """The names of the dimensions that have to be built first."""
+        return (*dict.fromkeys(role.dimension.name for role in self.roles), *self.generated_dimensions)
+
 
 FLIGHT_FACT = Fact(
     name="fct_flight_bookings",
     bookings=FLIGHTS,
     key="sk_flight_booking_id",
-    dimensions=(CUSTOMERS.name, AIRLINES.name, AIRCRAFTS.name, AIRPORTS.name, "dim_date", "dim_time"),
+    roles=FLIGHT_ROLES,
+    generated_dimensions=("dim_date", "dim_time"),
     build=flight_fact,
 )
 HOTEL_FACT = Fact(
     name="fct_hotel_bookings",
     bookings=STAYS,
     key="sk_hotel_booking_id",
-    dimensions=(CUSTOMERS.name, HOTELS.name, "dim_date"),
+    roles=HOTEL_ROLES,
+    generated_dimensions=("dim_date",),
     build=hotel_fact,
 )
 FACTS = (FLIGHT_FACT, HOTEL_FACT)

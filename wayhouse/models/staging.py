@@ -7,13 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wayhouse.sources.folder import Source
-from wayhouse.sources.schemas import SOURCE_SCHEMAS
+from wayhouse.sources.inputs import Source
+from wayhouse.sources.schemas import OPTIONAL_COLUMNS, SOURCE_SCHEMAS
 from wayhouse.sources.warehouse import Warehouse
 
-# Source columns that the marts have no use for.
-_LEFT_OUT = {"aircrafts": "seats", "airports": "country", "customers": "birthdate"}
-
 
 def view_name(table: str) -> str:
     """The name of a source table's view."""
@@ -22,7 +19,7 @@ def view_name(table: str) -> str:
 
 def view_columns(table: str) -> list[str]:
     """The columns that a source table's view shows, in table order."""
-    return [name for name in SOURCE_SCHEMAS[table].names if name != _LEFT_OUT.get(table)]
+    return [name for name in SOURCE_SCHEMAS[table].names if name not in OPTIONAL_COLUMNS.get(table, ())]
 
 
 def staging_source(source: Source) -> Source:

@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame, batches_at_a_time: int = BATCHES_AT_A
     renamings = []
     for seed in count():
         merge = _merge_locally(seed, batches_at_a_time)
-        members = edges.hint("rebalance", "b").mapInArrow(merge, "node bigint, name bigint, priority bigint")
+        # Sorted edges make a task that is run again form the same sets as its first attempt.
+        in_order = edges.hint("rebalance", "b").sortWithinPartitions("b", "a")
+        members = in_order.mapInArrow(merge, "node bigint, name bigint, priority bigint")
         # A node is in at most one set per task and load of edges, however many edges it has.
         chosen = F.min_by("name", "priority").over(Window.partitionBy("node"))
         members = materialize(members.withColumn("label", chosen).drop("priority").distinct(), "components")

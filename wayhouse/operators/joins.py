@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
+from wayhouse.functions.nulls import filled
+
 # A key outside the thousand most frequent has less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 ROWS_PER_SLICE = 50_000
@@ -121,31 +123,23 @@ class Lookup:
         return salted_join(rows, side, on, how, key_rows)
 
 
-def as_of_join(
-    rows: DataFrame,
-    versions: DataFrame,
-    key: str,
-    day: str,
-    valid_from: str,
-    key_rows: DataFrame | None = None,
-) -> DataFrame:
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
     """Attach to each row the key's version that was in force on the row's ``day``, or nulls.
 
     ``versions`` has one row per key and ``valid_from`` date. The version is worked out once per key
     and day, in a timeline of at most two entries a day, and then joined back on both; a frequent
-    key is thereby spread over its days and never compared with all of its versions. ``key_rows``
-    may supply a superset of the keys and days that is cheaper to scan than ``rows``.
+    key is thereby spread over its days and never compared with all of its versions.
     """
     attributes = [name for name in versions.columns if name != key]
     changes = versions.select(key, F.col(valid_from).alias(day), F.struct(*attributes).alias("_version"))
-    questions = (rows if key_rows is None else key_rows).select(key, day).dropna().distinct()
+    questions = rows.select(key, day).dropna().distinct()
     so_far = (
         Window.partitionBy(key)
         .orderBy(day, F.col("_version").isNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     answers = (
-        union_all([changes.dropna(subset=[key]), questions])
+        union_all([changes.where(filled(key)), questions])
         .withColumn("_in_force", F.last("_version", ignorenulls=True).over(so_far))
         .where(F.col("_version").isNull() & F.col("_in_force").isNotNull())
         .select(key, day, "_in_force.*")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayhouse.operators.joins import same_key, union_all
-from wayhouse.session import materialize
+from wayhouse.session import working_copy
 from wayhouse.sources.tables import PartitionedTable
 
 LOOKBACK_DAYS = 3
@@ -54,22 +54,25 @@ def merge_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) ->
     The key has to determine the partition. A batch that repeats a key is refused before the table
     is written to. Merging the same batch again changes nothing.
     """
-    batch = materialize(batch, "merge-batch")
-    copies = batch.groupBy(*key).agg(F.count("*").alias("_copies"), F.min(table.partitioning.value()).alias("_part"))
-    most_copies = dict(copies.groupBy("_part").agg(F.max("_copies")).collect())
-    if any(count > 1 for count in most_copies.values()):
-        example = copies.where("_copies > 1").select(*key).first().asDict()
-        raise RepeatedKeyError(f"the batch for {table.path} repeats a merge key, for example {example}")
-    table.replace_partitions(upsert(table.read(most_copies), batch, key) if table.exists() else batch)
-
-
-def replace_groups(table: PartitionedTable, rows: DataFrame, group: Sequence[str]) -> None:
-    """Put ``rows`` in place of all stored rows of their groups. The group has to determine the partition."""
+    with working_copy(batch, "merge-batch") as rows:
+        copies = rows.groupBy(*key).agg(F.count("*").alias("_copies"), F.min(table.partitioning.value()).alias("_part"))
+        most_copies = dict(copies.groupBy("_part").agg(F.max("_copies")).collect())
+        if any(count > 1 for count in most_copies.values()):
+            example = copies.where("_copies > 1").select(*key).first().asDict()
+            raise RepeatedKeyError(f"the batch for {table.path} repeats a merge key, for example {example}")
+        if table.exists():
+            table.rewrite_partitions(upsert(table.read(most_copies), rows, key))
+        else:
+            table.replace(rows)
+
+
+def replace_groups(table: PartitionedTable, batch: DataFrame, group: Sequence[str]) -> None:
+    """Put a batch in place of all stored rows of its groups. The group has to determine the partition."""
     if not table.exists():
-        table.replace(rows)
+        table.replace(batch)
         return
-    rows = materialize(rows, "groups")
-    table.replace_partitions(upsert(table.read(table.partitions_of(rows)), rows, group))
+    with working_copy(batch, "groups") as rows:
+        table.rewrite_partitions(upsert(table.read(table.partitions_of(rows)), rows, group))
 
 
 def fold_into(table: PartitionedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
@@ -83,7 +86,7 @@ def fold_into(table: PartitionedTable, batch: DataFrame, combine: Callable[[Data
         return table.partitions()
     touched = table.partitions_of(batch)
     if touched:
-        table.replace_partitions(combine(union_all([batch, table.read(touched).select(*batch.columns)])))
+        table.rewrite_partitions(combine(union_all([batch, table.read(touched).select(*batch.columns)])))
     return touched
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayhouse.functions.nulls import filled
 from wayhouse.session import materialize
 
 
@@ -59,7 +60,7 @@ def exact_quantiles(
     Of n values in ascending order, the fraction a/b is the one at position ceil(n * a / b). Equal
     values are counted together first, so a frequent value costs one row.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_count"))
+    counts = rows.where(filled(value)).groupBy(*group, value).agg(F.count("*").alias("_count"))
     placed = with_positions(counts, [value], group, weight="_count")
     quantiles = [
         F.min(F.when(F.col("position") * whole >= F.col("group_rows") * part, F.col(value))).alias(name)

@@ -19,10 +19,11 @@ def one_edit_apart(rows: DataFrame, block: Sequence[str], text: str) -> DataFram
     crowded = texts.groupBy(*block).agg(F.count("*").alias("_texts")).where("_texts > 1")
     # An even slot puts the wildcard between two code points, an odd one in place of a code point.
     before, after = F.expr("int(_slot div 2)"), F.expr("int((_slot + 1) div 2 + 1)")
+    pattern = F.xxhash64(before, F.left("_text", before), F.substr("_text", after))
     patterns = (
         texts.join(crowded, list(block), "left_semi")
         .withColumn("_slot", F.explode(F.sequence(F.lit(0), 2 * F.length("_text"))))
-        .select(*block, F.xxhash64(before, F.left("_text", before), F.substr("_text", after)).alias("_pattern"), "_text")
+        .select(*block, pattern.alias("_pattern"), "_text")
     )
     left, right = (patterns.withColumnRenamed("_text", name) for name in ("text_a", "text_b"))
     return (

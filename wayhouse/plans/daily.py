@@ -12,19 +12,18 @@ from pyspark.sql import functions as F
 from wayhouse.defaults import RUN_TIME
 from wayhouse.models.bookings import BOOKING_KINDS, BookingKind
 from wayhouse.models.facts import FACTS
-from wayhouse.models.staging import create_staging_view, view_name
+from wayhouse.models.staging import view_name
 from wayhouse.operators.joins import union_all
 from wayhouse.operators.merge import LOOKBACK_DAYS
 from wayhouse.plans.extract import extract_to_csv
 from wayhouse.plans.load import land, truncate_landing
-from wayhouse.plans.marts import build_dimensions, fact_table, read_dimensions, refresh_fact, screen_bookings
+from wayhouse.plans.marts import build_dimensions, publish_staging, read_marts, refresh_fact, screen_bookings
 from wayhouse.plans.runs import RunRecord, run_id
 from wayhouse.quality.checks import Models
 from wayhouse.quality.suite import ALL_TESTS, Findings, run_suite
 from wayhouse.session import in_parallel, scratch_folder
 from wayhouse.sources.csv_files import extract_source
-from wayhouse.sources.folder import Source, folder_source
-from wayhouse.sources.schemas import SOURCE_TABLES
+from wayhouse.sources.inputs import Source, SourceLike, as_declared, open_source
 from wayhouse.sources.warehouse import Warehouse
 
 
@@ -37,7 +36,7 @@ class DailyOutcome:
 
 
 def run_day(
-    source: Source,
+    source: Source | None,
     warehouse: Warehouse,
     run_time: datetime,
     *,
@@ -54,6 +53,7 @@ def run_day(
     raise nothing and remove nothing; they mark the run as failed.
 
     Args:
+        source: the day's rows; ``None`` builds from what other jobs have landed.
         extract_dir: where the CSV extracts go. Without it, rows are landed straight from the source.
         truncate: empty the landing tables first, for a source that delivers full snapshots.
         full_refresh: rebuild the facts instead of merging into them.
@@ -63,16 +63,21 @@ def run_day(
     spark, run = warehouse.spark, RunRecord(warehouse, run_id(run_time))
 
     def screen(kind: BookingKind) -> None:
-        screen_bookings(warehouse, kind, warehouse.landing(kind.table).read_delivery(run.id), run.id, strict)
-
-    if extract_dir:
-        run.once("extract", partial(extract_to_csv, spark, source, extract_dir))
-        source = extract_source(spark, extract_dir)
-    if truncate:
-        run.once("truncate", partial(truncate_landing, warehouse))
-    run.once("load", partial(land, warehouse, source, run.id))
+        if source and not truncate:
+            delivered = as_declared(warehouse.landing(kind.table).read_delivery(run.id), kind.table)
+            screen_bookings(warehouse, kind, delivered, run.id, strict)
+        else:
+            screen_bookings(warehouse, kind, warehouse.landed(kind.table), strict=strict)
+
+    if source:
+        if extract_dir:
+            run.once("extract", partial(extract_to_csv, spark, source, extract_dir))
+            source = extract_source(spark, extract_dir)
+        if truncate:
+            run.once("truncate", partial(truncate_landing, warehouse))
+        run.once("load", partial(land, warehouse, source, run.id))
     run.once("screen", partial(in_parallel, spark, screen, BOOKING_KINDS))
-    views = run.always("staging", partial(_publish_staging, warehouse))
+    views = run.always("staging", partial(publish_staging, warehouse))
 
     def staging(table: str) -> DataFrame:
         return views[view_name(table)]
@@ -80,7 +85,7 @@ def run_day(
     run.once("dimensions", partial(build_dimensions, warehouse, staging, run_time))
     for fact in FACTS:
         run.once(fact.name, partial(refresh_fact, warehouse, fact, staging, run_time, full_refresh, lookback_days))
-    marts = read_dimensions(warehouse) | {fact.name: fact_table(warehouse, fact).read() for fact in FACTS}
+    marts = read_marts(warehouse)
     findings = run.always("tests", partial(run_suite, warehouse, ALL_TESTS, views | marts, run.id))
     run.end(findings.failed_tests)
     layers = [(warehouse.staging_schema, views), (warehouse.marts_schema, marts)]
@@ -89,7 +94,7 @@ def run_day(
 
 def daily_warehouse_run(
     spark: SparkSession,
-    source_dir: str,
+    source: SourceLike,
     *,
     warehouse: Warehouse | None = None,
     extract_dir: str | None = None,
@@ -97,16 +102,7 @@ def daily_warehouse_run(
 ) -> DataFrame:
     """Run the whole daily job on a folder of source tables, and report rows, tests and failures per model."""
     extract_dir = extract_dir or scratch_folder(spark, "extract")
-    source = folder_source(spark, source_dir)
-    return run_day(source, warehouse or Warehouse(spark), run_time, extract_dir=extract_dir).summary
-
-
-def _publish_staging(warehouse: Warehouse) -> dict[str, DataFrame]:
-    def publish(table: str) -> tuple[str, DataFrame]:
-        warehouse.publish(warehouse.landing(table))
-        return view_name(table), create_staging_view(warehouse, table)
-
-    return dict(in_parallel(warehouse.spark, publish, SOURCE_TABLES))
+    return run_day(open_source(spark, source), warehouse or Warehouse(spark), run_time, extract_dir=extract_dir).summary
 
 
 def _summarize(layers: list[tuple[str, Models]], report: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running the data tests of one layer by themselves.
+"""Running the data tests outside the daily run: those of one layer, or all.
 
 Each job runs all of its tests, records the run as failed if any of them fails, and returns the report.
 """
@@ -13,48 +13,55 @@ from pyspark.sql import DataFrame, SparkSession
 from wayhouse.defaults import RUN_TIME
 from wayhouse.models.facts import FACTS
 from wayhouse.models.staging import staging_source, view_name
-from wayhouse.plans.marts import build_dimensions, fact_table, read_dimensions
+from wayhouse.plans.marts import build_dimensions, read_dimensions, read_marts
 from wayhouse.plans.replay import CLOSING_RUNS, Run, replay
 from wayhouse.plans.runs import RunRecord, run_id
 from wayhouse.quality.checks import DataTest, Models
-from wayhouse.quality.suite import DIMENSION_TESTS, FACT_TESTS, STAGING_TESTS, run_suite
-from wayhouse.sources.folder import folder_source
+from wayhouse.quality.suite import ALL_TESTS, DIMENSION_TESTS, FACT_TESTS, STAGING_TESTS, Findings, run_suite
+from wayhouse.sources.inputs import Source, SourceLike, open_source
 from wayhouse.sources.schemas import SOURCE_TABLES
 from wayhouse.sources.warehouse import Warehouse
 
 
+def check_warehouse(warehouse: Warehouse, run_time: datetime) -> Findings:
+    """Run all 71 tests on a warehouse as it stands, building nothing."""
+    return _test_layer(warehouse, "all", ALL_TESTS, _views(warehouse.landed) | read_marts(warehouse), run_time)
+
+
 def data_tests_staging(
-    spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: SourceLike, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The 16 tests of the staging views: required booking values, and master ids that are there once."""
-    staging = staging_source(folder_source(spark, source_dir))
-    views = {view_name(table): staging(table) for table in SOURCE_TABLES}
-    return _test_layer(warehouse or Warehouse(spark), "staging", STAGING_TESTS, views, run_time)
+    views = _views(open_source(spark, source))
+    return _test_layer(warehouse or Warehouse(spark), "staging", STAGING_TESTS, views, run_time).report
 
 
 def data_tests_dimensions(
-    spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: SourceLike, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Rebuild the dimensions and run their 29 tests, those of the calendar and the clock included."""
     warehouse = warehouse or Warehouse(spark)
-    build_dimensions(warehouse, staging_source(folder_source(spark, source_dir)), run_time)
-    return _test_layer(warehouse, "dimensions", DIMENSION_TESTS, read_dimensions(warehouse), run_time)
+    build_dimensions(warehouse, staging_source(open_source(spark, source)), run_time)
+    return _test_layer(warehouse, "dimensions", DIMENSION_TESTS, read_dimensions(warehouse), run_time).report
 
 
 def data_tests_facts(
-    spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None, runs: Sequence[Run] = CLOSING_RUNS
+    spark: SparkSession, source: SourceLike, *, warehouse: Warehouse | None = None, runs: Sequence[Run] = CLOSING_RUNS
 ) -> DataFrame:
     """Replay the incremental runs and run the facts' 26 tests, which expose missing and outdated keys."""
     warehouse = warehouse or Warehouse(spark)
-    replay(warehouse, folder_source(spark, source_dir), FACTS, runs)
-    marts = read_dimensions(warehouse) | {fact.name: fact_table(warehouse, fact).read() for fact in FACTS}
-    return _test_layer(warehouse, "facts", FACT_TESTS, marts, runs[-1].time)
+    replay(warehouse, open_source(spark, source), FACTS, runs)
+    return _test_layer(warehouse, "facts", FACT_TESTS, read_marts(warehouse), runs[-1].time).report
+
+
+def _views(source: Source) -> dict[str, DataFrame]:
+    return {view_name(table): staging_source(source)(table) for table in SOURCE_TABLES}
 
 
 def _test_layer(
     warehouse: Warehouse, layer: str, tests: Sequence[DataTest], models: Models, run_time: datetime
-) -> DataFrame:
+) -> Findings:
     record = RunRecord(warehouse, f"{run_id(run_time)}-{layer}")
     findings = run_suite(warehouse, tests, models, record.id)
     record.end(findings.failed_tests)
-    return findings.report
+    return findings

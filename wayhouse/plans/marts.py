@@ -12,12 +12,12 @@ from wayhouse.defaults import RUN_TIME
 from wayhouse.models.bookings import BookingKind
 from wayhouse.models.calendar import GENERATED_DIMENSIONS
 from wayhouse.models.dimensions import DIMENSIONS
-from wayhouse.models.facts import FLIGHT_FACT, HOTEL_FACT, Fact
+from wayhouse.models.facts import FACTS, FLIGHT_FACT, HOTEL_FACT, Fact
 from wayhouse.models.staging import create_staging_view, staging_source, view_name
 from wayhouse.operators.merge import LOOKBACK_DAYS, refresh
 from wayhouse.quality.profiles import profile_columns
 from wayhouse.session import in_parallel, together
-from wayhouse.sources.folder import Source, folder_source, table_path
+from wayhouse.sources.inputs import Source, SourceLike, open_source, table_path
 from wayhouse.sources.schemas import SOURCE_TABLES
 from wayhouse.sources.tables import PartitionedTable
 from wayhouse.sources.warehouse import Warehouse
@@ -51,6 +51,28 @@ def fact_table(warehouse: Warehouse, fact: Fact) -> PartitionedTable:
     return warehouse.dated_mart(fact.name, fact.bookings.travel_date)
 
 
+def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """All stored dimensions and facts, by name."""
+    return read_dimensions(warehouse) | {fact.name: fact_table(warehouse, fact).read() for fact in FACTS}
+
+
+def publish_staging(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Name the landing tables in the session's catalog and create their views, which are returned by name."""
+
+    def publish(table: str) -> tuple[str, DataFrame]:
+        warehouse.publish(warehouse.landing(table))
+        return view_name(table), create_staging_view(warehouse, table)
+
+    return dict(in_parallel(warehouse.spark, publish, SOURCE_TABLES))
+
+
+def publish_all(warehouse: Warehouse) -> None:
+    """Make a built warehouse available in SQL to a session whose catalog does not know it yet."""
+    publish_staging(warehouse)
+    marts = [*map(warehouse.mart, ALL_DIMENSIONS), *(fact_table(warehouse, fact) for fact in FACTS)]
+    in_parallel(warehouse.spark, warehouse.publish, marts)
+
+
 def screen_bookings(
     warehouse: Warehouse, kind: BookingKind, rows: DataFrame, delivery: str | None = None, strict: bool = False
 ) -> None:
@@ -91,12 +113,12 @@ def refresh_fact(
     warehouse.publish(table)
 
 
-def build_staging_views(spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def build_staging_views(spark: SparkSession, folder: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the seven staging views over a folder of landing tables, and report each view's columns."""
     warehouse = warehouse or Warehouse(spark)
 
     def publish(table: str) -> DataFrame:
-        warehouse.adopt_landing(table, table_path(source_dir, table))
+        warehouse.adopt_landing(table, table_path(folder, table))
         return create_staging_view(warehouse, table)
 
     views = {view_name(table): publish(table) for table in SOURCE_TABLES}
@@ -111,71 +133,71 @@ def build_staging_views(spark: SparkSession, source_dir: str, *, warehouse: Ware
 
 
 def dim_customers(
-    spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: SourceLike, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Rebuild the customer dimension. A new name or country gives a new key; a new gender does not."""
-    return _rebuild_dimension("dim_customers", warehouse or Warehouse(spark), source_dir, run_time)
+    return _rebuild_dimension("dim_customers", warehouse or Warehouse(spark), source, run_time)
 
 
 def dim_airlines(
-    spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: SourceLike, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Rebuild the airline dimension, keyed by id, ICAO code and name."""
-    return _rebuild_dimension("dim_airlines", warehouse or Warehouse(spark), source_dir, run_time)
+    return _rebuild_dimension("dim_airlines", warehouse or Warehouse(spark), source, run_time)
 
 
 def dim_aircrafts(
-    spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: SourceLike, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Rebuild the aircraft type dimension, keyed by id and name."""
-    return _rebuild_dimension("dim_aircrafts", warehouse or Warehouse(spark), source_dir, run_time)
+    return _rebuild_dimension("dim_aircrafts", warehouse or Warehouse(spark), source, run_time)
 
 
 def dim_airports(
-    spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: SourceLike, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Rebuild the airport dimension, keyed by id, name, city and coordinates."""
-    return _rebuild_dimension("dim_airports", warehouse or Warehouse(spark), source_dir, run_time)
+    return _rebuild_dimension("dim_airports", warehouse or Warehouse(spark), source, run_time)
 
 
 def dim_hotels(
-    spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: SourceLike, *, warehouse: Warehouse | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Rebuild the hotel dimension, keyed by id, name, city and country, with its source and load time."""
-    return _rebuild_dimension("dim_hotels", warehouse or Warehouse(spark), source_dir, run_time)
+    return _rebuild_dimension("dim_hotels", warehouse or Warehouse(spark), source, run_time)
 
 
 def fct_flight_bookings(
     spark: SparkSession,
-    source_dir: str,
+    source: SourceLike,
     *,
     warehouse: Warehouse | None = None,
     run_time: datetime = RUN_TIME,
     strict: bool = False,
 ) -> DataFrame:
     """Rebuild the flight fact and its dimensions. Malformed bookings are quarantined, or fail a ``strict`` run."""
-    return _rebuild_fact(FLIGHT_FACT, warehouse or Warehouse(spark), source_dir, run_time, strict)
+    return _rebuild_fact(FLIGHT_FACT, warehouse or Warehouse(spark), source, run_time, strict)
 
 
 def fct_hotel_bookings(
     spark: SparkSession,
-    source_dir: str,
+    source: SourceLike,
     *,
     warehouse: Warehouse | None = None,
     run_time: datetime = RUN_TIME,
     strict: bool = False,
 ) -> DataFrame:
     """Rebuild the hotel fact and its dimensions. Malformed bookings are quarantined, or fail a ``strict`` run."""
-    return _rebuild_fact(HOTEL_FACT, warehouse or Warehouse(spark), source_dir, run_time, strict)
+    return _rebuild_fact(HOTEL_FACT, warehouse or Warehouse(spark), source, run_time, strict)
 
 
-def _rebuild_dimension(name: str, warehouse: Warehouse, source_dir: str, run_time: datetime) -> DataFrame:
-    build_dimensions(warehouse, staging_source(folder_source(warehouse.spark, source_dir)), run_time, [name])
+def _rebuild_dimension(name: str, warehouse: Warehouse, source: SourceLike, run_time: datetime) -> DataFrame:
+    build_dimensions(warehouse, staging_source(open_source(warehouse.spark, source)), run_time, [name])
     return warehouse.mart(name).read()
 
 
-def _rebuild_fact(fact: Fact, warehouse: Warehouse, source_dir: str, run_time: datetime, strict: bool) -> DataFrame:
-    staging = staging_source(folder_source(warehouse.spark, source_dir))
+def _rebuild_fact(fact: Fact, warehouse: Warehouse, source: SourceLike, run_time: datetime, strict: bool) -> DataFrame:
+    staging = staging_source(open_source(warehouse.spark, source))
     together(
         warehouse.spark,
         lambda: screen_bookings(warehouse, fact.bookings, staging(fact.bookings.table), strict=strict),

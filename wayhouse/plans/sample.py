@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayhouse.operators.joins import Lookup, union_all
 from wayhouse.session import in_parallel, scratch_folder
-from wayhouse.sources.folder import Source, folder_source, table_path
+from wayhouse.sources.inputs import Source, SourceLike, open_source, table_path
 from wayhouse.sources.schemas import SOURCE_TABLES
 
 
@@ -32,14 +32,14 @@ def sampled(source: Source, zeros: int = 1) -> Source:
 
 
 def sample_warehouse_by_customer(
-    spark: SparkSession, source_dir: str, *, sample_dir: str | None = None, zeros: int = 1
+    spark: SparkSession, source: SourceLike, *, into: str | None = None, zeros: int = 1
 ) -> DataFrame:
     """Write the sample to a new folder that every job can take as its source, and count it per customer."""
-    sample_dir = sample_dir or scratch_folder(spark, "sample")
-    sample = sampled(folder_source(spark, source_dir), zeros)
-    in_parallel(spark, lambda table: sample(table).write.parquet(table_path(sample_dir, table)), SOURCE_TABLES)
+    folder = into or scratch_folder(spark, "sample")
+    sample = sampled(open_source(spark, source), zeros)
+    in_parallel(spark, lambda table: sample(table).write.parquet(table_path(folder, table)), SOURCE_TABLES)
 
-    copy = folder_source(spark, sample_dir)
+    copy = open_source(spark, folder)
     hotels = Lookup(copy("hotel").selectExpr("hotel_id", "hotel_id AS known_hotel").distinct(), "hotel_id")
     rows = [
         copy("customers").select("customer_id", F.lit(1).alias("record")),

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayhouse.functions.money import total_or_zero
+from wayhouse.functions.money import ratio, total_or_zero
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import month_start
-from wayhouse.models.bookings import BOOKING_KINDS, FLIGHTS
+from wayhouse.models.bookings import BOOKING_KINDS, FLIGHTS, read_current
+from wayhouse.models.facts import FACTS
 from wayhouse.operators.joins import same_key, union_all
 from wayhouse.operators.merge import LOOKBACK_DAYS
-from wayhouse.sources.folder import read_table
-from wayhouse.sources.schemas import BOOKING_TABLES, LOADED_ON
+from wayhouse.sources.inputs import SourceLike, open_source, read_table
+from wayhouse.sources.schemas import BOOKING_TABLES, LOADED_ON, id_column
 
 BASELINE_DAYS = 28
 SPIKE_FACTOR = 1.5
 
 
-def source_to_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_to_fact_reconciliation(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Per table and load month, every landed row and its money: malformed, superseded or kept in the fact."""
     parts = []
     for kind in BOOKING_KINDS:
-        rows = read_table(spark, source_dir, kind.table)
+        rows = read_table(spark, source, kind.table)
         month = [F.lit(kind.table).alias("source_table"), month_start(LOADED_ON).alias("load_month")]
         parts += [
             rows.groupBy(*month).agg(
@@ -29,7 +31,7 @@ def source_to_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataF
                 F.count_if(kind.is_malformed()).alias("malformed"),
                 F.sum("price").alias("raw_amount"),
             ),
-            kind.current(rows, ["price", LOADED_ON])
+            read_current(spark, source, kind, "price", LOADED_ON)
             .groupBy(*month)
             .agg(F.count("*").alias("kept"), F.sum("price").alias("kept_amount")),
         ]
@@ -48,9 +50,9 @@ def source_to_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
-def dedup_lost_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+def dedup_lost_bookings(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Departures whose rows name several customers or flight numbers, of which the fact shows only one."""
-    rows = read_table(spark, source_dir, FLIGHTS.table)
+    rows = read_table(spark, source, FLIGHTS.table)
     crowded = (
         FLIGHTS.typed(rows)
         .groupBy(*FLIGHTS.key)
@@ -69,11 +71,11 @@ def dedup_lost_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def load_volume_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_volume_monitor(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each day's rows against the median of the four weeks before, to spot loads that failed or ran twice."""
     loads = []
     for table in BOOKING_TABLES:
-        rows = read_table(spark, source_dir, table)
+        rows = read_table(spark, source, table)
         different = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         loads.append(
             different.groupBy(F.lit(table).alias("source_table"), F.col(LOADED_ON).alias("load_day")).agg(
@@ -98,7 +100,7 @@ def load_volume_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def lookback_miss_report(spark: SparkSession, source_dir: str, *, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def lookback_miss_report(spark: SparkSession, source: SourceLike, *, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per load, the rows that a daily incremental run skips, and the lookback that would have caught them.
 
     The lookback starts from the latest travel date loaded before, so one booking far in the future
@@ -107,7 +109,7 @@ def lookback_miss_report(spark: SparkSession, source_dir: str, *, lookback_days:
     load = ["source_table", LOADED_ON]
     travel_days = union_all(
         [
-            kind.typed(read_table(spark, source_dir, kind.table))
+            kind.typed(read_table(spark, source, kind.table))
             .groupBy(F.lit(kind.table).alias("source_table"), LOADED_ON, F.col(kind.travel_date).alias("day"))
             .agg(F.count("*").alias("rows"), F.sum("price").alias("amount"))
             for kind in BOOKING_KINDS
@@ -128,3 +130,80 @@ def lookback_miss_report(spark: SparkSession, source_dir: str, *, lookback_days:
             F.when(reach < 0, 0).otherwise(reach).alias("needed_days"),
         )
     )
+
+
+def arrival_delay_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """How many days after travel the booking rows arrive, for choosing the length of the lookback.
+
+    ``arrived_share`` is the share of a table's dated rows that have come by then, early ones at day 0.
+    """
+    delays = [
+        kind.typed(read_table(spark, source, kind.table))
+        .where(filled(kind.travel_date))
+        .groupBy(
+            F.lit(kind.table).alias("source_table"),
+            F.greatest(F.datediff(LOADED_ON, kind.travel_date), F.lit(0)).alias("delay_days"),
+        )
+        .agg(F.count("*").alias("row_count"), total_or_zero().alias("amount"))
+        for kind in BOOKING_KINDS
+    ]
+    table, rows = Window.partitionBy("source_table"), F.sum("row_count")
+    arrived = ratio(rows.over(table.orderBy("delay_days")), rows.over(table))
+    return union_all(delays).withColumn("arrived_share", arrived)
+
+
+def conflicting_booking_values(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Per booking column, in how many of the bookings delivered more than once the deliveries disagree.
+
+    These are the values that depend on which row the fact keeps. Null differs from any value.
+    """
+
+    def disagrees(name: str) -> Column:
+        partly_null = F.count(name) < F.count("*")
+        return (F.count(name) > 0) & (partly_null | (F.min(name) != F.max(name)))
+
+    reports = []
+    for kind in BOOKING_KINDS:
+        rows = kind.typed(read_table(spark, source, kind.table))
+        values = rows.drop(*kind.key, LOADED_ON).columns
+        reports.append(
+            rows.groupBy(*kind.key)
+            .agg(F.count("*").alias("rows"), *(disagrees(name).alias(name) for name in values))
+            .where("rows > 1")
+            .agg(F.count("*").alias("redelivered"), *(F.count_if(name).alias(name) for name in values))
+            .unpivot("redelivered", values, "column_name", "conflicting")
+            .select(F.lit(kind.table).alias("source_table"), "column_name", "redelivered", "conflicting")
+        )
+    return union_all(reports)
+
+
+def fact_key_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Why a full build leaves a master key null: the booking names no id, or one without a record.
+
+    ``unkeyed_amount`` is the revenue that drops out of any report joining the fact to that dimension.
+    """
+    tables = open_source(spark, source)
+    used, known = [], []
+    for fact in FACTS:
+        bookings = read_current(spark, source, fact.bookings, "price", *(role.column for role in fact.roles))
+        ids = bookings.select("price", *(F.col(role.column).cast("string").alias(role.key) for role in fact.roles))
+        used.append(ids.unpivot("price", None, "column_name", "id").withColumn("model", F.lit(fact.name)))
+    for key, table in {role.key: role.dimension.table for fact in FACTS for role in fact.roles}.items():
+        known.append(tables(table).select(F.lit(key), F.col(id_column(table)).cast("string")).toDF("column_name", "id"))
+
+    def bookings_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("bookings")).otherwise(0))
+
+    return (
+        union_all(used)
+        .groupBy("model", "column_name", "id")
+        .agg(F.count("*").alias("bookings"), F.sum("price").alias("price"))
+        .join(union_all(known).distinct().withColumn("found", F.lit(True)), ["column_name", "id"], "left")
+        .groupBy("model", "column_name")
+        .agg(
+            bookings_with(filled("found")).alias("keyed"),
+            bookings_with(~filled("id")).alias("without_id"),
+            bookings_with(filled("id") & ~filled("found")).alias("unknown_id"),
+            total_or_zero(F.when(~filled("found"), F.col("price"))).alias("unkeyed_amount"),
+        )
+    )

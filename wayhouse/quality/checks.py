@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayhouse.functions.nulls import filled
 from wayhouse.operators.joins import salted_join, union_all
 from wayhouse.session import report_frame
 
@@ -101,7 +102,7 @@ class Relationship(DataTest):
     parent_column: str
 
     def failing(self, models: Models) -> DataFrame:
-        rows = models[self.model].where(F.col(self.column).isNotNull())
+        rows = models[self.model].where(filled(self.column))
         keys = models[self.parent].select(F.col(self.parent_column).alias(self.column)).distinct()
         matched = salted_join(rows, keys.withColumn("_found", F.lit(True)), [self.column])
         return matched.where(F.col("_found").isNull()).select(*rows.columns)
@@ -129,7 +130,7 @@ def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:
         ]
     )
     counted = (
-        values.where(F.col("value").isNotNull())
+        values.where(filled("value"))
         .groupBy("test", "value")
         .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent"))
     )

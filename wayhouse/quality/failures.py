@@ -7,35 +7,25 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayhouse.functions.nulls import filled
 from wayhouse.models.bookings import BOOKING_KINDS
+from wayhouse.models.facts import FACTS
 from wayhouse.operators.joins import union_all
 from wayhouse.quality.suite import REQUIRED_COLUMNS
-from wayhouse.sources.folder import folder_source, read_table
+from wayhouse.sources.inputs import SourceLike, open_source, read_table
 from wayhouse.sources.schemas import LOADED_ON, MASTER_TABLES, id_column
 
 # The documented values of two source columns.
 TRAVEL_CLASSES = ("Economy", "Business", "First")
 GENDERS = ("M", "F", "Other")
 
-# The master table that each id in a booking refers to.
-REFERENCES = {
-    "flight_bookings": {
-        "customer_id": "customers",
-        "airline_id": "airlines",
-        "aircraft_id": "aircrafts",
-        "airport_src": "airports",
-        "airport_dst": "airports",
-    },
-    "hotel_bookings": {"customer_id": "customers", "hotel_id": "hotel"},
-}
 
-
-def failing_required_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def failing_required_values(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every booking row that lacks a required value, with the columns it lacks, even if corrected later."""
     reports = []
     for kind in BOOKING_KINDS:
         required = REQUIRED_COLUMNS[kind.table]
-        rows = read_table(spark, source_dir, kind.table).where(" OR ".join(f"{name} IS NULL" for name in required))
+        rows = read_table(spark, source, kind.table).where(" OR ".join(f"{name} IS NULL" for name in required))
         reports.append(
             rows.select(
                 F.lit(kind.table).alias("source_table"),
@@ -49,11 +39,11 @@ def failing_required_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(reports)
 
 
-def failing_unique_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+def failing_unique_ids(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Master ids that are in several rows. ``versions`` is 1 for plain copies, more for conflicting records."""
     reports = []
     for table in MASTER_TABLES:
-        rows = read_table(spark, source_dir, table).dropna(subset=id_column(table))
+        rows = read_table(spark, source, table).where(filled(id_column(table)))
         versions = rows.groupBy(*rows.drop(LOADED_ON).columns).agg(
             F.count("*").alias("rows"), F.min(LOADED_ON).alias("first"), F.max(LOADED_ON).alias("last")
         )
@@ -72,18 +62,22 @@ def failing_unique_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def failing_references(spark: SparkSession, source_dir: str) -> DataFrame:
+def failing_references(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Ids that bookings refer to but that no load of the master table has ever held."""
-    source = folder_source(spark, source_dir)
+    tables = open_source(spark, source)
     reports = []
-    for table, masters in REFERENCES.items():
-        for column, master in masters.items():
-            used = source(table).dropna(subset=column).groupBy(F.col(column).alias("missing_id"))
-            used = used.agg(F.count("*").alias("row_count"), F.min(LOADED_ON).alias("first_loaded_on"))
-            known = source(master).select(F.col(id_column(master)).alias("missing_id")).distinct()
+    for fact in FACTS:
+        for column, dimension, _ in fact.roles:
+            used = (
+                tables(fact.bookings.table)
+                .where(filled(column))
+                .groupBy(F.col(column).alias("missing_id"))
+                .agg(F.count("*").alias("row_count"), F.min(LOADED_ON).alias("first_loaded_on"))
+            )
+            known = tables(dimension.table).select(F.col(id_column(dimension.table)).alias("missing_id")).distinct()
             reports.append(
                 used.join(known, "missing_id", "left_anti").select(
-                    F.lit(table).alias("source_table"),
+                    F.lit(fact.bookings.table).alias("source_table"),
                     F.lit(column).alias("column_name"),
                     F.col("missing_id").cast("string"),
                     "row_count",
@@ -93,32 +87,32 @@ def failing_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(reports)
 
 
-def failing_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def failing_accepted_values(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Travel classes and genders outside their lists. Another case or an outer space is enough to fail."""
     lists = [("flight_bookings", "travel_class", TRAVEL_CLASSES), ("customers", "customer_gender", GENDERS)]
     offending = [
-        _offending_texts(read_table(spark, source_dir, table), table, {column: ~F.col(column).isin(*accepted)})
+        _offending_texts(read_table(spark, source, table), table, {column: ~F.col(column).isin(*accepted)})
         for table, column, accepted in lists
     ]
     return _count_texts(offending, F.max(LOADED_ON).alias("last_loaded_on"))
 
 
-def failing_date_time_casts(spark: SparkSession, source_dir: str, *, strict: bool = False) -> DataFrame:
+def failing_date_time_casts(spark: SparkSession, source: SourceLike, *, strict: bool = False) -> DataFrame:
     """The date and time texts that would keep a booking out of the facts.
 
     With ``strict``, any such text raises ``MalformedBookingsError``, as a gate before a build.
     """
-    source = folder_source(spark, source_dir)
+    tables = open_source(spark, source)
     if strict:
         for kind in BOOKING_KINDS:
-            kind.require_well_formed(source(kind.table))
-    offending = [_offending_texts(source(kind.table), kind.table, kind.cast_failures()) for kind in BOOKING_KINDS]
+            kind.require_well_formed(tables(kind.table))
+    offending = [_offending_texts(tables(kind.table), kind.table, kind.cast_failures()) for kind in BOOKING_KINDS]
     return _count_texts(offending, F.min(LOADED_ON).alias("first_loaded_on"))
 
 
 def _offending_texts(rows: DataFrame, table: str, fails: Mapping[str, Column]) -> DataFrame:
     texts = rows.select(LOADED_ON, *(F.when(failed, F.col(name)).alias(name) for name, failed in fails.items()))
-    offending = texts.unpivot(LOADED_ON, list(fails), "column_name", "bad_value").dropna(subset="bad_value")
+    offending = texts.unpivot(LOADED_ON, list(fails), "column_name", "bad_value").where(filled("bad_value"))
     return offending.withColumn("source_table", F.lit(table))
 
 

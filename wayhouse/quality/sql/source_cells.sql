@@ -1,4 +1,5 @@
 -- Every cell of the seven source tables as text, with its column's position and whether that is a text column.
+-- A column of an empty table is listed once, with a null row_of.
 WITH cells AS (
     SELECT 'aircrafts' AS table_name, *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM aircrafts) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
@@ -24,5 +25,5 @@ described AS (
     UNION ALL SELECT 'flight_bookings', row_number() OVER (), * FROM (DESCRIBE flight_bookings)
     UNION ALL SELECT 'hotel_bookings', row_number() OVER (), * FROM (DESCRIBE hotel_bookings)
 )
-SELECT table_name, column_name, ordinal, column_type = 'VARCHAR' AS is_text, cell
-FROM cells JOIN described USING (table_name, column_name)
+SELECT table_name, column_name, ordinal, column_type = 'VARCHAR' AS is_text, cell, cells.table_name AS row_of
+FROM described LEFT JOIN cells USING (table_name, column_name)

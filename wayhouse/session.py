@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wayhouse.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_OWN_FOLDER = f"wayhouse-{uuid.uuid4().hex}"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master``, the one given to ``spark-submit`` applies."""
@@ -46,18 +51,25 @@ def shared_folder(spark: SparkSession) -> str:
 
     A local session without the setting gets a temporary folder. A cluster has to name its own.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR, None)
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not runs_locally(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="wayhouse-")
-        spark.conf.set(CHECKPOINT_DIR, folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wayhouse-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/wayhouse/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders of this process. Results that have not been stored elsewhere go with them."""
+    own_folder = f"{shared_folder(spark)}/{_OWN_FOLDER}"
+    Files(spark, own_folder).discard(own_folder)
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,10 +78,17 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     The copy survives the loss of any executor. It is Parquet, so later steps read only the
     columns and partitions they need and the optimizer knows its real size.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return copy.select(*rows.columns) if partition_by else copy
+    return _copy_to(scratch_folder(rows.sparkSession, purpose), rows, partition_by)
+
+
+@contextmanager
+def working_copy(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a job that never ends leaves nothing behind."""
+    own_folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _copy_to(own_folder, rows, partition_by)
+    finally:
+        Files(rows.sparkSession, own_folder).discard(own_folder)
 
 
 def report_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -103,3 +122,9 @@ def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iter
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """``in_parallel`` for jobs that differ from each other."""
     return in_parallel(spark, lambda job: job(), jobs)
+
+
+def _copy_to(path: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return copy.select(*rows.columns) if partition_by else copy

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayhouse.sources.folder import Source
+from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import SOURCE_SCHEMAS
 
 # A file whose cells may hold line breaks is read by a single task, so no file may grow large.

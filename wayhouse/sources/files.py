@@ -15,9 +15,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._system.isDirectory(self._path(path))
-
     def absolute(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 

@@ -107,6 +107,9 @@ SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 MASTER_TABLES = ("aircrafts", "airlines", "airports", "customers", "hotel")
 BOOKING_TABLES = ("flight_bookings", "hotel_bookings")
 
+# Columns that only some reports use. The star schema is built without them.
+OPTIONAL_COLUMNS = {"aircrafts": ("seats",), "airports": ("country",), "customers": ("birthdate",)}
+
 # CSV files that wait to be loaded, one row per line. Line 1 is the file's header.
 LANDING_LINES = "landing_lines"
 LANDING_LINES_SCHEMA = _columns(

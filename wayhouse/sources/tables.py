@@ -53,11 +53,9 @@ class Table:
         Appending under the same name again takes the place of the first attempt, so a retry
         lands nothing twice.
         """
-        stored = self.schema() if self.exists() else None
-        schema = _widened(stored or StructType(), rows.schema)
+        schema = _widened(self.schema() if self.exists() else StructType(), rows.schema)
         rows.write.parquet(self._delivery_folder(delivery), mode="overwrite")
-        if schema != stored:
-            self._save_schema(self.path, schema)
+        self._save_schema(self.path, schema)
 
     def read_delivery(self, delivery: str) -> DataFrame:
         """The rows that were appended under one name."""
@@ -76,7 +74,9 @@ class Table:
         return StructType.fromJson(json.loads(self._files.read_text(f"{folder}/{_SCHEMA_FILE}")))
 
     def _save_schema(self, folder: str, schema: StructType) -> None:
-        self._files.write_text(f"{folder}/{_SCHEMA_FILE}", _widened(StructType(), schema).json())
+        path, text = f"{folder}/{_SCHEMA_FILE}", _widened(StructType(), schema).json()
+        if not self._files.exists(path) or self._files.read_text(path) != text:
+            self._files.write_text(path, text)
 
 
 @dataclass(frozen=True)
@@ -114,22 +114,18 @@ class PartitionedTable(Table):
         super().__init__(spark, path)
         self.partitioning = partitioning
 
+    def schema(self) -> StructType:
+        return self._read_schema([self.path, *self._stopped_changes()][-1])
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions; no other partition's files are even listed."""
-        stored = self.partitions()
+        wanted = [folder for value, folder in self._folders().items() if partitions is None or value in partitions]
         schema = self.schema()
-        wanted = stored if partitions is None else [value for value in stored if value in partitions]
-        if not wanted:
-            return empty_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{self.partitioning.name}={n}" for n in wanted))
+        return self.spark.read.schema(schema).parquet(*wanted) if wanted else empty_rows(self.spark, schema)
 
     def partitions(self) -> list[int]:
-        """The partitions that hold rows, in ascending order, after finishing any stopped change."""
-        self._finish_stopped_change()
-        folders = [name.split("=") for name in self._files.names_in(self.path) if "=" in name]
-        if any(column != self.partitioning.name for column, _ in folders):
-            raise ValueError(f"{self.path} is not partitioned by {self.partitioning.name}")
-        return sorted(int(value) for _, value in folders)
+        """The partitions that hold rows, in ascending order."""
+        return sorted(self._folders())
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong in. There are at most as many as days or buckets."""
@@ -143,16 +139,25 @@ class PartitionedTable(Table):
         raise TypeError("a partitioned table changes through replace_partitions")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in.
+        """Make ``rows``, which come from other tables, the whole content of the partitions that they fall in.
 
-        ``rows`` may be derived from the table itself. Spark swaps partitions one by one, and a stop
-        between two swaps would lose rows, so the new content is first written aside in full.
-        The next read finishes a stopped swap from that copy.
+        Spark swaps partitions one by one. After a stop between two swaps, the caller writes them again.
         """
         if not self.exists():
             self.replace(rows)
             return
-        self._finish_stopped_change()
+        self._finish_stopped_changes()
+        schema = _widened(self.schema(), rows.schema)
+        self._write(self._grouped(rows), self.path, "dynamic")
+        self._save_schema(self.path, schema)
+
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """``replace_partitions`` for rows that are derived from the table itself.
+
+        A stop between two swaps would lose such rows for good, so they are first written aside in
+        full. After a stop, reads take them from that copy until the next change finishes the swap.
+        """
+        self._finish_stopped_changes()
         schema = _widened(self.schema(), rows.schema)
         staged = f"{self.path}/{_STAGING_FOLDER}/{uuid.uuid4().hex}"
         self._write(self._grouped(rows), staged, "static")
@@ -161,11 +166,23 @@ class PartitionedTable(Table):
         self._publish(staged)
         self._files.discard(staged)
 
-    def _finish_stopped_change(self) -> None:
-        for name in self._files.names_in(f"{self.path}/{_STAGING_FOLDER}"):
-            staged = f"{self.path}/{_STAGING_FOLDER}/{name}"
-            if self._files.exists(f"{staged}/{_READY}"):
-                self._publish(staged)
+    def _folders(self) -> dict[int, str]:
+        folders = {}
+        for parent in (self.path, *self._stopped_changes()):
+            for column, value in (name.split("=") for name in self._files.names_in(parent) if "=" in name):
+                if column != self.partitioning.name:
+                    raise ValueError(f"{self.path} is partitioned by {column}, not by {self.partitioning.name}")
+                folders[int(value)] = f"{parent}/{column}={value}"
+        return folders
+
+    def _stopped_changes(self) -> list[str]:
+        staging = f"{self.path}/{_STAGING_FOLDER}"
+        staged = [f"{staging}/{name}" for name in self._files.names_in(staging)]
+        return [folder for folder in staged if self._files.exists(f"{folder}/{_READY}")]
+
+    def _finish_stopped_changes(self) -> None:
+        for staged in self._stopped_changes():
+            self._publish(staged)
 
     def _publish(self, staged: str) -> None:
         schema = self._read_schema(staged)

@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from wayhouse.session import scratch_folder
 from wayhouse.sources.files import Files
+from wayhouse.sources.inputs import as_declared
 from wayhouse.sources.tables import PartitionedTable, Partitioning, Table, by_hash, by_month
 
 DEFAULT_SCHEMA = "public"
+HASH_BUCKETS = 16
 
 
 def resolve_schema(configured: str | None) -> str:
@@ -36,7 +38,7 @@ class Warehouse:
         staging_schema: str | None = "staging",
         marts_schema: str | None = "marts",
         date_partitioning: Callable[[str], Partitioning] = by_month,
-        hash_buckets: int = 16,
+        hash_buckets: int = HASH_BUCKETS,
     ) -> None:
         location = root or scratch_folder(spark, "warehouse")
         self.spark = spark
@@ -57,6 +59,10 @@ class Warehouse:
         """A source table's rows, as they were delivered."""
         return self.table(self.landing_schema, name)
 
+    def landed(self, name: str) -> DataFrame:
+        """The declared columns of a landing table. This method is a source that every job can read."""
+        return as_declared(self.landing(name).read(), name)
+
     def mart(self, name: str) -> Table:
         """A dimension or another table that is rebuilt as a whole."""
         return self.table(self.marts_schema, name)
@@ -69,6 +75,10 @@ class Warehouse:
         """A table that is merged into by id, partitioned by a hash of that id."""
         return self.partitioned_table(self.marts_schema, name, by_hash(id_column, self.hash_buckets))
 
+    def report(self, name: str) -> Table:
+        """The stored result of a report or of a learnt model."""
+        return self.table("reports", name)
+
     def quarantine(self, name: str) -> Table:
         """Rows that were set aside, with the reason."""
         return self.table("quarantine", name)
@@ -106,7 +116,8 @@ class Warehouse:
             if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
                 raise ValueError(f"{qualified} exists and is not an external table; choose another schema")
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} ({columns.toDDL()}) USING parquet {layout} LOCATION {_text(location)}")
+        storage = f"USING parquet {layout} LOCATION {_text(location)}"
+        self.spark.sql(f"CREATE TABLE {qualified} ({columns.toDDL()}) {storage}")
         return qualified
 
     def _qualified(self, schema: str, name: str) -> str:

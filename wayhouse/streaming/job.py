@@ -12,9 +12,9 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from wayhouse.sources.folder import Source
+from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import schema_of
 from wayhouse.sources.tables import PartitionedTable, Table
 from wayhouse.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def nearby_days(rows: DataFrame, column: str, first: int, last: int) -> DataFram
 
 
 class StreamingJob(ABC):
-    """A job that turns the Parquet files arriving under ``<inbox>/<table>`` into one stored table.
+    """A job that turns arriving files, by default Parquet under ``<inbox>/<table>``, into a stored table.
 
     After a stop, Spark hands the unfinished batch over again, with the same rows and the same id.
     ``apply`` has to end in the same tables however far the first attempt got.
@@ -58,6 +58,10 @@ class StreamingJob(ABC):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch of prepared rows."""
 
+    def read(self, reader: DataStreamReader, inbox: str, table: str) -> DataFrame:
+        """The stream of one table's arriving rows, with its declared schema."""
+        return reader.schema(schema_of(table)).parquet(f"{inbox}/{table}", recursiveFileLookup=True)
+
     def memory(self) -> Table:
         """The job's private table, for a job that appends what it has to remember."""
         return self.warehouse.table(STATE_SCHEMA, self.name)
@@ -73,10 +77,8 @@ class StreamingJob(ABC):
         """
 
         def arriving(table: str) -> DataFrame:
-            reader = self.warehouse.spark.readStream.schema(schema_of(table))
-            if max_files:
-                reader = reader.option("maxFilesPerTrigger", max_files)
-            return reader.parquet(f"{inbox.rstrip('/')}/{table}", recursiveFileLookup=True)
+            limits = {"maxFilesPerTrigger": max_files} if max_files else {}
+            return self.read(self.warehouse.spark.readStream.options(**limits), inbox.rstrip("/"), table)
 
         writer = self.prepare(arriving).writeStream.foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

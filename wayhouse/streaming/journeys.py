@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import parse_date
 from wayhouse.models.bookings import FLIGHTS, STAYS, BookingKind
 from wayhouse.operators.joins import Lookup
 from wayhouse.operators.merge import fold_into, replace_groups
-from wayhouse.sources.folder import Source
+from wayhouse.sources.inputs import Source
 from wayhouse.sources.tables import PartitionedTable, Table
 from wayhouse.streaming.job import StreamingJob, delivery_of, nearby_days
 
@@ -68,7 +69,7 @@ class TravelSpells(StreamingJob):
 
     def prepare(self, arriving: Source) -> DataFrame:
         rows = arriving(FLIGHTS.table).select("customer_id", parse_date("departure_date").alias("day"), "trip_id")
-        return rows.dropna(subset=["customer_id", "day"])
+        return rows.where(filled("customer_id", "day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         flown = self.memory()

@@ -1,19 +1,54 @@
-"""Loading CSV files into a landing table as they arrive."""
+"""Loading CSV files into the landing tables as they arrive, each exactly once."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wayhouse.plans.load import load_lines
-from wayhouse.sources.folder import Source
+from wayhouse.sources.inputs import Source
+from wayhouse.sources.lines import FILE, numbered_lines, with_origin
 from wayhouse.sources.schemas import LANDING_LINES
 from wayhouse.sources.tables import Table
+from wayhouse.sources.warehouse import Warehouse
 from wayhouse.streaming.job import StreamingJob, delivery_of
 
 
+class CsvFiles(StreamingJob):
+    """Lands the CSV files of all seven sources that are dropped anywhere under the inbox.
+
+    Its output accounts for the lines of every file, and ``audit/file_paths`` says which file an id means.
+    A file has to appear whole, under a path that no earlier file had.
+    """
+
+    name = "csv_files"
+
+    def __init__(self, warehouse: Warehouse, null_texts: Sequence[str] = ()) -> None:
+        super().__init__(warehouse)
+        self._null_texts = null_texts
+
+    @property
+    def output(self) -> Table:
+        return self.warehouse.audit("loaded_files")
+
+    def read(self, reader: DataStreamReader, inbox: str, table: str) -> DataFrame:
+        return reader.text(inbox, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.*}")
+
+    def prepare(self, arriving: Source) -> DataFrame:
+        return with_origin(arriving(LANDING_LINES))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        delivery = f"{self.name}-{delivery_of(batch_id)}"
+        with numbered_lines(batch) as lines:
+            self.warehouse.audit("file_paths").append(lines.select(*FILE, "path").distinct(), delivery)
+            load_lines(self.warehouse, lines.drop("path"), delivery, null_texts=self._null_texts)
+
+
 class HotelBookingFiles(StreamingJob):
-    """Lands each hotel booking file exactly once, and quarantines its bad lines.
+    """Lands hotel booking files that arrive as rows of numbered lines, and quarantines their bad lines.
 
     All lines of a CSV file have to arrive in one batch, because only its header says what they mean.
     """

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayhouse.functions.nulls import filled
 from wayhouse.models.bookings import FLIGHTS
 from wayhouse.models.dimensions import CUSTOMERS
 from wayhouse.models.facts import flight_booking_key
@@ -16,7 +17,7 @@ from wayhouse.operators.dedup import latest_per_key
 from wayhouse.operators.joins import Lookup
 from wayhouse.operators.merge import fold_into
 from wayhouse.session import together
-from wayhouse.sources.folder import Source
+from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import LOADED_ON
 from wayhouse.sources.tables import PartitionedTable
 from wayhouse.sources.warehouse import Warehouse
@@ -67,7 +68,7 @@ class LiveCustomers(StreamingJob):
     def prepare(self, arriving: Source) -> DataFrame:
         return (
             arriving(CUSTOMERS.table)
-            .where(F.col("customer_id").isNotNull())
+            .where(filled("customer_id"))
             .select(
                 F.col("customer_id").alias(CUSTOMERS.natural_key),
                 CUSTOMERS.key_value().alias(CUSTOMERS.surrogate_key),

@@ -9,7 +9,7 @@ from wayhouse.models.bookings import FLIGHTS
 from wayhouse.operators.joins import Lookup
 from wayhouse.quality.failures import TRAVEL_CLASSES
 from wayhouse.session import materialize, together
-from wayhouse.sources.folder import Source
+from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import LOADED_ON
 from wayhouse.sources.tables import Table
 from wayhouse.sources.warehouse import Warehouse

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayhouse.functions.money import total_or_zero
+from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import parse_date
 from wayhouse.models.bookings import FLIGHTS, ROUTE
 from wayhouse.operators.dedup import latest_per_key
 from wayhouse.operators.merge import LOOKBACK_DAYS, fold_into, merge_into
 from wayhouse.session import together
-from wayhouse.sources.folder import Source
+from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import LOADED_ON
 from wayhouse.sources.tables import PartitionedTable
 from wayhouse.streaming.job import StreamingJob, delivery_of, nearby_days
@@ -33,7 +34,7 @@ class DailyAirlineRevenue(StreamingJob):
         return self.warehouse.dated_mart(self.name, "departure_date")
 
     def prepare(self, arriving: Source) -> DataFrame:
-        return FLIGHTS.typed(arriving(FLIGHTS.table)).dropna(subset="departure_date").drop("aircraft_id", *ROUTE)
+        return FLIGHTS.typed(arriving(FLIGHTS.table)).where(filled("departure_date")).drop("aircraft_id", *ROUTE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         flights = self.dated_memory("departure_date")
