@@ -43,8 +43,8 @@ def travel_companion_groups(spark: SparkSession, source: SourceLike) -> DataFram
     It reads the landed rows, since the facts keep one customer per booking. Each member of a trip is
     linked to the trip's least customer only, so a trip of n customers gives n - 1 links.
     """
-    members = union_all([read_table(spark, source, table).select("trip_id", "customer_id") for table in BOOKING_TABLES])
-    members = members.where(filled("customer_id"))
+    rows = union_all([read_table(spark, source, table).select("trip_id", "customer_id") for table in BOOKING_TABLES])
+    members = materialize(rows.where(filled("customer_id")).distinct(), "trip-members")
     shared_trips = (
         members.groupBy("trip_id")
         .agg(F.min("customer_id").alias("leader"), F.max("customer_id").alias("last"))

@@ -79,8 +79,11 @@ def fare_outliers(spark: SparkSession, source: SourceLike) -> DataFrame:
     flights = read_flights(spark, source, *FLIGHTS.key, *market, "price").where(filled(*market, "price"))
     flights = materialize(flights, "priced-flights")
     quartiles = exact_quantiles(flights, "price", market, {"q1": (1, 4), "q3": (3, 4)})
-    usual = materialize(quartiles.where(F.col("group_rows") >= MIN_FLIGHTS_FOR_RANGE).drop("group_rows"), "quartiles")
-    price, margin = F.col("price"), OUTLIER_RANGES * (F.col("q3") - F.col("q1"))
-    side = F.when(price < F.col("q1") - margin, "low").when(price > F.col("q3") + margin, "high")
-    judged = Lookup(usual, *market).attach(flights, how="inner")
-    return judged.select(*flights.columns, "q1", "q3", side.alias("side")).where(filled("side"))
+    price, price_type = F.col("price"), flights.schema["price"].dataType
+    margin = OUTLIER_RANGES * (F.col("q3") - F.col("q1"))
+    # A fence that does not fit the type of a price becomes null, and no price lies beyond it.
+    fences = {"low": (F.col("q1") - margin).try_cast(price_type), "high": (F.col("q3") + margin).try_cast(price_type)}
+    usual = quartiles.where(F.col("group_rows") >= MIN_FLIGHTS_FOR_RANGE).drop("group_rows").withColumns(fences)
+    side = F.when(price < F.col("low"), "low").when(price > F.col("high"), "high")
+    compared = Lookup(materialize(usual, "quartiles"), *market).attach(flights, how="inner")
+    return compared.select(*flights.columns, "q1", "q3", side.alias("side")).where(filled("side"))

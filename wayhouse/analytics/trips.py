@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayhouse.functions.money import GRAND_AMOUNT, ratio, total, total_or_zero
 from wayhouse.functions.nulls import filled
-from wayhouse.functions.temporal import month_start, nights_booked
+from wayhouse.functions.temporal import SECONDS_PER_DAY, epoch_seconds, month_start, nights_booked, second_of_day
 from wayhouse.models.bookings import FLIGHTS, ROUTE, read_flights, read_stays
 from wayhouse.sources.inputs import SourceLike
 
+_AFTER_ALL_DAYS = date.max.toordinal()
+
+# In an itinerary: a leg's destination, followed by a leg from another airport.
+_GAP = r">([^,]+),(?!\1>)"
+
 
 def leg_order() -> Column:
-    """A value that sorts a trip's flights by date and then time, missing ones last."""
-    day, time = F.col("departure_date"), F.col("departure_time")
-    return F.struct(day.isNull(), day, time.isNull(), time)
+    """A number that sorts a trip's flights by date and then time, missing ones last."""
+    day = F.coalesce(F.unix_date("departure_date"), F.lit(_AFTER_ALL_DAYS)).cast("bigint")
+    return day * (SECONDS_PER_DAY + 1) + F.coalesce(second_of_day("departure_time"), F.lit(SECONDS_PER_DAY))
 
 
 def trip_bundles(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -68,43 +75,32 @@ def trip_itineraries(spark: SparkSession, source: SourceLike) -> DataFrame:
     legs = flights.select(
         "trip_id",
         month_start("departure_date").alias("month"),
+        F.lit(1).alias("legs"),
+        F.concat_ws(">", *ROUTE).alias("itinerary"),
         F.col("departure_date").alias("first_departure"),
         F.col("departure_date").alias("last_departure"),
         "departure_time",
-        *ROUTE,
-        F.concat_ws(">", *ROUTE).alias("itinerary"),
-        F.lit(1).alias("legs"),
-        F.lit(False).alias("broken"),
         F.col("price").alias("revenue"),
     )
-    months = _chain(legs, ["trip_id", "month"], order=["first_departure", "departure_time"])
-    trips = _chain(months, ["trip_id"], order=["month"])
-    returns = (F.col("legs") > 1) & (F.col("airport_src") == F.col("airport_dst"))
-    trip_type = F.when(F.col("broken"), "broken").when(returns, "round_trip").otherwise("one_way")
+    months = _chain(legs, ["trip_id", "month"], order=epoch_seconds("first_departure", "departure_time"))
+    trips = _chain(months, ["trip_id"], order=F.col("month"))
+    returns = (F.col("legs") > 1) & (F.substring_index("itinerary", ">", 1) == F.substring_index("itinerary", ">", -1))
+    trip_type = F.when(F.col("itinerary").rlike(_GAP), "broken").when(returns, "round_trip").otherwise("one_way")
     return trips.select(
         "trip_id", "legs", "itinerary", "first_departure", "last_departure", trip_type.alias("trip_type"), "revenue"
     )
 
 
-def _chain(pieces: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+def _chain(pieces: DataFrame, group: list[str], order: Column) -> DataFrame:
     """Join each group's consecutive pieces of a journey into one piece of the same shape."""
-    gathered = pieces.groupBy(*group).agg(
-        F.sort_array(F.collect_list(F.struct(*order, *ROUTE, "itinerary"))).alias("pieces"),
+    in_order = F.sort_array(F.collect_list(F.struct(order, "itinerary")))
+    return pieces.groupBy(*group).agg(
+        F.sum("legs").cast("int").alias("legs"),
+        F.array_join(in_order["itinerary"], ",").alias("itinerary"),
         F.min("first_departure").alias("first_departure"),
         F.max("last_departure").alias("last_departure"),
-        F.sum("legs").cast("int").alias("legs"),
-        F.bool_or("broken").alias("broken"),
         total("revenue").alias("revenue"),
     )
-    starts, ends, joints = F.col("pieces.airport_src"), F.col("pieces.airport_dst"), F.size("pieces") - 1
-    return gathered.withColumns(
-        {
-            "airport_src": F.element_at(starts, 1),
-            "airport_dst": F.element_at(ends, -1),
-            "itinerary": F.array_join("pieces.itinerary", ","),
-            "broken": F.col("broken") | (F.slice(starts, 2, joints) != F.slice(ends, 1, joints)),
-        }
-    ).drop("pieces")
 
 
 def _stays_per_trip(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -13,6 +13,6 @@ RUN_TIME = datetime(2025, 2, 1, 20, tzinfo=timezone.utc)
 HALF_YEAR_CLOSE = date(2024, 6, 30)
 YEAR_CLOSE = date(2024, 12, 31)
 
-# Models learn from travel before these days and are judged on travel from then on.
+# Models learn from travel before these days and are measured on travel from then on.
 TRAINING_END = date(2024, 10, 1)
 FORECAST_START = date(2024, 12, 2)

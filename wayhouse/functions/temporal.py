@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIME_PATTERN = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
-DURATION_PATTERN = r"\A(?:([0-9]{1,3})h )?([0-9]{1,4})m?\z"
+DURATION_PATTERN = r"\A([0-9]{1,3})h ([0-9]{1,2})m\z"
 
 # The zone whose wall clock the audit columns show.
 AUDIT_ZONE = "Asia/Jakarta"
@@ -63,8 +63,9 @@ def epoch_seconds(date_column: str, time_column: str) -> Column:
 
 def duration_minutes(column: str) -> Column:
     """The minutes of a duration written ``135`` or ``2h 15m``; null for any other text."""
+    plain = F.col(column).try_cast("smallint")
     hours, minutes = (F.regexp_extract(column, DURATION_PATTERN, group).try_cast("int") for group in (1, 2))
-    return 60 * F.zeroifnull(hours) + minutes
+    return F.when(plain >= 0, plain).otherwise(60 * hours + minutes)
 
 
 def day_or_night(hour: Column) -> Column:

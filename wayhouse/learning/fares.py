@@ -5,66 +5,67 @@ from __future__ import annotations
 from datetime import date
 from math import tau
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayhouse.defaults import TRAINING_END
 from wayhouse.functions.temporal import duration_minutes
-from wayhouse.learning.features import cabin_indicators, indicator, with_feature_vector
+from wayhouse.learning.features import cabin_indicators, category_effects, linear_score
 from wayhouse.models.bookings import FLIGHTS, ROUTE, read_flights
 from wayhouse.operators.joins import Lookup
 from wayhouse.session import materialize
 from wayhouse.sources.inputs import SourceLike
 
-AIRLINE_SLOTS = 512
 RIDGE_PENALTY = 1e-4
-# A route's price level counts as much as this many flights at the overall level on top of its own.
-ROUTE_PRIOR_FLIGHTS = 2
+# Every airline and route starts out with this many flights at exactly the expected fare.
+PRIOR_FLIGHTS = 10
 DAYS_PER_YEAR = 365.25
 
 
 def fare_prediction(spark: SparkSession, source: SourceLike, *, training_end: date = TRAINING_END) -> DataFrame:
     """The predicted and the true price of every priced flight that departs on or after ``training_end``.
 
-    A ridge regression explains the logarithm of the fare by duration, cabin, airline, season and the
-    route's price level. Only earlier flights' prices enter it, and no prediction leaves their range.
+    A ridge regression explains the logarithm of the fare by duration, cabin and season; what it leaves
+    over is put down to the airline and then to the route. Only earlier flights' prices enter the model,
+    and no prediction leaves their range.
     """
     flights = (
         read_flights(spark, source, *FLIGHTS.key, "flight_duration", "travel_class", "price", "airline_id", *ROUTE)
         .where("price > 0 AND departure_date IS NOT NULL")
         .withColumn("label", F.when(F.col("departure_date") < training_end, F.log("price")))
+        .withColumns({"log_minutes": F.log(duration_minutes("flight_duration")), **cabin_indicators()})
     )
-    flights = materialize(flights, "fares")
-    lowest, typical, highest = flights.agg(F.min("label"), F.avg("label"), F.max("label")).first()
+    flights = materialize(flights.drop("flight_duration", "travel_class"), "fares")
+    lowest, highest, usual_log_minutes = flights.agg(F.min("label"), F.max("label"), F.avg("log_minutes")).first()
     if lowest == highest:
-        later = flights.where("label IS NULL").withColumn("log_fare", F.lit(typical or 0.0))
+        later = flights.where("label IS NULL").withColumn("log_fare", F.lit(lowest or 0.0))
     else:
-        described = _with_features(flights, typical)
-        model = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(described.where("label IS NOT NULL"))
-        in_range = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-        later = model.transform(described.where("label IS NULL")).withColumn("log_fare", in_range)
+        later = _with_log_fare(_with_every_duration(flights, usual_log_minutes or 0.0))
+        later = later.withColumn("log_fare", F.least(F.greatest("log_fare", F.lit(lowest)), F.lit(highest)))
     return later.select(*FLIGHTS.key, "price", F.exp("log_fare").alias("predicted_price"))
 
 
-def _with_features(flights: DataFrame, typical: float) -> DataFrame:
-    excess = F.col("label") - typical
-    routes = flights.groupBy(*ROUTE).agg(F.sum(excess).alias("route_excess"), F.count("label").alias("route_flights"))
-    # A training flight is left out of its own route's level, or the level would give its price away.
-    others = F.col("route_flights") - indicator(excess.isNotNull())
-    level = F.coalesce((F.col("route_excess") - F.zeroifnull(excess)) / (others + ROUTE_PRIOR_FLIGHTS), F.lit(0.0))
-    log_minutes = F.log(duration_minutes("flight_duration"))
-    untimed = indicator(log_minutes.isNull())
-    season = F.dayofyear("departure_date") * tau / DAYS_PER_YEAR
-    numeric = {
-        "log_minutes": F.zeroifnull(log_minutes),
-        "log_minutes_squared": F.zeroifnull(log_minutes**2),
-        "untimed": untimed,
-        "route_level": level,
-        "route_level_if_untimed": level * untimed,
-        "season_sine": F.sin(season),
-        "season_cosine": F.cos(season),
-        **cabin_indicators(),
-    }
-    described = Lookup(materialize(routes, "route-levels"), *ROUTE).attach(flights).withColumns(numeric)
-    return with_feature_vector(described, list(numeric), ["airline_id"], AIRLINE_SLOTS)
+def _with_every_duration(flights: DataFrame, usual: float) -> DataFrame:
+    """A flight without a duration gets that of its route, or else the ``usual`` one."""
+    routes = materialize(flights.groupBy(*ROUTE).agg(F.avg("log_minutes").alias("on_route")), "route-durations")
+    duration = F.coalesce("log_minutes", "on_route", F.lit(usual))
+    return Lookup(routes, *ROUTE).attach(flights).withColumn("log_minutes", duration)
+
+
+def _with_log_fare(flights: DataFrame) -> DataFrame:
+    """The flights without a label, with the ``log_fare`` that the others predict."""
+    earlier, later = flights.where("label IS NOT NULL"), flights.where("label IS NULL")
+    log_minutes, season = F.col("log_minutes"), F.dayofyear("departure_date") * (tau / DAYS_PER_YEAR)
+    features = [log_minutes, log_minutes * log_minutes, F.sin(season), F.cos(season), *map(F.col, cabin_indicators())]
+    score = linear_score(GeneralizedLinearRegression(regParam=RIDGE_PENALTY), earlier, features, F.col("label"))
+
+    errors = earlier.groupBy("airline_id", *ROUTE).agg(
+        F.sum(F.col("label") - score).alias("error"), F.count("*").alias("weight")
+    )
+    errors = materialize(errors, "fare-errors")
+    airlines = category_effects(errors, ["airline_id"], "airline_effect", PRIOR_FLIGHTS)
+    left_over = F.col("error") - F.col("weight") * F.zeroifnull("airline_effect")
+    routes = category_effects(airlines.attach(errors).withColumn("error", left_over), ROUTE, "effect", PRIOR_FLIGHTS)
+    log_fare = score + F.zeroifnull("airline_effect") + F.zeroifnull("effect")
+    return routes.attach(airlines.attach(later)).withColumn("log_fare", log_fare)

@@ -1,22 +1,36 @@
-"""Turning columns into the feature vector of a linear model."""
+"""The parts of an additive model: a linear score of a few numbers, and an effect for each category.
+
+Airlines, routes and airports get their effects from aggregations instead of one coefficient each, so
+the fitted model stays a handful of numbers however many categories there are.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayhouse.operators.joins import Lookup
+from wayhouse.session import materialize
+
+
+def linear_score(estimator: Estimator, training: DataFrame, features: Sequence[Column], label: Column) -> Column:
+    """Fit a linear model to non-null ``features``, and return its score as a plain column expression."""
+    model = estimator.fit(training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label")))
+    terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())]
+    return sum(terms, F.lit(model.intercept))
+
 
-def with_feature_vector(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], slots: int) -> DataFrame:
-    """Add ``features``. Categories are hashed into ``slots``, so the model's size does not grow with the data.
+def category_effects(errors: DataFrame, category: Sequence[str], name: str, prior_weight: float) -> Lookup:
+    """Per category, its rows' total ``error`` over their total ``weight``, as the column ``name``.
 
-    A null or unseen category contributes nothing of its own. Numeric columns must not be null.
+    ``prior_weight`` is added to the divisor, which draws the effect of a rare category towards zero.
     """
-    hasher = FeatureHasher(inputCols=list(categorical), categoricalCols=list(categorical), numFeatures=slots)
-    assembler = VectorAssembler(inputCols=[*numeric, hasher.getOutputCol()], outputCol="features")
-    return assembler.transform(hasher.transform(rows)).drop(hasher.getOutputCol())
+    effect = F.sum("error") / (F.sum("weight") + prior_weight)
+    return Lookup(materialize(errors.groupBy(*category).agg(effect.alias(name)), name), *category)
 
 
 def indicator(condition: Column) -> Column:
@@ -24,6 +38,6 @@ def indicator(condition: Column) -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 
 
-def cabin_indicators(travel_class: str = "travel_class") -> dict[str, Column]:
+def cabin_indicators() -> dict[str, Column]:
     """Whether a flight is in business or in first class, however the class is spelled."""
-    return {f"is_{cabin}": indicator(F.lower(F.trim(travel_class)) == cabin) for cabin in ("business", "first")}
+    return {f"is_{cabin}": indicator(F.lower(F.trim("travel_class")) == cabin) for cabin in ("business", "first")}

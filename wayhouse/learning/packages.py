@@ -5,29 +5,30 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayhouse.analytics.trips import leg_order
 from wayhouse.defaults import TRAINING_END
 from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import duration_minutes
-from wayhouse.learning.features import cabin_indicators, indicator, with_feature_vector
+from wayhouse.learning.features import cabin_indicators, category_effects, indicator, linear_score
 from wayhouse.models.bookings import FLIGHTS, ROUTE, STAYS, read_flights
 from wayhouse.session import materialize
 from wayhouse.sources.inputs import SourceLike, read_table
 
-AIRPORT_SLOTS = 4096
-RIDGE_PENALTY = 0.02
+RIDGE_PENALTY = 0.001
 MAX_ITERATIONS = 25
+# Draws the effect of a destination halfway towards zero at about forty trips.
+DESTINATION_PRIOR = 10
 
 
 def hotel_attach_propensity(spark: SparkSession, source: SourceLike, *, training_end: date = TRAINING_END) -> DataFrame:
     """For each trip that starts on or after ``training_end``, the probability that it books a hotel.
 
-    A logistic regression learns from earlier trips what their shape, length, cabin and destination
-    say. ``has_hotel`` is what really happened, for judging the model; it is no input to it.
+    A logistic regression learns from earlier trips what their shape, length and cabin say, and each
+    destination then moves the odds by how far its own trips were off. ``has_hotel`` is what really
+    happened, for measuring the model; it is no input to it.
     """
     with_hotel = read_table(spark, source, STAYS.table).select("trip_id").distinct()
     trips = (
@@ -35,47 +36,53 @@ def hotel_attach_propensity(spark: SparkSession, source: SourceLike, *, training
         .join(with_hotel.withColumn("has_hotel", F.lit(True)), "trip_id", "left")
         .fillna({"has_hotel": False})
     )
-    trips = materialize(trips, "trips")
-    is_earlier = F.col("first_departure") < training_end
-    known, attached = trips.where(is_earlier).agg(F.count("*"), F.count_if("has_hotel")).first()
+    trips, is_earlier = materialize(trips, "trips"), F.col("first_departure") < training_end
+    earlier, later = trips.where(is_earlier), trips.where(~is_earlier)
+    known, attached = earlier.agg(F.count("*"), F.count_if("has_hotel")).first()
     if attached in (0, known):
-        later = trips.where(~is_earlier).withColumn("probability", F.lit((attached + 1) / (known + 2)))
+        later = later.withColumn("probability", F.lit((attached + 1) / (known + 2)))
     else:
-        described = _with_features(trips).withColumn("label", indicator(F.col("has_hotel")))
-        model = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS).fit(described.where(is_earlier))
-        later = model.transform(described.where(~is_earlier))
-        later = later.withColumn("probability", vector_to_array("probability")[1])
+        later = _with_probability(earlier, later)
     return later.select("trip_id", "first_departure", "has_hotel", "probability")
 
 
 def _describe_trips(flights: DataFrame) -> DataFrame:
+    cabins = cabin_indicators()
     return (
         flights.where(filled("trip_id", "departure_date"))
+        .withColumn("leg", leg_order())
         .groupBy("trip_id")
         .agg(
             F.min("departure_date").alias("first_departure"),
             F.datediff(F.max("departure_date"), F.min("departure_date")).alias("days_away"),
             F.count("*").alias("legs"),
             F.sum(duration_minutes("flight_duration")).alias("minutes"),
-            F.min_by(F.struct(*ROUTE, "travel_class"), leg_order()).alias("first_leg"),
-            F.max_by("airport_dst", leg_order()).alias("last_airport"),
+            (F.min_by("airport_src", "leg") == F.max_by("airport_dst", "leg")).alias("returns_home"),
+            # With more than two legs the first landing is probably a transfer, which says little about the stay.
+            F.when(F.count("*") <= 2, F.min_by("airport_dst", "leg")).alias("destination"),
+            *(F.max(is_in_cabin).alias(name) for name, is_in_cabin in cabins.items()),
         )
-        .select("*", "first_leg.*")
-        .drop("first_leg")
     )
 
 
-def _with_features(trips: DataFrame) -> DataFrame:
-    numeric = {
-        "returns_home": indicator(F.col("airport_src") == F.col("last_airport")),
-        "log_legs": F.log("legs"),
-        "same_day": indicator(F.col("days_away") == 0),
-        "next_day": indicator(F.col("days_away") == 1),
-        "log_days_away": F.log1p("days_away"),
-        "log_minutes": F.log1p(F.zeroifnull("minutes")),
-        **cabin_indicators(),
-    }
-    # With more than two legs the first landing is probably a transfer, which says little about the stay.
-    destination = F.when(F.col("legs") <= 2, F.col("airport_dst"))
-    described = trips.withColumns(numeric | {"destination": destination})
-    return with_feature_vector(described, list(numeric), ["destination"], AIRPORT_SLOTS)
+def _with_probability(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    features = [
+        indicator(F.col("returns_home")),
+        indicator(F.col("days_away") == 0),
+        indicator(F.col("days_away") == 1),
+        F.log("legs"),
+        F.log1p("days_away"),
+        F.log1p(F.zeroifnull("minutes")),
+        *map(F.col, cabin_indicators()),
+    ]
+    outcome = indicator(F.col("has_hotel"))
+    regression = LogisticRegression(regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS)
+    log_odds = linear_score(regression, earlier, features, outcome)
+    chance = _probability(log_odds)
+    errors = earlier.withColumns({"error": outcome - chance, "weight": chance * (1 - chance)})
+    destinations = category_effects(errors, ["destination"], "effect", DESTINATION_PRIOR)
+    return destinations.attach(later).withColumn("probability", _probability(log_odds + F.zeroifnull("effect")))
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

@@ -63,10 +63,10 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which the left side's frequent keys, null included, span many tasks.
 
-    Left rows with such a key are dealt into slices by a hash of their content, which a retried task
-    repeats exactly, and the matching right rows are copied to each slice. Other rows are not copied.
-    Frequencies are counted in ``key_rows`` if that is cheaper to scan than ``left``; they affect
-    the balance, never the result.
+    Left rows with such a key are dealt into slices, and the matching right rows are copied to each.
+    A row's slice is a hash of its content and its input partition: that spreads exact copies too, and
+    a retried task deals alike whatever the order of its rows. Frequencies are counted in ``key_rows``
+    if that is cheaper to scan than ``left``; they affect the balance, never the result.
     """
     max_slices = SLICES_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_names = [f"_hot_{name}" for name in on]
@@ -81,13 +81,10 @@ def salted_join(
         .toDF(*hot_names, "_slices")
     )
     is_hot = reduce(and_, (F.col(name).eqNullSafe(F.col(hot)) for name, hot in zip(on, hot_names)))
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = left.join(F.broadcast(hot_keys), is_hot, "left").select(
-        *left.columns, F.pmod(F.hash(*left.columns), slices).alias("_slice")
-    )
-    copied = right.join(F.broadcast(hot_keys), is_hot, "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-    )
+    one_slice = F.zeroifnull(F.pmod(F.hash(F.spark_partition_id(), *left.columns), "_slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_slices") - 1)))
+    dealt = left.join(F.broadcast(hot_keys), is_hot, "left").select(*left.columns, one_slice.alias("_slice"))
+    copied = right.join(F.broadcast(hot_keys), is_hot, "left").select(*right.columns, every_slice.alias("_slice"))
     return dealt.join(copied, [*on, "_slice"], how).drop("_slice")
 
 

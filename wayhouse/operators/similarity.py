@@ -7,27 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayhouse.functions.nulls import filled
+from wayhouse.operators.joins import salted_join
+
 
 def one_edit_apart(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """The ``block`` columns, ``text_a`` and the greater ``text_b``, for all texts of a block one edit apart.
 
-    An edit inserts, deletes or replaces one code point. Two texts are that close exactly if they fit
-    a common pattern with one wildcard, so each distinct text is listed under its patterns (``ann``
-    under ``?ann``, ``?nn``, ``a?nn`` and so on). Only texts that belong in the result ever meet.
+    An edit inserts, deletes or replaces one code point. Texts that close are equal once at most one code
+    point is left out of each, so every distinct text is listed under such remainders (``ann`` under
+    ``ann``, ``nn`` and ``an``) and meets only the texts that share one, however large the block is.
     """
-    texts = rows.select(*block, F.col(text).alias("_text")).dropna().distinct()
-    crowded = texts.groupBy(*block).agg(F.count("*").alias("_texts")).where("_texts > 1")
-    # An even slot puts the wildcard between two code points, an odd one in place of a code point.
-    before, after = F.expr("int(_slot div 2)"), F.expr("int((_slot + 1) div 2 + 1)")
-    pattern = F.xxhash64(before, F.left("_text", before), F.substr("_text", after))
-    patterns = (
-        texts.join(crowded, list(block), "left_semi")
-        .withColumn("_slot", F.explode(F.sequence(F.lit(0), 2 * F.length("_text"))))
-        .select(*block, pattern.alias("_pattern"), "_text")
+    texts = rows.select(*block, F.col(text).alias("_text")).where(filled(*block, "_text")).distinct()
+    crowded = texts.groupBy(*block).count().where("count > 1").drop("count")
+    remainder = F.expr("left(_text, _place) || substr(_text, _place + 2)")
+    listed = (
+        salted_join(texts, crowded, block, "inner")
+        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.length("_text"))))
+        # Leaving out any one of a run of equal code points gives the same remainder.
+        .where("_place = 0 OR substr(_text, _place, 1) <> substr(_text, _place + 1, 1)")
+        .select(F.xxhash64(*block, remainder).alias("_remainder"), *block, "_text")
     )
-    left, right = (patterns.withColumnRenamed("_text", name) for name in ("text_a", "text_b"))
+    left, right = (listed.withColumnRenamed("_text", name) for name in ("text_a", "text_b"))
     return (
-        left.join(right.hint("merge"), [*block, "_pattern"])
+        left.join(right.hint("merge"), ["_remainder", *block])
         .where((F.col("text_a") < F.col("text_b")) & (F.levenshtein("text_a", "text_b") == 1))
         .select(*block, "text_a", "text_b")
         .distinct()

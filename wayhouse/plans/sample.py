@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayhouse.operators.joins import Lookup, union_all
-from wayhouse.session import in_parallel, scratch_folder
+from wayhouse.session import in_parallel, materialize, scratch_folder
 from wayhouse.sources.inputs import Source, SourceLike, open_source, table_path
 from wayhouse.sources.schemas import SOURCE_TABLES
 
@@ -25,7 +25,8 @@ def sampled(source: Source, zeros: int = 1) -> Source:
     def read(table: str) -> DataFrame:
         rows = source(table)
         if table == "hotel":
-            return rows.join(read("hotel_bookings").select("hotel_id").distinct(), "hotel_id", "left_semi")
+            booked = materialize(read("hotel_bookings").select("hotel_id").distinct(), "booked-hotels")
+            return Lookup(booked, "hotel_id").attach(rows, how="inner")
         return rows.where(is_chosen(zeros)) if "customer_id" in rows.columns else rows
 
     return read

@@ -12,6 +12,7 @@ from wayhouse.models.bookings import BOOKING_KINDS, FLIGHTS, read_current
 from wayhouse.models.facts import FACTS
 from wayhouse.operators.joins import same_key, union_all
 from wayhouse.operators.merge import LOOKBACK_DAYS
+from wayhouse.session import materialize
 from wayhouse.sources.inputs import SourceLike, open_source, read_table
 from wayhouse.sources.schemas import BOOKING_TABLES, LOADED_ON, id_column
 
@@ -115,6 +116,7 @@ def lookback_miss_report(spark: SparkSession, source: SourceLike, *, lookback_da
             for kind in BOOKING_KINDS
         ]
     )
+    travel_days = materialize(travel_days, "travel-days")
     earlier = Window.partitionBy("source_table").orderBy(LOADED_ON).rowsBetween(Window.unboundedPreceding, -1)
     latest = travel_days.groupBy(*load).agg(F.max("day").alias("latest"))
     marks = latest.select(*load, F.max("latest").over(earlier).alias("mark"))

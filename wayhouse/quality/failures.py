@@ -75,8 +75,10 @@ def failing_references(spark: SparkSession, source: SourceLike) -> DataFrame:
                 .agg(F.count("*").alias("row_count"), F.min(LOADED_ON).alias("first_loaded_on"))
             )
             known = tables(dimension.table).select(F.col(id_column(dimension.table)).alias("missing_id")).distinct()
+            # Spark would move an anti join below the aggregation, and shuffle all rows of an id to one task.
+            looked_up = used.join(known.withColumn("found", F.lit(True)), "missing_id", "left")
             reports.append(
-                used.join(known, "missing_id", "left_anti").select(
+                looked_up.where(~filled("found")).select(
                     F.lit(fact.bookings.table).alias("source_table"),
                     F.lit(column).alias("column_name"),
                     F.col("missing_id").cast("string"),
