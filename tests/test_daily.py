@@ -83,7 +83,8 @@ def test_two_days_from_the_command_line(spark, warehouse, command, database, tmp
     command("backfill", "--loaded-after", march(9))
     assert listed(flights.read(), "nk_trip_id") == [1, 2, 3]
 
-    command("report", "route_revenue", "trip_bundles")
+    command("report", "route_revenue", "trip_bundles", "customer_rfm_scores", "--set", "reporting_day=2024-03-11")
+    assert listed(spark.table("reports.customer_rfm_scores"), "recency_days") == [2]
     capsys.readouterr()
     command("sql", "SELECT revenue, hotel_revenue FROM reports.route_revenue JOIN reports.trip_bundles ON trip_id = 1")
     assert "|300.00 |200.00" in capsys.readouterr().out
@@ -101,6 +102,8 @@ def test_reports_that_share_the_current_bookings_give_the_same_rows(spark, rough
     assert_matches_sql(REPORTS[name](spark, SettledSource(spark, rough_tables)), statement(name), rough_tables)
 
 
-def test_an_unknown_report_is_refused(warehouse):
+def test_an_unknown_report_or_setting_is_refused(warehouse):
+    with pytest.raises(ValueError, match="the setting colour"):
+        publish_reports(warehouse, ["route_revenue"], colour="red")
     with pytest.raises(ValueError, match="no report named horoscope"):
         publish_reports(warehouse, ["route_revenue", "horoscope"])

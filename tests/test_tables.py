@@ -10,6 +10,7 @@ import pytest
 from tests.rows import listed, march
 from wayhouse.operators.merge import LOOKBACK_FLOOR, RepeatedKeyError, merge_into, stored_lookback_start
 from wayhouse.session import report_frame
+from wayhouse.sources.csv_files import write_extract
 from wayhouse.sources.tables import PartitionedTable, Table, by_day
 from wayhouse.sources.warehouse import Warehouse, resolve_schema
 
@@ -116,3 +117,14 @@ def test_publishing_never_drops_a_managed_table(spark, tmp_path, sales):
     with pytest.raises(ValueError, match="not an external table"):
         warehouse.publish(warehouse.mart("precious"))
     assert spark.table("default.precious").count() == 1
+
+
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path, sales):
+    notes = tmp_path / "hotel" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(notes.parent)).replace(sales())
+    with pytest.raises(FileExistsError):
+        write_extract(sales(), str(tmp_path), "hotel")
+    assert notes.exists()

@@ -6,6 +6,7 @@ everything was built but data tests failed. Only status 1 is worth a retry.
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -19,7 +20,7 @@ from wayhouse.plans.daily import run_day
 from wayhouse.plans.data_tests import check_warehouse
 from wayhouse.plans.export import export_marts
 from wayhouse.plans.marts import publish_all
-from wayhouse.plans.reports import REPORTS, publish_reports
+from wayhouse.plans.reports import REPORTS, default_settings, publish_reports
 from wayhouse.plans.sample import sample_warehouse_by_customer
 from wayhouse.plans.upkeep import backfill_fact, rekey_fact
 from wayhouse.quality.suite import Findings
@@ -38,6 +39,7 @@ from wayhouse.streaming.totals import AirportDemandWindows, DailyAirlineRevenue
 TESTS_FAILED = 3
 
 _PARTITIONINGS = {"month": by_month, "day": by_day}
+_REPORT_SETTINGS = {setting: value for name in REPORTS for setting, value in default_settings(name).items()}
 _STREAMS: dict[str, Callable[[Warehouse], StreamingJob]] = {
     CsvFiles.name: CsvFiles,
     HotelBookingFiles.name: HotelBookingFiles,
@@ -108,6 +110,9 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     report = declare(_report)
     report.add_argument("names", nargs="*", metavar="NAME", help=f"any of {', '.join(REPORTS)} (default: all)")
     report.add_argument("--source", metavar="FOLDER", help="read this folder instead of the landing tables")
+    report.add_argument(
+        "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help=", ".join(_REPORT_SETTINGS)
+    )
 
     stream = declare(_stream)
     stream.add_argument("name", choices=_STREAMS)
@@ -169,7 +174,7 @@ def _rekey(warehouse: Warehouse, options: Namespace) -> None:
 
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Store reports, audits and predictions under reports/ in the warehouse."""
-    publish_reports(warehouse, options.names, options.source)
+    publish_reports(warehouse, options.names, options.source, **dict(options.set))
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -202,6 +207,11 @@ def _exit_status(findings: Findings) -> int:
     return TESTS_FAILED
 
 
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, date.fromisoformat(value) if isinstance(_REPORT_SETTINGS.get(name), date) else json.loads(value)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

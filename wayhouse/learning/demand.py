@@ -23,15 +23,15 @@ SEASON_PRIOR_FLIGHTS = 10
 
 
 def airport_demand_forecast(
-    spark: SparkSession, source: SourceLike, *, start: date = FORECAST_START, weeks: int = 8
+    spark: SparkSession, source: SourceLike, *, forecast_start: date = FORECAST_START, weeks: int = 8
 ) -> DataFrame:
-    """The forecast and the actual departures of every known origin for the ``weeks`` from ``start`` on.
+    """The forecast and the actual departures of every known origin in the ``weeks`` from ``forecast_start`` on.
 
     Most airports have too few flights to show a season. So the whole network is forecast, and each
     airport gets its share of it, taken from all its earlier weeks with recent ones counting more.
     """
     flights = read_flights(spark, source, "airport_src", "departure_date").dropna()
-    week = F.floor(F.datediff("departure_date", F.lit(start)) / 7).cast("int").alias("week")
+    week = F.floor(F.datediff("departure_date", F.lit(forecast_start)) / 7).cast("int").alias("week")
     counts = materialize(flights.groupBy("airport_src", week).agg(F.count("*").alias("actual")), "airport-weeks")
     past = counts.where("week < 0")
     network = dict(past.groupBy("week").agg(F.sum("actual")).collect())
@@ -48,7 +48,7 @@ def airport_demand_forecast(
         .join(counts.where("week >= 0"), ["airport_src", "week"], "left")
         .select(
             "airport_src",
-            F.date_add(F.lit(start), 7 * F.col("week")).alias("week_start"),
+            F.date_add(F.lit(forecast_start), 7 * F.col("week")).alias("week_start"),
             F.coalesce("actual", F.lit(0)).alias("actual"),
             (F.col("share") * F.col("network")).alias("forecast"),
         )

@@ -121,7 +121,7 @@ def build_staging_views(spark: SparkSession, folder: str, *, warehouse: Warehous
         warehouse.adopt_landing(table, table_path(folder, table))
         return create_staging_view(warehouse, table)
 
-    views = {view_name(table): publish(table) for table in SOURCE_TABLES}
+    views = dict(zip(map(view_name, SOURCE_TABLES), in_parallel(spark, publish, SOURCE_TABLES)))
     return profile_columns(views).select(
         F.col("table_name").alias("view_name"),
         "column_name",

@@ -95,21 +95,32 @@ REPORTS = {
 }
 
 
-def publish_reports(warehouse: Warehouse, names: Sequence[str] = (), source: SourceLike | None = None) -> None:
+def default_settings(name: str) -> dict[str, object]:
+    """What can be set for a report, such as its reporting day, with the values that apply otherwise."""
+    return REPORTS[name].__kwdefaults__ or {}
+
+
+def publish_reports(
+    warehouse: Warehouse, names: Sequence[str] = (), source: SourceLike | None = None, **settings: object
+) -> None:
     """Store the named reports, or all, as tables of the schema ``reports``. The source defaults to the landing tables.
 
-    Removing repeated bookings is the costliest step of most reports, so several reports share it.
+    Each of the ``settings`` goes to the reports that have it. Removing repeated bookings is the
+    costliest step of most reports, so several reports share it.
     """
-    if unknown := sorted(set(names) - set(REPORTS)):
-        raise ValueError(f"there is no report named {', '.join(unknown)}; choose from {', '.join(REPORTS)}")
-    spark, names, source = warehouse.spark, names or list(REPORTS), source or warehouse.landed
+    names, source = names or list(REPORTS), source or warehouse.landed
+    if unknown := set(names) - set(REPORTS):
+        raise ValueError(f"there is no report named {min(unknown)}; choose from {', '.join(REPORTS)}")
+    if unknown := set(settings).difference(*map(default_settings, names)):
+        raise ValueError(f"none of the reports has the setting {min(unknown)}")
     if len(names) > 1:
-        source = SettledSource(spark, source)
+        source = SettledSource(warehouse.spark, source)
 
     def publish(name: str) -> None:
+        own_settings = {setting: settings[setting] for setting in default_settings(name) if setting in settings}
         table = warehouse.report(name)
-        table.replace(REPORTS[name](spark, source))
+        table.replace(REPORTS[name](warehouse.spark, source, **own_settings))
         warehouse.publish(table)
         log.info("stored %s", table.path)
 
-    in_parallel(spark, publish, dict.fromkeys(names))
+    in_parallel(warehouse.spark, publish, dict.fromkeys(names))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayhouse.sources.files import Files
 from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import SOURCE_SCHEMAS
 
@@ -26,8 +27,9 @@ _DIALECT = {
 
 def write_extract(rows: DataFrame, extract_dir: str, table: str) -> None:
     """Write a table's rows in place of its previous extract."""
-    writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(_location(extract_dir, table), mode="overwrite")
+    folder = _location(extract_dir, table)
+    Files(rows.sparkSession, folder).require_replaceable(folder)
+    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder, mode="overwrite")
 
 
 def extract_source(spark: SparkSession, extract_dir: str) -> Source:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+_WRITTEN_HERE = re.compile(r"(_|part-|delivery-|\.spark-staging-).*|\..*\.crc|\w+=[0-9]+")
+
 
 class Files:
     """Markers and small text files in the file system that holds ``location``."""
@@ -24,6 +28,11 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def require_replaceable(self, folder: str) -> None:
+        """Refuse to go on if overwriting a folder would remove anything but an earlier table or extract."""
+        if foreign := [name for name in self.names_in(folder) if not _WRITTEN_HERE.fullmatch(name)]:
+            raise FileExistsError(f"{folder} holds other files, such as {foreign[0]}, and is not overwritten")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

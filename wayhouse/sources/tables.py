@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from wayhouse.sources.files import Files
@@ -44,6 +45,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
+        self._files.require_replaceable(self.path)
         rows.write.parquet(self.path, mode="overwrite")
         self._save_schema(self.path, rows.schema)
 
@@ -132,6 +134,7 @@ class PartitionedTable(Table):
         return sorted(row[0] for row in rows.select(self.partitioning.value()).distinct().collect())
 
     def replace(self, rows: DataFrame) -> None:
+        self._files.require_replaceable(self.path)
         self._write(self._grouped(rows), self.path, "static")
         self._save_schema(self.path, rows.schema)
 
@@ -202,8 +205,8 @@ class PartitionedTable(Table):
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, with the given columns."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    """No rows, with the given columns, in a form that the optimizer knows to be empty."""
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
 def _widened(stored: StructType, arriving: StructType) -> StructType:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from wayhouse.sources.tables import PartitionedTable, Partitioning, Table, by_ha
 DEFAULT_SCHEMA = "public"
 HASH_BUCKETS = 16
 
+_SCHEMA_CREATION = threading.Lock()
+
 
 def resolve_schema(configured: str | None) -> str:
     """The configured name as it is, trimmed and without any prefix; ``public`` if there is none."""
@@ -122,7 +125,8 @@ class Warehouse:
 
     def _qualified(self, schema: str, name: str) -> str:
         """The catalog name of a table or view, whose schema is created if it is missing."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {_text(f'{self.root}/{schema}')}")
+        with _SCHEMA_CREATION:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {_text(f'{self.root}/{schema}')}")
         return f"{_quoted(schema)}.{_quoted(name)}"
 
 

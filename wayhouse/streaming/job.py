@@ -1,9 +1,4 @@
-"""What all streaming jobs share: an inbox of arriving files, a checkpoint, and batches that may be repeated.
-
-Corrections arrive months late, so no watermark could ever drop state. What a job has to remember
-therefore lives in partitioned warehouse tables, of which a batch reads only the parts it touches,
-and not in the executors' state stores.
-"""
+"""What all streaming jobs share: an inbox of arriving files, a checkpoint, and batches that may be repeated."""
 
 from __future__ import annotations
 
@@ -11,26 +6,13 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import schema_of
-from wayhouse.sources.tables import PartitionedTable, Table
+from wayhouse.sources.tables import Table
 from wayhouse.sources.warehouse import Warehouse
-
-STATE_SCHEMA = "stream_state"
-
-
-def delivery_of(batch_id: int) -> str:
-    """The name under which a batch appends, so that a repeat of the batch replaces its first attempt."""
-    return f"batch-{batch_id}"
-
-
-def nearby_days(rows: DataFrame, column: str, first: int, last: int) -> DataFrame:
-    """The dates, under the same column name, that lie ``first`` to ``last`` days from one of the rows' dates."""
-    around = F.sequence(F.date_add(column, first), F.date_add(column, last))
-    return rows.select(column).distinct().select(F.explode(around).alias(column))
+from wayhouse.streaming.memory import Memory
 
 
 class StreamingJob(ABC):
@@ -44,11 +26,12 @@ class StreamingJob(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self.memory = Memory(warehouse, self.name)
 
     @property
-    @abstractmethod
     def output(self) -> Table:
         """The table that the job keeps current. It exists from the first batch on."""
+        return self.warehouse.mart(self.name)
 
     @abstractmethod
     def prepare(self, arriving: Source) -> DataFrame:
@@ -62,14 +45,6 @@ class StreamingJob(ABC):
         """The stream of one table's arriving rows, with its declared schema."""
         return reader.schema(schema_of(table)).parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
-    def memory(self) -> Table:
-        """The job's private table, for a job that appends what it has to remember."""
-        return self.warehouse.table(STATE_SCHEMA, self.name)
-
-    def dated_memory(self, date_column: str) -> PartitionedTable:
-        """The job's private table, for a job that merges what it has to remember by date."""
-        return self.warehouse.partitioned_table(STATE_SCHEMA, self.name, self.warehouse.date_partitioning(date_column))
-
     def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Start where the last run stopped. Without ``every``, such as ``"5 minutes"``, stop when up to date.
 

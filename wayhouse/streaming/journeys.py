@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import parse_date
 from wayhouse.models.bookings import FLIGHTS, STAYS, BookingKind
-from wayhouse.operators.joins import Lookup
-from wayhouse.operators.merge import fold_into, replace_groups
+from wayhouse.operators.merge import replace_groups
 from wayhouse.sources.inputs import Source
-from wayhouse.sources.tables import PartitionedTable, Table
-from wayhouse.streaming.job import StreamingJob, delivery_of, nearby_days
+from wayhouse.sources.tables import PartitionedTable
+from wayhouse.streaming.job import StreamingJob
+from wayhouse.streaming.memory import BATCH, delivery_of, first_sightings
 
 LONGEST_PAUSE_DAYS = 14
 
@@ -26,10 +26,6 @@ class TripBundles(StreamingJob):
 
     name = "trip_bundles"
 
-    @property
-    def output(self) -> Table:
-        return self.warehouse.mart(self.name)
-
     def prepare(self, arriving: Source) -> DataFrame:
         def side(kind: BookingKind, place: str) -> DataFrame:
             columns = [F.lit(kind.product), "trip_id", parse_date(kind.travel_date), place]
@@ -38,13 +34,9 @@ class TripBundles(StreamingJob):
         return side(FLIGHTS, "airport_dst").union(side(STAYS, "hotel_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def first_sightings(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*batch.columns).agg(F.min("since").alias("since"))
-
-        seen = self.dated_memory("day")
-        fold_into(seen, batch.withColumn("since", F.lit(batch_id).cast("bigint")), first_sightings)
-        near = seen.read(seen.partitions_of(nearby_days(batch, "day", -1, 1)))
-        flights, stays = (near.where(F.col("product") == kind.product).drop("product") for kind in (FLIGHTS, STAYS))
+        rows = self.memory.with_earlier_rows(batch, batch_id, ["trip_id"], day="day", days_apart=1)
+        seen = first_sightings(rows, batch.columns)
+        flights, stays = (seen.where(F.col("product") == kind.product).drop("product") for kind in (FLIGHTS, STAYS))
         completed = (
             flights.toDF("trip_id", "departure_date", "airport_dst", "flight_since")
             .withColumn("check_in_date", F.explode(F.array("departure_date", F.date_add("departure_date", 1))))
@@ -58,7 +50,7 @@ class TripBundles(StreamingJob):
 class TravelSpells(StreamingJob):
     """Each customer's spells of travel. A late flight can lengthen a spell or join two into one.
 
-    The days flown are only ever appended; the spells of the customers in a batch are worked out anew.
+    The spells of the customers in a batch are worked out anew from all days on which they have flown.
     """
 
     name = "travel_spells"
@@ -72,10 +64,7 @@ class TravelSpells(StreamingJob):
         return rows.where(filled("customer_id", "day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        flown = self.memory()
-        flown.append(batch.distinct(), delivery_of(batch_id))
-        customers = flown.read_delivery(delivery_of(batch_id)).select("customer_id").distinct()
-        their_flights = Lookup(customers, "customer_id").attach(flown.read(), how="inner")
+        their_flights = self.memory.with_earlier_rows(batch, batch_id, ["customer_id"]).drop(BATCH)
         replace_groups(self.output, travel_spells(their_flights), ["customer_id"])
 
 

@@ -14,7 +14,8 @@ from wayhouse.sources.lines import FILE, numbered_lines, with_origin
 from wayhouse.sources.schemas import LANDING_LINES
 from wayhouse.sources.tables import Table
 from wayhouse.sources.warehouse import Warehouse
-from wayhouse.streaming.job import StreamingJob, delivery_of
+from wayhouse.streaming.job import StreamingJob
+from wayhouse.streaming.memory import delivery_of
 
 
 class CsvFiles(StreamingJob):

@@ -21,7 +21,8 @@ from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import LOADED_ON
 from wayhouse.sources.tables import PartitionedTable
 from wayhouse.sources.warehouse import Warehouse
-from wayhouse.streaming.job import StreamingJob, delivery_of
+from wayhouse.streaming.job import StreamingJob
+from wayhouse.streaming.memory import delivery_of
 
 
 class LiveFlights(StreamingJob):

@@ -13,7 +13,8 @@ from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import LOADED_ON
 from wayhouse.sources.tables import Table
 from wayhouse.sources.warehouse import Warehouse
-from wayhouse.streaming.job import StreamingJob, delivery_of
+from wayhouse.streaming.job import StreamingJob
+from wayhouse.streaming.memory import delivery_of
 
 
 class BookingQuality(StreamingJob):
@@ -45,17 +46,15 @@ class BookingQuality(StreamingJob):
             "bad_class": ~F.col("travel_class").isin(*TRAVEL_CLASSES),
         }
         reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
-        judged = self._customers.attach(batch).select(*batch.columns, reasons.alias("reasons"))
-        counts = judged.groupBy(LOADED_ON).agg(
+        tested = self._customers.attach(batch).select(*batch.columns, reasons.alias("reasons"))
+        counts = tested.groupBy(LOADED_ON).agg(
             F.count("*").alias("row_count"),
             *(F.count_if(F.col("reasons").contains(name)).alias(f"{name}_rows") for name in faults),
             F.count_if(F.col("reasons") == "").alias("clean_rows"),
         )
-        per_batch, delivery = self.memory(), delivery_of(batch_id)
+        quarantine = self.warehouse.quarantine(self.name)
         together(
             self.warehouse.spark,
-            lambda: self.warehouse.quarantine(self.name).append(judged.where("reasons <> ''"), delivery),
-            lambda: per_batch.append(counts, delivery),
+            lambda: quarantine.append(tested.where("reasons <> ''"), delivery_of(batch_id)),
+            lambda: self.output.replace(self.memory.totals_after(counts, batch_id, [LOADED_ON])),
         )
-        totals = [F.sum(name).alias(name) for name in counts.drop(LOADED_ON).columns]
-        self.output.replace(per_batch.read().groupBy(LOADED_ON).agg(*totals))

@@ -1,8 +1,4 @@
-"""Running totals over the flight stream.
-
-A total is never adjusted by a difference, which a repeated batch would apply twice. It is worked out
-again from the remembered bookings of the dates that the batch touches.
-"""
+"""Running totals over the flight stream. A batch looks only at the bookings that it names."""
 
 from __future__ import annotations
 
@@ -14,12 +10,12 @@ from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import parse_date
 from wayhouse.models.bookings import FLIGHTS, ROUTE
 from wayhouse.operators.dedup import latest_per_key
-from wayhouse.operators.merge import LOOKBACK_DAYS, fold_into, merge_into
+from wayhouse.operators.merge import LOOKBACK_DAYS
 from wayhouse.session import together
 from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import LOADED_ON
-from wayhouse.sources.tables import PartitionedTable
-from wayhouse.streaming.job import StreamingJob, delivery_of, nearby_days
+from wayhouse.streaming.job import StreamingJob
+from wayhouse.streaming.memory import BATCH, delivery_of, first_sightings
 
 WINDOW_DAYS = 7
 
@@ -29,18 +25,21 @@ class DailyAirlineRevenue(StreamingJob):
 
     name = "daily_airline_revenue"
 
-    @property
-    def output(self) -> PartitionedTable:
-        return self.warehouse.dated_mart(self.name, "departure_date")
-
     def prepare(self, arriving: Source) -> DataFrame:
         return FLIGHTS.typed(arriving(FLIGHTS.table)).where(filled("departure_date")).drop("aircraft_id", *ROUTE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        flights = self.dated_memory("departure_date")
-        touched = fold_into(flights, batch, lambda rows: latest_per_key(rows, FLIGHTS.key))
-        days = flights.read(touched).groupBy("departure_date", "airline_id")
-        self.output.replace_partitions(days.agg(F.count("*").alias("bookings"), total_or_zero().alias("revenue")))
+        group = ["departure_date", "airline_id"]
+        rows = self.memory.with_earlier_rows(batch, batch_id, FLIGHTS.key, day="departure_date")
+        earlier = rows.where(F.col(BATCH) < batch_id)
+        now, before = (latest_per_key(known, FLIGHTS.key, [*group, "price"]) for known in (rows, earlier))
+        changes = (
+            now.selectExpr(*group, "1 AS flights", "price")
+            .union(before.selectExpr(*group, "-1", "-price"))
+            .groupBy(*group)
+            .agg(F.sum("flights").alias("bookings"), total_or_zero().alias("revenue"))
+        )
+        self.output.replace(self.memory.totals_after(changes, batch_id, group).where("bookings > 0"))
 
 
 class AirportDemandWindows(StreamingJob):
@@ -51,33 +50,24 @@ class AirportDemandWindows(StreamingJob):
     """
 
     name = "airport_demand_windows"
-
-    @property
-    def output(self) -> PartitionedTable:
-        return self.warehouse.dated_mart(self.name, "window_start")
+    booking = ("trip_id", "airport_src", "departure_date")
 
     def prepare(self, arriving: Source) -> DataFrame:
         rows = arriving(FLIGHTS.table).withColumn("departure_date", parse_date("departure_date"))
-        return rows.select("trip_id", "departure_date", "airport_src", LOADED_ON).dropna()
+        return rows.select(*self.booking, LOADED_ON).where(filled(*self.booking))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_late = F.datediff(LOADED_ON, "departure_date") > LOOKBACK_DAYS
-        on_time, reach = batch.where(~is_late).drop(LOADED_ON), WINDOW_DAYS - 1
-        bookings = self.dated_memory("departure_date")
-        *_, in_reach = together(
+        group, is_late = ["airport_src", "departure_date"], F.datediff(LOADED_ON, "departure_date") > LOOKBACK_DAYS
+        rows, _ = together(
             self.warehouse.spark,
+            lambda: self.memory.with_earlier_rows(batch.where(~is_late), batch_id, self.booking, day="departure_date"),
             lambda: self.warehouse.quarantine(self.name).append(batch.where(is_late), delivery_of(batch_id)),
-            lambda: fold_into(bookings, on_time, lambda rows: rows.distinct()),
-            lambda: bookings.partitions_of(nearby_days(on_time, "departure_date", -reach, reach)),
         )
-        changed_starts = nearby_days(on_time, "departure_date", -reach, 0).toDF("window_start")
-        windows = (
-            bookings.read(in_reach)
-            .groupBy("airport_src", "departure_date")
-            .count()
-            .withColumn("window_start", F.explode(F.sequence(F.date_sub("departure_date", reach), "departure_date")))
+        new = first_sightings(rows, self.booking).where(F.col(BATCH) == batch_id)
+        starts = F.sequence(F.date_sub("departure_date", WINDOW_DAYS - 1), "departure_date")
+        self.output.replace(
+            self.memory.totals_after(new.groupBy(*group).count(), batch_id, group)
+            .withColumn("window_start", F.explode(starts))
             .groupBy("airport_src", "window_start", F.date_add("window_start", WINDOW_DAYS).alias("window_end"))
             .agg(F.sum("count").alias("bookings"))
         )
-        changed = windows.join(changed_starts, "window_start", "left_semi").select(*windows.columns)
-        merge_into(self.output, changed, ["airport_src", "window_start"])
