@@ -18,21 +18,22 @@ from wayhouse.sources.schemas import LANDING_LINES, LOADED_ON, SOURCE_TABLES
 _DATES = ["2024-02-29", "2023-02-29", "2024-12-30", "2019-12-31", "2024-1-05", " 2024-01-05", "2024-01-05\n", "", "TBD"]
 _TEXTS = ["", " ", "NA", "\\N", 'say "hi", then\nleave\\', "#1\r\n", "Jos\u00e9", "Jose\u0301", " JOSE ", "\U0001f6eb"]
 _ODD_VALUES = {
-    "departure_date": [*_DATES, "1899-12-31"],
+    "departure_date": [*_DATES, "1899-12-31", "1582-10-10"],
     "check_in_date": _DATES,
     "check_out_date": _DATES,
     "birthdate": [*_DATES, "1900-01-01", "0000-00-00", "1996-02-29"],
     "departure_time": ["8:30", "08:30:00", "0:00", "23:59:59", "5:59:59", "24:00", "8:5", "08:30 ", ""],
     "flight_duration": ["2h 15m", "0", "9999", "10000", "-5", ""],
     "price": [Decimal(text) for text in ("0", "-40.50", "0.01", "99999999.99")],
-    "latitude": [90.0, -90.0, 91.0, 0.0, 1e-7, 100.0],
+    "latitude": [90.0, -90.0, 91.0, 0.0, 1e-7, 100.0, float("nan"), float("inf")],
     "longitude": [180.0, -180.0, 179.999999, 181.0, -1e-7],
-    "hotel_score": [0.5, 1.0, 5.0, 5.5],
-    "seats": [0, -1],
+    "hotel_score": [0.5, 1.0, 5.0, 5.5, float("nan")],
+    "seats": [0, -1, 2**31 - 1],
     "aircraft_id": ["7", "007", ""],
-    "customer_id": [0, -1, 2**62],
-    "trip_id": [0, -1, 2**62],
+    "customer_id": [0, -1, 2**63 - 1, -(2**63)],
+    "trip_id": [0, -1, 2**63 - 1, -(2**63)],
 }
+_CELLS = ['""', '"5"', "+3", "1e3", "NaN", ".5", "1.005", " 1", "true", 'a"b', '"a"b', "9" * 20]
 _HOT_KEYS = {
     "flight_bookings": [("customer_id",), ("trip_id",), ("airport_src", "airport_dst")],
     "hotel_bookings": [("customer_id",), ("hotel_id",)],
@@ -48,6 +49,10 @@ def roughen(original: str, folder: Path, seed: int = 7) -> str:
     lines = [line for line in _read(original, LANDING_LINES) if chance.random() > 0.1]
     for line in chance.sample(lines, len(lines) // 10):
         line["line_text"] = line["line_text"][: chance.randrange(60)]
+    for line in chance.sample([line for line in lines if line["line_no"] > 1], len(lines) // 4):
+        cells = line["line_text"].split(",")
+        cells[chance.randrange(len(cells))] = chance.choice(_CELLS)
+        line["line_text"] = ",".join(cells)
     return write_tables(folder, **tables, landing_lines=lines)
 
 

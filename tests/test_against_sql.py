@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -38,19 +40,28 @@ JOBS = {job.__name__: job for job in WRITERS} | REPORTS
 EXACT = [name for name in JOBS if name in crosscheck.statement_files()]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_given_tables(spark, medium_tables, name):
-    assert_matches_sql(JOBS[name](spark, medium_tables), crosscheck.statement(name), medium_tables)
+@pytest.fixture(scope="module", params=["medium_tables", "rough_tables", "empty_tables"])
+def comparisons(request, spark):
+    """Runs the selected comparisons side by side. Writers share names in the catalog, so they take turns.
 
+    On the corrupted tables nothing counts as small enough to broadcast, as at full size.
+    """
+    tables, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "rough_tables":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-@pytest.mark.parametrize("name", EXACT)
-def test_odd_and_skewed_rows_without_broadcast(spark, rough_tables, without_broadcast, name):
-    assert_matches_sql(JOBS[name](spark, rough_tables), crosscheck.statement(name), rough_tables)
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](session, tables), crosscheck.statement(name), tables)
+
+    cases = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(1) as writers, ThreadPoolExecutor(2) as readers:
+        yield {name: (readers if name in REPORTS else writers).submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(JOBS[name](spark, empty_tables), crosscheck.statement(name), empty_tables)
+def test_a_job_gives_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - {*EXACT, "approx_source_profile"}))

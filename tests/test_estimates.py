@@ -1,4 +1,4 @@
-"""Sketches and iterated scores against exact answers, on ordinary and on odd, skewed tables."""
+"""Sketches and iterated scores against exact answers, on hand-made, ordinary and odd, skewed tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from tests.brute_force import solved_page_rank
 from tests.compare import duck
-from tests.rows import listed
+from tests.rows import flight, listed, stay, write_tables
 from wayhouse import crosscheck
 from wayhouse.analytics.estimates import (
     FARE_QUANTILES,
@@ -21,7 +21,19 @@ from wayhouse.quality.profiles import JOIN_COLUMNS, approx_dominant_keys, approx
 from wayhouse.sources.schemas import SOURCE_SCHEMAS
 
 
-@pytest.fixture(params=["medium_tables", "rough_tables"])
+@pytest.fixture(scope="module")
+def hand_made_tables(tmp_path_factory) -> str:
+    flights = [
+        *(flight(n, f"2024-03-{n:02}", customer_id=n % 4, airport_dst=n % 3, price=n - 5) for n in range(1, 32)),
+        *[flight(40, "2024-04-29", customer_id=7, airport_src=2, airport_dst=5, travel_class="")] * 3,
+        flight(None, None, customer_id=None, airline_id=None, airport_src=None),
+        flight(41, "2024-02-30", price=None),
+    ]
+    stays = [stay(1, "2024-04-30", customer_id=8), stay(2, None, hotel_id=None)]
+    return write_tables(tmp_path_factory.mktemp("hand-made"), flight_bookings=flights, hotel_bookings=stays)
+
+
+@pytest.fixture(params=["hand_made_tables", "medium_tables", "rough_tables"])
 def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -85,7 +97,7 @@ def test_dominant_keys_are_found_and_counted_exactly(spark, tables):
     assert listed(approx_dominant_keys(spark, tables)) == sorted(expected)
 
 
-@pytest.mark.parametrize("folder", ["medium_tables", "rough_tables", "empty_tables"])
+@pytest.mark.parametrize("folder", ["hand_made_tables", "medium_tables", "rough_tables", "empty_tables"])
 def test_source_profile(spark, request, folder):
     tables = request.getfixturevalue(folder)
     connection, expected = duck(tables), {}

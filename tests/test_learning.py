@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, duck
-from tests.rows import flight, listed, source_of, stay
+from tests.rows import customer, flight, listed, march, source_of, stay
 from wayhouse import crosscheck
 from wayhouse.analytics.customers import customer_travel_profile
 from wayhouse.defaults import TRAINING_END
@@ -181,3 +183,20 @@ def test_linkage_trusts_agreements_that_strangers_seldom_show():
     strangers = {(DIFFERENT, DIFFERENT, DIFFERENT): 9000, unlike: 1000}
     probabilities = match_probabilities({alike: 200, unlike: 300}, strangers, records=10_000)
     assert probabilities[alike] > 0.99 and probabilities[unlike] < 0.01
+
+
+def test_a_golden_record_takes_the_latest_known_value_of_each_attribute(spark):
+    strangers = [customer(n, f"{n} {n}", f"Family {n * n}", birthdate=f"{1800 + n}-01-01") for n in range(100, 200)]
+    records = [
+        customer(1, "Jos\u00e9", customer_gender="M"),
+        customer(2, " JOSE\u0301", customer_gender="M"),
+        customer(3, "Jose", customer_gender=None, loaded_on=march(9)),
+        customer(4, "Jos\u00e9", birthdate="1900-01-01"),
+        customer(None),
+    ]
+    flights = [flight(1, customer_id=1), flight(2, customer_id=3)]
+    golden = customer_golden_records(spark, source_of(spark, customers=strangers + records, flight_bookings=flights))
+    columns = ["golden_customer_id", "merged_ids", "customer_first_name", "customer_gender", "birthdate", "spend"]
+    people = listed(golden, *columns)
+    assert people[:2] == [(1, 3, "Jose", "M", date(1990, 5, 17), 200), (4, 1, "Jos\u00e9", "F", None, 0)]
+    assert len(people) == 102

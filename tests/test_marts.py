@@ -137,3 +137,10 @@ def test_each_kind_of_data_test_counts_the_rows_that_it_lists(spark):
     assert listed(run_tests(list(expected), models)) == sorted(
         (test.model, test.column, test.name, len(rows), not rows) for test, rows in expected.items()
     )
+
+
+def test_the_catalog_explains_a_fact_and_all_its_keys(spark, warehouse):
+    build(warehouse, HOTEL_FACT, 1)
+    name = f"marts.{HOTEL_FACT.name}"
+    assert spark.catalog.getTable(name).description.startswith("One row per trip")
+    assert all(column.description for column in spark.catalog.listColumns(name) if column.name.endswith("_id"))

@@ -64,8 +64,8 @@ def test_the_fact_broadcasts_only_the_dimensions_that_fit(spark, small_tables, t
     "name", ["route_revenue", "failing_references", "dedup_lost_bookings", "load_volume_monitor", "fact_key_coverage"]
 )
 def test_copies_of_one_row_are_merged_before_any_shuffle(spark, without_broadcast, tmp_path, name):
-    copies = {"flight_bookings": [flight(customer_id=99)] * 20_000, "hotel_bookings": [stay(hotel_id=99)] * 20_000}
-    tables = write_tables(tmp_path, **masters(), **copies)
+    flights, stays = [flight(), *[flight(customer_id=99)] * 20_000], [stay(hotel_id=99)] * 20_000
+    tables = write_tables(tmp_path, **masters(), flight_bookings=flights, hotel_bookings=stays)
     assert metric(REPORTS[name](spark, tables), "Exchange", "shuffleRecordsWritten") < 100
 
 

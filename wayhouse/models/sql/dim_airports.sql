@@ -5,8 +5,8 @@ FROM (
         airport_id::VARCHAR,
         airport_name,
         city,
-        rtrim(rtrim(latitude::VARCHAR::DECIMAL(38, 6)::VARCHAR, '0'), '.'),
-        rtrim(rtrim(longitude::VARCHAR::DECIMAL(38, 6)::VARCHAR, '0'), '.')
+        rtrim(rtrim(try_cast(latitude::VARCHAR AS DECIMAL(38, 6))::VARCHAR, '0'), '.'),
+        rtrim(rtrim(try_cast(longitude::VARCHAR AS DECIMAL(38, 6))::VARCHAR, '0'), '.')
     ] AS parts
     FROM (${current_airports})
 )

@@ -11,15 +11,15 @@ WITH split AS (
         'aircrafts', 'airlines', 'airports', 'customers', 'hotel', 'flight_bookings', 'hotel_bookings'
     )
 ),
-typed_columns(source_table, integers, numbers, booleans) AS (
+typed_columns(source_table, integers, floats, prices, booleans) AS (
     VALUES
-        ('aircrafts', ['seats'], [], []),
-        ('airlines', ['airline_id'], [], []),
-        ('airports', ['airport_id'], ['latitude', 'longitude'], []),
-        ('customers', ['customer_id'], [], []),
-        ('hotel', ['hotel_id'], ['hotel_score'], []),
-        ('flight_bookings', ['trip_id', 'customer_id', 'airline_id', 'airport_src', 'airport_dst'], ['price'], []),
-        ('hotel_bookings', ['trip_id', 'customer_id', 'hotel_id'], ['price'], ['breakfast_included'])
+        ('aircrafts', ['seats'], [], [], []),
+        ('airlines', ['airline_id'], [], [], []),
+        ('airports', ['airport_id'], ['latitude', 'longitude'], [], []),
+        ('customers', ['customer_id'], [], [], []),
+        ('hotel', ['hotel_id'], ['hotel_score'], [], []),
+        ('flight_bookings', ['trip_id', 'customer_id', 'airline_id', 'airport_src', 'airport_dst'], [], ['price'], []),
+        ('hotel_bookings', ['trip_id', 'customer_id', 'hotel_id'], [], ['price'], ['breakfast_included'])
 ),
 named AS (
     SELECT line.*, CASE WHEN len(line.cells) = len(head.cells) THEN map(head.cells, line.cells) END AS cell
@@ -30,6 +30,9 @@ SELECT
     file_id, source_table, line_no, file_date, cell,
     line_no <> 1 AND cell IS NOT NULL
         AND len([c FOR c IN integers IF NOT regexp_full_match(cell[c], '[+-]?[0-9]+(\.0)?')]) = 0
-        AND len([c FOR c IN numbers IF NOT regexp_full_match(cell[c], '[+-]?[0-9]+(\.[0-9]+)?')]) = 0
+        AND len([c FOR c IN integers IF cell[c] NOTNULL AND try_cast(cell[c] AS BIGINT) ISNULL]) = 0
+        AND len([c FOR c IN floats IF NOT regexp_full_match(cell[c], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')]) = 0
+        AND len([c FOR c IN prices IF NOT regexp_full_match(cell[c], '[+-]?(\d+\.?\d*|\.\d+)')]) = 0
+        AND len([c FOR c IN prices IF cell[c] NOTNULL AND try_cast(cell[c] AS DECIMAL(18, 2)) ISNULL]) = 0
         AND len([c FOR c IN booleans IF cell[c] NOT IN ('True', 'False')]) = 0 AS accepted
 FROM named JOIN typed_columns USING (source_table)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from wayhouse.session import scratch_folder
 from wayhouse.sources.files import Files
+from wayhouse.sources.glossary import TABLE_MEANINGS, with_meanings
 from wayhouse.sources.inputs import as_declared
 from wayhouse.sources.tables import PartitionedTable, Partitioning, Table, by_hash, by_month
 
@@ -119,8 +120,10 @@ class Warehouse:
             if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
                 raise ValueError(f"{qualified} exists and is not an external table; choose another schema")
             self.spark.sql(f"DROP TABLE {qualified}")
-        storage = f"USING parquet {layout} LOCATION {_text(location)}"
-        self.spark.sql(f"CREATE TABLE {qualified} ({columns.toDDL()}) {storage}")
+        self.spark.sql(
+            f"CREATE TABLE {qualified} ({with_meanings(columns).toDDL()}) USING parquet {layout} "
+            f"LOCATION {_text(location)} COMMENT {_text(TABLE_MEANINGS.get(name, ''))}"
+        )
         return qualified
 
     def _qualified(self, schema: str, name: str) -> str:
