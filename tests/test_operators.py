@@ -134,3 +134,16 @@ def test_cheapest_paths_prefer_fewer_hops_at_equal_cost(spark, threshold):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     edges = [(1, 2, 1), (2, 3, 1), (1, 3, 2), (3, 4, 1), (1, 4, 9), (4, 1, 1), (7, 8, 5)]
     assert listed(cheapest_paths(report_frame(session, edges, "a int, b int, cost bigint"))) == all_cheapest(edges)
+
+
+def test_a_salted_join_deals_alike_when_lost_shuffle_output_is_computed_again(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    left = session.range(9000).repartition("id").selectExpr("id", "id % 3 AS key")
+    joined = salted_join(left, session.range(3).toDF("key"), ["key"], rows_per_slice=100).select("id").rdd
+    rows = session.sparkContext.runJob(joined, list, [0, 1, 2, 3])
+    machine = session._jvm.org.apache.spark.SparkEnv.get()
+    machine.mapOutputTracker().removeOutputsOnHost(machine.blockManager().blockManagerId().host())
+    rows += session.sparkContext.runJob(joined, list, [4, 5, 6, 7])
+    assert sorted(row.id for row in rows) == list(range(9000))

@@ -11,7 +11,7 @@ from tests.rows import listed, march
 from wayhouse.operators.merge import LOOKBACK_FLOOR, RepeatedKeyError, merge_into, stored_lookback_start
 from wayhouse.session import report_frame
 from wayhouse.sources.csv_files import write_extract
-from wayhouse.sources.tables import PartitionedTable, Table, by_day
+from wayhouse.sources.tables import PartitionedTable, Table, by_day, by_month
 from wayhouse.sources.warehouse import Warehouse, resolve_schema
 
 APRIL = date(2024, 4, 1)
@@ -128,3 +128,11 @@ def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path, sales):
     with pytest.raises(FileExistsError):
         write_extract(sales(), str(tmp_path), "hotel")
     assert notes.exists()
+
+
+def test_a_large_month_is_written_by_many_tasks_and_a_small_one_to_one_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    table = PartitionedTable(session, str(tmp_path), by_month("day"))
+    table.replace(session.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 999 = 0, '2024-03', '2024-04') AS day"))
+    assert [len(table.read([month]).inputFiles()) for month in table.partitions()] == [1, 8]

@@ -15,7 +15,7 @@ from wayhouse.functions.nulls import filled
 
 # A key outside the thousand most frequent has less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 10_000
 SLICES_PER_PARTITION = 4
 
 _BYTES_PER_VALUE = 8

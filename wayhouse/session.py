@@ -31,6 +31,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_CHOOSING_FOLDER = threading.Lock()
 _OWN_FOLDER = f"wayhouse-{uuid.uuid4().hex}"
 
 
@@ -51,14 +52,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     A local session without the setting gets a temporary folder. A cluster has to name its own.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if not runs_locally(spark):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wayhouse-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder := spark.conf.get(CHECKPOINT_DIR, None):
+        return folder.rstrip("/")
+    with _CHOOSING_FOLDER:
+        if not spark.sparkContext.getCheckpointDir():
+            if not runs_locally(spark):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wayhouse-"))
+        return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import parse_date
 from wayhouse.models.bookings import FLIGHTS, STAYS, BookingKind
+from wayhouse.operators.joins import salted_join
 from wayhouse.operators.merge import replace_groups
+from wayhouse.session import working_copy
 from wayhouse.sources.inputs import Source
 from wayhouse.sources.tables import PartitionedTable
 from wayhouse.streaming.job import StreamingJob
@@ -64,8 +66,9 @@ class TravelSpells(StreamingJob):
         return rows.where(filled("customer_id", "day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        their_flights = self.memory.with_earlier_rows(batch, batch_id, ["customer_id"]).drop(BATCH)
-        replace_groups(self.output, travel_spells(their_flights), ["customer_id"])
+        rows = self.memory.with_earlier_rows(batch.distinct(), batch_id, ["customer_id"])
+        with working_copy(rows.drop(BATCH), "flights") as their_flights:
+            replace_groups(self.output, travel_spells(their_flights), ["customer_id"])
 
 
 def travel_spells(flights: DataFrame, longest_pause: int = LONGEST_PAUSE_DAYS) -> DataFrame:
@@ -84,7 +87,7 @@ def travel_spells(flights: DataFrame, longest_pause: int = LONGEST_PAUSE_DAYS) -
         .withColumns({"spell_end": F.max("day").over(spell), "travel_days": F.count("*").over(spell)})
     )
     return (
-        flights.join(days, ["customer_id", "day"])
+        salted_join(flights, days, ["customer_id", "day"], "inner")
         .groupBy("customer_id", "spell_start", "spell_end", "travel_days")
         .agg(F.count_distinct("trip_id").alias("trips"))
     )
