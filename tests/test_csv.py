@@ -56,7 +56,7 @@ def test_a_very_long_quoted_cell_is_loaded_whole(spark):
     assert load_hotel_files(spark, source_of(spark, landing_lines=lines)).first().hotel_address == 'a",' * 100_000
 
 
-def test_dropped_files_land_once_with_true_line_numbers(spark, tmp_path):
+def test_dropped_files_land_once_with_true_line_numbers(spark, tmp_path, caplog):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     warehouse, inbox = Warehouse(session, str(tmp_path / "warehouse")), tmp_path / "inbox"
@@ -64,7 +64,9 @@ def test_dropped_files_land_once_with_true_line_numbers(spark, tmp_path):
     (inbox / "notes.txt").write_text("not a table")
     (inbox / "public.aircrafts.csv").write_text("\r\n".join([HEADER, *(f"A{n},NA,{n}" for n in range(2, 2001))]))
     CsvFiles(warehouse, null_texts=["NA"]).catch_up(str(inbox))
-    (inbox / "tuesday" / "aircrafts.csv.gz").write_bytes(gzip.compress(b"seats,aircraft_name\n2,NA\nmany,x\n"))
+    (inbox / "tuesday" / "aircrafts_0305.csv.gz").write_bytes(gzip.compress(b"seats,aircraft_name\n2,NA\nmany,x\n"))
+    (inbox / "hotel_bookings.csv").write_text("trip_id\n1")
+    (inbox / "hotel_chains.csv").write_text("hotel_id\n1")
     job = CsvFiles(warehouse)
     job.catch_up(str(inbox))
 
@@ -72,6 +74,8 @@ def test_dropped_files_land_once_with_true_line_numbers(spark, tmp_path):
     assert landed == [(2, 2, "NA"), *((n, n, None) for n in range(2, 2001))]
     files = job.output.read().join(warehouse.audit("file_paths").read(), "file_id")
     assert listed(files.selectExpr("substring_index(path, '/', -1) AS name", "loaded_rows", "rejected_rows")) == [
-        ("aircrafts.csv.gz", 1, 1),
+        ("aircrafts_0305.csv.gz", 1, 1),
+        ("hotel_bookings.csv", 1, 0),
         ("public.aircrafts.csv", 1999, 0),
     ]
+    assert warehouse.landed("hotel").isEmpty() and "hotel_chains.csv" in caplog.text

@@ -1,4 +1,4 @@
-"""Which trips are likely to want a hotel, judged from their flights alone."""
+"""Which trips are likely to want a hotel, going by their flights alone."""
 
 from __future__ import annotations
 

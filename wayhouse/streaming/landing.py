@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from wayhouse.sources.warehouse import Warehouse
 from wayhouse.streaming.job import StreamingJob
 from wayhouse.streaming.memory import delivery_of
 
+log = logging.getLogger(__name__)
+
 
 class CsvFiles(StreamingJob):
     """Lands the CSV files of all seven sources that are dropped anywhere under the inbox.
@@ -42,10 +45,12 @@ class CsvFiles(StreamingJob):
         return with_origin(arriving(LANDING_LINES))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = f"{self.name}-{delivery_of(batch_id)}"
+        paths, delivery = self.warehouse.audit("file_paths"), f"{self.name}-{delivery_of(batch_id)}"
         with numbered_lines(batch) as lines:
-            self.warehouse.audit("file_paths").append(lines.select(*FILE, "path").distinct(), delivery)
+            paths.append(lines.select(*FILE, "path").distinct(), delivery)
             load_lines(self.warehouse, lines.drop("path"), delivery, null_texts=self._null_texts)
+        if stray := paths.read_delivery(delivery).where("source_table = ''").first():
+            log.warning("files that are named after no table were not loaded, such as %s", stray.path)
 
 
 class HotelBookingFiles(StreamingJob):
