@@ -20,7 +20,7 @@ from wayhouse.plans.marts import fact_table, refresh_fact
 from wayhouse.plans.reports import REPORTS, publish_reports
 from wayhouse.plans.runs import RunStoppedError, run_id
 from wayhouse.sources.inputs import read_table
-from wayhouse.sources.schemas import SOURCE_TABLES
+from wayhouse.sources.schemas import LOADED_ON, SOURCE_TABLES
 
 
 @pytest.fixture
@@ -97,6 +97,31 @@ def test_two_days_from_the_command_line(spark, warehouse, command, database, tmp
     assert read_table(spark, str(tmp_path / "sample"), "flight_bookings").count() == 3
 
 
+def test_a_database_and_then_dropped_files_feed_facts_partitioned_by_day(
+    spark, warehouse, command, database, tmp_path, monkeypatch
+):
+    shop = source_of(spark, **masters(), flight_bookings=[flight()], hotel_bookings=[stay(1), stay(2, "2024-03-02")])
+    for table in SOURCE_TABLES:
+        database.write(shop(table).drop(LOADED_ON, "birthdate"), table)
+    monkeypatch.setenv("SHOP_URL", database.url)
+    assert command("daily", "--database", "SHOP", "--run-time", "2024-03-02T20:00", "--partition-by", "day") == 0
+
+    (tmp_path / "inbox").mkdir()
+    header = "trip_id,customer_id,hotel_id,price,check_in_date,check_out_date"
+    lines = ["2,1,1,150,2024-03-02,2024-03-03", "3,1,1,90,2024-02-01,2024-02-02", "4,1,1,90,soon,"]
+    (tmp_path / "inbox" / "hotel_bookings.csv").write_text("\n".join([header, *lines]))
+    command("stream", "csv_files", "--inbox", tmp_path / "inbox")
+    with pytest.raises(RunStoppedError, match="screen"):
+        command("daily", "--strict", "--run-time", "2024-03-03T20:00", "--partition-by", "day")
+    assert command("daily", "--run-time", "2024-03-03T20:00", "--partition-by", "day") == 0
+    assert listed(warehouse.quarantine("hotel_bookings").read(), "trip_id") == [4]
+
+    columns, merged = ["nk_trip_id", "price", "day_key"], [(1, 200, 20240301), (2, 150, 20240302)]
+    assert listed(spark.table("marts.fct_hotel_bookings"), *columns) == merged
+    command("backfill", "--loaded-after", march(2), "--partition-by", "day")
+    assert listed(spark.table("marts.fct_hotel_bookings"), *columns) == [*merged, (3, 90, 20240201)]
+
+
 @pytest.mark.parametrize("name", ["route_revenue", "customer_travel_profile", "source_to_fact_reconciliation"])
 def test_reports_that_share_the_current_bookings_give_the_same_rows(spark, rough_tables, name):
     assert_matches_sql(REPORTS[name](spark, SettledSource(spark, rough_tables)), statement(name), rough_tables)

@@ -26,7 +26,7 @@ from wayhouse.plans.upkeep import backfill_fact, rekey_fact
 from wayhouse.quality.suite import Findings
 from wayhouse.session import build_session, discard_scratch, in_parallel
 from wayhouse.sources.database import Database
-from wayhouse.sources.inputs import loaded_between, open_source
+from wayhouse.sources.inputs import delivered_folder, loaded_between
 from wayhouse.sources.tables import Table, by_day, by_month
 from wayhouse.sources.warehouse import HASH_BUCKETS, Warehouse
 from wayhouse.streaming.job import StreamingJob
@@ -136,11 +136,11 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
 
 def _daily(warehouse: Warehouse, options: Namespace) -> int:
     """Land a day's rows, if a source is given, then bring the star schema up to date and test it."""
-    source = None
+    source, day = None, options.run_time.date()
     if options.database:
-        source = Database.from_environment(options.database).source(warehouse.spark, options.run_time.date())
+        source = Database.from_environment(options.database).source(warehouse.spark, day)
     elif options.source:
-        source = open_source(warehouse.spark, options.source)
+        source = delivered_folder(warehouse.spark, options.source, day)
     outcome = run_day(
         source and loaded_between(source, after=options.loaded_after),
         warehouse,

@@ -50,6 +50,11 @@ def open_source(spark: SparkSession, source: SourceLike) -> Source:
     return cache(partial(read_table, spark, source))
 
 
+def delivered_folder(spark: SparkSession, folder: str, day: date) -> Source:
+    """A folder as the source of one run. Tables without ``loaded_on`` count as loaded on ``day``."""
+    return lambda table: as_delivered(spark.read.parquet(table_path(folder, table)), table, day)
+
+
 def loaded_between(source: Source, after: date | None = None, through: date | None = None) -> Source:
     """The rows that ``source`` received after one day and up to another; ``None`` leaves an end open."""
 
