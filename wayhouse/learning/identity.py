@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wayhouse.analytics.customers import travel_habits
 from wayhouse.analytics.duplicates import with_comparable_identity
 from wayhouse.functions.money import or_zero, total
+from wayhouse.functions.nulls import filled
 from wayhouse.learning.linkage import DIFFERENT, EQUAL, SIMILAR, Pattern, match_probabilities
 from wayhouse.models.bookings import FLIGHTS, STAYS, read_master
 from wayhouse.models.dimensions import CUSTOMERS
@@ -64,9 +65,10 @@ def customer_golden_records(
 def _resolved(spark: SparkSession, source: SourceLike, min_probability: float) -> DataFrame:
     people = materialize(_describe_people(spark, source), "people")
     size = people.count()
-    traits = Lookup(people.select("customer_id", F.struct(*IDENTITY, *CIRCUMSTANCES).alias("traits")), "customer_id")
-    candidates = materialize(_with_pattern(_candidate_pairs(people), traits), "candidates")
-    strangers = _with_pattern(_random_pairs(people, size), traits)
+    traits = people.select("customer_id", F.struct(*IDENTITY, *CIRCUMSTANCES).alias("traits"))
+    pairs = materialize(_candidate_pairs(people), "candidate-pairs")
+    candidates = materialize(_compared(pairs, traits), "candidates")
+    strangers = _random_patterns(traits, size)
     probabilities = match_probabilities(*in_parallel(spark, _count_patterns, [candidates, strangers]), size)
     likely = [F.lit(list(pattern)) for pattern, chance in probabilities.items() if chance >= min_probability]
     groups = connected_components(candidates.where(F.col("pattern").isin(likely)).select("one", "other"))
@@ -102,33 +104,41 @@ def _candidate_pairs(people: DataFrame) -> DataFrame:
     spellings = named.groupBy(*IDENTITY).agg(F.min("customer_id").alias("one"), F.count("*").alias("ids"))
     spellings = materialize(spellings, "spellings")
     alike = Lookup(spellings.where("ids > 1"), *IDENTITY).attach(named, how="inner")
-    pairs = [alike.selectExpr("one", "customer_id AS other").where("one <> other")]
-    for field in IDENTITY:
-        block = [name for name in IDENTITY if name != field]
-        pairs.append(
-            one_edit_apart(spellings, block, field)
-            .join(spellings.selectExpr(*block, f"{field} AS text_a", "one"), [*block, "text_a"])
-            .join(spellings.selectExpr(*block, f"{field} AS text_b", "one AS other"), [*block, "text_b"])
-            .select("one", "other")
-        )
-    return union_all(pairs)
+
+    # A spelling is listed three times: with each field as the one that may differ, and the other two as its block.
+    block = ["field", "fixed_1", "fixed_2"]
+    turns = [spellings.select(F.lit(field), *sorted(set(IDENTITY) - {field}), field, "one") for field in IDENTITY]
+    texts = union_all([turn.toDF(*block, "text", "id") for turn in turns])
+    near = (
+        one_edit_apart(texts, block, "text")
+        .join(texts.toDF(*block, "text_a", "one"), [*block, "text_a"])
+        .join(texts.toDF(*block, "text_b", "other"), [*block, "text_b"])
+    )
+    return near.select("one", "other").union(alike.select("one", "customer_id").where("one <> customer_id"))
 
 
-def _random_pairs(people: DataFrame, size: int) -> DataFrame:
-    """About one pair per customer: neighbours in the order of a hash, within small hashed draws."""
+def _compared(pairs: DataFrame, traits: DataFrame) -> DataFrame:
+    of_id = Lookup(traits, "customer_id")
+    both = of_id.attach(of_id.attach(pairs, "one", rename={"traits": "a"}), "other", rename={"traits": "b"})
+    return both.select("one", "other", _pattern("a", "b"))
+
+
+def _random_patterns(traits: DataFrame, size: int) -> DataFrame:
+    """Those of about one pair per customer: neighbours in the order of a hash, within small hashed draws."""
     draw = F.pmod(F.hash("customer_id"), F.lit(max(1, ceil(size / _IDS_PER_DRAW))))
-    neighbour = F.lag("customer_id").over(Window.partitionBy(draw).orderBy(F.xxhash64("customer_id")))
-    return people.select(F.col("customer_id").alias("one"), neighbour.alias("other")).dropna()
+    neighbour = F.lag("traits").over(Window.partitionBy(draw).orderBy(F.xxhash64("customer_id")))
+    return traits.withColumn("neighbour", neighbour).where(filled("neighbour")).select(_pattern("traits", "neighbour"))
+
 
+def _pattern(one: str, other: str) -> Column:
+    """The level of agreement in each field of two structs of traits."""
 
-def _with_pattern(pairs: DataFrame, traits: Lookup) -> DataFrame:
     def level(field: str) -> Column:
-        a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
+        a, b = F.col(one)[field], F.col(other)[field]
         is_similar = F.levenshtein(a, b) == 1 if field in IDENTITY else F.lit(False)
         return F.when(a == b, EQUAL).when(is_similar, SIMILAR).when(a != b, DIFFERENT)
 
-    both = traits.attach(traits.attach(pairs, "one", rename={"traits": "a"}), "other", rename={"traits": "b"})
-    return both.select("one", "other", F.array(*map(level, IDENTITY + CIRCUMSTANCES)).alias("pattern"))
+    return F.array(*map(level, IDENTITY + CIRCUMSTANCES)).alias("pattern")
 
 
 def _count_patterns(pairs: DataFrame) -> dict[Pattern, int]:
