@@ -117,7 +117,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     stream = declare(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, metavar="FOLDER", help="where the files arrive")
-    stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes" or so')
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 hour" or so')
     stream.add_argument("--max-files", type=int, help="the most files in one batch")
 
     export = declare(_export)

@@ -46,7 +46,7 @@ class StreamingJob(ABC):
         return reader.schema(schema_of(table)).parquet(f"{inbox}/{table}", recursiveFileLookup=True)
 
     def start(self, inbox: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Start where the last run stopped. Without ``every``, such as ``"5 minutes"``, stop when up to date.
+        """Start where the last run stopped. Without ``every``, such as ``"1 hour"``, stop when up to date.
 
         ``max_files`` limits the files of a batch, for working off a backlog in pieces.
         """
