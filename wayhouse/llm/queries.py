@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from wayhouse.defaults import RUN_TIME
 from wayhouse.llm.bpe import BytePairCodec
+from wayhouse.llm.decontamination import benchmark_matches
 from wayhouse.llm.exact_dedup import copy_groups
+from wayhouse.llm.jaccard_join import near_duplicate_classes
+from wayhouse.llm.language_model import train_language_model
 from wayhouse.llm.secret_scan import RULE_KINDS, SecretScanner
 from wayhouse.llm.token_counts import WordPieceCounter
+from wayhouse.llm.toxicity import train_toxicity
 from wayhouse.llm.vocabularies import read_ranks, read_word_pieces, tokenizer_file
 from wayhouse.llm.warc import page_id_of, read_warc, write_warc
 from wayhouse.llm.words import most_frequent, word_counts
@@ -23,6 +27,7 @@ from wayhouse.sources.inputs import table_path
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 WORD_PIECES = "piece_bpe_32k.model"
 GUESSING_WORDS = 30_000
+TOXIC_FROM = 0.3
 
 
 def corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -55,6 +60,35 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its log10 probability by word counts and by a model, both learnt from four fifths of them."""
+    docs = corpus_table(spark, folder, "documents")
+    held_out = _fold(of=5) == 1
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, which ones, and the fewest word edits to any of them."""
+    matches = benchmark_matches("text", corpus_table(spark, folder, "benchmark"))
+    matched = corpus_table(spark, folder, "documents").select("doc_id", matches.alias("matches"))
+    return matched.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("bigint").alias("n_items"),
+        F.col("matches.item_id").alias("item_ids"),
+        F.array_min("matches.edits").alias("min_edits"),
+    )
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, where its secrets are, how many each plain rule finds, and a digest of those.
 
@@ -88,3 +122,22 @@ def word_piece_counts(spark: SparkSession, folder: str, tokenizer_folder: str |
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the one that stays of all with the same text, and how many those are."""
     return copy_groups(corpus_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic, by a classifier that has seen three quarters of the labels."""
+    docs = corpus_table(spark, folder, "documents")
+    held_out = _fold(of=4) == 2
+    model = train_toxicity(docs, corpus_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of close copies: those that share nine tenths of their three-word shingles."""
+    return near_duplicate_classes(corpus_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def _fold(of: int) -> Column:
+    """A repeatable split of the documents by id; a null id is in fold 0."""
+    return F.zeroifnull(F.crc32(F.col("doc_id").cast("string"))) % of
