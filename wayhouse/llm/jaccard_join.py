@@ -11,6 +11,7 @@ connected are paired. No bucket is capped: the classes are exactly those of all
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -25,8 +26,8 @@ from wayhouse.llm.batches import whole_text
 from wayhouse.llm.bloom import rows_with_keys, rows_without_keys
 from wayhouse.llm.shingles import PROFILE, SIGNATURE, profiles, repeated_shingles, similar_pairs
 from wayhouse.operators.components import connected_components
-from wayhouse.operators.joins import Lookup, salted_join
-from wayhouse.session import materialize
+from wayhouse.operators.joins import salted_join, union_all
+from wayhouse.session import materialize, together
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -34,6 +35,8 @@ COMMON_SHINGLES = 1 << 20
 ROWS_PER_SLICE = 256
 PAIRS_PER_ROW = 32
 
+_ENTRY = ("shingle", "group", "size", "rest", "previous")
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -56,8 +59,10 @@ def near_duplicate_classes(
     profiled = materialize(texts.mapInArrow(profile, f"doc_id bigint, {PROFILE}"), "shingle-profiles")
 
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    members = _PrefixJoin(texts, width, percent).classes(profiled.where(linkable))
-    rows = Lookup(members.select("set_key", "component"), "set_key").attach(profiled.select("doc_id", "size", "set_key"))
+    nodes, entries = together(docs.sparkSession, *(partial(step, profiled.where(linkable)) for step in (_nodes, _entries)))
+    components = connected_components(union_all(list(_PrefixJoin(texts, width, percent).links(nodes, entries))))
+    classes = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
+    rows = salted_join(profiled.select("doc_id", "size", "set_key"), classes, ["set_key"], rows_per_slice=ROWS_PER_SLICE)
     component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
     return rows.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
 
@@ -83,133 +88,135 @@ def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     return top["shingle"].to_numpy(), top["count"].to_numpy()
 
 
+def _nodes(profiled: DataFrame) -> DataFrame:
+    """A row per distinct set, named by the least id that has it. Nodes with one ``label`` are known to be connected."""
+    signature = [F.first(F.col("signature")[word]).alias(name) for word, name in enumerate(SIGNATURE)]
+    nodes = profiled.groupBy("set_key", "group").agg(F.min("doc_id").alias("node"), *signature)
+    return materialize(nodes.withColumn("label", F.col("node")), "nodes")
+
+
+def _entries(profiled: DataFrame) -> DataFrame:
+    """A row per group and prefix shingle that another set has in its prefix too.
+
+    ``node`` is the group's first member, ``previous`` the shingle before, and ``rest`` counts those from this one on.
+    """
+    sets = F.xxhash64("set_key")
+    groups = profiled.groupBy("group", "size", "prefix").agg(
+        F.min("doc_id").alias("node"),
+        F.min_by("own", "doc_id").alias("own"),
+        F.when(F.min(sets) == F.max(sets), 1).otherwise(2).alias("sets"),
+    )
+    groups = materialize(groups, "prefix-groups")
+    entries = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    shared = entries.groupBy("shingle").agg(F.sum("sets").alias("sets")).where("sets > 1").select("shingle")
+    places = {"rest": F.col("size") - F.col("place"), "previous": F.get("prefix", F.col("place") - 1)}
+    entries = entries.withColumns(places).select(*_ENTRY, "node", "own")
+    return materialize(rows_with_keys(entries, "shingle", materialize(shared, "shared-shingles")), "prefix-entries")
+
+
 @dataclass(frozen=True)
 class _PrefixJoin:
-    """Works on nodes: a node is a distinct set, named by the least id of the documents that have it."""
+    """Pairs and verifies nodes. A part is what pairs are formed of: the members of one group with one label."""
 
     texts: DataFrame
     width: int
     percent: int
 
-    def classes(self, profiled: DataFrame) -> DataFrame:
-        """The stored nodes with their ``set_key`` and their final ``component``."""
-        signature = [F.first(F.col("signature")[word]).alias(name) for word, name in enumerate(SIGNATURE)]
-        members = profiled.groupBy("set_key", "group").agg(F.min("doc_id").alias("node"), *signature)
-        members = materialize(members.withColumn("component", F.col("node")), "nodes")
-        entries = _shared_entries(profiled)
-
+    def links(self, nodes: DataFrame, entries: DataFrame) -> Iterator[DataFrame]:
+        """Stored tables of ``label`` and ``other_label`` that together connect whatever all links would."""
         # The text with the fewest shingles of its own is the likeliest original of the others in a bucket.
-        leaders = entries.select("group", F.col("node").alias("other")).distinct()
-        with_leader = salted_join(members.select("group", "node"), leaders, ["group"], "inner").select("node", "other")
-        members = self._joined(members, self._pivot_pairs(entries, F.col("own")).union(with_leader))
-
+        pivots = self._pivots(entries.withColumn("label", F.col("node")), F.col("own"), "group").drop("node")
+        pairs = salted_join(nodes.select("group", "node", "label"), pivots, ["group"], "inner").drop("group")
         pairs_before = inf
         for attempt in count():
-            parts = _contested_parts(entries, members)
-            n_parts, n_pairs = parts.agg(F.count("*"), F.sum("outsiders")).first()
+            yield (links := self._verified(pairs))
+            relabelled = salted_join(nodes, links, ["label"]).withColumn("label", F.coalesce("other_label", "label"))
+            nodes = materialize(relabelled.drop("other_label"), "nodes")
+            parts = self._contested(entries, nodes)
+            partners = F.when(F.col("outside") & self._is_early(), F.col("parts")).otherwise(0)
+            n_parts, n_pairs = parts.agg(F.count("*"), F.sum(partners)).first()
             if not n_parts:
-                return members
+                return
+            # Further pivots pay only while they thin out many pairs. What is left is paired in full.
             if n_pairs <= PAIRS_PER_ROW * n_parts or n_pairs > 0.75 * pairs_before:
-                return self._joined(members, _member_pairs(self._part_pairs(parts), members))
-            members = self._joined(members, self._pivot_pairs(parts.where("outside"), F.xxhash64("node", F.lit(attempt))))
-            entries, pairs_before = parts.select("shingle", "group", "size", "rest", "previous").distinct(), n_pairs
-
-    def _may_link(self, left: Column, right: Column) -> Column:
-        """Whether two sets have enough shingles from a shared one on, were it the first that they share."""
-        return (100 + self.percent) * F.least(left["rest"], right["rest"]) >= self.percent * (left["size"] + right["size"])
-
-    def _pivot_pairs(self, entries: DataFrame, rank: Column) -> DataFrame:
-        """For each node, the node of least ``rank`` among the pivots of its buckets that it may link to."""
-        ranked = entries.select("shingle", F.struct(rank.alias("rank"), "node", "size", "rest").alias("entry"))
-        pivots = ranked.groupBy("shingle").agg(F.min("entry").alias("pivot"))
+                break
+            pairs = self._pivots(parts.where("outside"), F.xxhash64("node", F.lit(attempt)), "label")
+            entries, pairs_before = parts.select(*_ENTRY).distinct(), n_pairs
+
+        members = nodes.select("group", "label", "node")
+        others = members.toDF("other_group", "other_label", "other")
+        pairs = self._filtered(parts, nodes).join(members, ["group", "label"]).join(others, others.columns[:2])
+        yield self._verified(pairs.drop("group", "other_group"))
+
+    def _pivots(self, entries: DataFrame, rank: Column, key: str) -> DataFrame:
+        """Per ``key``, one of its nodes and the pivot of least ``rank`` that it meets in a bucket and may link to."""
+        ranked = entries.select("shingle", key, F.struct(rank.alias("rank"), "node", "label", "size", "rest").alias("a"))
+        pivots = ranked.groupBy("shingle").agg(F.min("a").alias("b"))
         met = salted_join(ranked, pivots, ["shingle"], "inner", rows_per_slice=ROWS_PER_SLICE)
-        met = met.where(self._may_link(F.col("entry"), F.col("pivot")))
-        return met.groupBy(F.col("entry.node").alias("node")).agg(F.min("pivot")["node"].alias("other"))
-
-    def _part_pairs(self, parts: DataFrame) -> DataFrame:
-        """The pairs of parts from different components that pass all filters. Large buckets are cut into slices."""
-        part = F.struct("group", "component", "size", "rest", "previous", "outside", "slack", *SIGNATURE)
+        best = met.where(self._may_link(F.col("a"), F.col("b"))).groupBy(key).agg(F.min(F.struct("b", "a")).alias("pair"))
+        return best.select(key, "pair.a.node", "pair.b.node", "pair.b.label").toDF(key, "node", "other", "other_label")
+
+    def _contested(self, entries: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The parts in those buckets that hold several labels and an early entry.
+
+        A part is ``outside`` unless it has the most frequent label of its bucket, whose size is ``parts``.
+        """
+        parts = nodes.groupBy("group", "label").agg(F.min("node").alias("node"))
+        placed = parts.join(entries.select(*_ENTRY), "group")
+        early = F.max(self._is_early()).alias("early")
+        labels = placed.groupBy("shingle", "label").agg(F.count("*").alias("parts"), early)
+        buckets = labels.groupBy("shingle").agg(
+            F.sum("parts").alias("parts"),
+            F.max_by("label", "parts").alias("main"),
+            (F.max("early") & (F.count("*") > 1)).alias("contested"),
+        )
+        buckets = materialize(buckets.where("contested").drop("contested"), "contested-buckets")
+        contested = salted_join(placed, buckets, ["shingle"], "inner", key_rows=entries, rows_per_slice=ROWS_PER_SLICE)
+        return materialize(contested.withColumn("outside", F.col("label") != F.col("main")), "contested-parts")
+
+    def _filtered(self, parts: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The pairs of parts with different labels that pass all filters. Large buckets are cut into slices.
+
+        A part's signature has the bits that all its members have, and ``slack`` counts those that only some have.
+        """
+        slack = reduce(add, (F.bit_count(F.bit_and(name).bitwiseXOR(F.bit_or(name))) for name in SIGNATURE))
+        signatures = nodes.groupBy("group", "label").agg(
+            slack.alias("slack"), *(F.bit_and(name).alias(name) for name in SIGNATURE)
+        )
+        parts = parts.join(signatures, ["group", "label"])
+        part = F.struct("group", "label", "size", "rest", "previous", "outside", "slack", *SIGNATURE)
         slices = F.ceil(F.col("parts") / ROWS_PER_SLICE)
         dealt = parts.select("shingle", F.pmod(F.xxhash64("node"), slices).alias("slice"), part.alias("a"))
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
         copied = parts.where("outside").select("shingle", every_slice, part.alias("b"))
 
         a, b = F.col("a"), F.col("b")
-        differing = reduce(add, (F.bit_count(a[name].bitwiseXOR(b[name])) for name in SIGNATURE)) - a["slack"] - b["slack"]
+        flipped = reduce(add, (F.bit_count(a[name].bitwiseXOR(b[name])) for name in SIGNATURE))
+        least_unshared = flipped - a["slack"] - b["slack"]
         passed = dealt.join(copied, ["shingle", "slice"]).where(
-            (~a["outside"] | (a["component"] < b["component"]))
+            (~a["outside"] | (a["label"] < b["label"]))
             # Parts that have the same shingle before this one have met in its bucket already.
             & F.coalesce(a["previous"] != b["previous"], F.lit(True))
             & self._may_link(a, b)
-            & ((100 + self.percent) * differing <= (100 - self.percent) * (a["size"] + b["size"]))
+            & ((100 + self.percent) * least_unshared <= (100 - self.percent) * (a["size"] + b["size"]))
         )
-        ends = passed.select("a.group", "a.component", "b.group", "b.component")
-        return ends.toDF("group", "component", "other_group", "other_component").distinct()
-
-    def _joined(self, members: DataFrame, pairs: DataFrame) -> DataFrame:
-        """``members`` after merging the components of those pairs of nodes whose texts prove similar."""
-        pairs = materialize(pairs.where("node <> other"), "candidate-pairs")
-        if pairs.isEmpty():
-            return members
-        texts = rows_with_keys(self.texts, "doc_id", pairs.select("node")).toDF("node", "text")
-        other_texts = rows_with_keys(self.texts, "doc_id", pairs.select("other")).toDF("other", "other_text")
-        both = salted_join(pairs, texts, ["node"], "inner", rows_per_slice=ROWS_PER_SLICE)
+        ends = passed.select("a.group", "a.label", "b.group", "b.label")
+        return ends.toDF("group", "label", "other_group", "other_label").distinct()
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The labels of those pairs of ``node`` and ``other`` whose whole texts prove similar."""
+        pairs = materialize(pairs.where("label <> other_label"), "candidate-pairs")
+        texts = rows_with_keys(self.texts, "doc_id", pairs.select(F.explode(F.array("node", "other"))))
+        both = pairs.join(texts.toDF("node", "text"), "node")
+        other_texts = texts.toDF("other", "other_text")
         both = salted_join(both, other_texts, ["other"], "inner", key_rows=pairs, rows_per_slice=ROWS_PER_SLICE)
-        links = both.mapInArrow(partial(similar_pairs, self.width, self.percent), "node bigint, other bigint")
-
-        known = members.where("node <> component").select("node", "component")
-        merged = connected_components(links.union(known)).select("node", "component")
-        relabelled = members.drop("component").join(merged, "node", "left")
-        return materialize(relabelled.withColumn("component", F.coalesce("component", "node")), "nodes")
-
-
-def _shared_entries(profiled: DataFrame) -> DataFrame:
-    """A row per group and prefix shingle that another set has in its prefix too.
-
-    ``node`` is the group's leader, ``previous`` the shingle before, and ``rest`` the number of shingles from this one on.
-    """
-    sets = F.xxhash64("set_key")
-    groups = profiled.groupBy("group", "size", "prefix").agg(
-        F.min("doc_id").alias("node"), F.min_by("own", "doc_id").alias("own"), (F.min(sets) != F.max(sets)).alias("mixed")
-    )
-    groups = materialize(groups, "prefix-groups")
-    holders = groups.select(F.explode("prefix").alias("shingle"), (1 + F.col("mixed").cast("int")).alias("sets"))
-    shared = holders.groupBy("shingle").agg(F.sum("sets").alias("sets")).where("sets > 1").select("shingle")
-    entries = groups.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "shingle",
-        "group",
-        "node",
-        "own",
-        "size",
-        (F.col("size") - F.col("place")).alias("rest"),
-        F.get("prefix", F.col("place") - 1).alias("previous"),
-    )
-    return materialize(rows_with_keys(entries, "shingle", materialize(shared, "shared-shingles")), "prefix-entries")
-
-
-def _contested_parts(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """The buckets that still hold several components, with a row per part: the members of a group in one component.
+        verify = partial(similar_pairs, self.width, self.percent)
+        return materialize(both.mapInArrow(verify, "label bigint, other_label bigint"), "links")
 
-    A part is ``outside`` unless its component is the largest of the bucket, which has ``parts`` rows and
-    ``outsiders`` such ones. Its signature has the bits of all members; ``slack`` counts those that they disagree on.
-    """
-    slack = reduce(add, (F.bit_count(F.bit_and(name).bitwiseXOR(F.bit_or(name))) for name in SIGNATURE))
-    parts = members.groupBy("group", "component").agg(
-        F.min("node").alias("node"), slack.alias("slack"), *(F.bit_and(name).alias(name) for name in SIGNATURE)
-    )
-    entries = entries.select("shingle", "group", "size", "rest", "previous")
-    placed = salted_join(parts, entries, ["group"], "inner", key_rows=members)
-    sizes = placed.groupBy("shingle", "component").agg(F.count("*").alias("parts"))
-    buckets = sizes.groupBy("shingle").agg(F.sum("parts").alias("parts"), F.max(F.struct("parts", "component")).alias("main"))
-    buckets = buckets.select(
-        "shingle", "parts", F.col("main.component").alias("main"), (F.col("parts") - F.col("main.parts")).alias("outsiders")
-    )
-    buckets = materialize(buckets.where("outsiders > 0"), "contested-buckets")
-    contested = salted_join(placed, buckets, ["shingle"], "inner", key_rows=entries, rows_per_slice=ROWS_PER_SLICE)
-    return materialize(contested.withColumn("outside", F.col("component") != F.col("main")), "contested-parts")
+    def _is_early(self) -> Column:
+        """Whether a set could link to one of its own size from this entry. The smaller set of any link can."""
+        return self._may_link(F.struct("size", "rest"), F.struct("size", "rest"))
 
-
-def _member_pairs(part_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    nodes = members.select("group", "component", "node")
-    others = nodes.toDF("other_group", "other_component", "other")
-    return part_pairs.join(nodes, ["group", "component"]).join(others, ["other_group", "other_component"]).select("node", "other")
+    def _may_link(self, a: Column, b: Column) -> Column:
+        """Whether two sets have enough shingles from a shared one on, were it the first that they share."""
+        return (100 + self.percent) * F.least(a["rest"], b["rest"]) >= self.percent * (a["size"] + b["size"])

@@ -101,12 +101,12 @@ def profiles(width: int, percent: int, common: np.ndarray, counts: np.ndarray, b
 
 
 def similar_pairs(width: int, percent: int, batches: Batches) -> Batches:
-    """``node`` and ``other`` of the rows whose ``text`` and ``other_text`` are similar enough."""
+    """``label`` and ``other_label`` of the rows whose ``text`` and ``other_text`` are similar enough."""
     for chunk in text_chunks(batches, 2 * CHUNK_SIZE):
         texts = pa.concat_arrays([chunk["text"], chunk["other_text"]]).dictionary_encode()
         sets = shingle_sets(texts.dictionary, width)
         pairs = ((sets[left], sets[right]) for left, right in texts.indices.to_numpy().reshape(2, -1).T.tolist())
-        yield chunk.select(["node", "other"]).filter(list(_similar(pairs, percent)))
+        yield chunk.select(["label", "other_label"]).filter(list(_similar(pairs, percent)))
 
 
 def _similar(pairs: Iterator[tuple[np.ndarray, np.ndarray]], percent: int) -> Iterator[bool]:
