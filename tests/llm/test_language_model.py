@@ -25,7 +25,7 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_documents(spark,
 
 
 def test_odd_rows_and_words_that_tasks_do_not_hold(spark, without_broadcast):
-    model = train_language_model(documents(spark, ["A a\tb", "a É b c", None]), common_words=1, steps=1)
+    model = train_language_model(documents(spark, ["A a\tb", "a É b c", None]), words_in_tasks=1, steps=1)
     rows = [(1, "a\nB c é"), (2, None), (3, " "), *[(4, "b")] * 2, (5, "c " * 200_000), (None, "É")]
     counts = [[3, 2, 1, 0], [], [], [2], [2], [1] * 200_000, [1]]
     scored = listed(model.score(documents(spark, rows)))

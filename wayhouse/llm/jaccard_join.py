@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from wayhouse.llm.batches import whole_text
 from wayhouse.llm.bloom import rows_with_keys, rows_without_keys
 from wayhouse.llm.shingles import PROFILE, SIGNATURE, profiles, repeated_shingles, similar_pairs
+from wayhouse.llm.words import most_frequent
 from wayhouse.operators.components import connected_components
 from wayhouse.operators.joins import salted_join, union_all
 from wayhouse.session import materialize, together
@@ -83,8 +84,8 @@ def drop_near_duplicates(
 def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most repeated shingles and their counts. They only order the sets, which affects the work but no result."""
     repeats = texts.mapInArrow(partial(repeated_shingles, width), "shingle bigint, count bigint")
-    totals = repeats.groupBy("shingle").agg(F.sum("count").alias("count"))
-    top = totals.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow().sort_by("shingle")
+    totals = materialize(repeats.groupBy("shingle").agg(F.sum("count").alias("count")), "shingle-counts")
+    top = most_frequent(totals, COMMON_SHINGLES).sort_by("shingle")
     return top["shingle"].to_numpy(), top["count"].to_numpy()
 
 

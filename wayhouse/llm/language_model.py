@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from wayhouse.llm.batches import CHUNK_SIZE, SHARDS, Batches, list_array, shards_of, sum_shards, text_chunks, whole_text
 from wayhouse.llm.log_bilinear import CLASS_SIZE, CONTEXT, LogBilinear
-from wayhouse.llm.words import Words, most_frequent, split_words, word_counts
+from wayhouse.llm.words import Words, common_words, split_words, word_counts
 from wayhouse.operators.joins import Lookup
 from wayhouse.session import materialize
 
 SMOOTHING = 0.5
-COMMON_WORDS = 1 << 18
+WORDS_IN_TASKS = 1 << 18
 SYMBOLS = 128 * CLASS_SIZE
 AVERAGING_STEPS = 3
 
@@ -96,7 +96,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, text_column: str = "text", common_words: int = COMMON_WORDS, steps: int = AVERAGING_STEPS
+    docs: DataFrame, text_column: str = "text", words_in_tasks: int = WORDS_IN_TASKS, steps: int = AVERAGING_STEPS
 ) -> LanguageModel:
     """Count all words of all texts, and train the network on every token once.
 
@@ -105,9 +105,9 @@ def train_language_model(
     and repeated ones each time. Without any text, every token is the unknown one.
     """
     texts = docs.select(whole_text(text_column).alias("text"))
-    counts = materialize(word_counts(texts), "word-counts")
+    counts = word_counts(texts)
     n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    n_texts, top = texts.count(), most_frequent(counts, common_words)
+    n_texts, top = texts.count(), common_words(counts, words_in_tasks)
     vocabulary = Vocabulary(
         top["word"].combine_chunks(), top["count"].to_numpy(), n_texts, n_words + n_texts, n_distinct + (n_texts > 0)
     )

@@ -20,7 +20,7 @@ from wayhouse.llm.token_counts import WordPieceCounter
 from wayhouse.llm.toxicity import train_toxicity
 from wayhouse.llm.vocabularies import read_ranks, read_word_pieces, tokenizer_file
 from wayhouse.llm.warc import page_id_of, read_warc, write_warc
-from wayhouse.llm.words import most_frequent, word_counts
+from wayhouse.llm.words import common_words, word_counts
 from wayhouse.session import scratch_folder
 from wayhouse.sources.inputs import table_path
 
@@ -95,7 +95,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     The most frequent words of the corpus serve as the attacker's dictionary.
     """
     docs = corpus_table(spark, folder, "documents")
-    scanner = SecretScanner(most_frequent(word_counts(docs), GUESSING_WORDS)["word"].to_pylist())
+    scanner = SecretScanner(common_words(word_counts(docs), GUESSING_WORDS)["word"].to_pylist())
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

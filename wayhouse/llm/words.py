@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayhouse.llm.batches import CHUNK_SIZE, Batches, python_values, text_chunks, whole_text
+from wayhouse.session import materialize
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def word_counts(docs: DataFrame, text: Column | str = "text") -> DataFrame:
-    """``word`` and ``count`` over all texts, with A to Z in lower case. Tasks count before they shuffle."""
+    """A stored table of ``word`` and ``count`` over all texts, A to Z in lower case. Tasks count before the shuffle."""
 
     def count(batches: Batches) -> Batches:
         for chunk in text_chunks(batches, 4 * CHUNK_SIZE):
@@ -55,9 +57,23 @@ def word_counts(docs: DataFrame, text: Column | str = "text") -> DataFrame:
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
     counted = docs.select(whole_text(text).alias("text")).mapInArrow(count, "word string, count bigint")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+    return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
 
-def most_frequent(counts: DataFrame, words: int, word_bytes: int = 64) -> pa.Table:
-    """The top of ``word_counts``, most frequent first. Both limits together bound its size."""
-    return counts.where(F.octet_length("word") <= word_bytes).orderBy(F.desc("count"), "word").limit(words).toArrow()
+def most_frequent(counts: DataFrame, at_most: int) -> pa.Table:
+    """The rows with the greatest ``count`` in a stored table, greatest first, and never more than ``at_most``.
+
+    A histogram of the counts' logarithms, of a thousand rows at most, says where to cut. So no task
+    has to merge the tops of all the others, and rows with equal counts are taken or left together.
+    """
+    level = F.floor(16 * F.log2("count"))
+    histogram = sorted(counts.groupBy(level).agg(F.count("*")).collect(), reverse=True)
+    rows_so_far = accumulate(rows for _, rows in histogram)
+    too_low = next((low for (low, _), rows in zip(histogram, rows_so_far) if rows > at_most), -1)
+    order = [("count", "descending"), *((name, "ascending") for name in counts.drop("count").columns)]
+    return counts.where(level > too_low).toArrow().sort_by(order)
+
+
+def common_words(counts: DataFrame, at_most: int, word_bytes: int = 64) -> pa.Table:
+    """The ``most_frequent`` of ``word_counts``. Both limits together bound its size."""
+    return most_frequent(counts.where(F.octet_length("word") <= word_bytes), at_most)
