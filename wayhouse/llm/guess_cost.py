@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import inf, log10
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ SEGMENT_COST = log10(5)
 LONGEST_PATTERN = 32
 YEARS = range(1900, 2050)
 
+_BEGINNING = 4
 _KEYS = {
     key: (row, place)
     for layout in (KEYBOARD, SHIFTED_KEYBOARD)
@@ -43,7 +44,9 @@ _KEY_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, 0), (1, -1)}
 _LOOKALIKES = str.maketrans("@4310$5!7", "aaeiossit")
 _REPEAT = re.compile(rf"(.{{1,{LONGEST_PATTERN}}}?)\1++", re.DOTALL)
 _DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19\d\d|20[0-4]\d|\d\d)"
-_DATE = re.compile(rf"{_YEAR}([-/._]?){_MONTH}\1{_DAY}|{_DAY}([-/._]?){_MONTH}\2{_YEAR}|{_MONTH}([-/._]?){_DAY}\3{_YEAR}")
+_DATE = re.compile(
+    rf"{_YEAR}([-/._]?){_MONTH}\1{_DAY}|{_DAY}([-/._]?){_MONTH}\2{_YEAR}|{_MONTH}([-/._]?){_DAY}\3{_YEAR}"
+)
 
 
 class Segment(NamedTuple):
@@ -63,6 +66,7 @@ class GuessModel:
         for ranking in (COMMON_WORDS, words):
             for rank, word in enumerate(map(str.lower, ranking), 2):
                 self._word_costs[word] = min(log10(rank), self._word_costs.get(word, inf))
+        self._beginnings = {spelling[:_BEGINNING] for word in self._word_costs for spelling in (word, word[::-1])}
 
     def cost(self, value: str) -> float:
         """log10 of the guesses that the value takes; 0 for an empty one."""
@@ -78,7 +82,7 @@ class GuessModel:
             if best[start] < best[forced_from] + CHARACTER_COST * (start - forced_from):
                 forced_from = start
             forced = Segment("brute_force", forced_from, start + 1, CHARACTER_COST * (start + 1 - forced_from))
-            for segment in (forced, *self.patterns_at(value, start, repeats.get(start))):
+            for segment in chain([forced], self.patterns_at(value, start, repeats.get(start))):
                 if (cost := best[segment.start] + segment.cost + SEGMENT_COST) < best[segment.end]:
                     best[segment.end], last[segment.end] = cost, segment
         chosen, end = [], len(value)
@@ -107,10 +111,12 @@ class GuessModel:
         for length in range(2, len(ahead) + 1):
             written = ahead[:length]
             lower = written.lower()
-            for word, disguises in ((lower, 1), (lower[::-1], 2), (lower.translate(_LOOKALIKES), 4)):
+            plain = lower.translate(_LOOKALIKES)
+            if length == _BEGINNING and lower not in self._beginnings and plain not in self._beginnings:
+                return
+            for word, disguises in ((lower, 1), (lower[::-1], 2), (plain, 4)):
                 if word in self._word_costs:
-                    cases = 1 if written == lower else 2 if written in (lower.capitalize(), lower.upper()) else 2**length
-                    yield length, self._word_costs[word] + log10(disguises * cases)
+                    yield length, self._word_costs[word] + log10(disguises * _case_variants(written))
 
 
 def total_cost(segments: list[Segment]) -> float:
@@ -118,6 +124,12 @@ def total_cost(segments: list[Segment]) -> float:
     return sum(segment.cost for segment in segments) + SEGMENT_COST * max(len(segments) - 1, 0)
 
 
+def _case_variants(written: str) -> int:
+    if written == written.lower():
+        return 1
+    return 2 if written in (written.capitalize(), written.upper()) else 2 ** len(written)
+
+
 def _dates(ahead: str) -> Iterator[tuple[int, float]]:
     if ahead[:4].isdecimal() and int(ahead[:4]) in YEARS:
         yield 4, log10(len(YEARS))

@@ -15,18 +15,16 @@ from wayhouse.llm.decontamination import benchmark_matches
 from wayhouse.llm.exact_dedup import copy_groups
 from wayhouse.llm.jaccard_join import near_duplicate_classes
 from wayhouse.llm.language_model import train_language_model
-from wayhouse.llm.secret_scan import RULE_KINDS, SecretScanner
+from wayhouse.llm.secret_scan import RULE_KINDS, SecretScanner, ordinary_words
 from wayhouse.llm.token_counts import WordPieceCounter
 from wayhouse.llm.toxicity import train_toxicity
 from wayhouse.llm.vocabularies import read_ranks, read_word_pieces, tokenizer_file
 from wayhouse.llm.warc import page_id_of, read_warc, write_warc
-from wayhouse.llm.words import common_words, word_counts
 from wayhouse.session import scratch_folder
 from wayhouse.sources.inputs import table_path
 
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 WORD_PIECES = "piece_bpe_32k.model"
-GUESSING_WORDS = 30_000
 TOXIC_FROM = 0.3
 
 
@@ -95,7 +93,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     The most frequent words of the corpus serve as the attacker's dictionary.
     """
     docs = corpus_table(spark, folder, "documents")
-    scanner = SecretScanner(common_words(word_counts(docs), GUESSING_WORDS)["word"].to_pylist())
+    scanner = SecretScanner(ordinary_words(docs))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
