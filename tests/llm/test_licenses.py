@@ -18,11 +18,13 @@ FILES = "doc_id bigint, path string, text string, license string"
 
 
 def test_a_file_has_its_own_licence_or_that_of_the_nearest_directory(spark, without_broadcast):
-    header = "".join(f"# {line}\n" for line in ["Copyright 2020 Example Ltd", *TEMPLATES["Apache-2.0"][1].splitlines()])
+    header = "".join(f"# {line}\n" for line in ["All rights reserved.", *TEMPLATES["Apache-2.0"][1].splitlines()])
+    clauses = "".join(f"Clause {n} binds party {n + 1}.\n\n" for n in range(500))
+    book = "".join(f"chapter {n} on the rights of way\nand on\n" for n in range(1000)) + "words and words\n" * 50_000
     cases = [
         ("LICENSE", "Copyright (c) 2020 Ada Stone\n" + TEMPLATES["MIT"][1], "MIT", "license_file", "LICENSE"),
         ("main.py", "print(1)", "MIT", "inherited", "LICENSE"),
-        ("lib/COPYING", TEMPLATES["GPL-2.0"][1], "GPL-2.0", "license_file", "lib/COPYING"),
+        ("lib/COPYING", clauses + TEMPLATES["GPL-2.0"][1], "GPL-2.0", "license_file", "lib/COPYING"),
         ("lib/LICENSE.md", TEMPLATES["ISC"][1], "ISC", "license_file", "lib/LICENSE.md"),
         ("lib/a/b/deep.c", None, "GPL-2.0", "inherited", "lib/COPYING"),
         ("lib/own.py", header + "import os\n", "Apache-2.0", "header", "lib/own.py"),
@@ -30,7 +32,7 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_directory(spark, with
         ("library/license.py", "a driving licence gives no rights at sea", "MIT", "inherited", "LICENSE"),
         ("vendor/LICENCE.txt", "Ask us first.", UNRECOGNISED, "license_file", "vendor/LICENCE.txt"),
         ("vendor/x.js", "", UNRECOGNISED, "inherited", "vendor/LICENCE.txt"),
-        ("book.txt", "words and words\n" * 50_000 + "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "book.txt"),
+        ("book.txt", book + "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "book.txt"),
         (None, "nothing", None, "none", None),
     ]
     numbered = [(0, *cases[0]), *((n, *case) for n, case in enumerate(cases)), (None, *cases[1])]

@@ -1,9 +1,9 @@
 """The licence of every file in a tree, in DataFrame functions alone.
 
 A file's notice is its whole text if it is a licence file, and otherwise its lines of legal wording,
-wherever they stand. Notices are compared with templates by the cosine of sparse TF-IDF vectors of
-words and word pairs. A file that states no licence inherits that of the nearest directory, its own
-or one above, that has a licence file.
+wherever they stand. A notice and each of its paragraphs are compared with templates by the cosine of
+sparse TF-IDF vectors of words and word pairs. A file that states no licence inherits that of the
+nearest directory, its own or one above, that has a licence file.
 """
 
 from __future__ import annotations
@@ -36,9 +36,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     """Per row of ``doc_id``, ``path`` and ``text``: the first two, ``license``, ``cosine``, ``origin``, ``stated_in``.
 
     ``origin`` is ``header``, ``license_file``, ``inherited`` or ``none``, and ``stated_in`` the path of
-    the notice. ``templates`` has ``license`` and ``text``; add whole texts to recognise long licence
-    files. A licence file that matches no template gives ``UNRECOGNISED``, and still hides those above it.
-    The best cosine wins, among templates and among a directory's licence files; ties go to the least name.
+    the notice. ``templates`` has ``license`` and ``text``. Of several matches in a file the longest and
+    closest wins, and of several licence files in a directory the closest; ties go to the least name. A
+    licence file that matches no template gives ``UNRECOGNISED``, and still hides those above it.
 
     A null text states nothing and a null path inherits nothing. Repeated rows each come back, other
     columns are not read, and an empty table gives no rows.
@@ -52,7 +52,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
 
     wordings = notices.where(F.col("text") != "").select("notice", "text").distinct()
     templates = standard_templates(files.sparkSession) if templates is None else templates
-    matches = materialize(_best_templates(wordings, templates).where(F.col("cosine") >= min_cosine), "matches")
+    matches = materialize(_best_templates(wordings, templates, min_cosine), "matches")
     name = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     own = F.when(name.isNotNull(), F.struct(name.alias("license"), "cosine", F.col("path").alias("stated_in")))
     stated = Lookup(matches, "notice").attach(notices.drop("text")).withColumn("own", own)
@@ -70,8 +70,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
 
 
 def _legal_lines(text: Column) -> Column:
+    """The lines with a legal word, each as a paragraph."""
     legal = f"(?i){'|'.join(_LEGAL_WORDS)}"
-    return F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(legal)), "\n")
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(legal)), "\n\n")
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
@@ -83,8 +84,8 @@ def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_templates(wordings: DataFrame, templates: DataFrame) -> DataFrame:
-    """Per ``notice`` that shares a term with a template, the nearest ``license`` and its ``cosine``.
+def _best_templates(wordings: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+    """Per ``notice`` with a passage near enough to a template, the best ``license`` and its ``cosine``.
 
     Terms are weighted by their rarity among the templates, so no file's result depends on other files.
     """
@@ -101,14 +102,17 @@ def _best_templates(wordings: DataFrame, templates: DataFrame) -> DataFrame:
     posting = F.struct("license", "template", (F.col("weight") / F.col("norm")).alias("share"))
     index = materialize(weighted.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings")), "postings")
 
-    vectors = Lookup(index, "term").attach(_term_frequencies(wordings, "notice"))
+    texts = F.array_union(F.array("text"), F.split("text", r"\n\s*\n"))
+    passages, passage = wordings.select("notice", F.posexplode(texts).alias("place", "text")), ["notice", "place"]
+    vectors = Lookup(index, "term").attach(_term_frequencies(passages, *passage))
     vectors = vectors.withColumn("weight", F.col("tf") * F.coalesce("idf", rarity(F.lit(0))))
-    products = vectors.select("notice", "weight", F.inline("postings")).groupBy("notice", "license", "template")
+    products = vectors.select(*passage, "weight", F.inline("postings")).groupBy(*passage, "license", "template")
     products = products.agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
-    cosines = products.join(_norms(vectors, "notice"), "notice")
-    cosines = cosines.withColumn("cosine", F.round(F.col("product") / F.col("norm"), 9))
-    best = F.min_by(F.struct("license", "cosine"), F.struct(-F.col("cosine"), "license"))
-    return cosines.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
+    cosine = F.round(F.col("product") / F.col("norm"), 9)
+    near = products.join(_norms(vectors, *passage), passage).where(cosine >= min_cosine)
+    merit = F.round(cosine * F.col("product"), 6)
+    best = F.min_by(F.struct("license", cosine.alias("cosine")), F.struct(-merit, "license"))
+    return near.groupBy("notice").agg(best.alias("best")).select("notice", "best.*")
 
 
 def _norms(vectors: DataFrame, *key: str) -> DataFrame:
