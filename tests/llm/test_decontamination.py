@@ -44,7 +44,8 @@ def test_edited_items_reach_the_recall_and_no_match_is_false():
     planted = []
     for number, item in list(enumerate(items)) * 100:
         edits = len(item) * MAX_EDIT_PERCENT // 100 + chance.choice([0, 0, 0, -1, 1, 3])
-        planted.append((number, prose(chance, chance.randrange(30)) + edited(chance, item, edits) + prose(chance, chance.randrange(30))))
+        before, after = (prose(chance, chance.randrange(30)) for _ in range(2))
+        planted.append((number, before + edited(chance, item, edits) + after))
     index = ItemIndex(pa.array(range(5)), pa.array(map(" ".join, items)), MAX_EDIT_PERCENT, RECALL)
     matches = index.search(pa.array(" ".join(words) for _, words in planted)).to_pylist()
 
@@ -67,7 +68,8 @@ def test_odd_texts_and_items_in_one_block_or_several(spark, block_bytes):
         *ODD_TEXTS,
     ]
     matches = benchmark_matches("text", report_frame(spark, items, ITEMS), block_bytes=block_bytes)
-    found = [list(map(tuple, own)) for _, own in listed(documents(spark, texts, 1).select("doc_id", matches.alias("m")))]
+    matched = documents(spark, texts, 1).select("doc_id", matches.alias("matches"))
+    found = [list(map(tuple, own)) for _, own in listed(matched)]
     assert found == [[(1, 0)], [(1, 1), (2, 0)], [], [], [(None, 0)], *[[]] * len(ODD_TEXTS)]
 
 

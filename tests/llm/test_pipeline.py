@@ -26,7 +26,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest_unchanged(spark, tmp_
     chance = Random(1)
     clean, item = [prose(chance, 200) for _ in range(100)], prose(chance, 30)
     toxic = [prose(chance, 50) + ["grumblewick"] * 2 for _ in range(30)]
-    planted = [clean[0], edited(chance, clean[1], 2), prose(chance, 99) + edited(chance, item, 1), prose(chance, 60_000)]
+    leak = prose(chance, 99) + edited(chance, item, 1)
+    planted = [clean[0], edited(chance, clean[1], 2), leak, prose(chance, 60_000)]
     texts = [*map(" ".join, clean + toxic + planted), None, ""]
     rows = [*texts, (2, texts[2]), (None, "nameless")]
     folder = write_corpus(spark, tmp_path, rows, [(n, int(n >= 100)) for n in range(20, 120)], [(1, " ".join(item))])
@@ -38,7 +39,7 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest_unchanged(spark, tmp_
         for doc_id in dropped:
             remaining.remove(next(row for row in remaining if row[0] == doc_id))
         assert docs.dtypes == columns and listed(docs) == remaining, name
-    tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder).selectExpr("doc_id", "n_tokens > 0 AS filled", "round_trip")
+    tokens = corpus_pipeline.as_tokens(spark, docs, folder).selectExpr("doc_id", "n_tokens > 0 AS filled", "round_trip")
     assert listed(tokens) == [(doc_id, bool(text), True) for doc_id, text, *_ in remaining]
 
 

@@ -90,7 +90,7 @@ def test_segmentations(value, patterns):
 
 
 @settings(deadline=None, max_examples=100, database=None)
-@given(st.lists(st.sampled_from(["admin", "1987", "sdfg", "Z", "%", "klm", "Love", "03.04.05"]), max_size=5, unique=True))
+@given(st.lists(st.sampled_from("admin 1987 sdfg Z % klm Love 03.04.05".split()), max_size=5, unique=True))
 def test_no_segmentation_is_cheaper_than_the_one_found(parts):
     model, value = GuessModel(), "".join(parts)
 

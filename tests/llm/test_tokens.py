@@ -74,7 +74,8 @@ def test_odd_and_very_long_texts_in_columns(spark, codec, encode):
 def test_pieces_at_the_edge_of_every_matrix_and_beyond(codec, encode):
     chance = Random(1)
     lengths = [width + step for width in MATRIX_WIDTHS for step in (0, 1)] + [20_000]
-    texts = ["".join(chance.choices(letters, k=length)) for length in lengths for letters in ("a", "ab", "etaoin", "=-")]
+    alphabets = ("a", "ab", "etaoin", "=-")
+    texts = ["".join(chance.choices(letters, k=length)) for length in lengths for letters in alphabets]
     assert codec.encode_texts(pa.array(texts)).to_pylist() == list(map(encode, texts))
 
 

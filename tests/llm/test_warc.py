@@ -36,18 +36,19 @@ def test_the_given_pages_come_back(spark, small_tables):
     assert listed(warc_round_trip(spark, small_tables), "page_id", "payload_bytes", "payload_digest") == expected
 
 
-@pytest.mark.parametrize("compress, min_revisit_bytes, revisits", [(True, 0, {1: 3, 2: 3, 4: 5}), (False, 1, {1: 3, 2: 3})])
-def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, without_broadcast, compress, min_revisit_bytes, revisits):
+@pytest.mark.parametrize("compress, least_bytes, revisits", [(True, 0, {1: 3, 2: 3, 4: 5}), (False, 1, {1: 3, 2: 3})])
+def test_equal_payloads_revisit_the_largest_id(spark, tmp_path, without_broadcast, compress, least_bytes, revisits):
     htmls = ["<p>é</p>"] * 3 + [None, "", "\r\n\r\n" + resource("inner", b"x").decode(), "long " * 1_000_000]
     pages = [*enumerate(htmls, start=1), *[(8, "twice")] * 2, (None, htmls[0])]
     urls = {1: None, 2: "http://example.org/a b\r\nContent-Length: 0"}
     rows = report_frame(spark, [(n, urls.get(n, "http://example.org/"), html, "extra") for n, html in pages], PAGES)
     folder = str(tmp_path / "crawl 100%")
-    assert write_warc(rows, folder, evening(1), min_revisit_bytes, compress) == len(pages)
+    assert write_warc(rows, folder, evening(1), least_bytes, compress) == len(pages)
 
     records = read_warc(spark, folder).withColumns({name: page_id_of(name) for name in ("record_id", "refers_to")})
-    assert listed(records, "record_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload") == [
-        (n, *digest(html), *(("revisit", revisits[n], b"") if n in revisits else ("response", None, (html or "").encode())))
+    assert listed(records, "record_id", "payload_bytes", "payload_digest") == [(n, *digest(html)) for n, html in pages]
+    assert listed(records, "record_id", "record_type", "refers_to", "payload") == [
+        (n, "revisit", revisits[n], b"") if n in revisits else (n, "response", None, (html or "").encode())
         for n, html in pages
     ]
     with pytest.raises(FileExistsError):

@@ -93,6 +93,15 @@ class BytePairCodec:
         """The bytes that token ids stand for; null for a null list or one with a null or unknown id."""
         return by_chunk(self.decode_ids, (F.col(ids) if isinstance(ids, str) else ids).cast("array<int>"), "binary")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` of ``encode`` and the bytes ``decoded`` from them, in one Python process per task."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self.encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_ids(ids)], ["ids", "decoded"])
+
+        return by_chunk(both, whole_text(text), "ids array<int>, decoded binary")
+
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """``encode`` for one chunk of texts."""
         split = [self._pattern.findall(text, concurrent=False) for text in python_values(texts)]

@@ -54,7 +54,8 @@ def walks_for_recall(size: int, edits: int, recall: float, seed: int = 0) -> Wal
         repetitions.append(more := _random_walks(size, 4 if edits else 1, random))
         missed = (more.keys(originals) != more.keys(edited)).all(axis=0)
         originals, edited = originals[missed], edited[missed]
-    return Walks(size, np.vstack([more.coins for more in repetitions]), np.vstack([more.sampled for more in repetitions]))
+    coins, sampled = zip(*((more.coins, more.sampled) for more in repetitions))
+    return Walks(size, np.vstack(coins), np.vstack(sampled))
 
 
 def _random_walks(size: int, repetitions: int, random: np.random.Generator) -> Walks:

@@ -43,7 +43,8 @@ def benchmark_matches(
 
     The benchmark is measured and dealt into blocks of about ``block_bytes``, each of which is sent
     to all tasks; documents are never shuffled, so their ids, repeats and other columns play no part.
-    Texts and items that are null or have no words match nothing. Repeated items count once.
+    Texts and items that are null or have no words match nothing. Repeated items count once. Items
+    of any length count, so leave out those that are short enough to occur by chance.
     """
     if not 0 <= max_edit_percent < 50 or not 0 < recall < 1:
         raise ValueError("max_edit_percent must be from 0 to 49, and recall between 0 and 1")
@@ -53,7 +54,8 @@ def benchmark_matches(
     for block in range(blocks):
         held = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
         index = ItemIndex(held["item_id"].combine_chunks(), held["text"].combine_chunks(), max_edit_percent, recall)
-        found.append(by_chunk(index.search, whole_text(text), from_arrow_type(index.returns).simpleString(), 4 * CHUNK_SIZE))
+        returns = from_arrow_type(index.returns).simpleString()
+        found.append(by_chunk(index.search, whole_text(text), returns, 2 * CHUNK_SIZE))
     return F.sort_array(F.concat(*found))
 
 
@@ -77,7 +79,8 @@ class ItemIndex:
         self._holders = np.zeros(1 << self._pair_bits, np.uint64)
         for size in sorted_distinct(sizes[sizes > 0]).tolist():
             items, edits = np.flatnonzero(sizes == size), size * max_edit_percent // 100
-            sized = _SizeClass(items, words[bounds[items, None] + np.arange(size)], edits, walks_for_recall(size, edits, recall))
+            walks = walks_for_recall(size, edits, recall)
+            sized = _SizeClass(items, words[bounds[items, None] + np.arange(size)], edits, walks)
             self._holders[self._pairs(sized.words)] |= sized.bit
             self._classes.append(sized)
 
@@ -145,7 +148,8 @@ class _SizeClass:
             low = np.searchsorted(self._keys, keys)
             hits = np.flatnonzero(self._keys.take(low, mode="clip") == keys)
             n_members = np.searchsorted(self._keys, keys[hits], "right") - low[hits]
-            pairs = np.repeat(hits % len(some), n_members) * len(self._items) + self._members[spans(low[hits], n_members)]
+            members = self._members[spans(low[hits], n_members)]
+            pairs = np.repeat(hits % len(some), n_members) * len(self._items) + members
             window, member = np.divmod(sorted_distinct(pairs), len(self._items))
             yield from zip(some[window].tolist(), rows[window].tolist(), member.tolist())
 

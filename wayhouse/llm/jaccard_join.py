@@ -60,10 +60,12 @@ def near_duplicate_classes(
     profiled = materialize(texts.mapInArrow(profile, f"doc_id bigint, {PROFILE}"), "shingle-profiles")
 
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    nodes, entries = together(docs.sparkSession, *(partial(step, profiled.where(linkable)) for step in (_nodes, _entries)))
+    sets = profiled.where(linkable)
+    nodes, entries = together(docs.sparkSession, partial(_nodes, sets), partial(_entries, sets))
     components = connected_components(union_all(list(_PrefixJoin(texts, width, percent).links(nodes, entries))))
-    classes = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
-    rows = salted_join(profiled.select("doc_id", "size", "set_key"), classes, ["set_key"], rows_per_slice=ROWS_PER_SLICE)
+    classes = nodes.join(components, "node", "left").selectExpr("set_key", "coalesce(component, node) AS component")
+    rows = profiled.select("doc_id", "size", "set_key")
+    rows = salted_join(rows, classes, ["set_key"], rows_per_slice=ROWS_PER_SLICE)
     component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
     return rows.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
 
@@ -151,10 +153,12 @@ class _PrefixJoin:
 
     def _pivots(self, entries: DataFrame, rank: Column, key: str) -> DataFrame:
         """Per ``key``, one of its nodes and the pivot of least ``rank`` that it meets in a bucket and may link to."""
-        ranked = entries.select("shingle", key, F.struct(rank.alias("rank"), "node", "label", "size", "rest").alias("a"))
+        entry = F.struct(rank.alias("rank"), "node", "label", "size", "rest")
+        ranked = entries.select("shingle", key, entry.alias("a"))
         pivots = ranked.groupBy("shingle").agg(F.min("a").alias("b"))
         met = salted_join(ranked, pivots, ["shingle"], "inner", rows_per_slice=ROWS_PER_SLICE)
-        best = met.where(self._may_link(F.col("a"), F.col("b"))).groupBy(key).agg(F.min(F.struct("b", "a")).alias("pair"))
+        possible = met.where(self._may_link(F.col("a"), F.col("b")))
+        best = possible.groupBy(key).agg(F.min(F.struct("b", "a")).alias("pair"))
         return best.select(key, "pair.a.node", "pair.b.node", "pair.b.label").toDF(key, "node", "other", "other_label")
 
     def _contested(self, entries: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -33,12 +33,10 @@ class LogBilinear:
         self._class_shares = grid.sum(axis=1)
         self._member_shares = grid / self._class_shares[:, None]
         self._cumulative = np.cumsum(grid)
-        self._n_symbols, self._n_classes = grid.size, len(grid)
 
-        sections = np.cumsum([grid.size, CONTEXT, len(grid), grid.size])
-        self.parameters = np.zeros(sections[-1] * DIMENSIONS, np.float32)
-        self._inputs, self._positions, self._classes, self._outputs = np.split(self.parameters.reshape(-1, DIMENSIONS), sections[:-1])
-        self._sections = sections
+        self._table_ends = np.cumsum([grid.size, CONTEXT, len(grid), grid.size])
+        self.parameters = np.zeros(self._table_ends[-1] * DIMENSIONS, np.float32)
+        self._inputs, self._positions, self._classes, self._outputs = self._tables(self.parameters)
         self._squares = np.full_like(self.parameters, _INITIAL_SQUARES)
         if parameters is None:
             self._inputs[:] = np.random.default_rng(0).normal(0, _INITIAL_SPREAD, self._inputs.shape)
@@ -61,7 +59,7 @@ class LogBilinear:
     ) -> np.ndarray:
         """The gradient of the objective for blocks of tokens; those not ``present`` only fill their block."""
         gradient = np.zeros_like(self.parameters)
-        inputs, positions, classes, outputs = np.split(gradient.reshape(-1, DIMENSIONS), self._sections[:-1])
+        inputs, positions, classes, outputs = self._tables(gradient)
         seen = self._inputs.take(contexts, axis=0)
         predicted = self._predicted(seen)
 
@@ -96,6 +94,10 @@ class LogBilinear:
             lift[tokens] = np.einsum("btd,btd->bt", predicted, wanted) - np.log(totals)
         return lift[:-1]
 
+    def _tables(self, vector: np.ndarray) -> list[np.ndarray]:
+        """Views of the input vectors, the position weights, the class vectors and the output vectors."""
+        return np.split(vector.reshape(-1, DIMENSIONS), self._table_ends[:-1])
+
     def _predicted(self, seen: np.ndarray) -> np.ndarray:
         predicted = np.einsum("cbtd,cd->btd", seen, self._positions)
         # A constant first entry makes the first entry of every output vector its bias.
@@ -108,7 +110,7 @@ class LogBilinear:
     def _blocks(self, targets: np.ndarray, order: np.ndarray) -> np.ndarray:
         """Rows of token numbers, each from one class, filled up with -1."""
         classes = (targets[order] // CLASS_SIZE).astype(np.uint16)
-        sizes = np.bincount(classes, minlength=self._n_classes)
+        sizes = np.bincount(classes, minlength=len(self._class_shares))
         bounds = bounds_of(sizes + -sizes % _BLOCK)
         blocks = np.full(bounds[-1], -1)
         blocks[spans(bounds[:-1], sizes)] = order[np.argsort(classes, kind="stable")]
@@ -116,7 +118,12 @@ class LogBilinear:
 
 
 def _contrast(
-    predicted: np.ndarray, present: np.ndarray, vectors: np.ndarray, true: np.ndarray, noise: np.ndarray, gradient: np.ndarray
+    predicted: np.ndarray,
+    present: np.ndarray,
+    vectors: np.ndarray,
+    true: np.ndarray,
+    noise: np.ndarray,
+    gradient: np.ndarray,
 ) -> np.ndarray:
     """Add one level's gradient for its ``vectors`` to ``gradient``, and return that for ``predicted``."""
 
@@ -132,7 +139,7 @@ def _contrast(
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` with repeats. Numpy is fast at that only in one dimension, here over pairs of floats."""
+    """``table[rows] += values`` with repeats. Numpy does that fast only in one dimension, here on pairs of floats."""
     pairs = DIMENSIONS // 2
     places = (rows.reshape(-1, 1) * np.intp(pairs) + np.arange(pairs)).ravel()
     np.add.at(table.reshape(-1).view(np.complex64), places, values.reshape(-1).view(np.complex64))

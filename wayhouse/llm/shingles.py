@@ -117,6 +117,7 @@ def _similar(pairs: Iterator[tuple[np.ndarray, np.ndarray]], percent: int) -> It
 
 def _signatures(keys: np.ndarray, sizes: np.ndarray) -> pa.Array:
     bits = 64 * len(SIGNATURE)
-    flips = np.bincount(np.repeat(np.arange(len(sizes)) * bits, sizes) + (keys & (bits - 1)), minlength=len(sizes) * bits)
+    places = np.repeat(np.arange(len(sizes)) * bits, sizes) + (keys & (bits - 1))
+    flips = np.bincount(places, minlength=len(sizes) * bits)
     words = np.packbits(flips & 1).view(np.int64)
     return list_array(np.arange(len(sizes) + 1) * len(SIGNATURE), words)

@@ -79,14 +79,14 @@ def train_toxicity(
     any of its labels says so. Without examples of both classes, every text gets the share of toxic ones.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where(F.col("toxic").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
     examples = docs.select("doc_id", whole_text("text").alias("text")).join(sample, "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
     with working_copy(examples, "labelled-texts") as examples:
-        holders = sum_shards(examples.mapInArrow(_count_holders, SHARDS), 2 * BUCKETS, np.int32)
-        ratios = _telling_ratios(*holders.reshape(2, BUCKETS), features)
+        ratios = _telling_ratios(examples, features)
         columns = f"{examples.drop('text').schema.toDDL()}, buckets array<int>, values array<float>"
         rows = examples.mapInArrow(partial(_feature_rows, ratios), columns).toArrow().sort_by("doc_id")
 
@@ -141,15 +141,21 @@ def _count_holders(batches: Batches) -> Batches:
         yield shards_of(holders)
 
 
-def _telling_ratios(clean: np.ndarray, toxic: np.ndarray, features: int) -> np.ndarray:
+def _telling_ratios(examples: DataFrame, features: int) -> np.ndarray:
     """The log-count ratios of the buckets with the greatest G statistic, and 0 for all others."""
-    ratios = np.zeros(BUCKETS + 1, np.float32)
-    if clean.any() and toxic.any():
-        share = np.maximum(clean + toxic, 1) / (clean.sum() + toxic.sum())
-        evidence = 2 * sum(held * np.log(np.maximum(held, 1) / (share * held.sum())) for held in (clean, toxic))
+    holders = sum_shards(examples.mapInArrow(_count_holders, SHARDS), 2 * BUCKETS, np.int32).reshape(2, BUCKETS)
+    totals, ratios = holders.sum(axis=1, keepdims=True), np.zeros(BUCKETS + 1, np.float32)
+
+    def g_statistic(held: np.ndarray) -> np.ndarray:
+        expected = np.maximum(held.sum(axis=0), 1) * totals / totals.sum()
+        return 2 * (held * np.log(np.maximum(held, 1) / expected)).sum(axis=0)
+
+    if totals.all():
+        evidence = np.concatenate([g_statistic(held) for held in np.hsplit(holders, 16)])
         chosen = np.flatnonzero(evidence >= MIN_EVIDENCE)
         chosen = chosen[np.argsort(-evidence[chosen], kind="stable")[:features]]
-        ratios[chosen] = np.log((toxic[chosen] + 1) / (toxic + 1).sum() / ((clean[chosen] + 1) / (clean + 1).sum()))
+        clean_shares, toxic_shares = (holders[:, chosen] + 1) / (totals + BUCKETS)
+        ratios[chosen] = np.log(toxic_shares / clean_shares)
     return ratios
 
 

@@ -215,7 +215,8 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
     }
     http_header = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
     if page_id is not None and original not in (None, page_id):
-        fields |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<{_PAGE_URN}{original}>"}
+        fields |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE}
+        fields["WARC-Refers-To"] = f"<{_PAGE_URN}{original}>"
         payload = b""
     return record_bytes(fields, http_header.encode() + BLANK_LINE + payload)
 
