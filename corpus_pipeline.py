@@ -49,9 +49,13 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and in ``round_trip`` whether the ids decode to the text."""
     codec = BytePairCodec(read_ranks(tokenizer_file(BYTE_PAIR_RANKS)))
-    encoded = docs.select("doc_id", F.sha2(whole_text("text"), 256).alias("digest"), codec.encode("text").alias("token_ids"))
-    round_trip = F.sha2(codec.decode("token_ids"), 256) == F.col("digest")
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip"))
+    digest = F.sha2(whole_text("text"), 256).alias("digest")
+    return docs.select("doc_id", digest, codec.round_trip("text").alias("trip")).select(
+        "doc_id",
+        F.col("trip.ids").alias("token_ids"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.sha2("trip.decoded", 256) == F.col("digest")).alias("round_trip"),
+    )
 
 
 STAGES = [
