@@ -16,7 +16,7 @@ from tests.rows import customer, listed, march, source_of
 from wayhouse.operators.baskets import frequent_pairs
 from wayhouse.operators.components import connected_components
 from wayhouse.operators.dedup import latest_per_key
-from wayhouse.operators.joins import as_of_join, fits_broadcast, salted_join
+from wayhouse.operators.joins import as_of_join, fits_broadcast, frequent_values, salted_join
 from wayhouse.operators.pagerank import page_rank
 from wayhouse.operators.paths import cheapest_paths
 from wayhouse.operators.ranking import equal_tile, exact_quantiles, with_positions
@@ -119,21 +119,26 @@ def test_components_of_a_long_chain_and_a_hub_that_no_task_sees_whole(spark):
     assert listed(components) == merged_groups(edges)
 
 
-@pytest.mark.parametrize("edges_per_block", [1000, 12])
-def test_page_rank_with_dead_ends_in_one_block_or_several(spark, edges_per_block):
+def test_page_rank_with_dead_ends_a_closed_ring_and_hubs_cut_into_slices(spark, without_broadcast):
     chance = Random(5)
     edges = [(a, b, chance.randint(1, 9)) for a, b in chance.sample(list(product(range(9), range(12))), 24)]
-    rows = report_frame(spark, edges, "a int, b int, weight int")
-    scores = dict(page_rank(rows, damping=0.3, tolerance=1e-6, edges_per_block=edges_per_block).collect())
-    assert scores == pytest.approx(solved_page_rank(edges, damping=0.3), abs=1e-6)
+    edges += [(0, 20, 1), (20, 21, 1), (21, 22, 1), (22, 20, 1)]
+    scores = page_rank(report_frame(spark, edges, "a int, b int, weight int"), edges_per_slice=2)
+    assert dict(scores.collect()) == pytest.approx(solved_page_rank(edges), abs=1e-12)
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "-1"])
-def test_cheapest_paths_prefer_fewer_hops_at_equal_cost(spark, threshold):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+def test_cheapest_paths_prefer_fewer_hops_at_equal_cost(spark, without_broadcast):
     edges = [(1, 2, 1), (2, 3, 1), (1, 3, 2), (3, 4, 1), (1, 4, 9), (4, 1, 1), (7, 8, 5)]
-    assert listed(cheapest_paths(report_frame(session, edges, "a int, b int, cost bigint"))) == all_cheapest(edges)
+    assert listed(cheapest_paths(report_frame(spark, edges, "a int, b int, cost bigint"))) == all_cheapest(edges)
+
+
+def test_one_sketch_finds_the_hot_keys_of_several_columns_and_null_among_them(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id) AS number", "if(id % 2 = 0, NULL, string(id)) AS text")
+    counts = frequent_values(rows, rows.columns)
+    assert {name: listed(found.where("_rows > 10000"), name) for name, found in counts.items()} == {
+        "number": [7],
+        "text": [None],
+    }
 
 
 def test_a_salted_join_deals_alike_when_lost_shuffle_output_is_computed_again(spark):

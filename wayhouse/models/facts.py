@@ -18,7 +18,7 @@ from wayhouse.functions.keys import surrogate_key
 from wayhouse.functions.temporal import audit_columns, nights_booked
 from wayhouse.models.bookings import FLIGHTS, STAYS, BookingKind
 from wayhouse.models.dimensions import AIRCRAFTS, AIRLINES, AIRPORTS, CUSTOMERS, HOTELS, Dimension
-from wayhouse.operators.joins import Lookup
+from wayhouse.operators.joins import Lookup, frequent_values
 from wayhouse.session import in_parallel
 
 # Built dimensions by name, the calendar and the clock included.
@@ -75,9 +75,11 @@ def with_keys(
 
     wanted = {role.dimension.name: role.dimension for role in roles}
     lookups = dict(zip(wanted, in_parallel(bookings.sparkSession, measured, wanted.values())))
+    salted = [role.column for role in roles if not lookups[role.dimension.name].is_small]
+    counts = frequent_values(bookings if key_rows is None else key_rows, salted)
     for column, dimension, key in roles:
         renamed = {dimension.surrogate_key: key}
-        bookings = lookups[dimension.name].attach(bookings, column, rename=renamed, key_rows=key_rows)
+        bookings = lookups[dimension.name].attach(bookings, column, rename=renamed, key_counts=counts.get(column))
     return bookings
 
 

@@ -53,6 +53,18 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def frequent_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """For each column, its most frequent values and about how many ``_rows`` have them.
+
+    One pass sketches all columns, and shuffles only the sketches. The results are small and fixed.
+    """
+    if not columns:
+        return {}
+    sketches = [f"approx_top_k({name}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS}) AS {name}" for name in columns]
+    found = rows.sparkSession.createDataFrame(rows.selectExpr(*sketches).toArrow())
+    return {name: found.select(F.inline(name)).toDF(name, "_rows") for name in columns}
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -60,21 +72,21 @@ def salted_join(
     how: str = "left",
     key_rows: DataFrame | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which the left side's frequent keys, null included, span many tasks.
 
     Left rows with such a key are dealt into slices, and the matching right rows are copied to each.
     A row's slice is a hash of its content and its input partition: that spreads exact copies too, and
-    a retried task deals alike whatever the order of its rows. Frequencies are counted in ``key_rows``
-    if that is cheaper to scan than ``left``; they affect the balance, never the result.
+    a retried task deals alike whatever the order of its rows. Frequencies are taken from ``key_counts``,
+    or counted in ``key_rows`` if that is cheaper to scan than ``left``; they affect the balance, never the result.
     """
     max_slices = SLICES_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_names = [f"_hot_{name}" for name in on]
+    if key_counts is None:
+        key_counts = (left if key_rows is None else key_rows).groupBy(*on).agg(F.count("*").alias("_rows"))
     hot_keys = (
-        (left if key_rows is None else key_rows)
-        .groupBy(*on)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > rows_per_slice)
+        key_counts.where(F.col("_rows") > rows_per_slice)
         .orderBy(F.desc("_rows"), *on)
         .limit(MAX_HOT_KEYS)
         .select(*on, F.least(F.ceil(F.col("_rows") / rows_per_slice), F.lit(max_slices)).cast("int"))
@@ -99,7 +111,7 @@ class Lookup:
     def __init__(self, table: DataFrame, *key: str, bounded: bool = False) -> None:
         self._table = table
         self._key = key
-        self._small = bounded or fits_broadcast(table)
+        self.is_small = bounded or fits_broadcast(table)
 
     def attach(
         self,
@@ -108,6 +120,7 @@ class Lookup:
         rename: Mapping[str, str] | None = None,
         how: str = "left",
         key_rows: DataFrame | None = None,
+        key_counts: DataFrame | None = None,
     ) -> DataFrame:
         """Join on the columns ``on`` of ``rows``, by default named like the key. Null matches nothing.
 
@@ -115,17 +128,17 @@ class Lookup:
         """
         on = on or self._key
         side = self._table.withColumnsRenamed({**dict(zip(self._key, on)), **(rename or {})})
-        if self._small:
+        if self.is_small:
             return rows.join(F.broadcast(side), list(on), how)
-        return salted_join(rows, side, on, how, key_rows)
+        return salted_join(rows, side, on, how, key_rows, key_counts=key_counts)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:
     """Attach to each row the key's version that was in force on the row's ``day``, or nulls.
 
     ``versions`` has one row per key and ``valid_from`` date. The version is worked out once per key
-    and day, in a timeline of at most two entries a day, and then joined back on both; a frequent
-    key is thereby spread over its days and never compared with all of its versions.
+    and day, in a timeline of at most two entries a day, and then joined back on both with
+    salt; a frequent key is thereby spread over many tasks and never compared with all of its versions.
     """
     attributes = [name for name in versions.columns if name != key]
     changes = versions.select(key, F.col(valid_from).alias(day), F.struct(*attributes).alias("_version"))
@@ -141,4 +154,4 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, day: str, valid_f
         .where(F.col("_version").isNull() & F.col("_in_force").isNotNull())
         .select(key, day, "_in_force.*")
     )
-    return rows.join(answers, [key, day], "left")
+    return salted_join(rows, answers, [key, day])

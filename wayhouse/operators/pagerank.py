@@ -1,70 +1,86 @@
-"""Weighted PageRank.
+"""Weighted PageRank by joins and sums.
 
-Every node starts with one unit of score to hand on. It keeps a record of what reaches it and passes
-the damped amount along its edges; the records, scaled to add up to one, are the PageRank with uniform
-restarts in which a node without edges spreads its score evenly.
+Every node has one unit of its own and the damped share of each node that points to it. Those
+scores, scaled to add up to one, are the PageRank with uniform restarts in which a node without edges
+spreads its score evenly. A pass takes several such steps in one plan and keeps the scores after each.
+The next pass starts from the blend of them that one more step would change least (reduced rank
+extrapolation), which skips most of the slow geometric tail.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from math import ceil
+from itertools import count, pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayhouse.session import materialize
+from wayhouse.operators.joins import Lookup, union_all
+from wayhouse.session import Passes, materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-13
-EDGES_PER_BLOCK = 1_000_000
+STEPS_PER_PASS = 8
+EDGES_PER_SLICE = 100_000
+
+_SCORES = [f"score_{step}" for step in range(STEPS_PER_PASS + 1)]
 
 
 def page_rank(
     edges: DataFrame,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
-    edges_per_block: int = EDGES_PER_BLOCK,
+    edges_per_slice: int = EDGES_PER_SLICE,
 ) -> DataFrame:
     """``node`` and ``score`` for stored ``edges`` of three columns: source, target and positive weight.
 
-    Nodes are hashed into as many blocks as the number of edges calls for. Score circulates inside a
-    block within one task, and only what crosses between blocks takes another shuffle. The passes end
-    when the share of score still under way is below ``tolerance``.
+    The edges out of a hub are cut into slices for different tasks, and those into it are summed before
+    the shuffle. The passes end when a step moves less than ``tolerance`` of all score.
     """
-    edges = edges.toDF("source", "target", "weight").selectExpr("bigint(source)", "bigint(target)", "double(weight)")
-    blocks = max(1, ceil(edges.count() / edges_per_block))
-
-    def by_block(rows: DataFrame, node: str) -> GroupedData:
-        return rows.withColumn("block", F.pmod(F.xxhash64(node), F.lit(blocks))).groupBy("block")
-
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = nodes.withColumns({"score": F.lit(0.0), "pending": F.lit(1.0)})
-    while True:
-        both = by_block(edges, "source").cogroup(by_block(state, "node"))
-        moved = both.applyInPandas(_circulate(damping, tolerance), "node bigint, score double, pending double")
-        state = moved.groupBy("node").agg(F.sum("score").alias("score"), F.sum("pending").alias("pending"))
-        state = materialize(state, "pagerank")
-        settled, pending = state.agg(F.sum("score"), F.sum("pending")).first()
-        if settled is None or pending <= tolerance * settled:
-            return state.select("node", (F.col("score") / (settled or 1.0)).alias("score"))
-
-
-def _circulate(damping: float, tolerance: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def circulate(edges: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(own["node"]).append(pd.Index(edges["target"])).unique()
-        source, target = nodes.get_indexer(edges["source"]), nodes.get_indexer(edges["target"])
-        passed_on = damping * (edges["weight"] / edges.groupby("source")["weight"].transform("sum")).to_numpy()
-        inside = slice(len(own))
-        score, pending = np.zeros((2, len(nodes)))
-        score[inside], pending[inside] = own["score"], own["pending"]
-        negligible = tolerance * pending.sum()
-        while (moving := pending[inside].copy()).sum() > negligible:
-            score[inside] += moving
-            pending[inside] = 0
-            pending += np.bincount(target, passed_on * moving[source], len(nodes))
-        return pd.DataFrame({"node": nodes, "score": score, "pending": pending})
-
-    return circulate
+    edges = edges.toDF("node", "target", "weight").selectExpr("bigint(node)", "bigint(target)", "double(weight)")
+    ends = union_all([edges.drop("target"), edges.selectExpr("target AS node")]).groupBy("node")
+    slices = (1 + F.count("weight") / edges_per_slice).cast("int")
+    nodes = materialize(ends.agg(F.sum("weight").alias("total"), slices.alias("slices")), "nodes")
+    outward = Lookup(nodes, "node").attach(edges).selectExpr(
+        "node", "pmod(hash(target), slices) AS slice", "target", f"{damping}D * weight / total AS share"
+    )
+    # A node's link to itself passes on no share. It carries the node's earlier scores into the next step.
+    own = nodes.selectExpr("node", "0 AS slice", "node AS target", "0D AS share", "slices")
+    links = materialize(union_all([outward, own]), "links")
+
+    passes, scores, on_schedule = Passes("pagerank"), nodes.withColumn(_SCORES[0], F.lit(1.0)), True
+    for steps in count(STEPS_PER_PASS, STEPS_PER_PASS):
+        stepped = passes.store(_stepped(scores, links))
+        size, total, moved, products = _progress(stepped)
+        if not size or moved <= tolerance * total:
+            return stepped.select("node", (F.col(_SCORES[-1]) / (total or 1.0)).alias("score"))
+        # Plain steps are sure to keep this schedule, so they take over if blending ever falls behind it.
+        on_schedule = on_schedule and moved <= 2 * size * damping**steps
+        blend = zip(_blend(products).tolist(), _SCORES[1:]) if on_schedule else [(1.0, _SCORES[-1])]
+        scores = stepped.withColumn(_SCORES[0], sum(weight * F.col(name) for weight, name in blend))
+
+
+def _stepped(scores: DataFrame, links: DataFrame) -> DataFrame:
+    for step, (last, following) in enumerate(pairwise(_SCORES), start=1):
+        sliced = scores.selectExpr("node", "explode(sequence(0, slices - 1)) AS slice", *_SCORES[:step])
+        carried = [f"max({name}) FILTER (WHERE slices IS NOT NULL) AS {name}" for name in ("slices", *_SCORES[:step])]
+        arriving = sliced.join(links, ["node", "slice"]).groupBy(F.col("target").alias("node"))
+        scores = arriving.agg(*map(F.expr, [*carried, f"1 + sum({last} * share) AS {following}"]))
+    return scores
+
+
+def _progress(stepped: DataFrame) -> tuple[int, float, float, list[float]]:
+    """The nodes, their last scores' sum, how far the last step moved those, and the products of all steps' changes."""
+    changes = [f"({after} - {before})" for before, after in pairwise(_SCORES)]
+    products = [f"sum({changes[i]} * {changes[j]})" for i, j in zip(*np.triu_indices(STEPS_PER_PASS))]
+    figures = ["count(*)", f"sum({_SCORES[-1]})", f"sum(abs{changes[-1]})", f"array({', '.join(products)}) AS products"]
+    return tuple(stepped.selectExpr(*figures).first())
+
+
+def _blend(products: list[float]) -> np.ndarray:
+    """The weights, adding up to one, under which the steps' changes cancel best."""
+    gram, upper = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS)), np.triu_indices(STEPS_PER_PASS)
+    gram[upper] = gram.T[upper] = products
+    scales = gram.diagonal() ** -0.5
+    weights = scales * np.linalg.solve(gram * np.outer(scales, scales) + 1e-14 * np.eye(STEPS_PER_PASS), scales)
+    return weights / weights.sum()

@@ -2,73 +2,32 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayhouse.operators.joins import fits_broadcast, salted_join
-from wayhouse.session import materialize
+from wayhouse.operators.joins import salted_join
+from wayhouse.session import Passes
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:
     """``source``, ``target``, the least ``cost`` and the fewest ``hops`` at that cost, for all joined nodes.
 
     ``edges`` is stored and has three columns: source, target and a positive cost, in a type wide
-    enough for the sums. There is one row per pair of different nodes. Edges that are measured to fit
-    a broadcast are searched from many sources side by side; a larger graph is searched by joins.
+    enough for the sums. There is one row per pair of different nodes. Each pass adds one edge to the
+    paths that the pass before has found or improved; those that end at a hub are spread over many tasks.
     """
-    edges = edges.toDF("source", "target", "cost")
-    return _search_from_each_source(edges) if fits_broadcast(edges) else _extend_by_joins(edges)
-
-
-def _search_from_each_source(edges: DataFrame) -> DataFrame:
-    context = edges.sparkSession.sparkContext
-    outgoing = defaultdict(list)
-    for source, target, cost in edges.collect():
-        outgoing[source].append((target, cost))
-    graph = context.broadcast(dict(outgoing))
-
-    def reach(source: int) -> Iterator[tuple]:
-        best, queue = {source: (0, 0)}, [(0, 0, source)]
-        while queue:
-            cost, hops, node = heapq.heappop(queue)
-            if (cost, hops) > best[node]:
-                continue
-            if node != source:
-                yield source, node, cost, hops
-            for target, step in graph.value.get(node, ()):
-                offer = (cost + step, hops + 1)
-                if target not in best or offer < best[target]:
-                    best[target] = offer
-                    heapq.heappush(queue, (*offer, target))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for source in batch["source"]:
-                yield pd.DataFrame(reach(source), columns=["source", "target", "cost", "hops"])
-
-    sources = edges.select("source").repartition(context.defaultParallelism, "source").distinct()
-    return sources.mapInPandas(search, f"{edges.schema.toDDL()}, hops int")
-
-
-def _extend_by_joins(edges: DataFrame) -> DataFrame:
-    """Each pass adds one edge to the paths that the pass before has found or improved."""
-    cost_type = edges.schema["cost"].dataType
     onward = edges.toDF("via", "target", "step")
-    best = edges.withColumn("hops", F.lit(1))
+    cost_type = onward.schema["step"].dataType
+    passes, best = Passes("paths"), edges.toDF("source", "target", "cost").withColumn("hops", F.lit(1))
     for hops in count(1):
         fresh = best.where(F.col("hops") == hops).withColumnRenamed("target", "via")
         if fresh.isEmpty():
-            break
+            return best
         longer = salted_join(fresh, onward, ["via"], "inner").select(
-            "source", "target", (F.col("cost") + F.col("step")).cast(cost_type), F.lit(hops + 1)
+            "source", "target", (F.col("cost") + F.col("step")).cast(cost_type), F.col("hops") + 1
         )
         offers = best.union(longer.where("source <> target"))
         cheapest = offers.groupBy("source", "target").agg(F.min(F.struct("cost", "hops")).alias("path"))
-        best = materialize(cheapest.select("source", "target", "path.*"), "paths")
-    return best
+        best = passes.store(cheapest.select("source", "target", "path.*"))

@@ -92,6 +92,21 @@ def working_copy(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()
         Files(rows.sparkSession, own_folder).discard(own_folder)
 
 
+class Passes:
+    """The results of an iteration, each stored like ``materialize`` and removed once the next one is."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._own_folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        finished, self._own_folder = self._own_folder, scratch_folder(rows.sparkSession, self._purpose)
+        stored = _copy_to(self._own_folder, rows, ())
+        if finished:
+            Files(rows.sparkSession, finished).discard(finished)
+        return stored
+
+
 def report_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few figures that a job has already worked out, such as one per table."""
     struct = StructType.fromDDL(schema)
