@@ -51,6 +51,14 @@ def test_later_prices_do_not_reach_the_fare_model(spark, rough_tables):
     assert after == pytest.approx(before)
 
 
+def test_later_flights_that_lose_their_price_move_no_other_prediction(spark, rough_tables):
+    is_hit = (F.col("departure_date") >= TRAINING_END.isoformat()) & (F.col("trip_id") % 2 == 0)
+    unpriced = F.when(is_hit, -F.abs("price")).otherwise(F.col("price"))
+    fewer = altered(spark, rough_tables, "flight_bookings", lambda rows: rows.withColumn("price", unpriced))
+    before, after = (fare_prediction(spark, source).where("trip_id % 2 <> 0") for source in (rough_tables, fewer))
+    assert listed(after, "predicted_price") == pytest.approx(listed(before, "predicted_price"))
+
+
 def test_a_fare_is_predicted_without_any_history(spark):
     source = source_of(spark, flight_bookings=[flight(1, "2024-11-01", airline_id=None, airport_src=None)])
     assert fare_prediction(spark, source).first().predicted_price > 0
@@ -171,6 +179,28 @@ def test_planted_second_registrations_are_merged_and_relatives_are_not(spark, me
     assert sum(merged[:100]) >= 95 and sum(merged[100:]) == 0
 
 
+def test_without_a_birthdate_travel_tells_a_second_registration_from_a_namesake(spark, medium_tables):
+    sql = """
+        SELECT DISTINCT ON (lower(trim(customer_first_name)), lower(trim(customer_family_name))) *
+        FROM (${current_customers})
+        WHERE COLUMNS(*) NOTNULL AND trim(customer_first_name) <> '' AND trim(customer_family_name) <> ''
+        ORDER BY customer_id LIMIT 100
+    """
+    # Made up for the test: pairs of ids with a common name. The first fifty travel alike, the others do not.
+    planted, shift = {"customers": [], "flight_bookings": [], "hotel_bookings": []}, 10**9
+    for n, person in enumerate(duck(medium_tables).sql(crosscheck.expand(sql)).to_arrow_table().to_pylist()):
+        for copy, birthdate in enumerate([f"{1800 + n}-03-{n % 28 + 1:02}", "1900-01-01"]):
+            own_id, place = shift + 2 * n + copy, shift + 2 * n + (copy and n >= 50)
+            planted["customers"].append(person | {"customer_id": own_id, "birthdate": birthdate})
+            planted["flight_bookings"].append(flight(own_id, customer_id=own_id, airport_src=place))
+            planted["hotel_bookings"].append(stay(own_id, customer_id=own_id, hotel_id=place))
+    given, extra = open_source(spark, medium_tables), source_of(spark, **planted)
+
+    person_of = dict(customer_identity_map(spark, lambda table: given(table).union(extra(table))).collect())
+    merged = [person_of[shift + 2 * n] == person_of[shift + 2 * n + 1] for n in range(100)]
+    assert merged == [True] * 50 + [False] * 50
+
+
 def test_golden_records_keep_every_id_and_all_travel(spark, rough_tables):
     totals = [F.sum(name) for name in ("flights", "stays", "spend")]
     records = customer_golden_records(spark, rough_tables)

@@ -121,7 +121,7 @@ def destination_affinity(spark: SparkSession, source: SourceLike, *, min_custome
     how many times more that is than among all visitors.
     """
     stays = read_stays(spark, source, "customer_id", "hotel_id").dropna()
-    cities = Lookup(read_master(spark, source, "hotel", "city").dropna(), "hotel_id")
+    cities = Lookup(materialize(read_master(spark, source, "hotel", "city").dropna(), "hotel-cities"), "hotel_id")
     located = cities.attach(stays, how="inner", key_rows=read_table(spark, source, STAYS.table))
     visits = materialize(located.select("customer_id", "city").distinct(), "visits")
     everyone = visits.select("customer_id").distinct().count()

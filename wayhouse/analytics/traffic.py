@@ -19,6 +19,7 @@ from wayhouse.functions.temporal import (
 )
 from wayhouse.models.bookings import FLIGHTS, ROUTE, read_flights, read_master
 from wayhouse.operators.joins import Lookup
+from wayhouse.session import materialize
 from wayhouse.sources.inputs import SourceLike, read_table
 
 TIGHT_LAYOVER_MINUTES = 45
@@ -79,7 +80,7 @@ def airline_seat_load(spark: SparkSession, source: SourceLike) -> DataFrame:
         .select(*departure, "trip_id", "customer_id", "aircraft_id")
         .where(filled(*departure, "trip_id"))
     )
-    aircraft = Lookup(read_master(spark, source, "aircrafts", "seats"), "aircraft_id")
+    aircraft = Lookup(materialize(read_master(spark, source, "aircrafts", "seats"), "seats"), "aircraft_id")
     passengers = aircraft.attach(rows).groupBy(*departure, "trip_id", "customer_id").agg(F.max("seats").alias("seats"))
     departures = passengers.groupBy(*departure).agg(F.count("*").alias("passengers"), F.max("seats").alias("seats"))
     return (

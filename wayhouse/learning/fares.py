@@ -37,7 +37,8 @@ def fare_prediction(spark: SparkSession, source: SourceLike, *, training_end: da
         .withColumns({"log_minutes": F.log(duration_minutes("flight_duration")), **cabin_indicators()})
     )
     flights = materialize(flights.drop("flight_duration", "travel_class"), "fares")
-    lowest, highest, usual_log_minutes = flights.agg(F.min("label"), F.max("label"), F.avg("log_minutes")).first()
+    earlier = flights.where("label IS NOT NULL")
+    lowest, highest, usual_log_minutes = earlier.agg(F.min("label"), F.max("label"), F.avg("log_minutes")).first()
     if lowest == highest:
         later = flights.where("label IS NULL").withColumn("log_fare", F.lit(lowest or 0.0))
     else:
@@ -47,8 +48,9 @@ def fare_prediction(spark: SparkSession, source: SourceLike, *, training_end: da
 
 
 def _with_every_duration(flights: DataFrame, usual: float) -> DataFrame:
-    """A flight without a duration gets that of its route, or else the ``usual`` one."""
-    routes = materialize(flights.groupBy(*ROUTE).agg(F.avg("log_minutes").alias("on_route")), "route-durations")
+    """A flight without a duration gets that of earlier flights on its route, or else the ``usual`` one."""
+    by_route = flights.where("label IS NOT NULL").groupBy(*ROUTE)
+    routes = materialize(by_route.agg(F.avg("log_minutes").alias("on_route")), "route-durations")
     duration = F.coalesce("log_minutes", "on_route", F.lit(usual))
     return Lookup(routes, *ROUTE).attach(flights).withColumn("log_minutes", duration)
 

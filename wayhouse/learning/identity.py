@@ -1,12 +1,14 @@
 """Which customer ids are one person, and the master record of each person.
 
 Candidates agree on two of first name, family name and birthdate, and are at most one edit apart in
-the third. A linkage model learns from the data how much each agreement proves, those in gender,
-country, home airport and favourite hotel included, and the likely pairs are joined into groups.
+the third. If a record lacks the third, its candidates share its home airport or favourite hotel
+instead. A linkage model learns from the data how much each agreement proves, those in gender, country
+and travel included, and the likely pairs are joined into groups.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,12 +24,13 @@ from wayhouse.models.dimensions import CUSTOMERS
 from wayhouse.operators.components import connected_components
 from wayhouse.operators.joins import Lookup, union_all
 from wayhouse.operators.similarity import one_edit_apart
-from wayhouse.session import in_parallel, materialize
+from wayhouse.session import in_parallel, materialize, report_frame
 from wayhouse.sources.inputs import SourceLike
 from wayhouse.sources.schemas import LOADED_ON
 
 IDENTITY = ("first", "family", "born")
-CIRCUMSTANCES = ("gender", "country", "home_airport", "favourite_hotel")
+TRAVEL = ("home_airport", "favourite_hotel")
+CIRCUMSTANCES = ("gender", "country", *TRAVEL)
 MIN_PROBABILITY = 0.9
 
 _IDS_PER_DRAW = 100
@@ -66,12 +69,16 @@ def _resolved(spark: SparkSession, source: SourceLike, min_probability: float) -
     people = materialize(_describe_people(spark, source), "people")
     size = people.count()
     traits = people.select("customer_id", F.struct(*IDENTITY, *CIRCUMSTANCES).alias("traits"))
-    pairs = materialize(_candidate_pairs(people), "candidate-pairs")
+    pairs = materialize(_candidate_pairs(people).union(_pairs_by_travel(people)), "candidate-pairs")
     candidates = materialize(_compared(pairs, traits), "candidates")
     strangers = _random_patterns(traits, size)
     probabilities = match_probabilities(*in_parallel(spark, _count_patterns, [candidates, strangers]), size)
-    likely = [F.lit(list(pattern)) for pattern, chance in probabilities.items() if chance >= min_probability]
-    groups = connected_components(candidates.where(F.col("pattern").isin(likely)).select("one", "other"))
+    likely = [(list(pattern), chance) for pattern, chance in probabilities.items() if chance >= min_probability]
+    links = candidates.join(F.broadcast(report_frame(spark, likely, "pattern array<int>, chance double")), "pattern")
+    # An incomplete record joins only its likeliest partner, or it could merge two namesakes.
+    is_incomplete = F.exists(F.slice("pattern", 1, len(IDENTITY)), F.isnull)
+    likeliest = links.where(is_incomplete).groupBy("other").agg(F.max_by("one", F.struct("chance", "one")).alias("one"))
+    groups = connected_components(links.where(~is_incomplete).select("one", "other").unionByName(likeliest))
     return people.join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left").withColumn(
         "golden_customer_id", F.coalesce("component", "customer_id")
     )
@@ -117,6 +124,22 @@ def _candidate_pairs(people: DataFrame) -> DataFrame:
     return near.select("one", "other").union(alike.select("one", "customer_id").where("one <> customer_id"))
 
 
+def _pairs_by_travel(people: DataFrame) -> DataFrame:
+    """Each record that lacks a name or a birthdate, as ``other``, with the first record of every block that it is in.
+
+    A block agrees on two identity fields and on travel, which splits common names. Complete records come first.
+    """
+    kinds = [(*known, *travel) for known in combinations(IDENTITY, 2) for travel in (TRAVEL, TRAVEL[:1], TRAVEL[1:])]
+    blocks = F.array(*(F.when(filled(*fields), F.xxhash64(F.lit(kind), *fields)) for kind, fields in enumerate(kinds)))
+    listed = people.select(
+        F.col("customer_id").alias("other"), (~filled(*IDENTITY)).alias("incomplete"), F.explode(blocks).alias("block")
+    ).where(filled("block"))
+    first = F.when(F.max("incomplete") & (F.count("*") > 1), F.min(F.struct("incomplete", "other"))["other"])
+    firsts = materialize(listed.groupBy("block").agg(first.alias("one")).dropna(), "travel-blocks")
+    pairs = Lookup(firsts, "block").attach(listed.where("incomplete"), how="inner")
+    return pairs.select("one", "other").where("one <> other").distinct()
+
+
 def _compared(pairs: DataFrame, traits: DataFrame) -> DataFrame:
     of_id = Lookup(traits, "customer_id")
     both = of_id.attach(of_id.attach(pairs, "one", rename={"traits": "a"}), "other", rename={"traits": "b"})

@@ -27,7 +27,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, items_per_tile: int =
 
     bit = sum((F.when(F.col("basket") == basket, 1 << n).otherwise(0) for n, basket in enumerate(largest)), F.lit(0))
     items = contents.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(bit).alias("bits"))
-    common_items = Lookup(items.where(F.col("baskets") >= min_baskets).drop("baskets"), "item")
+    common_items = Lookup(materialize(items.where(F.col("baskets") >= min_baskets).drop("baskets"), "items"), "item")
     tiling = sizes.where(~F.col("basket").isin(largest)).select(
         "basket", F.ceil(F.col("size") / items_per_tile).alias("tiles")
     )
