@@ -9,16 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wayhouse.sources.schemas import LANDING_LINES, SOURCE_TABLES
-
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view over each source table in the folder."""
+    """An in-process DuckDB connection with a view over each table in the folder."""
     connection = duckdb.connect()
-    for table in (*SOURCE_TABLES, LANDING_LINES):
-        path = Path(source_dir) / f"{table}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(source_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -78,4 +78,6 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 def _given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)

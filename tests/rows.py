@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -91,6 +92,17 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_export(folder: Path, **tables: list[dict]) -> str:
+    """``source_of`` as a folder of ordinary CSV files, which know no load day."""
+    folder.mkdir(parents=True)
+    for table in SOURCE_TABLES:
+        with open(folder / f"public.{table}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, schema_of(table).names[:-1], extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(tables.get(table, []))
+    return str(folder)
+
+
 def listed(rows: DataFrame, *columns: str) -> list:
     """The rows as sorted tuples, nulls last; plain values if there is one column."""
     tuples = [tuple(row) for row in rows.select(*columns or rows.columns).collect()]

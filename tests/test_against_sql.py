@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_matches_sql
 from wayhouse import crosscheck
 from wayhouse.models.calendar import GENERATED_DIMENSIONS
-from wayhouse.plans import daily, data_tests, extract, load, marts, replay, sample, upkeep
+from wayhouse.plans import daily, data_tests, extract, landing_upkeep, load, marts, replay, reports, sample, upkeep
 from wayhouse.plans.reports import REPORTS
 
 WRITERS = (
@@ -34,6 +34,8 @@ WRITERS = (
     upkeep.merge_upsert_customers,
     upkeep.backfill_touched_months,
     upkeep.repair_customer_keys,
+    landing_upkeep.withdraw_bad_loads,
+    reports.mart_destination_report,
     sample.sample_warehouse_by_customer,
 )
 JOBS = {job.__name__: job for job in WRITERS} | REPORTS

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 
+import pytest
+
 from tests.compare import assert_same_rows
-from tests.rows import aircraft, as_arrow, csv_file, listed, march, source_of
+from tests.rows import aircraft, as_arrow, csv_file, hotel, listed, march, source_of, write_export
 from wayhouse.plans.extract import extract_to_csv
-from wayhouse.plans.load import load_hotel_files, load_landing_files
+from wayhouse.plans.load import CsvExport, load_export, load_hotel_files, load_landing_files
 from wayhouse.sources.csv_files import extract_source
 from wayhouse.sources.schemas import LANDING_LINES
 from wayhouse.sources.warehouse import Warehouse
@@ -56,7 +59,7 @@ def test_a_very_long_quoted_cell_is_loaded_whole(spark):
     assert load_hotel_files(spark, source_of(spark, landing_lines=lines)).first().hotel_address == 'a",' * 100_000
 
 
-def test_dropped_files_land_once_with_true_line_numbers(spark, tmp_path, caplog):
+def test_dropped_files_land_once_with_true_line_numbers(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
     warehouse, inbox = Warehouse(session, str(tmp_path / "warehouse")), tmp_path / "inbox"
@@ -72,10 +75,41 @@ def test_dropped_files_land_once_with_true_line_numbers(spark, tmp_path, caplog)
 
     landed = listed(warehouse.landing("aircrafts").read(), "line_no", "seats", "aircraft_name")
     assert landed == [(2, 2, "NA"), *((n, n, None) for n in range(2, 2001))]
-    files = job.output.read().join(warehouse.audit("file_paths").read(), "file_id")
+    files = job.output.read()
     assert listed(files.selectExpr("substring_index(path, '/', -1) AS name", "loaded_rows", "rejected_rows")) == [
         ("aircrafts_0305.csv.gz", 1, 1),
         ("hotel_bookings.csv", 1, 0),
+        ("hotel_chains.csv", 0, 2),
         ("public.aircrafts.csv", 1999, 0),
     ]
-    assert warehouse.landed("hotel").isEmpty() and "hotel_chains.csv" in caplog.text
+    stray = warehouse.quarantine(LANDING_LINES).read().where("endswith(path, 'hotel_chains.csv')")
+    assert listed(stray, "line_text", "reason") == [("1", "unknown_table"), ("hotel_id", "unknown_table")]
+    assert warehouse.landed("hotel").isEmpty()
+
+
+def test_loads_of_different_files_add_up_and_a_retry_adds_nothing(spark, warehouse):
+    for file_id in (1, 2, 2):
+        lines = csv_file(file_id, "hotel", "hotel_id", "7")
+        load_hotel_files(spark, source_of(spark, landing_lines=lines), warehouse=warehouse)
+    assert listed(warehouse.landing("hotel").read(), "file_id", "hotel_id") == [(1, 7), (2, 7)]
+
+
+def test_records_with_line_breaks_land_whole_although_tasks_share_the_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    texts = ["a\nb", "a\r\nb", "\n", "ends\n", "\n,starts", '"\n"', 'x\n\n"y",\nz', " \\ ", "NA", "one line", None]
+    hotels = [hotel(n, hotel_name=texts[n % 11], hotel_address=texts[n // 11]) for n in range(121)]
+    export = CsvExport(write_export(tmp_path / "export", hotel=hotels), march(1))
+    with open(export.path_of("aircrafts"), "a", newline="") as file:
+        file.write('1,"cut off\n2,whole,,,3.0\n')
+        csv.writer(file).writerow([3, "two\nlines", "", "", "many"])
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    for _ in range(2):
+        load_export(warehouse, export)
+    with pytest.raises(FileNotFoundError, match="public.hotel.csv"):
+        load_export(warehouse, CsvExport(str(tmp_path), march(2)), replace=True)
+
+    assert_same_rows(warehouse.landed("hotel").toArrow(), as_arrow("hotel", hotels))
+    assert listed(warehouse.landed("aircrafts"), "aircraft_name", "seats") == [("whole", 3)]
+    rejected = warehouse.quarantine(LANDING_LINES).read().where("endswith(path, 'public.aircrafts.csv')")
+    assert listed(rejected, "line_no", "reason") == [(2, "unclosed_quote"), (4, "bad_seats")]

@@ -9,14 +9,15 @@ from unittest.mock import Mock
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.rows import airline, evening, flight, listed, march, masters, source_of, stay, write_tables
+from tests.rows import airline, evening, flight, listed, march, masters, source_of, stay, write_export, write_tables
 from wayhouse import cli
 from wayhouse.crosscheck import statement
-from wayhouse.models.bookings import SettledSource
+from wayhouse.models.bookings import MalformedBookingsError, SettledSource
 from wayhouse.models.facts import FACTS, FLIGHT_FACT, HOTEL_FACT
 from wayhouse.plans import daily
 from wayhouse.plans.daily import run_day
-from wayhouse.plans.marts import fact_table, refresh_fact
+from wayhouse.plans.load import land
+from wayhouse.plans.marts import fact_table, refresh_fact, screen_landed
 from wayhouse.plans.reports import REPORTS, publish_reports
 from wayhouse.plans.runs import RunStoppedError, run_id
 from wayhouse.sources.inputs import read_table
@@ -61,6 +62,38 @@ def test_nothing_is_loaded_after_a_failed_extract(spark, warehouse, tmp_path):
     assert not any(warehouse.landing(table).exists() for table in SOURCE_TABLES)
 
 
+def test_a_snapshot_that_cannot_be_read_leaves_the_landed_rows(spark, warehouse):
+    land(warehouse, source_of(spark, **masters()), "monday")
+    with pytest.raises(RunStoppedError, match="load"):
+        run_day(Mock(side_effect=ConnectionError), warehouse, evening(2), truncate=True)
+    assert warehouse.landed("airports").count() == 2
+
+
+def test_a_malformed_booking_stops_every_strict_run_until_it_is_quarantined(spark, warehouse):
+    for day, stays in enumerate([[stay(1), stay(2, check_out_date="TBD")], [stay(3)]], start=1):
+        with pytest.raises(RunStoppedError, match="screen") as stop:
+            run_day(source_of(spark, hotel_bookings=stays), warehouse, evening(day), strict=True)
+        assert isinstance(stop.value.__cause__, MalformedBookingsError)
+    run_day(source_of(spark, **masters()), warehouse, evening(3))
+    assert listed(warehouse.quarantine("hotel_bookings").read(), "trip_id") == [2]
+    screen_landed(warehouse, HOTEL_FACT.bookings, strict=True)
+
+
+def test_a_bad_export_is_withdrawn_and_the_rest_compacted_and_reported(spark, warehouse, command, tmp_path):
+    for day in (1, 2):
+        land(warehouse, source_of(spark, **masters(), hotel_bookings=[stay(1, loaded_on=march(day))]), f"day-{day}")
+    export = write_export(tmp_path / "export", hotel_bookings=[stay(1, price=9999), stay(2)])
+    command("daily", "--exports", export, "--run-time", "2024-03-03T20:00")
+    assert listed(spark.table("marts.fct_hotel_bookings"), "nk_trip_id", "price") == [(1, 9999), (2, 200)]
+
+    command("withdraw", march(3))
+    assert listed(spark.table("marts.fct_hotel_bookings"), "nk_trip_id", "price") == [(1, 200)]
+    command("compact")
+    assert listed(spark.table("staging.stg_hotel_bookings"), "trip_id", "loaded_on") == [(1, march(2))]
+    command("report", "mart_destination_report")
+    assert listed(spark.table("reports.mart_destination_report"), "city", "room_nights") == [("Portville", 2)]
+
+
 def test_two_days_from_the_command_line(spark, warehouse, command, database, tmp_path, monkeypatch, capsys):
     tables = masters() | {"flight_bookings": [flight(1), flight(2, "2024-03-09")], "hotel_bookings": [stay()]}
     snapshot = ["--source", write_tables(tmp_path / "source", **tables), "--truncate"]

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.rows import evening, flight, masters, stay, write_tables
+from tests.rows import evening, flight, masters, source_of, stay, write_tables
 from wayhouse.analytics.revenue import class_yield_monthly
 from wayhouse.models.bookings import ROUTE
-from wayhouse.models.facts import flight_fact
-from wayhouse.plans.load import land_table
-from wayhouse.plans.marts import build_dimensions, read_dimensions
+from wayhouse.models.facts import HOTEL_FACT, flight_fact
+from wayhouse.plans.load import land
+from wayhouse.plans.marts import build_dimensions, read_dimensions, refresh_fact
 from wayhouse.plans.reports import REPORTS
 from wayhouse.sources.inputs import open_source
 from wayhouse.sources.warehouse import Warehouse
@@ -69,8 +69,15 @@ def test_copies_of_one_row_are_merged_before_any_shuffle(spark, without_broadcas
     assert metric(REPORTS[name](spark, tables), "Exchange", "shuffleRecordsWritten") < 100
 
 
-def test_the_lookback_skips_most_of_an_old_delivery_despite_its_malformed_dates(spark, warehouse):
-    day = F.when(F.col("id") % 1000 == 0, "TBD").otherwise(F.expr("string(DATE '2023-01-01' + int(id * 7 % 300))"))
-    land_table(warehouse, "flight_bookings", spark.range(0, 400_000, 1, 1).withColumn("departure_date", day), "old")
-    recent = warehouse.landing("flight_bookings").read().where(F.col("departure_date") >= "2024-03-01")
-    assert metric(recent, "Scan", "numOutputRows") <= 40_000
+def test_the_lookback_opens_no_more_files_as_old_deliveries_pile_up(spark, warehouse):
+    def counting_files(rows, *arguments):
+        opened.append(len(rows.inputFiles()))
+        return HOTEL_FACT.build(rows, *arguments)
+
+    opened, fact = [], replace(HOTEL_FACT, build=counting_files)
+    build_dimensions(warehouse, source_of(spark), evening(1), fact.dimensions)
+    for number, day in enumerate(["2024-03-09", "2024-01-05", "2024-02-29"]):
+        source = source_of(spark, hotel_bookings=[stay(1, day), stay(2, "TBD"), stay(3, None)])
+        land(warehouse, source, f"load-{number}", ["hotel_bookings"])
+        refresh_fact(warehouse, fact, None, evening(10))
+    assert opened == [2, 1, 1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,32 +11,43 @@ from pyspark.errors import StreamingQueryException
 
 from tests.rows import as_arrow, csv_file, customer, flight, listed, march, masters, source_of, stay
 from wayhouse.sources.schemas import LANDING_LINES
+from wayhouse.sources.tables import Table
 from wayhouse.streaming.job import StreamingJob
 from wayhouse.streaming.journeys import TravelSpells, TripBundles
 from wayhouse.streaming.landing import HotelBookingFiles
 from wayhouse.streaming.marts import LiveCustomers, LiveFlights
+from wayhouse.streaming.memory import STATE_SCHEMA
 from wayhouse.streaming.quality import BookingQuality
 from wayhouse.streaming.totals import AirportDemandWindows, DailyAirlineRevenue
 
 
 @pytest.fixture
 def feed(tmp_path):
-    """Delivers batch by batch and restarts the job for each. The last is applied, cut short, and applied again."""
+    """Delivers batch by batch and restarts the job for each.
+
+    The last batch is stopped twice before it is applied: between its first two changes, and after its last.
+    """
 
     def deliver(job: StreamingJob, *batches: dict[str, list[dict]]):
-        inbox, apply = tmp_path / "inbox", job.apply
+        inbox, apply, save, changes = tmp_path / "inbox", job.apply, Table._save, count()
 
         def apply_and_stop(batch, batch_id):
             apply(batch, batch_id)
             raise ConnectionError
 
+        def save_only_once(table, *manifest):
+            if next(changes):
+                raise ConnectionError
+            save(table, *manifest)
+
         for number, batch in enumerate(batches, start=1):
             for table in {table for batch in batches for table in batch}:
                 (inbox / table).mkdir(parents=True, exist_ok=True)
                 pq.write_table(as_arrow(table, batch.get(table, [])), inbox / table / f"{number}.parquet")
-            if number == len(batches):
+            for saving in (save_only_once, save) if number == len(batches) else ():
                 with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Connection"):
                     patch.setattr(job, "apply", apply_and_stop)
+                    patch.setattr(Table, "_save", saving)
                     job.catch_up(str(inbox))
             job.catch_up(str(inbox))
         return job.output.read()
@@ -83,6 +95,16 @@ def test_a_correction_withdraws_the_earlier_airline_and_price(warehouse, feed):
     assert listed(stored) == [(march(1), None, 1, 80), (date(2024, 4, 1), 1, 1, 0)]
 
 
+def test_compacting_what_a_job_remembers_changes_no_total(warehouse, feed):
+    warehouse.compact_beyond = 1
+    correction = flight(1, price=80, loaded_on=march(9))
+    batches = flights(flight(1)), flights(flight(1), flight(2)), flights(correction)
+    stored = feed(DailyAirlineRevenue(warehouse), *batches)
+    assert listed(stored) == [(march(1), 1, 2, 180)]
+    remembered = warehouse.table(STATE_SCHEMA, f"{DailyAirlineRevenue.name}_rows")
+    assert len(remembered.deliveries()) == 2 and remembered.read().count() == 3
+
+
 def test_windows_span_months_and_a_far_date_makes_no_other_row_late(warehouse, feed):
     job = AirportDemandWindows(warehouse)
     stored = feed(
@@ -93,7 +115,7 @@ def test_windows_span_months_and_a_far_date_makes_no_other_row_late(warehouse, f
     windows = listed(stored.where("airport_src = 1"), "window_start", "window_end", "bookings")
     assert windows[0][:2] == (date(2024, 2, 23), march(1)) and stored.count() == 8 + 7
     assert [bookings for *_, bookings in windows] == [1, 2, 2, 2, 2, 2, 2, 1]
-    assert listed(warehouse.quarantine(job.name).read(), "trip_id") == [3]
+    assert listed(warehouse.quarantine(job.name).read()) == [tuple(flight(3, loaded_on=march(5)).values())]
 
 
 def test_a_bundle_appears_once_whichever_side_comes_first(warehouse, feed):

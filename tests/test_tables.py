@@ -6,11 +6,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import listed, march
-from wayhouse.operators.merge import LOOKBACK_FLOOR, RepeatedKeyError, merge_into, stored_lookback_start
+from wayhouse.operators.merge import LOOKBACK_FLOOR, KeyedTable, RepeatedKeyError, merge_into, stored_lookback_start
 from wayhouse.session import report_frame
 from wayhouse.sources.csv_files import write_extract
+from wayhouse.sources.files import Files
 from wayhouse.sources.tables import PartitionedTable, Table, by_day, by_month
 from wayhouse.sources.warehouse import Warehouse, resolve_schema
 
@@ -75,21 +77,65 @@ def test_a_merge_adds_new_columns_and_keeps_dropped_ones(table, sales):
         merge_into(table, sales((2, APRIL, 0.5), value="amount double"), ["id", "day"])
 
 
-def test_no_row_is_lost_if_a_merge_stops_while_partitions_are_swapped(table, sales, monkeypatch):
-    def stop_halfway(staged: str) -> None:
-        april = Path(table.path.removeprefix("file:")) / "month_key=202404"
-        april.rename(april.with_name(".swapped-out"))
-        raise ConnectionError
+@pytest.mark.parametrize("change", ["rebuild", "full refresh", "merge", "append again", "compact"])
+def test_the_old_rows_stay_if_a_change_stops_in_its_write_stage(spark, warehouse, table, sales, monkeypatch, change):
+    def stop_while_writing(rows, folder: str) -> None:
+        stop = F.when(F.monotonically_increasing_id() < 0, F.col("amount")).otherwise(F.raise_error("disk full"))
+        Table._store(table, rows.withColumn("amount", stop), folder)
 
-    table.replace(sales((1, march(1), 5), (2, APRIL, 5), (3, APRIL, 5)))
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(table, "_publish", stop_halfway)
-        merge_into(table, sales((3, APRIL, 6)), ["id", "day"])
-    assert listed(table.read(), "id", "amount") == [(1, 5), (2, 5), (3, 6)]
+    table, new = warehouse.mart("sales") if change == "rebuild" else table, sales((1, march(1), 6), (2, APRIL, 7))
+    apply = {
+        "merge": lambda: merge_into(table, new, ["id", "day"]),
+        "append again": lambda: table.append(new, "monday"),
+        "compact": lambda: table.compact(lambda rows: new),
+    }.get(change, lambda: table.replace(new))
+    table.replace(sales((1, march(1), 5), (2, APRIL, 5)), "monday")
+    warehouse.publish(table)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(table, "_store", stop_while_writing)
+        apply()
+    assert listed(table.read(), "amount") == listed(spark.table("marts.sales"), "amount") == [5, 5]
 
-    merge_into(table, sales((4, APRIL, 7)), ["id", "day"])
-    assert listed(table.read(), "id", "amount") == [(1, 5), (2, 5), (3, 6), (4, 7)]
-    assert not any("_staged" in path for path in files_of(table))
+    apply()
+    warehouse.publish(table)
+    assert listed(table.read(), "amount") == listed(spark.table("marts.sales"), "amount") == [6, 7]
+
+
+def test_a_manifest_that_is_cut_short_leaves_the_version_before(table, sales):
+    table.replace(sales((1, APRIL, 5)))
+    merge_into(table, sales((1, APRIL, 6)), ["id", "day"])
+    Files(table.spark, table.path).write_text(f"{table.path}/_manifest-even.json", '{"version": 2, "sche')
+    assert listed(table.read(), "amount") == [5]
+
+
+def test_a_merge_writes_a_partition_once_and_unused_folders_are_used_again(table, sales):
+    table.replace(sales((1, APRIL, 0)))
+    for amount in (1, 2, 3):
+        merge_into(table, sales((1, APRIL, amount)), ["id", "day"])
+        assert len(list(Path(table.path.removeprefix("file:")).rglob("*.parquet"))) == 2
+    assert listed(table.read(), "amount") == [3]
+
+
+def test_deleting_rewrites_only_the_deliveries_that_have_such_rows(warehouse, sales):
+    table = warehouse.landing("sales")
+    table.append(sales((1, APRIL, 5)), "monday")
+    monday = files_of(table)
+    table.append(sales((2, APRIL, 9), (3, APRIL, None)), "tuesday")
+    table.delete(F.col("amount") == 9)
+    assert listed(table.read(), "id") == [1, 3] and monday < files_of(table)
+
+
+def test_a_keyed_table_writes_only_the_batch_until_it_is_compacted(warehouse, sales):
+    table = KeyedTable(warehouse.mart("sales"), ["id"], compact_beyond=2)
+    table.replace(sales((1, APRIL, 0), (2, APRIL, 0), (None, APRIL, 0)))
+    stored_rows = []
+    for amount in (1, 2, 3):
+        table.merge(sales((None, APRIL, amount)))
+        assert listed(table.read(), "id", "amount") == [(1, 0), (2, 0), (None, amount)]
+        stored_rows.append(table.log.read().count())
+    assert stored_rows == [4, 5, 4]
+    with pytest.raises(RepeatedKeyError):
+        table.merge(sales((1, APRIL, 1), (1, APRIL, 2)))
 
 
 def test_a_table_is_not_read_under_another_partitioning(spark, table, sales):

@@ -12,23 +12,25 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wayhouse.models.facts import FACTS
 from wayhouse.operators.merge import LOOKBACK_DAYS
 from wayhouse.plans.daily import run_day
 from wayhouse.plans.data_tests import check_warehouse
 from wayhouse.plans.export import export_marts
-from wayhouse.plans.marts import publish_all
-from wayhouse.plans.reports import REPORTS, default_settings, publish_reports
+from wayhouse.plans.landing_upkeep import compact_landing, withdraw_loads
+from wayhouse.plans.load import CsvExport
+from wayhouse.plans.marts import ALL_MARTS, publish_all
+from wayhouse.plans.reports import ALL_REPORTS, default_settings, publish_reports
 from wayhouse.plans.sample import sample_warehouse_by_customer
-from wayhouse.plans.upkeep import backfill_fact, rekey_fact
+from wayhouse.plans.upkeep import backfill_fact, rekey_facts
 from wayhouse.quality.suite import Findings
 from wayhouse.session import build_session, discard_scratch, in_parallel
 from wayhouse.sources.database import Database
 from wayhouse.sources.inputs import delivered_folder, loaded_between
 from wayhouse.sources.tables import Table, by_day, by_month
-from wayhouse.sources.warehouse import HASH_BUCKETS, Warehouse
+from wayhouse.sources.warehouse import Warehouse
 from wayhouse.streaming.job import StreamingJob
 from wayhouse.streaming.journeys import TravelSpells, TripBundles
 from wayhouse.streaming.landing import CsvFiles, HotelBookingFiles
@@ -39,7 +41,7 @@ from wayhouse.streaming.totals import AirportDemandWindows, DailyAirlineRevenue
 TESTS_FAILED = 3
 
 _PARTITIONINGS = {"month": by_month, "day": by_day}
-_REPORT_SETTINGS = {setting: value for name in REPORTS for setting, value in default_settings(name).items()}
+_REPORT_SETTINGS = {setting: value for name in ALL_REPORTS for setting, value in default_settings(name).items()}
 _STREAMS: dict[str, Callable[[Warehouse], StreamingJob]] = {
     CsvFiles.name: CsvFiles,
     HotelBookingFiles.name: HotelBookingFiles,
@@ -69,8 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def run(spark: SparkSession, options: Namespace) -> int:
     """Run a parsed command in a given session."""
-    layout = {"date_partitioning": _PARTITIONINGS[options.partition_by], "hash_buckets": options.hash_buckets}
-    return options.command(Warehouse(spark, options.warehouse, **layout), options) or 0
+    warehouse = Warehouse(spark, options.warehouse, date_partitioning=_PARTITIONINGS[options.partition_by])
+    return options.command(warehouse, options) or 0
 
 
 def parse(arguments: Sequence[str] | None = None) -> Namespace:
@@ -83,7 +85,6 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
         options.set_defaults(command=command)
         options.add_argument("--warehouse", required=True, metavar="FOLDER", help="the root folder of the warehouse")
         options.add_argument("--partition-by", choices=_PARTITIONINGS, default="month", help="layout of the facts")
-        options.add_argument("--hash-buckets", type=int, default=HASH_BUCKETS, help="layout of tables merged by id")
         options.add_argument(
             "--run-time",
             type=_instant,
@@ -95,10 +96,11 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     daily = declare(_daily)
     origin = daily.add_mutually_exclusive_group()
     origin.add_argument("--source", metavar="FOLDER", help="a folder with <table>.parquet for each source table")
+    origin.add_argument("--exports", metavar="FOLDER", help="a folder with public.<table>.csv for each source table")
     origin.add_argument("--database", metavar="PREFIX", help="a database named by the variables PREFIX_URL and so on")
     daily.add_argument("--loaded-after", type=date.fromisoformat, metavar="DAY", help="take only later loads")
     daily.add_argument("--extract-dir", metavar="FOLDER", help="go through CSV files in this folder")
-    daily.add_argument("--truncate", action="store_true", help="empty the landing tables first")
+    daily.add_argument("--truncate", action="store_true", help="drop earlier deliveries once this one has landed")
     daily.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of merging")
     daily.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, help="how late a booking may be")
     daily.add_argument("--strict", action="store_true", help="stop at a malformed date or time")
@@ -106,9 +108,11 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     declare(_test)
     declare(_backfill).add_argument("--loaded-after", type=date.fromisoformat, metavar="DAY", required=True)
     declare(_rekey)
+    declare(_compact)
+    declare(_withdraw).add_argument("days", nargs="+", type=date.fromisoformat, metavar="DAY", help="days of bad loads")
 
     report = declare(_report)
-    report.add_argument("names", nargs="*", metavar="NAME", help=f"any of {', '.join(REPORTS)} (default: all)")
+    report.add_argument("names", nargs="*", metavar="NAME", help=f"any of {', '.join(ALL_REPORTS)} (default: all)")
     report.add_argument("--source", metavar="FOLDER", help="read this folder instead of the landing tables")
     report.add_argument(
         "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help=", ".join(_REPORT_SETTINGS)
@@ -138,11 +142,14 @@ def _daily(warehouse: Warehouse, options: Namespace) -> int:
     """Land a day's rows, if a source is given, then bring the star schema up to date and test it."""
     source, day = None, options.run_time.date()
     if options.database:
-        source = Database.from_environment(options.database).source(warehouse.spark, day)
+        database = Database.from_environment(options.database)
+        source = loaded_between(database.source(warehouse.spark, day), after=options.loaded_after)
     elif options.source:
-        source = delivered_folder(warehouse.spark, options.source, day)
+        source = loaded_between(delivered_folder(warehouse.spark, options.source, day), after=options.loaded_after)
+    elif options.exports:
+        source = CsvExport(options.exports, day)
     outcome = run_day(
-        source and loaded_between(source, after=options.loaded_after),
+        source,
         warehouse,
         options.run_time,
         extract_dir=options.extract_dir,
@@ -168,8 +175,17 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> None:
 
 def _rekey(warehouse: Warehouse, options: Namespace) -> None:
     """Point outdated and missing keys in the facts at the current dimensions."""
-    for fact in FACTS:
-        print(f"{fact.name}: changed {rekey_fact(warehouse, fact)} rows")
+    _show_counts(rekey_facts(warehouse), "fact_table", "key_column", "reason")
+
+
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the deliveries of each landing table and shed the rows that were merely sent again."""
+    compact_landing(warehouse)
+
+
+def _withdraw(warehouse: Warehouse, options: Namespace) -> None:
+    """Take the loads of some days back out, and restore what they had replaced in the marts."""
+    _show_counts(withdraw_loads(warehouse, options.days, options.run_time), "table_name", "action")
 
 
 def _report(warehouse: Warehouse, options: Namespace) -> None:
@@ -184,7 +200,7 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
 
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Copy dimensions and facts to a relational database."""
-    export_marts(warehouse, Database.from_environment(options.database), options.names)
+    export_marts(warehouse, Database.from_environment(options.database), options.names or ALL_MARTS)
 
 
 def _sample(warehouse: Warehouse, options: Namespace) -> None:
@@ -196,10 +212,14 @@ def _sample(warehouse: Warehouse, options: Namespace) -> None:
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Print the result of a Spark SQL statement over the schemas public, staging, marts and reports."""
     publish_all(warehouse)
-    in_parallel(warehouse.spark, warehouse.publish, filter(Table.exists, map(warehouse.report, REPORTS)))
+    in_parallel(warehouse.spark, warehouse.publish, filter(Table.exists, map(warehouse.report, ALL_REPORTS)))
     warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
+def _show_counts(rows: DataFrame, *columns: str) -> None:
+    rows.groupBy(*columns).count().orderBy(*columns).show(100, truncate=False)
+
+
 def _exit_status(findings: Findings) -> int:
     if findings.passed:
         return 0

@@ -7,6 +7,7 @@ the source tables under their own names, and ``${name}`` in it stands for the st
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
@@ -17,11 +18,12 @@ def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def expand(text: str) -> str:
+def expand(text: str, files: Mapping[str, Path] | None = None) -> str:
     """Fill in the statements that ``text`` includes."""
-    return _INCLUDE.sub(lambda match: f"\n{statement(match[1])}\n", text).strip()
+    return _INCLUDE.sub(lambda match: f"\n{statement(match[1], files)}\n", text).strip()
 
 
-def statement(name: str) -> str:
-    """The complete statement ``name``, ready to run."""
-    return expand(statement_files()[name].read_text(encoding="utf-8"))
+def statement(name: str, files: Mapping[str, Path] | None = None) -> str:
+    """The complete statement ``name``, ready to run. ``files`` defaults to ``statement_files``."""
+    files = files or statement_files()
+    return expand(files[name].read_text(encoding="utf-8"), files)

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayhouse.operators.joins import same_key, union_all
 from wayhouse.session import working_copy
-from wayhouse.sources.tables import PartitionedTable
+from wayhouse.sources.tables import PartitionedTable, Table
 
 LOOKBACK_DAYS = 3
 LOOKBACK_FLOOR = date(1900, 1, 1)
 
+_CHANGE = "change_no"
+
 
 class RepeatedKeyError(ValueError):
     """A batch holds a merge key more than once, so the merge would have no single outcome."""
@@ -58,58 +60,81 @@ def merge_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) ->
         copies = rows.groupBy(*key).agg(F.count("*").alias("_copies"), F.min(table.partitioning.value()).alias("_part"))
         most_copies = dict(copies.groupBy("_part").agg(F.max("_copies")).collect())
         if any(count > 1 for count in most_copies.values()):
-            example = copies.where("_copies > 1").select(*key).first().asDict()
-            raise RepeatedKeyError(f"the batch for {table.path} repeats a merge key, for example {example}")
-        if table.exists():
-            table.rewrite_partitions(upsert(table.read(most_copies), rows, key))
-        else:
-            table.replace(rows)
+            _refuse_repeats(rows, key, table)
+        table.replace_partitions(upsert(table.read(most_copies), rows, key) if table.exists() else rows)
+
 
+class MergedTable:
+    """A table that takes a batch by appending it, and works out its current rows when it is read.
 
-def replace_groups(table: PartitionedTable, batch: DataFrame, group: Sequence[str]) -> None:
-    """Put a batch in place of all stored rows of its groups. The group has to determine the partition."""
-    if not table.exists():
-        table.replace(batch)
-        return
-    with working_copy(batch, "groups") as rows:
-        table.rewrite_partitions(upsert(table.read(table.partitions_of(rows)), rows, group))
+    So a merge costs what the batch brings, wherever its keys lie. ``settle`` reduces any rows to the
+    current ones and has to ignore their order and repeats, as "latest row per key" does. Once more
+    than ``compact_beyond`` batches have piled up, the next merge first settles them for good.
+    """
 
+    def __init__(self, log: Table, settle: Callable[[DataFrame], DataFrame], compact_beyond: int) -> None:
+        self.log = log
+        self._settle = settle
+        self._compact_beyond = compact_beyond
 
-def fold_into(table: PartitionedTable, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
-    """Replace the partitions that a batch touches by ``combine`` of their rows and the batch's.
+    def read(self) -> DataFrame:
+        return self._settle(self.log.read()) if len(self.log.deliveries()) > 1 else self.log.read()
 
-    If ``combine`` ignores order and repeats, as "latest row per key" and "distinct" do, then neither
-    batch boundaries nor replays affect the table. Returns the touched partitions.
-    """
-    if not table.exists():
-        table.replace(combine(batch))
-        return table.partitions()
-    touched = table.partitions_of(batch)
-    if touched:
-        table.rewrite_partitions(combine(union_all([batch, table.read(touched).select(*batch.columns)])))
-    return touched
+    def merge(self, settled_batch: DataFrame) -> None:
+        """Take in a batch that ``settle`` would leave as it is. Merging it again changes nothing."""
+        self.log.compact(self._settle, beyond=self._compact_beyond)
+        self.log.append(settled_batch, f"change-{self.log.version()}")
+
+
+class KeyedTable:
+    """A ``MergedTable`` in which a batch's rows take the place of all earlier rows of their keys."""
+
+    def __init__(self, log: Table, key: Sequence[str], compact_beyond: int) -> None:
+        self.log = log
+        self._key = key
+        self._changes = MergedTable(log, self._latest, compact_beyond)
+
+    def read(self) -> DataFrame:
+        return self._changes.read().drop(_CHANGE)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        self.log.replace(rows.withColumn(_CHANGE, F.lit(0)))
+
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert a stored batch. One that repeats a key is refused before the table is written to."""
+        _refuse_repeats(batch, self._key, self.log)
+        self.replace_groups(batch)
+
+    def replace_groups(self, batch: DataFrame) -> None:
+        """``merge`` for a table with any number of rows per key."""
+        self._changes.merge(batch.withColumn(_CHANGE, F.lit(self.log.version())))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest_first = Window.partitionBy(*self._key).orderBy(F.desc(_CHANGE))
+        return rows.withColumn("_rank", F.rank().over(latest_first)).where("_rank = 1").drop("_rank")
 
 
 def refresh(
     table: PartitionedTable,
-    rows: DataFrame,
+    rows_from: Callable[[date | None], DataFrame],
     build: Callable[[DataFrame], DataFrame],
     key: Sequence[str],
     date_column: str,
     full_refresh: bool = False,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> None:
-    """Bring a table up to date with what ``build`` makes of the source ``rows``.
+    """Bring a table up to date with what ``build`` makes of source rows, whose dates are ISO text.
 
-    A missing table is built in full, and so is any table under ``full_refresh``. Otherwise only the
-    rows inside the lookback are built and merged; older and undated ones are skipped. The source's
-    ISO dates are compared as text, which lets the scan skip files of older rows.
+    ``rows_from`` gives at least the source rows from a date on, and all for ``None``. A missing table is
+    built in full, and so is any table under ``full_refresh``. Otherwise only the rows inside the
+    lookback are built and merged; older and undated ones are skipped.
     """
     if full_refresh or not table.exists():
-        table.replace(build(rows))
+        table.replace(build(rows_from(None)))
     else:
         start = stored_lookback_start(table, date_column, lookback_days)
-        merge_into(table, build(rows.where(F.col(date_column) >= start.isoformat())), key)
+        merge_into(table, build(rows_from(start).where(F.col(date_column) >= start.isoformat())), key)
 
 
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -118,3 +143,8 @@ def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Se
     new = new.select(*key, F.struct(*columns).alias("new")).alias("after")
     keys = [F.coalesce(f"before.{name}", f"after.{name}").alias(name) for name in key]
     return old.join(new, same_key("before", "after", key), "full").select(*keys, "old", "new")
+
+
+def _refuse_repeats(batch: DataFrame, key: Sequence[str], table: Table) -> None:
+    if example := batch.groupBy(*key).agg(F.count("*").alias("_copies")).where("_copies > 1").select(*key).first():
+        raise RepeatedKeyError(f"the batch for {table.path} repeats a merge key, for example {example.asDict()}")

@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayhouse.defaults import RUN_TIME
-from wayhouse.models.bookings import BOOKING_KINDS, BookingKind
+from wayhouse.models.bookings import BOOKING_KINDS
 from wayhouse.models.facts import FACTS
 from wayhouse.models.staging import view_name
 from wayhouse.operators.joins import union_all
 from wayhouse.operators.merge import LOOKBACK_DAYS
 from wayhouse.plans.extract import extract_to_csv
-from wayhouse.plans.load import land, truncate_landing
-from wayhouse.plans.marts import build_dimensions, publish_staging, read_marts, refresh_fact, screen_bookings
+from wayhouse.plans.load import CsvExport, land, load_export
+from wayhouse.plans.marts import build_dimensions, publish_staging, read_marts, refresh_fact, screen_landed
 from wayhouse.plans.runs import RunRecord, run_id
 from wayhouse.quality.checks import Models
 from wayhouse.quality.suite import ALL_TESTS, Findings, run_suite
 from wayhouse.session import in_parallel, scratch_folder
 from wayhouse.sources.csv_files import extract_source
-from wayhouse.sources.inputs import Source, SourceLike, as_declared, open_source
+from wayhouse.sources.inputs import Source, SourceLike, open_source
 from wayhouse.sources.warehouse import Warehouse
 
 
@@ -36,7 +36,7 @@ class DailyOutcome:
 
 
 def run_day(
-    source: Source | None,
+    source: Source | CsvExport | None,
     warehouse: Warehouse,
     run_time: datetime,
     *,
@@ -53,30 +53,23 @@ def run_day(
     raise nothing and remove nothing; they mark the run as failed.
 
     Args:
-        source: the day's rows; ``None`` builds from what other jobs have landed.
+        source: the day's rows, or a folder of CSV exports; ``None`` builds from what other jobs have landed.
         extract_dir: where the CSV extracts go. Without it, rows are landed straight from the source.
-        truncate: empty the landing tables first, for a source that delivers full snapshots.
+        truncate: the source delivers a full snapshot, so earlier deliveries go once it has landed.
         full_refresh: rebuild the facts instead of merging into them.
         lookback_days: how long before a fact's latest travel date an incremental run starts.
         strict: stop before the marts if a booking has a malformed date or time, not quarantine it.
     """
     spark, run = warehouse.spark, RunRecord(warehouse, run_id(run_time))
 
-    def screen(kind: BookingKind) -> None:
-        if source and not truncate:
-            delivered = as_declared(warehouse.landing(kind.table).read_delivery(run.id), kind.table)
-            screen_bookings(warehouse, kind, delivered, run.id, strict)
-        else:
-            screen_bookings(warehouse, kind, warehouse.landed(kind.table), strict=strict)
-
-    if source:
+    if isinstance(source, CsvExport):
+        run.once("load", partial(load_export, warehouse, source, replace=truncate))
+    elif source:
         if extract_dir:
             run.once("extract", partial(extract_to_csv, spark, source, extract_dir))
             source = extract_source(spark, extract_dir)
-        if truncate:
-            run.once("truncate", partial(truncate_landing, warehouse))
-        run.once("load", partial(land, warehouse, source, run.id))
-    run.once("screen", partial(in_parallel, spark, screen, BOOKING_KINDS))
+        run.once("load", partial(land, warehouse, source, run.id, replace=truncate))
+    run.once("screen", partial(in_parallel, spark, partial(screen_landed, warehouse, strict=strict), BOOKING_KINDS))
     views = run.always("staging", partial(publish_staging, warehouse))
 
     def staging(table: str) -> DataFrame:
@@ -84,7 +77,7 @@ def run_day(
 
     run.once("dimensions", partial(build_dimensions, warehouse, staging, run_time))
     for fact in FACTS:
-        run.once(fact.name, partial(refresh_fact, warehouse, fact, staging, run_time, full_refresh, lookback_days))
+        run.once(fact.name, partial(refresh_fact, warehouse, fact, None, run_time, full_refresh, lookback_days))
     marts = read_marts(warehouse)
     findings = run.always("tests", partial(run_suite, warehouse, ALL_TESTS, views | marts, run.id))
     run.end(findings.failed_tests)

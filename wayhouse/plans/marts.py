@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from wayhouse.quality.profiles import profile_columns
 from wayhouse.session import in_parallel, together
 from wayhouse.sources.inputs import Source, SourceLike, open_source, table_path
 from wayhouse.sources.schemas import SOURCE_TABLES
-from wayhouse.sources.tables import PartitionedTable
+from wayhouse.sources.tables import UNDATED, PartitionedTable
 from wayhouse.sources.warehouse import Warehouse
 
 ALL_DIMENSIONS = (*DIMENSIONS, *GENERATED_DIMENSIONS)
+ALL_MARTS = (*ALL_DIMENSIONS, *(fact.name for fact in FACTS))
 
 
 def build_dimensions(
@@ -88,22 +90,40 @@ def screen_bookings(
         warehouse.quarantine(kind.table).replace(kind.malformed(rows))
 
 
+def screen_landed(warehouse: Warehouse, kind: BookingKind, strict: bool = False) -> None:
+    """``screen_bookings`` for all deliveries, whichever job landed them. Only one small partition is read.
+
+    A ``strict`` screening objects to every malformed row that no earlier one has quarantined.
+    """
+    rows, quarantine = warehouse.landed(kind.table, [UNDATED]), warehouse.quarantine(kind.table)
+    if strict and quarantine.exists():
+        rows = rows.exceptAll(quarantine.read().select(*rows.columns))
+    screen_bookings(warehouse, kind, rows, strict=strict)
+
+
 def refresh_fact(
     warehouse: Warehouse,
     fact: Fact,
-    staging: Source,
+    staging: Source | None,
     run_time: datetime,
     full_refresh: bool = False,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> None:
     """Merge the bookings inside the lookback into a fact, looking up their keys in the stored dimensions.
 
-    A missing fact is built from all bookings, and so is any fact under ``full_refresh``.
+    A missing fact is built from all bookings, and so is any fact under ``full_refresh``. Without
+    ``staging`` the bookings are the warehouse's own, of which only the months in the lookback are opened.
     """
+
+    def rows_from(start: date | None) -> DataFrame:
+        if staging:
+            return staging(fact.bookings.table)
+        return warehouse.landed(fact.bookings.table, start and range(start.year * 100 + start.month, 10**6))
+
     table, dimensions = fact_table(warehouse, fact), read_dimensions(warehouse, fact.dimensions)
     refresh(
         table,
-        staging(fact.bookings.table),
+        rows_from,
         build=lambda rows: fact.build(rows, dimensions, run_time),
         key=[fact.key],
         date_column=fact.bookings.travel_date,
@@ -113,6 +133,18 @@ def refresh_fact(
     warehouse.publish(table)
 
 
+def rebuild_marts(warehouse: Warehouse, source: Source, run_time: datetime, names: Sequence[str] = ALL_MARTS) -> None:
+    """Build the named dimensions and then the named facts in full.
+
+    Each old table stays readable until its replacement is complete. If a rebuild fails, its error is
+    raised and the old table stays; calling again starts it afresh.
+    """
+    staging = staging_source(source)
+    build_dimensions(warehouse, staging, run_time, [name for name in names if name in ALL_DIMENSIONS])
+    rebuild = partial(refresh_fact, warehouse, staging=staging, run_time=run_time, full_refresh=True)
+    in_parallel(warehouse.spark, rebuild, [fact for fact in FACTS if fact.name in names])
+
+
 def build_staging_views(spark: SparkSession, folder: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the seven staging views over a folder of landing tables, and report each view's columns."""
     warehouse = warehouse or Warehouse(spark)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from wayhouse.analytics import (
     customers,
+    destinations,
     duplicates,
     estimates,
     hotels,
@@ -17,13 +20,15 @@ from wayhouse.analytics import (
     traffic,
     trips,
 )
+from wayhouse.defaults import RUN_TIME
 from wayhouse.learning import demand, fares, identity, packages, recommendations, segments
 from wayhouse.models import history
 from wayhouse.models.bookings import SettledSource
 from wayhouse.plans import upkeep
+from wayhouse.plans.marts import read_marts, rebuild_marts
 from wayhouse.quality import audits, failures, profiles
 from wayhouse.session import in_parallel
-from wayhouse.sources.inputs import SourceLike
+from wayhouse.sources.inputs import SourceLike, open_source
 from wayhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -94,10 +99,23 @@ REPORTS = {
     )
 }
 
+# The reports on the stored star schema. Each takes the dimensions and facts by name.
+MART_REPORTS = {"mart_destination_report": destinations.destination_report}
+ALL_REPORTS = REPORTS | MART_REPORTS
+
+
+def mart_destination_report(
+    spark: SparkSession, source: SourceLike, *, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build the star schema from the source, and report flights, stays and visitors per destination from it alone."""
+    warehouse = warehouse or Warehouse(spark)
+    rebuild_marts(warehouse, open_source(spark, source), RUN_TIME)
+    return destinations.destination_report(read_marts(warehouse))
+
 
 def default_settings(name: str) -> dict[str, object]:
     """What can be set for a report, such as its reporting day, with the values that apply otherwise."""
-    return REPORTS[name].__kwdefaults__ or {}
+    return ALL_REPORTS[name].__kwdefaults__ or {}
 
 
 def publish_reports(
@@ -106,20 +124,21 @@ def publish_reports(
     """Store the named reports, or all, as tables of the schema ``reports``. The source defaults to the landing tables.
 
     Each of the ``settings`` goes to the reports that have it. Removing repeated bookings is the
-    costliest step of most reports, so several reports share it.
+    costliest step of most reports, so several reports share it. ``MART_REPORTS`` read the marts as they stand.
     """
-    names, source = names or list(REPORTS), source or warehouse.landed
-    if unknown := set(names) - set(REPORTS):
-        raise ValueError(f"there is no report named {min(unknown)}; choose from {', '.join(REPORTS)}")
+    names, source = names or list(ALL_REPORTS), source or warehouse.landed
+    if unknown := set(names) - set(ALL_REPORTS):
+        raise ValueError(f"there is no report named {min(unknown)}; choose from {', '.join(ALL_REPORTS)}")
     if unknown := set(settings).difference(*map(default_settings, names)):
         raise ValueError(f"none of the reports has the setting {min(unknown)}")
-    if len(names) > 1:
+    if len(REPORTS.keys() & names) > 1:
         source = SettledSource(warehouse.spark, source)
 
     def publish(name: str) -> None:
         own_settings = {setting: settings[setting] for setting in default_settings(name) if setting in settings}
         table = warehouse.report(name)
-        table.replace(REPORTS[name](warehouse.spark, source, **own_settings))
+        inputs = [read_marts(warehouse)] if name in MART_REPORTS else [warehouse.spark, source]
+        table.replace(ALL_REPORTS[name](*inputs, **own_settings))
         warehouse.publish(table)
         log.info("stored %s", table.path)
 

@@ -31,7 +31,10 @@ SELECT
     line_no <> 1 AND cell IS NOT NULL
         AND len([c FOR c IN integers IF NOT regexp_full_match(cell[c], '[+-]?[0-9]+(\.0)?')]) = 0
         AND len([c FOR c IN integers IF cell[c] NOTNULL AND try_cast(cell[c] AS BIGINT) ISNULL]) = 0
-        AND len([c FOR c IN floats IF NOT regexp_full_match(cell[c], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')]) = 0
+        AND len([
+            c FOR c IN floats
+            IF NOT regexp_full_match(cell[c], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity|-?inf')
+        ]) = 0
         AND len([c FOR c IN prices IF NOT regexp_full_match(cell[c], '[+-]?(\d+\.?\d*|\.\d+)')]) = 0
         AND len([c FOR c IN prices IF cell[c] NOTNULL AND try_cast(cell[c] AS DECIMAL(18, 2)) ISNULL]) = 0
         AND len([c FOR c IN booleans IF cell[c] NOT IN ('True', 'False')]) = 0 AS accepted

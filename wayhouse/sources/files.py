@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-_WRITTEN_HERE = re.compile(r"(_|part-|delivery-|\.spark-staging-).*|\..*\.crc|\w+=[0-9]+")
+_WRITTEN_HERE = re.compile(r"(_|part-|\.spark-staging-).*|\..*\.crc|data-[0-9]+")
 
 
 class Files:
@@ -47,10 +47,6 @@ class Files:
         finally:
             stream.close()
 
-    def rename(self, path: str, new_path: str) -> None:
-        if not self._system.rename(self._path(path), self._path(new_path)):
-            raise OSError(f"could not rename {path} to {new_path}")
-
     def discard(self, own_folder: str) -> None:
         """Remove a working folder that the caller has just created under a fresh name."""
         self._system.delete(self._path(own_folder), True)

@@ -1,16 +1,19 @@
-"""Stored Parquet tables, with the ways of writing them that are safe to repeat after a stop.
+"""Stored Parquet tables, whose every change is written aside and then takes effect at once.
 
-A table is a folder of Parquet files with its schema beside them. The schema is saved after the
-first rows, so a first write that was cut short leaves no table. Columns are only ever added to
-it; older files read as null there and need no rewriting. A table has one writer at a time.
+A table is a folder of numbered data folders, with a manifest that names its columns and the folders
+that hold its rows. A change writes its rows once, to a data folder that is not in use, and then saves
+the manifest. Until then readers see the old rows, and a stop changes nothing. Folders that a change
+leaves unused stay readable until later changes write over them. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Container, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,189 +22,187 @@ from pyspark.sql.types import StructField, StructType
 
 from wayhouse.sources.files import Files
 
-_SCHEMA_FILE = "_schema.json"
-_STAGING_FOLDER = "_staged"
-_READY, _PUBLISHED = "_READY", "_PUBLISHED"
+# Versions take turns between two files, so one that is cut short leaves the version before in force.
+_MANIFESTS = ("_manifest-even.json", "_manifest-odd.json")
 
+WHOLE = "whole"
 UNDATED = 0
 
 
+class Part(NamedTuple):
+    """The rows of one delivery, or of one of its partitions, and the data folder that they lie in."""
+
+    delivery: str
+    folder: str
+    partition: int | None
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """An integer, worked out from each row, that names the row's folder."""
+
+    name: str
+    value: Callable[[], Column]
+
+
+def by_month(column: str) -> Partitioning:
+    """One partition per ``yyyyMM`` of a date or its text, and ``UNDATED`` for nulls."""
+    return _by_date("month_key", "year({0}) * 100 + month({0})", column)
+
+
+def by_day(column: str) -> Partitioning:
+    """One partition per ``yyyyMMdd`` of a date or its text, and ``UNDATED`` for nulls."""
+    return _by_date("day_key", "year({0}) * 10000 + month({0}) * 100 + day({0})", column)
+
+
 class Table:
     """A table that is replaced as a whole or grows by named deliveries."""
 
+    partitioning: Partitioning | None = None
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._files = Files(spark, path)
         self.path = self._files.absolute(path)
 
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._manifest()["version"]
+
     def exists(self) -> bool:
-        return self._files.exists(f"{self.path}/{_SCHEMA_FILE}")
+        return self.version() > 0
 
     def schema(self) -> StructType:
-        return self._read_schema(self.path)
+        return self._schema_in(self._manifest())
+
+    def parts(self) -> list[Part]:
+        return self._manifest()["parts"]
+
+    def deliveries(self) -> set[str]:
+        return {part.delivery for part in self.parts()}
+
+    def location(self, part: Part) -> str:
+        partition = f"/{self.partitioning.name}={part.partition}" if self.partitioning else ""
+        return f"{self.path}/{part.folder}{partition}"
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(self.path, recursiveFileLookup=True)
+        return self._read(lambda part: True)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content."""
-        self._files.require_replaceable(self.path)
-        rows.write.parquet(self.path, mode="overwrite")
-        self._save_schema(self.path, rows.schema)
+    def read_delivery(self, delivery: str) -> DataFrame:
+        """The rows that were appended under one name."""
+        return self._read(lambda part: part.delivery == delivery)
+
+    def replace(self, rows: DataFrame, delivery: str = WHOLE) -> None:
+        """Make ``rows`` the table's whole content, and their columns its columns."""
+        self._save(rows.schema, self._written_aside(rows, delivery))
 
     def append(self, rows: DataFrame, delivery: str) -> None:
-        """Add a delivery, creating the table if need be and touching no other delivery.
+        """Add a delivery and any new columns, creating the table if need be and touching no other delivery.
 
         Appending under the same name again takes the place of the first attempt, so a retry
         lands nothing twice.
         """
-        schema = _widened(self.schema() if self.exists() else StructType(), rows.schema)
-        rows.write.parquet(self._delivery_folder(delivery), mode="overwrite")
-        self._save_schema(self.path, schema)
-
-    def read_delivery(self, delivery: str) -> DataFrame:
-        """The rows that were appended under one name."""
-        return self.spark.read.schema(self.schema()).parquet(self._delivery_folder(delivery))
+        schema, written = self._widened_by(rows), self._written_aside(rows, delivery)
+        self._save(schema, [part for part in self.parts() if part.delivery != delivery] + written)
 
     def truncate(self) -> None:
         """Remove all rows and keep the columns."""
-        self.replace(empty_rows(self.spark, self.schema()))
-
-    def _delivery_folder(self, delivery: str) -> str:
+        self._save(self.schema(), [])
+
+    def delete(self, condition: Column) -> None:
+        """Remove the rows that meet a condition, rewriting only the deliveries that have any."""
+        found = self.read().where(condition).select(F.regexp_extract(F.input_file_name(), r".*/(data-\d+)/", 1))
+        folders = {folder for (folder,) in found.distinct().collect()}
+        for delivery in {part.delivery for part in self.parts() if part.folder in folders}:
+            self.append(self.read_delivery(delivery).where(~condition.eqNullSafe(True)), delivery)
+
+    def compact(self, settle: Callable[[DataFrame], DataFrame], sparing: str | None = None, beyond: int = 0) -> None:
+        """Put what ``settle`` makes of them in place of all deliveries but one, if they are more than ``beyond``."""
+        if len(self.deliveries() - {sparing}) > beyond:
+            written = self._written_aside(settle(self._read(lambda part: part.delivery != sparing)), WHOLE)
+            self._save(self.schema(), written + [part for part in self.parts() if part.delivery == sparing])
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, mode="overwrite", partitionBy=self.partitioning and self.partitioning.name)
+
+    def _written_aside(self, rows: DataFrame, delivery: str) -> list[Part]:
         if not delivery.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a delivery's name may hold letters, digits, - and _ only, not {delivery!r}")
-        return f"{self.path}/delivery-{delivery}"
-
-    def _read_schema(self, folder: str) -> StructType:
-        return StructType.fromJson(json.loads(self._files.read_text(f"{folder}/{_SCHEMA_FILE}")))
-
-    def _save_schema(self, folder: str, schema: StructType) -> None:
-        path, text = f"{folder}/{_SCHEMA_FILE}", _widened(StructType(), schema).json()
-        if not self._files.exists(path) or self._files.read_text(path) != text:
-            self._files.write_text(path, text)
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """An integer, worked out from each row by a SQL expression, that names the row's folder."""
-
-    name: str
-    expression: str
-
-    def value(self) -> Column:
-        return F.expr(self.expression).cast("int")
-
-
-def by_month(column: str) -> Partitioning:
-    """One partition per ``yyyyMM`` of a date or its text, and ``UNDATED`` for nulls."""
-    day = f"try_cast({column} AS date)"
-    return Partitioning("month_key", f"coalesce(year({day}) * 100 + month({day}), {UNDATED})")
-
-
-def by_day(column: str) -> Partitioning:
-    """One partition per ``yyyyMMdd`` of a date or its text, and ``UNDATED`` for nulls."""
-    day = f"try_cast({column} AS date)"
-    return Partitioning("day_key", f"coalesce(year({day}) * 10000 + month({day}) * 100 + day({day}), {UNDATED})")
-
-
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, for tables whose key holds no date."""
-    return Partitioning(f"bucket_of_{buckets}", f"pmod(xxhash64({column}), {buckets})")
+        in_use = {part.folder for part in self.parts()}
+        if not in_use:
+            self._files.require_replaceable(self.path)
+        folder = next(name for number in count() if (name := f"data-{number}") not in in_use)
+        return [Part(delivery, folder, partition) for partition in self._write(rows, f"{self.path}/{folder}")]
+
+    def _write(self, rows: DataFrame, folder: str) -> Iterable[int | None]:
+        """Fill a data folder, and return the partitions that it then has."""
+        self._store(rows, folder)
+        return [None]
+
+    def _read(self, wanted: Callable[[Part], bool]) -> DataFrame:
+        manifest = self._manifest()
+        schema, folders = self._schema_in(manifest), [self.location(part) for part in manifest["parts"] if wanted(part)]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_rows(self.spark, schema)
+
+    def _widened_by(self, rows: DataFrame) -> StructType:
+        return _widened(self.schema() if self.exists() else StructType(), rows.schema)
+
+    def _schema_in(self, manifest: dict) -> StructType:
+        if not manifest["version"]:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return StructType.fromJson(manifest["schema"])
+
+    def _manifest(self) -> dict:
+        layout = self.partitioning and self.partitioning.name
+        saved = [{"version": 0, "partitioned_by": layout, "parts": []}]
+        for path in filter(self._files.exists, (f"{self.path}/{name}" for name in _MANIFESTS)):
+            with suppress(json.JSONDecodeError):
+                saved.append(json.loads(self._files.read_text(path)))
+        latest = max(saved, key=lambda manifest: manifest["version"])
+        if latest["partitioned_by"] != layout:
+            raise ValueError(f"{self.path} is partitioned by {latest['partitioned_by']}, not by {layout}")
+        return latest | {"parts": [Part(*part) for part in latest["parts"]]}
+
+    def _save(self, schema: StructType, parts: list[Part]) -> None:
+        manifest = {
+            "version": self.version() + 1,
+            "schema": _widened(StructType(), schema).jsonValue(),
+            "partitioned_by": self.partitioning and self.partitioning.name,
+            "parts": parts,
+        }
+        self._files.write_text(f"{self.path}/{_MANIFESTS[manifest['version'] % 2]}", json.dumps(manifest))
 
 
 class PartitionedTable(Table):
-    """A table in which a change rewrites only the partitions that it touches."""
+    """A table that can be read and changed partition by partition."""
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning) -> None:
         super().__init__(spark, path)
         self.partitioning = partitioning
 
-    def schema(self) -> StructType:
-        return self._read_schema([self.path, *self._stopped_changes()][-1])
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions; no other partition's files are even listed."""
-        wanted = [folder for value, folder in self._folders().items() if partitions is None or value in partitions]
-        schema = self.schema()
-        return self.spark.read.schema(schema).parquet(*wanted) if wanted else empty_rows(self.spark, schema)
+        return self._read(lambda part: partitions is None or part.partition in partitions)
 
     def partitions(self) -> list[int]:
         """The partitions that hold rows, in ascending order."""
-        return sorted(self._folders())
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong in. There are at most as many as days or buckets."""
-        return sorted(row[0] for row in rows.select(self.partitioning.value()).distinct().collect())
-
-    def replace(self, rows: DataFrame) -> None:
-        self._files.require_replaceable(self.path)
-        self._write(self._grouped(rows), self.path, "static")
-        self._save_schema(self.path, rows.schema)
-
-    def append(self, rows: DataFrame, delivery: str) -> None:
-        raise TypeError("a partitioned table changes through replace_partitions")
+        return sorted({part.partition for part in self.parts()})
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows``, which come from other tables, the whole content of the partitions that they fall in.
+        """Make ``rows``, which may come from the table itself, the whole content of the partitions they fall in.
 
-        Spark swaps partitions one by one. After a stop between two swaps, the caller writes them again.
+        New columns are added; other partitions read as null there and need no rewriting.
         """
-        if not self.exists():
-            self.replace(rows)
-            return
-        self._finish_stopped_changes()
-        schema = _widened(self.schema(), rows.schema)
-        self._write(self._grouped(rows), self.path, "dynamic")
-        self._save_schema(self.path, schema)
-
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """``replace_partitions`` for rows that are derived from the table itself.
-
-        A stop between two swaps would lose such rows for good, so they are first written aside in
-        full. After a stop, reads take them from that copy until the next change finishes the swap.
-        """
-        self._finish_stopped_changes()
-        schema = _widened(self.schema(), rows.schema)
-        staged = f"{self.path}/{_STAGING_FOLDER}/{uuid.uuid4().hex}"
-        self._write(self._grouped(rows), staged, "static")
-        self._save_schema(staged, schema)
-        self._files.write_text(f"{staged}/{_READY}")
-        self._publish(staged)
-        self._files.discard(staged)
-
-    def _folders(self) -> dict[int, str]:
-        folders = {}
-        for parent in (self.path, *self._stopped_changes()):
-            for column, value in (name.split("=") for name in self._files.names_in(parent) if "=" in name):
-                if column != self.partitioning.name:
-                    raise ValueError(f"{self.path} is partitioned by {column}, not by {self.partitioning.name}")
-                folders[int(value)] = f"{parent}/{column}={value}"
-        return folders
-
-    def _stopped_changes(self) -> list[str]:
-        staging = f"{self.path}/{_STAGING_FOLDER}"
-        staged = [f"{staging}/{name}" for name in self._files.names_in(staging)]
-        return [folder for folder in staged if self._files.exists(f"{folder}/{_READY}")]
-
-    def _finish_stopped_changes(self) -> None:
-        for staged in self._stopped_changes():
-            self._publish(staged)
-
-    def _publish(self, staged: str) -> None:
-        schema = self._read_schema(staged)
-        with_partition = StructType(schema.fields[:]).add(self.partitioning.name, "integer")
-        self._write(self.spark.read.schema(with_partition).parquet(staged), self.path, "dynamic")
-        self._save_schema(self.path, schema)
-        self._files.rename(f"{staged}/{_READY}", f"{staged}/{_PUBLISHED}")
-
-    def _grouped(self, rows: DataFrame) -> DataFrame:
+        schema, written = self._widened_by(rows), self._written_aside(rows, WHOLE)
+        touched = {part.partition for part in written}
+        self._save(schema, [part for part in self.parts() if part.partition not in touched] + written)
+
+    def _write(self, rows: DataFrame, folder: str) -> Iterable[int]:
         # A rebalance gathers small partitions into one file each and splits large ones over tasks.
         name = self.partitioning.name
-        return rows.withColumn(name, self.partitioning.value()).hint("rebalance", name)
-
-    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(path, mode="overwrite", partitionBy=self.partitioning.name)
+        self._store(rows.withColumn(name, self.partitioning.value()).hint("rebalance", name), folder)
+        return [int(entry.removeprefix(f"{name}=")) for entry in self._files.names_in(folder) if "=" in entry]
 
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -209,6 +210,10 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
+def _by_date(name: str, formula: str, column: str) -> Partitioning:
+    return Partitioning(name, lambda: F.expr(f"coalesce({formula.format(f'try_cast({column} AS date)')}, {UNDATED})"))
+
+
 def _widened(stored: StructType, arriving: StructType) -> StructType:
     """The stored columns followed by the new ones. A column cannot change its type."""
     types = {field.name: field.dataType for field in stored}

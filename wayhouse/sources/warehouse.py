@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wayhouse.models.bookings import BOOKING_KINDS, BookingKind
 from wayhouse.session import scratch_folder
 from wayhouse.sources.files import Files
 from wayhouse.sources.glossary import TABLE_MEANINGS, with_meanings
 from wayhouse.sources.inputs import as_declared
-from wayhouse.sources.tables import PartitionedTable, Partitioning, Table, by_hash, by_month
+from wayhouse.sources.tables import UNDATED, Part, PartitionedTable, Partitioning, Table, by_month
 
 DEFAULT_SCHEMA = "public"
-HASH_BUCKETS = 16
+COMPACT_BEYOND = 32
 
 _SCHEMA_CREATION = threading.Lock()
 
@@ -30,8 +33,8 @@ class Warehouse:
 
     Without a root, the warehouse is a new, empty one in the session's shared folder.
     ``date_partitioning`` sets the unit in which facts are rewritten: ``by_month``, or ``by_day``
-    where a month is too much to rewrite for each merge. ``hash_buckets`` does the same for merged
-    tables whose key holds no date.
+    where a month is too much to rewrite for each merge. Tables that take changes by appending them
+    are compacted when they have more than ``compact_beyond``.
     """
 
     def __init__(
@@ -42,7 +45,7 @@ class Warehouse:
         staging_schema: str | None = "staging",
         marts_schema: str | None = "marts",
         date_partitioning: Callable[[str], Partitioning] = by_month,
-        hash_buckets: int = HASH_BUCKETS,
+        compact_beyond: int = COMPACT_BEYOND,
     ) -> None:
         location = root or scratch_folder(spark, "warehouse")
         self.spark = spark
@@ -51,7 +54,7 @@ class Warehouse:
         self.staging_schema = resolve_schema(staging_schema)
         self.marts_schema = resolve_schema(marts_schema)
         self.date_partitioning = date_partitioning
-        self.hash_buckets = hash_buckets
+        self.compact_beyond = compact_beyond
 
     def table(self, schema: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{schema}/{name}")
@@ -60,25 +63,29 @@ class Warehouse:
         return PartitionedTable(self.spark, f"{self.root}/{schema}/{name}", partitioning)
 
     def landing(self, name: str) -> Table:
-        """A source table's rows, as they were delivered."""
+        """A source table's rows, as they were delivered.
+
+        Bookings are partitioned by month of travel, so that a lookback opens only recent files. Those
+        without a travel date or with any malformed date or time are all in the partition ``UNDATED``.
+        """
+        for kind in BOOKING_KINDS:
+            if name == kind.table:
+                return self.partitioned_table(self.landing_schema, name, _by_travel_month(kind))
         return self.table(self.landing_schema, name)
 
-    def landed(self, name: str) -> DataFrame:
-        """The declared columns of a landing table. This method is a source that every job can read."""
-        return as_declared(self.landing(name).read(), name)
+    def landed(self, name: str, months: Container[int] | None = None) -> DataFrame:
+        """The declared columns of a landing table, or of some months of bookings. Every job can read this source."""
+        table = self.landing(name)
+        return as_declared(table.read() if months is None else table.read(months), name)
 
     def mart(self, name: str) -> Table:
-        """A dimension or another table that is rebuilt as a whole."""
+        """A dimension or another table without partitions."""
         return self.table(self.marts_schema, name)
 
     def dated_mart(self, name: str, date_column: str) -> PartitionedTable:
         """A fact, partitioned by its travel date."""
         return self.partitioned_table(self.marts_schema, name, self.date_partitioning(date_column))
 
-    def keyed_mart(self, name: str, id_column: str) -> PartitionedTable:
-        """A table that is merged into by id, partitioned by a hash of that id."""
-        return self.partitioned_table(self.marts_schema, name, by_hash(id_column, self.hash_buckets))
-
     def report(self, name: str) -> Table:
         """The stored result of a report or of a learnt model."""
         return self.table("reports", name)
@@ -94,12 +101,21 @@ class Warehouse:
     def publish(self, table: Table) -> None:
         """Make a stored table available in SQL as ``schema.name``, with its present files and columns."""
         schema, name = table.path.split("/")[-2:]
-        if isinstance(table, PartitionedTable):
-            columns = table.schema().add(table.partitioning.name, "integer")
-            layout = f"PARTITIONED BY ({table.partitioning.name})"
-            self.spark.catalog.recoverPartitions(self._register(schema, name, table.path, columns, layout))
+        parts, keys = table.parts(), {}
+        if len({part.partition for part in parts}) < len(parts) or not (parts or table.partitioning):
+            keys["delivery"] = "string"
+        if table.partitioning:
+            keys[table.partitioning.name] = "int"
+
+        def partition(part: Part) -> str:
+            values = (f"{key} = {_text(part.delivery) if key == 'delivery' else part.partition}" for key in keys)
+            return f"PARTITION ({', '.join(values)}) LOCATION {_text(table.location(part))}"
+
+        if keys:
+            layout = f"PARTITIONED BY ({', '.join(map(' '.join, keys.items()))})"
+            self._register(schema, name, table.path, table.schema(), layout, " ".join(map(partition, parts)))
         else:
-            self._register(schema, name, table.path, table.schema(), "OPTIONS (recursiveFileLookup 'true')")
+            self._register(schema, name, table.location(parts[0]), table.schema())
 
     def adopt_landing(self, name: str, path: str) -> None:
         """Let Parquet files outside the warehouse serve as a landing table, without copying them."""
@@ -113,18 +129,25 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(map(_quoted, columns))} FROM {source}")
         return self.spark.table(view)
 
-    def _register(self, schema: str, name: str, location: str, columns: StructType, layout: str = "") -> str:
+    def _register(
+        self, schema: str, name: str, location: str, columns: StructType, layout: str = "", partitions: str = ""
+    ) -> None:
+        """Create an external table. One that it replaces keeps the name until the new one has all partitions."""
         qualified = self._qualified(schema, name)
-        if self.spark.catalog.tableExists(qualified):
-            # Dropping an external table only forgets its name. Dropping any other would delete data.
-            if self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-                raise ValueError(f"{qualified} exists and is not an external table; choose another schema")
-            self.spark.sql(f"DROP TABLE {qualified}")
+        replacing = self.spark.catalog.tableExists(qualified)
+        # Dropping an external table only forgets its name. Dropping any other would delete data.
+        if replacing and self.spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise ValueError(f"{qualified} exists and is not an external table; choose another schema")
+        created = f"{_quoted(schema)}.{_quoted(f'{name}_{uuid.uuid4().hex}')}" if replacing else qualified
         self.spark.sql(
-            f"CREATE TABLE {qualified} ({with_meanings(columns).toDDL()}) USING parquet {layout} "
+            f"CREATE TABLE {created} ({with_meanings(columns).toDDL()}) USING parquet {layout} "
             f"LOCATION {_text(location)} COMMENT {_text(TABLE_MEANINGS.get(name, ''))}"
         )
-        return qualified
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {created} ADD {partitions}")
+        if replacing:
+            self.spark.sql(f"DROP TABLE {qualified}")
+            self.spark.sql(f"ALTER TABLE {created} RENAME TO {qualified}")
 
     def _qualified(self, schema: str, name: str) -> str:
         """The catalog name of a table or view, whose schema is created if it is missing."""
@@ -133,6 +156,11 @@ class Warehouse:
         return f"{_quoted(schema)}.{_quoted(name)}"
 
 
+def _by_travel_month(kind: BookingKind) -> Partitioning:
+    months = by_month(kind.travel_date)
+    return Partitioning(months.name, lambda: F.when(kind.is_malformed(), UNDATED).otherwise(months.value()))
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from wayhouse.operators.merge import KeyedTable, MergedTable
 from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import schema_of
 from wayhouse.sources.tables import Table
@@ -29,7 +30,7 @@ class StreamingJob(ABC):
         self.memory = Memory(warehouse, self.name)
 
     @property
-    def output(self) -> Table:
+    def output(self) -> Table | MergedTable | KeyedTable:
         """The table that the job keeps current. It exists from the first batch on."""
         return self.warehouse.mart(self.name)
 

@@ -9,10 +9,9 @@ from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import parse_date
 from wayhouse.models.bookings import FLIGHTS, STAYS, BookingKind
 from wayhouse.operators.joins import salted_join
-from wayhouse.operators.merge import replace_groups
+from wayhouse.operators.merge import KeyedTable
 from wayhouse.session import working_copy
 from wayhouse.sources.inputs import Source
-from wayhouse.sources.tables import PartitionedTable
 from wayhouse.streaming.job import StreamingJob
 from wayhouse.streaming.memory import BATCH, delivery_of, first_sightings
 
@@ -39,10 +38,11 @@ class TripBundles(StreamingJob):
         rows = self.memory.with_earlier_rows(batch, batch_id, ["trip_id"], day="day", days_apart=1)
         seen = first_sightings(rows, batch.columns)
         flights, stays = (seen.where(F.col("product") == kind.product).drop("product") for kind in (FLIGHTS, STAYS))
+        check_in_dates = F.explode(F.array("departure_date", F.date_add("departure_date", 1))).alias("check_in_date")
+        flights = flights.toDF("trip_id", "departure_date", "airport_dst", "flight_since").select("*", check_in_dates)
+        stays = stays.toDF("trip_id", "check_in_date", "hotel_id", "stay_since")
         completed = (
-            flights.toDF("trip_id", "departure_date", "airport_dst", "flight_since")
-            .withColumn("check_in_date", F.explode(F.array("departure_date", F.date_add("departure_date", 1))))
-            .join(stays.toDF("trip_id", "check_in_date", "hotel_id", "stay_since"), ["trip_id", "check_in_date"])
+            salted_join(stays, flights, ["trip_id", "check_in_date"], "inner")
             .where(F.greatest("flight_since", "stay_since") == batch_id)
             .select("trip_id", "departure_date", "airport_dst", "check_in_date", "hotel_id")
         )
@@ -58,8 +58,8 @@ class TravelSpells(StreamingJob):
     name = "travel_spells"
 
     @property
-    def output(self) -> PartitionedTable:
-        return self.warehouse.keyed_mart(self.name, "customer_id")
+    def output(self) -> KeyedTable:
+        return KeyedTable(self.warehouse.mart(self.name), ["customer_id"], self.warehouse.compact_beyond)
 
     def prepare(self, arriving: Source) -> DataFrame:
         rows = arriving(FLIGHTS.table).select("customer_id", parse_date("departure_date").alias("day"), "trip_id")
@@ -68,7 +68,7 @@ class TravelSpells(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.memory.with_earlier_rows(batch.distinct(), batch_id, ["customer_id"])
         with working_copy(rows.drop(BATCH), "flights") as their_flights:
-            replace_groups(self.output, travel_spells(their_flights), ["customer_id"])
+            self.output.replace_groups(travel_spells(their_flights))
 
 
 def travel_spells(flights: DataFrame, longest_pause: int = LONGEST_PAUSE_DAYS) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,20 +10,18 @@ from pyspark.sql.streaming import DataStreamReader
 
 from wayhouse.plans.load import load_lines
 from wayhouse.sources.inputs import Source
-from wayhouse.sources.lines import FILE, numbered_lines, with_origin
-from wayhouse.sources.schemas import LANDING_LINES
+from wayhouse.sources.records import LINE_END, NO_TABLE, numbered_records, with_origin
+from wayhouse.sources.schemas import LANDING_LINES, SOURCE_TABLES
 from wayhouse.sources.tables import Table
 from wayhouse.sources.warehouse import Warehouse
 from wayhouse.streaming.job import StreamingJob
 from wayhouse.streaming.memory import delivery_of
 
-log = logging.getLogger(__name__)
-
 
 class CsvFiles(StreamingJob):
     """Lands the CSV files of all seven sources that are dropped anywhere under the inbox.
 
-    Its output accounts for the lines of every file, and ``audit/file_paths`` says which file an id means.
+    Its output accounts for the records of every file. Those of a file named after no table are quarantined.
     A file has to appear whole, under a path that no earlier file had.
     """
 
@@ -39,18 +36,15 @@ class CsvFiles(StreamingJob):
         return self.warehouse.audit("loaded_files")
 
     def read(self, reader: DataStreamReader, inbox: str, table: str) -> DataFrame:
-        return reader.text(inbox, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.*}")
+        return reader.text(inbox, lineSep=LINE_END, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.*}")
 
     def prepare(self, arriving: Source) -> DataFrame:
         return with_origin(arriving(LANDING_LINES))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        paths, delivery = self.warehouse.audit("file_paths"), f"{self.name}-{delivery_of(batch_id)}"
-        with numbered_lines(batch) as lines:
-            paths.append(lines.select(*FILE, "path").distinct(), delivery)
-            load_lines(self.warehouse, lines.drop("path"), delivery, null_texts=self._null_texts)
-        if stray := paths.read_delivery(delivery).where("source_table = ''").first():
-            log.warning("files that are named after no table were not loaded, such as %s", stray.path)
+        delivery = f"{self.name}-{delivery_of(batch_id)}"
+        with numbered_records(batch) as records:
+            load_lines(self.warehouse, records, delivery, [*SOURCE_TABLES, NO_TABLE], self._null_texts)
 
 
 class HotelBookingFiles(StreamingJob):

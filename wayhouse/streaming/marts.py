@@ -1,11 +1,14 @@
 """A flight fact and a customer dimension that follow their sources row by row.
 
-Each stores everything that decides which of a key's rows wins. A batch is settled against the stored
-rows by the same rule as a full build, so neither arrival order nor batch boundaries matter.
+Each stores everything that decides which of a key's rows wins. A batch is only appended, and
+readers settle it against the others by the same rule as a full build. So a late row costs no more than
+any other, and neither arrival order nor batch boundaries matter.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +18,10 @@ from wayhouse.models.dimensions import CUSTOMERS
 from wayhouse.models.facts import flight_booking_key
 from wayhouse.operators.dedup import latest_per_key
 from wayhouse.operators.joins import Lookup
-from wayhouse.operators.merge import fold_into
-from wayhouse.session import together
+from wayhouse.operators.merge import MergedTable
+from wayhouse.session import materialize, together
 from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import LOADED_ON
-from wayhouse.sources.tables import PartitionedTable
 from wayhouse.sources.warehouse import Warehouse
 from wayhouse.streaming.job import StreamingJob
 from wayhouse.streaming.memory import delivery_of
@@ -36,26 +38,24 @@ class LiveFlights(StreamingJob):
     def __init__(self, warehouse: Warehouse, masters: Source) -> None:
         super().__init__(warehouse)
         names = latest_per_key(masters("airlines"), ["airline_id"], ["airline_id", "airline_name"])
-        self._airlines = Lookup(names, "airline_id")
+        self._airlines = Lookup(materialize(names, "airline-names"), "airline_id")
 
     @property
-    def output(self) -> PartitionedTable:
-        return self.warehouse.dated_mart(self.name, FLIGHTS.travel_date)
+    def output(self) -> MergedTable:
+        settle = partial(latest_per_key, key=FLIGHTS.key)
+        return MergedTable(self.warehouse.mart(self.name), settle, self.warehouse.compact_beyond)
 
     def prepare(self, arriving: Source) -> DataFrame:
         return arriving(FLIGHTS.table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        flights = self._airlines.attach(FLIGHTS.current(batch), key_rows=batch)
         together(
             self.warehouse.spark,
             lambda: self.warehouse.quarantine(self.name).append(FLIGHTS.malformed(batch), delivery_of(batch_id)),
-            lambda: fold_into(self.output, FLIGHTS.typed(batch), self._current),
+            lambda: self.output.merge(flights.select(*batch.columns, flight_booking_key(), "airline_name")),
         )
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        flights = self._airlines.attach(latest_per_key(rows, FLIGHTS.key), key_rows=rows)
-        return flights.select(flight_booking_key(), *rows.columns, "airline_name")
-
 
 class LiveCustomers(StreamingJob):
     """The current record of every customer, with its key and the first and last day on which the id was loaded."""
@@ -63,8 +63,8 @@ class LiveCustomers(StreamingJob):
     name = "live_customers"
 
     @property
-    def output(self) -> PartitionedTable:
-        return self.warehouse.keyed_mart(self.name, CUSTOMERS.natural_key)
+    def output(self) -> MergedTable:
+        return MergedTable(self.warehouse.mart(self.name), self._current, self.warehouse.compact_beyond)
 
     def prepare(self, arriving: Source) -> DataFrame:
         return (
@@ -80,7 +80,7 @@ class LiveCustomers(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fold_into(self.output, batch, self._current)
+        self.output.merge(self._current(batch))
 
     @staticmethod
     def _current(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 Corrections arrive months late, so no watermark could ever drop state. It therefore lies in warehouse
 tables and not in the executors' state stores. They are only appended to, under the batch's name: a
 batch writes no more than it brings, and a repeated batch takes the place of its first attempt.
+When too many batches have piled up, the next one first merges them and sheds their repeats.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayhouse.functions.temporal import month_start
-from wayhouse.operators.joins import Lookup
+from wayhouse.operators.joins import fits_broadcast, salted_join
 from wayhouse.sources.warehouse import Warehouse
 
 STATE_SCHEMA = "stream_state"
@@ -31,6 +32,7 @@ class Memory:
     def __init__(self, warehouse: Warehouse, job: str) -> None:
         self._rows = warehouse.table(STATE_SCHEMA, f"{job}_rows")
         self._changes = warehouse.table(STATE_SCHEMA, f"{job}_changes")
+        self._compact_beyond = warehouse.compact_beyond
 
     def with_earlier_rows(
         self, batch: DataFrame, batch_id: int, key: Sequence[str], day: str | None = None, days_apart: int = 0
@@ -40,6 +42,12 @@ class Memory:
         If a ``day`` column is named, only rows within ``days_apart`` of one of the batch's days are wanted,
         which lets the scan skip the files of other periods.
         """
+
+        def settled(rows: DataFrame) -> DataFrame:
+            rows = first_sightings(rows, batch.columns)
+            return rows.orderBy(day, *batch.columns) if day else rows
+
+        self._rows.compact(settled, sparing=delivery_of(batch_id), beyond=self._compact_beyond)
         rows = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         self._rows.append(rows.sortWithinPartitions(day) if day else rows, delivery_of(batch_id))
         arrived = self._rows.read_delivery(delivery_of(batch_id))
@@ -48,14 +56,23 @@ class Memory:
         earlier = self._rows.read().where(F.col(BATCH) < batch_id)
         if day:
             earlier = earlier.where(_near_a_day_of(arrived, day, days_apart))
-        keys = Lookup(arrived.select(F.xxhash64(*key).alias("_key")).distinct(), "_key")
-        return arrived.unionByName(keys.attach(earlier.withColumn("_key", F.xxhash64(*key)), how="inner").drop("_key"))
+        keys, earlier = arrived.select(F.xxhash64(*key).alias("_key")), earlier.withColumn("_key", F.xxhash64(*key))
+        if fits_broadcast(keys):
+            earlier = earlier.join(F.broadcast(keys), "_key", "left_semi")
+        else:
+            earlier = salted_join(earlier, keys.distinct(), ["_key"], "inner")
+        return arrived.unionByName(earlier.drop("_key"))
 
     def totals_after(self, changes: DataFrame, batch_id: int, group: Sequence[str]) -> DataFrame:
         """Record what a batch adds to each group's figures, and return the sums over all batches."""
+
+        def summed(rows: DataFrame) -> DataFrame:
+            figures = changes.drop(*group).schema
+            return rows.groupBy(*group).agg(*(F.sum(f.name).cast(f.dataType).alias(f.name) for f in figures))
+
+        self._changes.compact(summed, sparing=delivery_of(batch_id), beyond=self._compact_beyond)
         self._changes.append(changes, delivery_of(batch_id))
-        sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in changes.drop(*group).schema]
-        return self._changes.read().groupBy(*group).agg(*sums)
+        return summed(self._changes.read())
 
 
 def first_sightings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

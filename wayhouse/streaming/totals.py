@@ -46,21 +46,23 @@ class AirportDemandWindows(StreamingJob):
     """On-time bookings per origin in seven-day windows, one of which starts on every day.
 
     A booking is a trip, date and origin. A row loaded more than three days after its own departure is
-    late and goes to the quarantine; what other rows came before it makes no difference.
+    late and goes to the quarantine as it came; what other rows came before it makes no difference.
     """
 
     name = "airport_demand_windows"
     booking = ("trip_id", "airport_src", "departure_date")
 
     def prepare(self, arriving: Source) -> DataFrame:
-        rows = arriving(FLIGHTS.table).withColumn("departure_date", parse_date("departure_date"))
-        return rows.select(*self.booking, LOADED_ON).where(filled(*self.booking))
+        is_booking = filled("trip_id", "airport_src") & parse_date("departure_date").isNotNull()
+        return arriving(FLIGHTS.table).where(is_booking)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        group, is_late = ["airport_src", "departure_date"], F.datediff(LOADED_ON, "departure_date") > LOOKBACK_DAYS
+        group, day = ["airport_src", "departure_date"], parse_date("departure_date")
+        is_late = F.datediff(LOADED_ON, day) > LOOKBACK_DAYS
+        on_time = batch.where(~is_late).withColumn("departure_date", day).select(*self.booking)
         rows, _ = together(
             self.warehouse.spark,
-            lambda: self.memory.with_earlier_rows(batch.where(~is_late), batch_id, self.booking, day="departure_date"),
+            lambda: self.memory.with_earlier_rows(on_time, batch_id, self.booking, day="departure_date"),
             lambda: self.warehouse.quarantine(self.name).append(batch.where(is_late), delivery_of(batch_id)),
         )
         new = first_sightings(rows, self.booking).where(F.col(BATCH) == batch_id)
