@@ -49,12 +49,12 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Per document, its number of byte-pair tokens and digests of their ids and of the bytes they decode to."""
     codec = BytePairCodec(read_ranks(tokenizer_file(BYTE_PAIR_RANKS, tokenizer_folder)))
-    encoded = corpus_table(spark, folder, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    docs = corpus_table(spark, folder, "documents")
+    return docs.select("doc_id", codec.round_trip("text").alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("trip.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
