@@ -7,10 +7,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_SIZE = 2 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 SHARD_VALUES = 4096
 SHARDS = "shard int, values binary"
 
@@ -48,11 +50,24 @@ def by_chunk(compute: Callable[[pa.Array], pa.Array], column: Column, returns: s
         for batch in batches:
             for rows in chunk_slices(batch, size):
                 yield compute(batch[rows])
+        _return_memory()
 
+    _prefer_small_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into every expression that uses its result.
     return apply.asNondeterministic()(column)
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for tasks that handle texts, and so have to be sparing with memory."""
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        _return_memory()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -105,3 +120,15 @@ def sum_shards(shards: DataFrame, length: int, dtype: type) -> np.ndarray:
     for shard, values in shards.repartition("shard").mapInArrow(add, SHARDS).collect():
         total[shard * SHARD_VALUES : (shard + 1) * SHARD_VALUES] = np.frombuffer(values)
     return total
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's 64 MB unless the session has its own setting. A task holds several copies, all off the heap."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _return_memory() -> None:
+    """Workers outlive their tasks, and an idle one would otherwise keep all that it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayhouse.llm.batches import whole_text
+from wayhouse.llm.batches import map_batches, whole_text
 from wayhouse.llm.bloom import rows_with_keys, rows_without_keys
 from wayhouse.llm.shingles import PROFILE, SIGNATURE, profiles, repeated_shingles, similar_pairs
 from wayhouse.llm.words import most_frequent
@@ -57,7 +57,7 @@ def near_duplicate_classes(
         raise ValueError("width must be positive, and percent from 1 to 100")
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), whole_text(text_column).alias("text"))
     profile = partial(profiles, width, percent, *_common_shingles(texts, width))
-    profiled = materialize(texts.mapInArrow(profile, f"doc_id bigint, {PROFILE}"), "shingle-profiles")
+    profiled = materialize(map_batches(texts, profile, f"doc_id bigint, {PROFILE}"), "shingle-profiles")
 
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     sets = profiled.where(linkable)
@@ -85,7 +85,7 @@ def drop_near_duplicates(
 
 def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most repeated shingles and their counts. They only order the sets, which affects the work but no result."""
-    repeats = texts.mapInArrow(partial(repeated_shingles, width), "shingle bigint, count bigint")
+    repeats = map_batches(texts, partial(repeated_shingles, width), "shingle bigint, count bigint")
     totals = materialize(repeats.groupBy("shingle").agg(F.sum("count").alias("count")), "shingle-counts")
     top = most_frequent(totals, COMMON_SHINGLES).sort_by("shingle")
     return top["shingle"].to_numpy(), top["count"].to_numpy()
@@ -216,7 +216,7 @@ class _PrefixJoin:
         other_texts = texts.toDF("other", "other_text")
         both = salted_join(both, other_texts, ["other"], "inner", key_rows=pairs, rows_per_slice=ROWS_PER_SLICE)
         verify = partial(similar_pairs, self.width, self.percent)
-        return materialize(both.mapInArrow(verify, "label bigint, other_label bigint"), "links")
+        return materialize(map_batches(both, verify, "label bigint, other_label bigint"), "links")
 
     def _is_early(self) -> Column:
         """Whether a set could link to one of its own size from this entry. The smaller set of any link can."""

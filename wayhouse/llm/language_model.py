@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayhouse.llm.batches import CHUNK_SIZE, SHARDS, Batches, list_array, shards_of, sum_shards, text_chunks, whole_text
+from wayhouse.llm.batches import (
+    CHUNK_SIZE,
+    SHARDS,
+    Batches,
+    list_array,
+    map_batches,
+    shards_of,
+    sum_shards,
+    text_chunks,
+    whole_text,
+)
 from wayhouse.llm.log_bilinear import CLASS_SIZE, CONTEXT, LogBilinear
 from wayhouse.llm.words import Words, common_words, split_words, word_counts
 from wayhouse.operators.joins import Lookup
@@ -76,9 +86,8 @@ class LanguageModel:
         """
         texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
         columns = "n_tokens bigint, n_known bigint, log_counts double, lift double, rare_words array<string>"
-        scored = texts.mapInArrow(
-            partial(_score_texts, self.vocabulary, self.parameters), f"{texts.drop('text').schema.toDDL()}, {columns}"
-        )
+        score_texts = partial(_score_texts, self.vocabulary, self.parameters)
+        scored = map_batches(texts, score_texts, f"{texts.drop('text').schema.toDDL()}, {columns}")
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
 
         rare = Lookup(self.counts, "word").attach(scored.select("row", F.explode("rare_words").alias("word")))
@@ -115,7 +124,7 @@ def train_language_model(
     parameters = LogBilinear(vocabulary.frequencies()).parameters
     for step in range(steps):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        copies = part.mapInArrow(partial(_train_copy, vocabulary, parameters), SHARDS)
+        copies = map_batches(part, partial(_train_copy, vocabulary, parameters), SHARDS)
         weighted = sum_shards(copies, len(parameters) + 1, np.float32)
         if weighted[-1]:
             parameters = (weighted[:-1] / weighted[-1]).astype(np.float32)

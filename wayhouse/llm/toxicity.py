@@ -22,6 +22,7 @@ from wayhouse.llm.batches import (
     bounds_of,
     by_chunk,
     list_array,
+    map_batches,
     python_values,
     shards_of,
     sorted_distinct,
@@ -88,7 +89,7 @@ def train_toxicity(
     with working_copy(examples, "labelled-texts") as examples:
         ratios = _telling_ratios(examples, features)
         columns = f"{examples.drop('text').schema.toDDL()}, buckets array<int>, values array<float>"
-        rows = examples.mapInArrow(partial(_feature_rows, ratios), columns).toArrow().sort_by("doc_id")
+        rows = map_batches(examples, partial(_feature_rows, ratios), columns).toArrow().sort_by("doc_id")
 
     toxic = rows["toxic"].to_numpy()
     if len(set(toxic)) < 2:
@@ -143,7 +144,7 @@ def _count_holders(batches: Batches) -> Batches:
 
 def _telling_ratios(examples: DataFrame, features: int) -> np.ndarray:
     """The log-count ratios of the buckets with the greatest G statistic, and 0 for all others."""
-    holders = sum_shards(examples.mapInArrow(_count_holders, SHARDS), 2 * BUCKETS, np.int32).reshape(2, BUCKETS)
+    holders = sum_shards(map_batches(examples, _count_holders, SHARDS), 2 * BUCKETS, np.int32).reshape(2, BUCKETS)
     totals, ratios = holders.sum(axis=1, keepdims=True), np.zeros(BUCKETS + 1, np.float32)
 
     def g_statistic(held: np.ndarray) -> np.ndarray:

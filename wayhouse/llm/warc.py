@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wayhouse.llm.batches import CHUNK_SIZE, Batches, chunk_slices
+from wayhouse.llm.batches import CHUNK_SIZE, Batches, chunk_slices, map_batches
 from wayhouse.llm.warc_records import (
     BLANK_LINE,
     Archive,
@@ -83,7 +83,7 @@ def write_warc(
     rows = Lookup(materialize(originals.drop("pages"), "originals"), "content").attach(rows).drop("content")
 
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    written = rows.mapInArrow(partial(_write_file, files.absolute(folder), date, compress), "records bigint")
+    written = map_batches(rows, partial(_write_file, files.absolute(folder), date, compress), "records bigint")
     records = written.agg(F.sum("records")).first()[0] or 0
     files.write_text(f"{folder}/_SUCCESS")
     return records
@@ -104,11 +104,10 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, st
     def over_tasks(rows: DataFrame) -> DataFrame:
         return rows.repartition(max(n_splits // 8, spark.sparkContext.defaultParallelism), "path", "offset")
 
-    candidates = over_tasks(splits).mapInArrow(
-        partial(_candidates, split_bytes), "path string, offset bigint, successor bigint, exit bigint"
-    )
+    links = "path string, offset bigint, successor bigint, exit bigint"
+    candidates = map_batches(over_tasks(splits), partial(_candidates, split_bytes), links)
     entries = _entries_on_chain(materialize(candidates, "warc-candidates"), splits, (last_start or 0) // split_bytes)
-    return over_tasks(entries).mapInArrow(partial(_records, split_bytes, strict), from_arrow_schema(RECORDS))
+    return map_batches(over_tasks(entries), partial(_records, split_bytes, strict), from_arrow_schema(RECORDS))
 
 
 def page_id_of(record_id: Column | str) -> Column:

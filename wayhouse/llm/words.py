@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayhouse.llm.batches import CHUNK_SIZE, Batches, python_values, text_chunks, whole_text
+from wayhouse.llm.batches import CHUNK_SIZE, Batches, map_batches, python_values, text_chunks, whole_text
 from wayhouse.session import materialize
 
 
@@ -56,7 +56,7 @@ def word_counts(docs: DataFrame, text: Column | str = "text") -> DataFrame:
             words = split_words(pc.ascii_lower(chunk["text"]))
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
-    counted = docs.select(whole_text(text).alias("text")).mapInArrow(count, "word string, count bigint")
+    counted = map_batches(docs.select(whole_text(text).alias("text")), count, "word string, count bigint")
     return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
 
