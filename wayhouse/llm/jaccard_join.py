@@ -27,7 +27,7 @@ from wayhouse.llm.bloom import rows_with_keys, rows_without_keys
 from wayhouse.llm.shingles import PROFILE, SIGNATURE, profiles, repeated_shingles, similar_pairs
 from wayhouse.llm.words import most_frequent
 from wayhouse.operators.components import connected_components
-from wayhouse.operators.joins import salted_join, union_all
+from wayhouse.operators.joins import frequent_values, salted_join, union_all
 from wayhouse.session import materialize, together
 
 SHINGLE_WORDS = 5
@@ -129,13 +129,14 @@ class _PrefixJoin:
         """Stored tables of ``label`` and ``other_label`` that together connect whatever all links would."""
         # The text with the fewest shingles of its own is the likeliest original of the others in a bucket.
         pivots = self._pivots(entries.withColumn("label", F.col("node")), F.col("own"), "group").drop("node")
-        pairs = salted_join(nodes.select("group", "node", "label"), pivots, ["group"], "inner").drop("group")
+        members, crowds = nodes.select("group", "label", "node"), frequent_values(nodes, ["group"])["group"]
+        pairs = salted_join(members, pivots, ["group"], "inner", key_counts=crowds).drop("group")
         pairs_before = inf
         for attempt in count():
             yield (links := self._verified(pairs))
             relabelled = salted_join(nodes, links, ["label"]).withColumn("label", F.coalesce("other_label", "label"))
             nodes = materialize(relabelled.drop("other_label"), "nodes")
-            parts = self._contested(entries, nodes)
+            parts = self._contested(entries, nodes, crowds)
             partners = F.when(F.col("outside") & self._is_early(), F.col("parts")).otherwise(0)
             n_parts, n_pairs = parts.agg(F.count("*"), F.sum(partners)).first()
             if not n_parts:
@@ -147,8 +148,9 @@ class _PrefixJoin:
             entries, pairs_before = parts.select(*_ENTRY).distinct(), n_pairs
 
         members = nodes.select("group", "label", "node")
+        pairs = salted_join(members, self._filtered(parts, nodes), ["group", "label"], "inner")
         others = members.toDF("other_group", "other_label", "other")
-        pairs = self._filtered(parts, nodes).join(members, ["group", "label"]).join(others, others.columns[:2])
+        pairs = salted_join(others, pairs, ["other_group", "other_label"], "inner")
         yield self._verified(pairs.drop("group", "other_group"))
 
     def _pivots(self, entries: DataFrame, rank: Column, key: str) -> DataFrame:
@@ -161,13 +163,13 @@ class _PrefixJoin:
         best = possible.groupBy(key).agg(F.min(F.struct("b", "a")).alias("pair"))
         return best.select(key, "pair.a.node", "pair.b.node", "pair.b.label").toDF(key, "node", "other", "other_label")
 
-    def _contested(self, entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    def _contested(self, entries: DataFrame, nodes: DataFrame, crowds: DataFrame) -> DataFrame:
         """The parts in those buckets that hold several labels and an early entry.
 
         A part is ``outside`` unless it has the most frequent label of its bucket, whose size is ``parts``.
         """
         parts = nodes.groupBy("group", "label").agg(F.min("node").alias("node"))
-        placed = parts.join(entries.select(*_ENTRY), "group")
+        placed = salted_join(parts, entries.select(*_ENTRY), ["group"], "inner", key_counts=crowds)
         early = F.max(self._is_early()).alias("early")
         labels = placed.groupBy("shingle", "label").agg(F.count("*").alias("parts"), early)
         buckets = labels.groupBy("shingle").agg(
@@ -212,9 +214,10 @@ class _PrefixJoin:
         """The labels of those pairs of ``node`` and ``other`` whose whole texts prove similar."""
         pairs = materialize(pairs.where("label <> other_label"), "candidate-pairs")
         texts = rows_with_keys(self.texts, "doc_id", pairs.select(F.explode(F.array("node", "other"))))
-        both = pairs.join(texts.toDF("node", "text"), "node")
-        other_texts = texts.toDF("other", "other_text")
-        both = salted_join(both, other_texts, ["other"], "inner", key_rows=pairs, rows_per_slice=ROWS_PER_SLICE)
+        both, partners = pairs, frequent_values(pairs, ["node", "other"])
+        for end, text in (("node", "text"), ("other", "other_text")):
+            side = texts.toDF(end, text)
+            both = salted_join(both, side, [end], "inner", rows_per_slice=ROWS_PER_SLICE, key_counts=partners[end])
         verify = partial(similar_pairs, self.width, self.percent)
         return materialize(map_batches(both, verify, "label bigint, other_label bigint"), "links")
 
