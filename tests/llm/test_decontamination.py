@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.compare import duck
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.rows import listed
-from wayhouse.llm.decontamination import MAX_EDIT_PERCENT, RECALL, ItemIndex, benchmark_matches, least_edits
+from wayhouse.llm.decontamination import MAX_EDIT_PERCENT, RECALL, ItemIndex, find_leaks, least_edits
 from wayhouse.llm.queries import benchmark_leaks
 from wayhouse.session import report_frame
 
@@ -67,15 +67,13 @@ def test_odd_texts_and_items_in_one_block_or_several(spark, block_bytes):
         "QUIX, quax",
         *ODD_TEXTS,
     ]
-    matches = benchmark_matches("text", report_frame(spark, items, ITEMS), block_bytes=block_bytes)
-    matched = documents(spark, texts, 1).select("doc_id", matches.alias("matches"))
-    found = [list(map(tuple, own)) for _, own in listed(matched)]
-    assert found == [[(1, 0)], [(1, 1), (2, 0)], [], [], [(None, 0)], *[[]] * len(ODD_TEXTS)]
+    docs = documents(spark, [*texts, (4, texts[4]), (None, question)], 1)
+    leaks = find_leaks(docs, report_frame(spark, items, ITEMS), block_bytes=block_bytes)
+    assert listed(leaks) == [(0, 1, 0), (1, 1, 1), (1, 2, 0), (4, None, 0), (4, None, 0), (None, 1, 0)]
 
 
 def test_an_empty_benchmark_matches_nothing(spark):
-    matches = benchmark_matches("text", report_frame(spark, [], ITEMS))
-    assert listed(documents(spark, ["some text", None], 1).select(matches.alias("m"))) == [[], []]
+    assert find_leaks(documents(spark, ["some text", None], 1), report_frame(spark, [], ITEMS)).isEmpty()
 
 
 @settings(deadline=None, max_examples=200, database=None)

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayhouse.operators.joins import salted_join
 from wayhouse.session import materialize
 
 BITS_PER_KEY = 4
@@ -68,10 +69,15 @@ def rows_with_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
 
 
 def rows_without_keys(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """An exact anti join with the stored ``keys``, in which only rows that may match are shuffled."""
+    """An exact anti join with the stored ``keys``, in which only rows that may match are shuffled.
+
+    A key that is listed many times is taken to have many rows, which are spread over tasks.
+    """
     keys = keys.toDF("key").select(F.col("key").cast(rows.schema[column].dataType).alias(column))
     suspects, others = filter_of_keys(keys).split(rows, column)
-    return others.unionByName(suspects.join(keys, column, "left_anti"))
+    listed = f"listed_{uuid.uuid4().hex}"
+    suspects = salted_join(suspects, keys.distinct().withColumn(listed, F.lit(True)), [column], key_rows=keys)
+    return others.unionByName(suspects.where(F.col(listed).isNull()).drop(listed))
 
 
 def _size_for(blocks: int, most: int) -> int:

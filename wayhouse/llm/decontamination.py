@@ -13,16 +13,28 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from wayhouse.llm.batches import CHUNK_SIZE, by_chunk, python_values, sorted_distinct, spans, whole_text
+from wayhouse.llm.batches import (
+    CHUNK_SIZE,
+    Batches,
+    map_batches,
+    python_values,
+    sorted_distinct,
+    spans,
+    text_chunks,
+    whole_text,
+)
+from wayhouse.llm.bloom import rows_without_keys
 from wayhouse.llm.cgk import Walks, walks_for_recall
 from wayhouse.llm.words import split_words
+from wayhouse.operators.joins import union_all
+from wayhouse.session import materialize
 
 MAX_EDIT_PERCENT = 20
 RECALL = 0.99
@@ -32,44 +44,51 @@ _WALKERS_AT_A_TIME = 1 << 16
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
-def benchmark_matches(
-    text: Column | str,
+def find_leaks(
+    docs: DataFrame,
     benchmark: DataFrame,
     max_edit_percent: int = MAX_EDIT_PERCENT,
     recall: float = RECALL,
+    id_column: str = "doc_id",
+    text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
-) -> Column:
-    """The items of ``benchmark`` (item_id, text) that the whole text holds, as ``item_id`` and least ``edits``.
-
-    The benchmark is measured and dealt into blocks of about ``block_bytes``, each of which is sent
-    to all tasks; documents are never shuffled, so their ids, repeats and other columns play no part.
-    Texts and items that are null or have no words match nothing. Repeated items count once. Items
-    of any length count, so leave out those that are short enough to occur by chance.
+) -> DataFrame:
+    """A stored table of ``doc_id``, ``item_id`` and least ``edits``, for every row and item that its whole text holds.
+
+    ``benchmark`` (item_id, text) is measured and dealt into blocks of about ``block_bytes``. One block at
+    a time is sent to all tasks, and documents are never shuffled. Texts and items that are null or have
+    no words match nothing. Null ids are ids like any other. Repeated rows each come back, repeated items
+    count once, and other columns are not read. Items of any length count, so leave out those that are
+    short enough to occur by chance.
     """
     if not 0 <= max_edit_percent < 50 or not 0 < recall < 1:
         raise ValueError("max_edit_percent must be from 0 to 49, and recall between 0 and 1")
+    texts = docs.select(F.col(id_column).alias("doc_id"), whole_text(text_column).alias("text"))
     items = benchmark.select("item_id", whole_text("text").alias("text"))
     blocks = 1 + (items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes
-    found = []
-    for block in range(blocks):
+    columns = f"{texts.drop('text').schema.toDDL()}, {items.drop('text').schema.toDDL()}, edits int"
+
+    def leaks_of(block: int) -> DataFrame:
         held = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
         index = ItemIndex(held["item_id"].combine_chunks(), held["text"].combine_chunks(), max_edit_percent, recall)
-        returns = from_arrow_type(index.returns).simpleString()
-        found.append(by_chunk(index.search, whole_text(text), returns, 2 * CHUNK_SIZE))
-    return F.sort_array(F.concat(*found))
+        return materialize(map_batches(texts, partial(_leaks, index), columns), "leaks")
+
+    return union_all([leaks_of(block) for block in range(blocks)])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
-    """The rows that match no benchmark item, with all their columns unchanged."""
-    matches = f"matches_{uuid.uuid4().hex}"
-    return docs.withColumn(matches, benchmark_matches(text_column, benchmark)).where(F.size(matches) == 0).drop(matches)
+    """The rows that match no benchmark item, with all their columns unchanged. Their ids play no part."""
+    digest = f"digest_{uuid.uuid4().hex}"
+    named = docs.withColumn(digest, F.sha2(text_column, 256))
+    leaks = find_leaks(named, benchmark, id_column=digest, text_column=text_column)
+    return rows_without_keys(named, digest, leaks.select("doc_id")).drop(digest)
 
 
 class ItemIndex:
     """One block of benchmark items, arranged by their number of words."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array, max_edit_percent: int, recall: float) -> None:
-        self.returns = pa.list_(pa.struct({"item_id": ids.type, "edits": pa.int32()}))
+        self._returns = pa.list_(pa.struct({"item_id": ids.type, "edits": pa.int32()}))
         self._ids = ids.to_pylist()
         words, bounds = _hashed_words(texts)
         sizes = np.diff(bounds)
@@ -96,7 +115,7 @@ class ItemIndex:
             for row, item, edits in sized.matches(words, bounds, starts):
                 found = matches[row]
                 found[self._ids[item]] = min(edits, found.get(self._ids[item], edits))
-        return pa.array([list(matches[row].items()) for row in range(len(texts))], self.returns)
+        return pa.array([list(matches[row].items()) for row in range(len(texts))], self._returns)
 
     def _pairs(self, words: np.ndarray) -> np.ndarray:
         return ((words[..., :-1] * np.uint64(3) + words[..., 1:]) >> np.uint64(64 - self._pair_bits)).view(np.int64)
@@ -172,6 +191,13 @@ def least_edits(item: Sequence[int], text: Sequence[int]) -> int:
     return least
 
 
+def _leaks(index: ItemIndex, batches: Batches) -> Batches:
+    for chunk in text_chunks(batches, 2 * CHUNK_SIZE):
+        matches = index.search(chunk["text"])
+        leaks = [chunk["doc_id"].take(matches.value_parent_indices()), *matches.flatten().flatten()]
+        yield pa.record_batch(leaks, ["doc_id", "item_id", "edits"])
+
+
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     plain = [text.lower().encode().translate(_PUNCTUATION_TO_SPACE) for text in python_values(texts)]
     words = split_words(pa.array(plain, pa.binary()).view(pa.string()))

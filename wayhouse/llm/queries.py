@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wayhouse.defaults import RUN_TIME
 from wayhouse.llm.bpe import BytePairCodec
-from wayhouse.llm.decontamination import benchmark_matches
+from wayhouse.llm.decontamination import find_leaks
 from wayhouse.llm.exact_dedup import copy_groups
 from wayhouse.llm.jaccard_join import near_duplicate_classes
 from wayhouse.llm.language_model import train_language_model
@@ -76,14 +76,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, whether it holds benchmark items, which ones, and the fewest word edits to any of them."""
-    matches = benchmark_matches("text", corpus_table(spark, folder, "benchmark"))
-    matched = corpus_table(spark, folder, "documents").select("doc_id", matches.alias("matches"))
-    return matched.select(
+    docs = corpus_table(spark, folder, "documents")
+    leaks = find_leaks(docs, corpus_table(spark, folder, "benchmark")).groupBy("doc_id")
+    leaks = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("min_edits"))
+    item_ids = F.coalesce("item_ids", F.array())
+    return docs.select("doc_id").join(leaks, "doc_id", "left").select(
         "doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
-        F.size("matches").cast("bigint").alias("n_items"),
-        F.col("matches.item_id").alias("item_ids"),
-        F.array_min("matches.edits").alias("min_edits"),
+        F.col("min_edits").isNotNull().alias("contaminated"),
+        F.size(item_ids).cast("bigint").alias("n_items"),
+        item_ids.alias("item_ids"),
+        "min_edits",
     )
 
 
