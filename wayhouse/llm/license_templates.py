@@ -38,6 +38,7 @@ TEMPLATES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
+    "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0.", "CC0 1.0 Universal"),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
         """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General
@@ -57,6 +58,20 @@ TEMPLATES = {
         SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
         IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
     ),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version.""",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+        """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of
+        the GNU General Public License, supplemented by the additional permissions listed below.""",
+    ),
     "LicenseRef-Proprietary": ("All rights reserved.",),
     "MIT": (
         "Released under the MIT License.",
