@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from tests.rows import listed
 from wayhouse.llm.batches import BATCH_BYTES, by_chunk, chunk_slices, map_batches
-from wayhouse.llm.words import most_frequent
+from wayhouse.llm.words import common_words
 from wayhouse.session import report_frame
 
 
@@ -25,4 +25,4 @@ def test_long_texts_reach_tasks_in_small_batches(spark):
 
 def test_the_most_frequent_rows_never_exceed_their_bound(spark):
     counts = report_frame(spark, [("b", 9), ("a", 9), ("c", 5), ("d", 1), ("e", 1)], "word string, count bigint")
-    assert [most_frequent(counts, at_most)["word"].to_pylist() for at_most in (1, 4)] == [[], ["a", "b", "c"]]
+    assert [common_words(counts, at_most)["word"].to_pylist() for at_most in (1, 4)] == [[], ["a", "b", "c"]]

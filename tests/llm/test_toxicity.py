@@ -53,6 +53,7 @@ def test_the_regression_ends_where_its_gradient_vanishes():
     random = np.random.default_rng(1)
     dense = random.normal(size=(300, 8)) * (random.random((300, 8)) < 0.4)
     labels = random.random(300) < sigmoid(dense @ np.arange(8) - 1)
-    weights, bias = fit_logistic(SparseRows(*dense.nonzero(), dense[dense != 0], dense.shape), labels, penalty=0.5)
+    rows = pa.table({"columns": list(map(np.flatnonzero, dense)), "values": [row[row != 0] for row in dense]})
+    weights, bias = fit_logistic(SparseRows(rows, 8), labels, penalty=0.5)
     errors = sigmoid(dense @ weights + bias) - labels
     assert np.append(dense.T @ errors + 0.5 * weights, errors.sum()) == pytest.approx(0, abs=1e-3)

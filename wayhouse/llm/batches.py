@@ -50,7 +50,7 @@ def by_chunk(compute: Callable[[pa.Array], pa.Array], column: Column, returns: s
         for batch in batches:
             for rows in chunk_slices(batch, size):
                 yield compute(batch[rows])
-        _return_memory()
+        return_memory()
 
     _prefer_small_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into every expression that uses its result.
@@ -62,7 +62,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: Str
 
     def run(batches: Batches) -> Batches:
         yield from work(batches)
-        _return_memory()
+        return_memory()
 
     _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -112,23 +112,22 @@ def sum_shards(shards: DataFrame, length: int, dtype: type) -> np.ndarray:
             for shard, values in zip(batch["shard"].to_pylist(), python_values(batch["values"])):
                 sums[shard] = sums.get(shard, 0) + np.frombuffer(values, dtype).astype(np.float64)
         if sums:
-            yield pa.record_batch(
-                {"shard": pa.array(list(sums), pa.int32()), "values": [part.tobytes() for part in sums.values()]}
-            )
+            values = [part.astype(dtype).tobytes() for part in sums.values()]
+            yield pa.record_batch({"shard": pa.array(list(sums), pa.int32()), "values": values})
 
-    total = np.zeros(length)
+    total = np.zeros(length, dtype)
     for shard, values in shards.repartition("shard").mapInArrow(add, SHARDS).collect():
-        total[shard * SHARD_VALUES : (shard + 1) * SHARD_VALUES] = np.frombuffer(values)
+        total[shard * SHARD_VALUES : (shard + 1) * SHARD_VALUES] = np.frombuffer(values, dtype)
     return total
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system. A process that waits would otherwise keep all that it ever used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Lower Spark's 64 MB unless the session has its own setting. A task holds several copies, all off the heap."""
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
-def _return_memory() -> None:
-    """Workers outlive their tasks, and an idle one would otherwise keep all that it ever used."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()

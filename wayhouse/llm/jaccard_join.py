@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayhouse.llm.batches import map_batches, whole_text
+from wayhouse.llm.batches import map_batches, return_memory, whole_text
 from wayhouse.llm.bloom import rows_with_keys, rows_without_keys
 from wayhouse.llm.shingles import PROFILE, SIGNATURE, profiles, repeated_shingles, similar_pairs
 from wayhouse.llm.words import most_frequent
@@ -58,6 +58,7 @@ def near_duplicate_classes(
     texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), whole_text(text_column).alias("text"))
     profile = partial(profiles, width, percent, *_common_shingles(texts, width))
     profiled = materialize(map_batches(texts, profile, f"doc_id bigint, {PROFILE}"), "shingle-profiles")
+    return_memory()
 
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     sets = profiled.where(linkable)

@@ -3,28 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 
 _NEWTON_STEPS, _GRADIENT_STEPS, _TOLERANCE = 50, 40, 1e-6
+_ROWS_AT_A_TIME = 256
 
 
-@dataclass(frozen=True)
 class SparseRows:
-    """A matrix by its non-zero entries. Products treat it as having a last column of ones, for the bias."""
+    """A matrix whose rows are the lists ``columns`` and ``values`` of a table, which is used where it lies.
 
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    shape: tuple[int, int]
+    Products treat it as having a last column of ones, for the bias.
+    """
+
+    def __init__(self, rows: pa.Table, width: int) -> None:
+        self.width = width
+        self._blocks = [
+            (np.diff(block["columns"].offsets), *(block[name].flatten().to_numpy() for name in ("columns", "values")))
+            for block in rows.to_batches(_ROWS_AT_A_TIME)
+        ]
+        self._block_ends = np.cumsum([len(lengths) for lengths, _, _ in self._blocks])
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0]) + vector[-1]
+        sums = [
+            np.bincount(np.repeat(np.arange(len(lengths)), lengths), values * vector.take(columns), len(lengths))
+            for lengths, columns, values in self._blocks
+        ]
+        return np.concatenate(sums) + vector[-1]
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(self.columns, self.values * vector[self.rows], self.shape[1]), vector.sum())
+        sums = sum(
+            np.bincount(columns, values * np.repeat(part, lengths), self.width)
+            for (lengths, columns, values), part in zip(self._blocks, np.split(vector, self._block_ends))
+        )
+        return np.append(sums, vector.sum())
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -34,7 +48,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def fit_logistic(matrix: SparseRows, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """The coefficients and the bias that minimise log loss with a ridge penalty, by truncated Newton steps."""
-    penalties = np.append(np.full(matrix.shape[1], penalty), _TOLERANCE)
+    penalties = np.append(np.full(matrix.width, penalty), _TOLERANCE)
 
     def loss(weights: np.ndarray) -> float:
         margins = matrix.times(weights)

@@ -24,6 +24,7 @@ from wayhouse.llm.batches import (
     list_array,
     map_batches,
     python_values,
+    return_memory,
     shards_of,
     sorted_distinct,
     sum_shards,
@@ -76,34 +77,25 @@ def train_toxicity(
 
     At most ``training_rows`` labelled documents are used, picked by a hash of their id, and at most
     ``features`` n-grams, those that differ most surely between the classes; together they bound the
-    matrix that is collected. Null ids and labels are left out. A repeated id counts once, as toxic if
-    any of its labels says so. Without examples of both classes, every text gets the share of toxic ones.
+    matrix that is collected. Null ids and labels are left out, and an id is toxic if any of its labels
+    says so. Copies of a text count once, or all its n-grams would seem telling. Without examples of both
+    classes, every text gets the share of toxic ones.
     """
+    if not 0 < features <= 1 << 15:
+        raise ValueError("features must be from 1 to 32,768")
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
     examples = docs.select("doc_id", whole_text("text").alias("text")).join(sample, "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    examples = examples.groupBy("toxic", "text").agg(F.min("doc_id").alias("doc_id"))
 
     with working_copy(examples, "labelled-texts") as examples:
         ratios = _telling_ratios(examples, features)
-        columns = f"{examples.drop('text').schema.toDDL()}, buckets array<int>, values array<float>"
-        rows = map_batches(examples, partial(_feature_rows, ratios), columns).toArrow().sort_by("doc_id")
-
-    toxic = rows["toxic"].to_numpy()
-    if len(set(toxic)) < 2:
-        return ToxicityModel(np.zeros_like(ratios), np.inf if toxic.any() else -np.inf)
-    buckets, values, chosen = rows["buckets"].combine_chunks(), rows["values"].combine_chunks(), np.flatnonzero(ratios)
-    matrix = SparseRows(
-        rows=buckets.value_parent_indices().to_numpy(),
-        columns=np.searchsorted(chosen, buckets.flatten().to_numpy()),
-        values=values.flatten().to_numpy(),
-        shape=(len(toxic), len(chosen)),
-    )
-    coefficients, bias = fit_logistic(matrix, toxic, PENALTY)
-    ratios[chosen] *= coefficients
-    return ToxicityModel(ratios, bias)
+        model = _fitted(examples, ratios)
+    return_memory()
+    return model
 
 
 class _Grams:
@@ -160,13 +152,25 @@ def _telling_ratios(examples: DataFrame, features: int) -> np.ndarray:
     return ratios
 
 
+def _fitted(examples: DataFrame, ratios: np.ndarray) -> ToxicityModel:
+    columns = f"{examples.drop('text').schema.toDDL()}, columns array<smallint>, values array<float>"
+    rows = map_batches(examples, partial(_feature_rows, ratios), columns).toArrow().sort_by("doc_id")
+    toxic, chosen, weights = rows["toxic"].to_numpy(), np.flatnonzero(ratios), np.zeros_like(ratios)
+    if len(set(toxic)) < 2:
+        return ToxicityModel(weights, np.inf if toxic.any() else -np.inf)
+    coefficients, bias = fit_logistic(SparseRows(rows, len(chosen)), toxic, PENALTY)
+    weights[chosen] = coefficients * ratios[chosen]
+    return ToxicityModel(weights, bias)
+
+
 def _feature_rows(ratios: np.ndarray, batches: Batches) -> Batches:
-    wanted = ratios != 0
+    wanted, chosen = ratios != 0, np.flatnonzero(ratios)
     for chunk in text_chunks(batches, _CHUNK_SIZE):
         grams = _Grams(chunk["text"])
         keys, counts = np.unique(grams.occurrences(wanted), return_counts=True)
         rows, buckets = np.divmod(keys, BUCKETS)
         bounds = np.searchsorted(rows, np.arange(len(chunk) + 1))
         values = (counts * ratios[buckets] * grams.scales[rows]).astype(np.float32)
-        chunk = chunk.drop_columns("text").append_column("buckets", list_array(bounds, buckets.astype(np.int32)))
+        columns = np.searchsorted(chosen, buckets).astype(np.int16)
+        chunk = chunk.drop_columns("text").append_column("columns", list_array(bounds, columns))
         yield chunk.append_column("values", list_array(bounds, values))

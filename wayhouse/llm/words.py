@@ -61,7 +61,7 @@ def word_counts(docs: DataFrame, text: Column | str = "text") -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, at_most: int) -> pa.Table:
-    """The rows with the greatest ``count`` in a stored table, greatest first, and never more than ``at_most``.
+    """The rows with the greatest ``count`` in a stored table, never more than ``at_most``.
 
     A histogram of the counts' logarithms, of a thousand rows at most, says where to cut. So no task
     has to merge the tops of all the others, and rows with equal counts are taken or left together.
@@ -70,10 +70,10 @@ def most_frequent(counts: DataFrame, at_most: int) -> pa.Table:
     histogram = sorted(counts.groupBy(level).agg(F.count("*")).collect(), reverse=True)
     rows_so_far = accumulate(rows for _, rows in histogram)
     too_low = next((low for (low, _), rows in zip(histogram, rows_so_far) if rows > at_most), -1)
-    order = [("count", "descending"), *((name, "ascending") for name in counts.drop("count").columns)]
-    return counts.where(level > too_low).toArrow().sort_by(order)
+    return counts.where(level > too_low).toArrow()
 
 
 def common_words(counts: DataFrame, at_most: int, word_bytes: int = 64) -> pa.Table:
-    """The ``most_frequent`` of ``word_counts``. Both limits together bound its size."""
-    return most_frequent(counts.where(F.octet_length("word") <= word_bytes), at_most)
+    """The ``most_frequent`` of ``word_counts``, most frequent first. Both limits together bound its size."""
+    words = most_frequent(counts.where(F.octet_length("word") <= word_bytes), at_most)
+    return words.sort_by([("count", "descending"), ("word", "ascending")])
