@@ -165,21 +165,23 @@ class _PrefixJoin:
         return best.select(key, "pair.a.node", "pair.b.node", "pair.b.label").toDF(key, "node", "other", "other_label")
 
     def _contested(self, entries: DataFrame, nodes: DataFrame, crowds: DataFrame) -> DataFrame:
-        """The parts in those buckets that hold several labels and an early entry.
+        """In buckets with several labels, the parts that could link to the smallest early set there.
 
         A part is ``outside`` unless it has the most frequent label of its bucket, whose size is ``parts``.
         """
         parts = nodes.groupBy("group", "label").agg(F.min("node").alias("node"))
         placed = salted_join(parts, entries.select(*_ENTRY), ["group"], "inner", key_counts=crowds)
-        early = F.max(self._is_early()).alias("early")
-        labels = placed.groupBy("shingle", "label").agg(F.count("*").alias("parts"), early)
+        smallest = F.min(F.when(self._is_early(), F.col("size"))).alias("smallest")
+        labels = placed.groupBy("shingle", "label").agg(F.count("*").alias("parts"), smallest)
         buckets = labels.groupBy("shingle").agg(
             F.sum("parts").alias("parts"),
             F.max_by("label", "parts").alias("main"),
-            (F.max("early") & (F.count("*") > 1)).alias("contested"),
+            F.when(F.count("*") > 1, F.min("smallest")).alias("smallest"),
         )
-        buckets = materialize(buckets.where("contested").drop("contested"), "contested-buckets")
+        buckets = materialize(buckets.dropna(), "contested-buckets")
         contested = salted_join(placed, buckets, ["shingle"], "inner", key_rows=entries, rows_per_slice=ROWS_PER_SLICE)
+        easiest_partner = F.struct(F.col("smallest").alias("size"), "rest")
+        contested = contested.where(self._may_link(F.struct("size", "rest"), easiest_partner))
         return materialize(contested.withColumn("outside", F.col("label") != F.col("main")), "contested-parts")
 
     def _filtered(self, parts: DataFrame, nodes: DataFrame) -> DataFrame:
