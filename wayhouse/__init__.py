@@ -1,3 +1,3 @@
 """Wayhouse: a flight and hotel booking warehouse on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -98,7 +98,7 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     origin.add_argument("--source", metavar="FOLDER", help="a folder with <table>.parquet for each source table")
     origin.add_argument("--exports", metavar="FOLDER", help="a folder with public.<table>.csv for each source table")
     origin.add_argument("--database", metavar="PREFIX", help="a database named by the variables PREFIX_URL and so on")
-    daily.add_argument("--loaded-after", type=date.fromisoformat, metavar="DAY", help="take only later loads")
+    daily.add_argument("--loaded-after", type=date.fromisoformat, metavar="DAY", help="skip earlier loaded_on")
     daily.add_argument("--extract-dir", metavar="FOLDER", help="go through CSV files in this folder")
     daily.add_argument("--truncate", action="store_true", help="drop earlier deliveries once this one has landed")
     daily.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of merging")

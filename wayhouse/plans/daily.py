@@ -54,7 +54,7 @@ def run_day(
 
     Args:
         source: the day's rows, or a folder of CSV exports; ``None`` builds from what other jobs have landed.
-        extract_dir: where the CSV extracts go. Without it, rows are landed straight from the source.
+        extract_dir: where the CSV extracts go. Without it, and from exports, rows are landed directly.
         truncate: the source delivers a full snapshot, so earlier deliveries go once it has landed.
         full_refresh: rebuild the facts instead of merging into them.
         lookback_days: how long before a fact's latest travel date an incremental run starts.
