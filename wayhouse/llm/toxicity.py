@@ -40,7 +40,8 @@ BUCKETS = 1 << HASH_BITS
 TRAINING_ROWS = 30_000
 FEATURES = 4096
 MIN_EVIDENCE = 8.0
-PENALTY = 0.3
+PRIOR_HOLDERS = 16
+PENALTY = 0.1
 
 # Counts are divided by this power of the length, so a stray match weighs little in a long text.
 _LENGTH_POWER, _SHORT_TEXT = 0.75, 100
@@ -135,7 +136,11 @@ def _count_holders(batches: Batches) -> Batches:
 
 
 def _telling_ratios(examples: DataFrame, features: int) -> np.ndarray:
-    """The log-count ratios of the buckets with the greatest G statistic, and 0 for all others."""
+    """The log-count ratios of the buckets with the greatest G statistic, and 0 for all others.
+
+    Counts are smoothed in proportion to the size of their class. Adding the same to both would make
+    every rare n-gram look like a sign of the smaller class.
+    """
     holders = sum_shards(map_batches(examples, _count_holders, SHARDS), 2 * BUCKETS, np.int32).reshape(2, BUCKETS)
     totals, ratios = holders.sum(axis=1, keepdims=True), np.zeros(BUCKETS + 1, np.float32)
 
@@ -147,7 +152,7 @@ def _telling_ratios(examples: DataFrame, features: int) -> np.ndarray:
         evidence = np.concatenate([g_statistic(held) for held in np.hsplit(holders, 16)])
         chosen = np.flatnonzero(evidence >= MIN_EVIDENCE)
         chosen = chosen[np.argsort(-evidence[chosen], kind="stable")[:features]]
-        clean_shares, toxic_shares = (holders[:, chosen] + 1) / (totals + BUCKETS)
+        clean_shares, toxic_shares = holders[:, chosen] / totals + PRIOR_HOLDERS / totals.sum()
         ratios[chosen] = np.log(toxic_shares / clean_shares)
     return ratios
 
