@@ -1,4 +1,4 @@
-"""Near-duplicate classes against a comparison of all pairs."""
+"""Near-duplicate classes and links against a comparison of all pairs."""
 
 from __future__ import annotations
 
@@ -13,27 +13,30 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.rows import listed
 from wayhouse.crosscheck import statement
 from wayhouse.llm import jaccard_join
-from wayhouse.llm.jaccard_join import near_duplicate_classes
+from wayhouse.llm.jaccard_join import near_duplicate_classes, near_duplicate_links
 from wayhouse.llm.queries import jaccard_classes
 from wayhouse.session import materialize
 
 
-def all_pairs_classes(texts: list[str | None], width: int, percent: int) -> list[tuple[int, int, int]]:
+def plain_sets(texts: list[str | None], width: int) -> list[set[tuple]]:
     sets = []
     for words in ((text or "").encode().lower().split() for text in texts):
         sets.append({tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))})
+    return sets
+
+
+def all_pairs_links(sets: list[set[tuple]], percent: int) -> list[tuple[int, int]]:
     pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
-    component = {node: least for node, least, _ in merged_groups(links)}
-    return [(n, len(shingles), component.get(n, n)) for n, shingles in enumerate(sets)]
+    return [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
 
 
-def test_the_classes_of_the_given_documents(spark, medium_tables):
-    assert_matches_sql(jaccard_classes(spark, medium_tables), statement("jaccard_classes"), medium_tables)
+def all_pairs_classes(texts: list[str | None], width: int, percent: int) -> list[tuple[int, int, int]]:
+    sets = plain_sets(texts, width)
+    component = {node: least for node, least, _ in merged_groups(all_pairs_links(sets, percent))}
+    return [(n, len(shingles), component.get(n, n)) for n, shingles in enumerate(sets)]
 
 
-@pytest.mark.parametrize("width, percent", [(5, 80), (1, 60)])
-def test_chains_near_misses_shared_passages_and_odd_rows(spark, without_broadcast, width, percent):
+def tangled_texts(width: int) -> list[str | None]:
     chance = Random(width)
     passage, chain = prose(chance, 60), [prose(chance, 100)]
     for _ in range(40):
@@ -46,13 +49,38 @@ def test_chains_near_misses_shared_passages_and_odd_rows(spark, without_broadcas
     long = prose(chance, 50_000)
     texts = [*map(" ".join, [*texts, long, long[50:]]), "Two  Words", "two\nwords", "É", "é", *ODD_TEXTS * 2]
     chance.shuffle(texts)
+    return texts
+
 
+def test_the_classes_of_the_given_documents(spark, medium_tables):
+    assert_matches_sql(jaccard_classes(spark, medium_tables), statement("jaccard_classes"), medium_tables)
+
+
+@pytest.mark.parametrize("width, percent", [(5, 80), (1, 60)])
+def test_chains_near_misses_shared_passages_and_odd_rows(spark, without_broadcast, width, percent):
+    texts = tangled_texts(width)
     expected = all_pairs_classes(texts, width, percent)
     docs = documents(spark, [*texts, (0, texts[0]), (None, "two words")])
     nameless = (None, 1 if width > 1 else 2, None)
     assert listed(near_duplicate_classes(docs, width, percent)) == [expected[0], *expected, nameless]
 
 
+@pytest.mark.parametrize("width, percent", [(5, 80), (1, 60)])
+def test_every_link_between_different_sets_comes_once(spark, width, percent):
+    texts = tangled_texts(width)
+    sets = plain_sets(texts, width)
+    members = [(n, len(shingles), sets.index(shingles) if shingles else n) for n, shingles in enumerate(sets)]
+    pairs = [(i, j) for i, j in all_pairs_links(sets, percent) if (members[i][2], members[j][2]) == (i, j)]
+
+    links, rows = near_duplicate_links(documents(spark, [*texts, (0, texts[0]), (None, "word")]), width, percent)
+    assert pairs and listed(links) == [(i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in pairs]
+    assert listed(rows) == [members[0], *members, (None, 1, None)]
+
+
+def test_an_empty_table_has_no_links_and_no_sets(spark):
+    assert list(map(listed, near_duplicate_links(documents(spark, [])))) == [[], []]
+
+
 def test_a_large_class_is_connected_by_few_pairs_even_if_its_first_pivot_is_a_stranger(spark, monkeypatch):
     def counting(rows, purpose):
         stored = materialize(rows, purpose)

@@ -1,12 +1,12 @@
-"""Near-duplicate classes by an exact Jaccard self-join of word shingle sets.
+"""Near duplicates by an exact Jaccard self-join of word shingle sets.
 
 It is a grouped prefix join (Bouros, Ge and Mamoulis, 2012). Documents with the same prefix and size
 form a group, and groups meet in the bucket of every prefix shingle that they share. Pairs of groups
 are filtered by size, position and signature, then expanded to their members and verified.
 
 A class of a million near copies has half a trillion links, of which a million suffice to connect it.
-So each group is first tried against one pivot only, and after that only groups that are not yet
-connected are paired. No bucket is capped: the classes are exactly those of all links.
+So where only classes are wanted, each group is first tried against one pivot, and after that only groups
+that are not yet connected are paired. No bucket is capped: the classes are exactly those of all links.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wayhouse.llm.batches import map_batches, return_memory, whole_text
 from wayhouse.llm.bloom import rows_with_keys, rows_without_keys
-from wayhouse.llm.shingles import PROFILE, SIGNATURE, profiles, repeated_shingles, similar_pairs
+from wayhouse.llm.shingles import LINK, PROFILE, SIGNATURE, profiles, repeated_shingles, similar_pairs
 from wayhouse.llm.words import most_frequent
 from wayhouse.operators.components import connected_components
 from wayhouse.operators.joins import frequent_values, salted_join, union_all
@@ -53,22 +53,32 @@ def near_duplicate_classes(
     words and a row with a null id are linked to nothing. Ids are integers and name one text each;
     repeated rows each come back with the same answer. Other columns are not read.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent from 1 to 100")
-    texts = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), whole_text(text_column).alias("text"))
-    profile = partial(profiles, width, percent, *_common_shingles(texts, width))
-    profiled = materialize(map_batches(texts, profile, f"doc_id bigint, {PROFILE}"), "shingle-profiles")
-    return_memory()
-
-    linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-    sets = profiled.where(linkable)
-    nodes, entries = together(docs.sparkSession, partial(_nodes, sets), partial(_entries, sets))
-    components = connected_components(union_all(list(_PrefixJoin(texts, width, percent).links(nodes, entries))))
-    classes = nodes.join(components, "node", "left").selectExpr("set_key", "coalesce(component, node) AS component")
-    rows = profiled.select("doc_id", "size", "set_key")
-    rows = salted_join(rows, classes, ["set_key"], rows_per_slice=ROWS_PER_SLICE)
-    component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
+    join = _PrefixJoin(_texts(docs, id_column, text_column), width, percent)
+    profiled, nodes, entries = join.index()
+    components = connected_components(union_all(list(join.connecting_links(nodes, entries))))
+    classes = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node"))
+    return _per_row(profiled, classes, "component_id")
+
+
+def near_duplicate_links(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different shingle sets, and the set of each row.
+
+    A set is named by the least id that has it, so copies are never paired. The links have ``set_id``, the
+    greater ``other_set_id`` and their Jaccard ``similarity``; the rows ``doc_id``, ``n_shingles`` and ``set_id``.
+    Odd rows are read as by ``near_duplicate_classes``, and one that can link to nothing is a set of its own.
+    Work and result grow with the number of links, which is the square of a class of near copies.
+    """
+    join = _PrefixJoin(_texts(docs, id_column, text_column), width, percent)
+    profiled, nodes, entries = join.index()
+    ends = F.least("label", "other_label").alias("set_id"), F.greatest("label", "other_label").alias("other_set_id")
+    links = join.all_links(nodes, entries).select(*ends, "similarity").distinct()
+    return links, _per_row(profiled, nodes.select("set_key", "node"), "set_id")
 
 
 def drop_near_duplicates(
@@ -84,6 +94,22 @@ def drop_near_duplicates(
     return rows_without_keys(docs, id_column, redundant)
 
 
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(F.col(id_column).cast("bigint").alias("doc_id"), whole_text(text_column).alias("text"))
+
+
+def _linkable() -> Column:
+    return F.col("doc_id").isNotNull() & (F.col("size") > 0)
+
+
+def _per_row(profiled: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Give every row the id that ``ids`` lists beside its ``set_key``, or its own if it can link to nothing."""
+    rows = profiled.select("doc_id", "size", "set_key")
+    rows = salted_join(rows, ids.toDF("set_key", name), ["set_key"], rows_per_slice=ROWS_PER_SLICE)
+    given = F.when(_linkable(), F.col(name)).otherwise(F.col("doc_id"))
+    return rows.select("doc_id", F.col("size").alias("n_shingles"), given.alias(name))
+
+
 def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most repeated shingles and their counts. They only order the sets, which affects the work but no result."""
     repeats = map_batches(texts, partial(repeated_shingles, width), "shingle bigint, count bigint")
@@ -126,7 +152,23 @@ class _PrefixJoin:
     width: int
     percent: int
 
-    def links(self, nodes: DataFrame, entries: DataFrame) -> Iterator[DataFrame]:
+    def __post_init__(self) -> None:
+        if self.width < 1 or not 0 < self.percent <= 100:
+            raise ValueError("width must be positive, and percent from 1 to 100")
+
+    def index(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Stored tables of the rows' profiles, of the nodes and of the buckets' entries."""
+        profile = partial(profiles, self.width, self.percent, *_common_shingles(self.texts, self.width))
+        profiled = materialize(map_batches(self.texts, profile, f"doc_id bigint, {PROFILE}"), "shingle-profiles")
+        return_memory()
+        sets = profiled.where(_linkable())
+        return profiled, *together(sets.sparkSession, partial(_nodes, sets), partial(_entries, sets))
+
+    def all_links(self, nodes: DataFrame, entries: DataFrame) -> DataFrame:
+        """A stored table with the ``LINK`` of any two similar nodes, in one direction or in both."""
+        return self._paired(self._contested(entries, nodes, frequent_values(nodes, ["group"])["group"]), nodes)
+
+    def connecting_links(self, nodes: DataFrame, entries: DataFrame) -> Iterator[DataFrame]:
         """Stored tables of ``label`` and ``other_label`` that together connect whatever all links would."""
         # The text with the fewest shingles of its own is the likeliest original of the others in a bucket.
         pivots = self._pivots(entries.withColumn("label", F.col("node")), F.col("own"), "group").drop("node")
@@ -134,7 +176,7 @@ class _PrefixJoin:
         pairs = salted_join(members, pivots, ["group"], "inner", key_counts=crowds).drop("group")
         pairs_before = inf
         for attempt in count():
-            yield (links := self._verified(pairs))
+            yield (links := self._verified(pairs).drop("similarity"))
             relabelled = salted_join(nodes, links, ["label"]).withColumn("label", F.coalesce("other_label", "label"))
             nodes = materialize(relabelled.drop("other_label"), "nodes")
             parts = self._contested(entries, nodes, crowds)
@@ -147,12 +189,15 @@ class _PrefixJoin:
                 break
             pairs = self._pivots(parts.where("outside"), F.xxhash64("node", F.lit(attempt)), "label")
             entries, pairs_before = parts.select(*_ENTRY).distinct(), n_pairs
+        yield self._paired(parts, nodes).drop("similarity")
 
+    def _paired(self, parts: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The verified links between the members of all pairs of parts that pass the filters."""
         members = nodes.select("group", "label", "node")
         pairs = salted_join(members, self._filtered(parts, nodes), ["group", "label"], "inner")
         others = members.toDF("other_group", "other_label", "other")
         pairs = salted_join(others, pairs, ["other_group", "other_label"], "inner")
-        yield self._verified(pairs.drop("group", "other_group"))
+        return self._verified(pairs.drop("group", "other_group"))
 
     def _pivots(self, entries: DataFrame, rank: Column, key: str) -> DataFrame:
         """Per ``key``, one of its nodes and the pivot of least ``rank`` that it meets in a bucket and may link to."""
@@ -214,7 +259,7 @@ class _PrefixJoin:
         return ends.toDF("group", "label", "other_group", "other_label").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The labels of those pairs of ``node`` and ``other`` whose whole texts prove similar."""
+        """The ``LINK`` of those pairs of ``node`` and ``other`` whose whole texts prove similar."""
         pairs = materialize(pairs.where("label <> other_label"), "candidate-pairs")
         texts = rows_with_keys(self.texts, "doc_id", pairs.select(F.explode(F.array("node", "other"))))
         both, partners = pairs, frequent_values(pairs, ["node", "other"])
@@ -222,7 +267,7 @@ class _PrefixJoin:
             side = texts.toDF(end, text)
             both = salted_join(both, side, [end], "inner", rows_per_slice=ROWS_PER_SLICE, key_counts=partners[end])
         verify = partial(similar_pairs, self.width, self.percent)
-        return materialize(map_batches(both, verify, "label bigint, other_label bigint"), "links")
+        return materialize(map_batches(both, verify, LINK), "links")
 
     def _is_early(self) -> Column:
         """Whether a set could link to one of its own size from this entry. The smaller set of any link can."""

@@ -6,8 +6,6 @@ first, and a hash of its words in the other 57.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +16,7 @@ from wayhouse.llm.words import split_words
 
 SIGNATURE = [f"signature_{word}" for word in range(16)]
 PROFILE = "size bigint, own bigint, set_key binary, group bigint, prefix array<bigint>, signature array<bigint>"
+LINK = "label bigint, other_label bigint, similarity double"
 
 _HASH_BITS = 57
 _SHINGLES_AT_A_TIME = 1 << 22
@@ -101,18 +100,20 @@ def profiles(width: int, percent: int, common: np.ndarray, counts: np.ndarray, b
 
 
 def similar_pairs(width: int, percent: int, batches: Batches) -> Batches:
-    """``label`` and ``other_label`` of the rows whose ``text`` and ``other_text`` are similar enough."""
+    """The ``LINK`` of every row whose ``text`` and ``other_text`` are similar enough."""
     for chunk in text_chunks(batches, 2 * CHUNK_SIZE):
         texts = pa.concat_arrays([chunk["text"], chunk["other_text"]]).dictionary_encode()
         sets = shingle_sets(texts.dictionary, width)
-        pairs = ((sets[left], sets[right]) for left, right in texts.indices.to_numpy().reshape(2, -1).T.tolist())
-        yield chunk.select(["label", "other_label"]).filter(list(_similar(pairs, percent)))
+        pairs = texts.indices.to_numpy().reshape(2, -1).T.tolist()
+        shared, union = np.array([_overlap(sets[left], sets[right]) for left, right in pairs]).T
+        links = chunk.select(["label", "other_label"]).append_column("similarity", pa.array(shared / union))
+        yield links.filter(100 * shared >= percent * union)
 
 
-def _similar(pairs: Iterator[tuple[np.ndarray, np.ndarray]], percent: int) -> Iterator[bool]:
-    for left, right in pairs:
-        shared = np.count_nonzero(left.take(np.searchsorted(left, right), mode="clip") == right)
-        yield bool(100 * shared >= percent * (len(left) + len(right) - shared))
+def _overlap(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
+    """The sizes of the intersection and of the union of two sorted sets."""
+    shared = np.count_nonzero(left.take(np.searchsorted(left, right), mode="clip") == right)
+    return shared, len(left) + len(right) - shared
 
 
 def _signatures(keys: np.ndarray, sizes: np.ndarray) -> pa.Array:
