@@ -13,7 +13,7 @@ from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import month_start, nights_booked
 from wayhouse.models.bookings import STAYS, read_master, read_stays
 from wayhouse.operators.baskets import frequent_pairs
-from wayhouse.operators.joins import Lookup
+from wayhouse.operators.joins import Lookup, salted_join
 from wayhouse.session import materialize
 from wayhouse.sources.inputs import SourceLike, read_table
 
@@ -93,21 +93,27 @@ def stay_length_by_score(spark: SparkSession, source: SourceLike) -> DataFrame:
 def overlapping_stays(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Stays that begin before an earlier stay of the same customer has ended, and by how many nights.
 
-    A customer's earlier days are summed up as one latest check-out per day, and only the stays of one
-    day are put in order, by trip. An agency's stays are thereby spread over its days.
+    Stays are never sorted. A customer's check-in day is summed up as the first trip of each check-out date,
+    which the calendar bounds. Only those summaries are put in order, and joined back to the stays with salt.
     """
     stays = _overnight_stays(spark, source, "trip_id", "customer_id", "hotel_id")
-    stays = stays.where(filled("customer_id"))
+    stays = materialize(stays.where(filled("customer_id")), "stays")
     day = ["customer_id", "check_in_date"]
     before = (Window.unboundedPreceding, -1)
     earlier_days = Window.partitionBy("customer_id").orderBy("check_in_date").rowsBetween(*before)
-    earlier_that_day = Window.partitionBy(*day).orderBy(F.asc_nulls_last("trip_id")).rowsBetween(*before)
-    days = stays.groupBy(*day).agg(F.max("check_out_date").alias("latest"))
-    carried = days.select(*day, F.max("latest").over(earlier_days).alias("carried")).where("carried > check_in_date")
+    days = (
+        stays.groupBy(*day, F.col("check_out_date").alias("until"))
+        .agg(F.min("trip_id").alias("first_trip"), F.count("*").alias("stays"))
+        .groupBy(*day)
+        .agg(F.collect_list(F.struct("until", "first_trip")).alias("ends"), F.sum("stays").alias("stays"))
+        .withColumn("carried", F.max(F.array_max("ends.until")).over(earlier_days))
+        .where("carried > check_in_date OR stays > 1")
+    )
+    # A null trip comes after all others.
+    ahead = F.filter("ends", lambda end: F.coalesce(end.first_trip < F.col("trip_id"), end.first_trip.isNotNull()))
     return (
-        stays.withColumn("that_day", F.max("check_out_date").over(earlier_that_day))
-        .join(carried, day, "left")
-        .withColumn("busy_until", F.greatest("carried", "that_day"))
+        salted_join(stays, days, day, "inner")
+        .withColumn("busy_until", F.greatest("carried", F.array_max(ahead["until"])))
         .where("check_in_date < busy_until")
         .select("trip_id", "check_in_date", "customer_id", "hotel_id", "check_out_date", "busy_until")
         .withColumn("overlap_nights", F.datediff(F.least("check_out_date", "busy_until"), "check_in_date"))
