@@ -10,6 +10,7 @@ from tests.rows import customer, evening, flight, listed, march, masters, source
 from tests.test_plans import executed_steps
 from wayhouse.models.facts import FLIGHT_FACT
 from wayhouse.operators.joins import History, as_of_join
+from wayhouse.plans.load import land
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
 from wayhouse.plans.upkeep import rekey_facts
 from wayhouse.session import report_frame
@@ -59,3 +60,12 @@ def test_a_small_history_answers_like_an_as_of_join_without_moving_the_rows(spar
     answered = History(versions, "key", "since").attach(rows, "key", "day")
     assert listed(answered) == listed(as_of_join(rows, versions, "key", "day", "since"))
     assert shuffles_of(answered, "day") == 0
+
+
+def test_deleting_a_load_rewrites_only_the_months_that_it_touched(spark, warehouse, written):
+    late = [flight(3, loaded_on=march(2)), flight(4, "TBD", loaded_on=march(2))]
+    source = source_of(spark, flight_bookings=[flight(1, "2024-01-05"), flight(2), *late])
+    land(warehouse, source, "first", ["flight_bookings"])
+    warehouse.landing("flight_bookings").delete(F.col("loaded_on") == march(2))
+    assert listed(warehouse.landed("flight_bookings"), "trip_id") == [1, 2]
+    assert listed(written["flight_bookings"], "trip_id") == [2]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayhouse.defaults import REPORTING_DAY, RUN_TIME, YEAR_CLOSE
+from wayhouse.functions.keys import packed_key, unpacked_key
 from wayhouse.models.bookings import BOOKING_KINDS
 from wayhouse.models.dimensions import DIMENSIONS
 from wayhouse.models.facts import FACTS
@@ -77,11 +78,21 @@ def withdraw_bad_loads(
 
 def _differences(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     key, compared = _ROW_KEYS[name], after.drop(*_AUDIT_COLUMNS).columns
+    row_key = F.col(key).cast("string")
+    if name not in DIMENSIONS:
+        before, after = (_digested(rows, key, compared) for rows in (before, after))
+        row_key, compared = unpacked_key(key), ["digest", "price"]
     action = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "restored").otherwise("changed")
     prices = [F.col(f"{side}.price") if "price" in compared else F.lit(None) for side in ("old", "new")]
     return (
         side_by_side(before, after, [key], compared)
         .where("NOT old <=> new")
-        .select(F.lit(name), F.col(key).cast("string"), action, *prices)
+        .select(F.lit(name), row_key, action, *prices)
         .toDF("table_name", "row_key", "action", "price_before", "price_after")
     )
+
+
+def _digested(fact: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """A fact's packed key, its price and an MD5 of all ``columns``, which is shuffled in their place."""
+    digest = F.unhex(F.md5(F.to_json(F.struct(*columns))))
+    return fact.select(packed_key(key).alias(key), "price", digest.alias("digest"))

@@ -113,11 +113,16 @@ class Table:
         self._save(self.schema(), [])
 
     def delete(self, condition: Column) -> None:
-        """Remove the rows that meet a condition, rewriting only the deliveries that have any."""
-        found = self.read().where(condition).select(F.regexp_extract(F.input_file_name(), r".*/(data-\d+)/", 1))
-        folders = {folder for (folder,) in found.distinct().collect()}
-        for delivery in {part.delivery for part in self.parts() if part.folder in folders}:
-            self.append(self.read_delivery(delivery).where(~condition.eqNullSafe(True)), delivery)
+        """Remove the rows that meet a condition, rewriting only the deliveries, or their partitions, that have any."""
+        folder = F.regexp_extract(F.input_file_name(), r".*/(data-\d+)/", 1)
+        partition = self.partitioning.value() if self.partitioning else F.lit(None)
+        found = set(map(tuple, self.read().where(condition).select(folder, partition).distinct().collect()))
+        affected = [part for part in self.parts() if (part.folder, part.partition) in found]
+        for delivery in {part.delivery for part in affected}:
+            outdated = {part for part in affected if part.delivery == delivery}
+            remaining = self._read(outdated.__contains__).where(~condition.eqNullSafe(True))
+            written = self._written_aside(remaining, delivery)
+            self._save(self.schema(), [part for part in self.parts() if part not in outdated] + written)
 
     def compact(self, settle: Callable[[DataFrame], DataFrame], sparing: str | None = None, beyond: int = 0) -> None:
         """Put what ``settle`` makes of them in place of all deliveries but one, if they are more than ``beyond``."""
