@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import customer, evening, flight, listed, march, masters, source_of
+from tests.rows import customer, evening, flight, listed, march, masters, source_of, write_export
 from tests.test_plans import executed_steps
 from wayhouse.models.facts import FLIGHT_FACT
 from wayhouse.operators.joins import History, as_of_join
-from wayhouse.plans.load import land
+from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
 from wayhouse.plans.upkeep import rekey_facts
 from wayhouse.session import report_frame
@@ -69,3 +69,18 @@ def test_deleting_a_load_rewrites_only_the_months_that_it_touched(spark, warehou
     warehouse.landing("flight_bookings").delete(F.col("loaded_on") == march(2))
     assert listed(warehouse.landed("flight_bookings"), "trip_id") == [1, 2]
     assert listed(written["flight_bookings"], "trip_id") == [2]
+
+
+def test_an_export_is_parsed_again_only_if_a_file_or_a_table_has_changed(warehouse, written, tmp_path):
+    export = CsvExport(write_export(tmp_path / "export", customers=[customer(1)]), march(1))
+    accounts = listed(load_export(warehouse, export))
+    written.clear()
+    assert listed(load_export(warehouse, export)) == accounts and not written
+
+    truncate_landing(warehouse)
+    load_export(warehouse, export)
+    assert listed(warehouse.landed("customers"), "customer_id") == [1]
+    with open(export.path_of("customers"), "a") as file:
+        file.write("2,,,,,\n")
+    load_export(warehouse, export)
+    assert listed(warehouse.landed("customers"), "customer_id") == [1, 2]
