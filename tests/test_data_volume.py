@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.rows import customer, evening, flight, listed, march, masters, source_of, write_export
 from tests.test_plans import executed_steps
 from wayhouse.models.facts import FLIGHT_FACT
+from wayhouse.operators.dedup import thinned
 from wayhouse.operators.joins import History, as_of_join
 from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
@@ -84,3 +85,24 @@ def test_an_export_is_parsed_again_only_if_a_file_or_a_table_has_changed(warehou
         file.write("2,,,,,\n")
     load_export(warehouse, export)
     assert listed(warehouse.landed("customers"), "customer_id") == [1, 2]
+
+
+def test_a_rebuild_shuffles_bookings_once_and_before_they_get_their_keys(spark, warehouse, written):
+    source = source_of(spark, **masters(), flight_bookings=[flight(1), flight(1), flight(2, "2024-04-01")])
+    rebuild_marts(warehouse, source, evening(1), [*FLIGHT_FACT.dimensions, FLIGHT_FACT.name])
+    columns = ("seat_number", FLIGHT_FACT.key, "sk_airline_id")
+    assert [shuffles_of(written[FLIGHT_FACT.name], column) for column in columns] == [1, 0, 0]
+    assert listed(fact_table(warehouse, FLIGHT_FACT).read(), "nk_trip_id") == [1, 2]
+
+
+def test_looking_up_keys_first_does_not_change_which_row_wins(spark, warehouse, without_broadcast):
+    flights = [flight(seat_number="1A", customer_id=2, airport_dst=3), flight(seat_number="1B")]
+    source = source_of(spark, **masters(), flight_bookings=flights)
+    rebuild_marts(warehouse, source, evening(1), [*FLIGHT_FACT.dimensions, FLIGHT_FACT.name])
+    assert listed(fact_table(warehouse, FLIGHT_FACT).read(), "seat_number") == ["1A"]
+
+
+def test_only_keys_that_would_crowd_a_task_are_merged_in_advance(spark):
+    rows = spark.range(200_000).selectExpr("CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id DIV 4 END AS key")
+    copies = thinned(rows, ["key"], lambda crowded: crowded.distinct())[0].groupBy("key").count()
+    assert listed(copies.where("count <> 2")) == [(-1, 1), (None, 1)] and copies.count() == 50_002

@@ -6,7 +6,7 @@ or with a date that cannot be read. Every fact and report starts from the rules
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import is_malformed_date, is_malformed_time, padded_time
-from wayhouse.operators.dedup import latest_per_key
+from wayhouse.operators.dedup import latest_for_table, latest_per_key
 from wayhouse.operators.joins import union_all
 from wayhouse.session import in_parallel, materialize
 from wayhouse.sources.inputs import SourceLike, open_source, read_table
 from wayhouse.sources.schemas import id_column
+from wayhouse.sources.tables import PartitionedTable
 
 
 class MalformedBookingsError(ValueError):
@@ -71,6 +72,12 @@ class BookingKind:
         """One row per booking: the latest of its well-formed rows."""
         return latest_per_key(self.typed(rows), self.key, columns)
 
+    def current_for(
+        self, table: PartitionedTable, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """``current``, arranged to be written to ``table`` without a further shuffle; see ``latest_for_table``."""
+        return latest_for_table(table, self.typed(rows), self.key, enrich)
+
 
 FLIGHTS = BookingKind(
     product="flight",

@@ -2,6 +2,9 @@
 
 Every lookup is a left join to a dimension with one row per id: a booking whose id is null or
 unknown keeps its row and gets a null key, and no booking is ever doubled.
+
+Given the ``table`` that it is for, a fact is arranged for writing while its rows are still narrow.
+Its own key, the keys of small dimensions and the calendar's columns then pass through no shuffle.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from wayhouse.models.bookings import FLIGHTS, STAYS, BookingKind
 from wayhouse.models.dimensions import AIRCRAFTS, AIRLINES, AIRPORTS, CUSTOMERS, HOTELS, Dimension
 from wayhouse.operators.joins import Lookup, frequent_values
 from wayhouse.session import in_parallel
-from wayhouse.sources.tables import ARRANGED
+from wayhouse.sources.tables import ARRANGED, PartitionedTable
 
 # Built dimensions by name, the calendar and the clock included.
 Dimensions = Mapping[str, DataFrame]
@@ -106,12 +109,23 @@ def with_keys(
     return lookups.complete(lookups.begin(bookings))
 
 
-def flight_fact(rows: DataFrame, dimensions: Dimensions, run_time: datetime) -> DataFrame:
+def _current_with_keys(
+    kind: BookingKind, rows: DataFrame, roles: Sequence[Role], dimensions: Dimensions, table: PartitionedTable | None
+) -> DataFrame:
+    if table is None:
+        return with_keys(kind.current(rows), roles, dimensions, key_rows=rows)
+    lookups = KeyLookups(roles, dimensions, rows)
+    return lookups.complete(kind.current_for(table, rows, lookups.begin))
+
+
+def flight_fact(
+    rows: DataFrame, dimensions: Dimensions, run_time: datetime, table: PartitionedTable | None = None
+) -> DataFrame:
     """One row per flight, with the keys of its customer, airline, aircraft, airports, day and minute.
 
     Days outside the calendar and times with seconds have no row to refer to and get null.
     """
-    flights = with_keys(FLIGHTS.current(rows), FLIGHT_ROLES, dimensions, key_rows=rows)
+    flights = _current_with_keys(FLIGHTS, rows, FLIGHT_ROLES, dimensions, table)
     return _flight_columns(flights, dimensions, run_time)
 
 
@@ -139,9 +153,11 @@ def _flight_columns(flights: DataFrame, dimensions: Dimensions, run_time: dateti
     )
 
 
-def hotel_fact(rows: DataFrame, dimensions: Dimensions, run_time: datetime) -> DataFrame:
+def hotel_fact(
+    rows: DataFrame, dimensions: Dimensions, run_time: datetime, table: PartitionedTable | None = None
+) -> DataFrame:
     """One row per stay, with the keys of its customer, hotel and both days, and its number of nights."""
-    stays = with_keys(STAYS.current(rows), HOTEL_ROLES, dimensions, key_rows=rows)
+    stays = _current_with_keys(STAYS, rows, HOTEL_ROLES, dimensions, table)
     return _stay_columns(stays, dimensions, run_time)
 
 
@@ -184,7 +200,7 @@ class Fact:
     key: str
     roles: tuple[Role, ...]
     generated_dimensions: tuple[str, ...]
-    build: Callable[[DataFrame, Dimensions, datetime], DataFrame]
+    build: Callable[..., DataFrame]
     finish: Callable[[DataFrame, Dimensions, datetime], DataFrame]
 
     @property

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayhouse.sources.schemas import LOADED_ON
+from wayhouse.sources.tables import ARRANGED, PartitionedTable
+
+ROWS_PER_TASK = 500_000
+
+_SAMPLED_SHARE = 0.01
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -26,3 +33,37 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str] |
         tie_breakers.pop()
     precedence = Window.partitionBy(*key).orderBy(F.desc(LOADED_ON), *map(F.asc_nulls_last, tie_breakers))
     return rows.withColumn("_rank", F.row_number().over(precedence)).where("_rank = 1").select(*columns)
+
+
+def latest_for_table(
+    table: PartitionedTable,
+    rows: DataFrame,
+    key: Sequence[str],
+    enrich: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """``latest_per_key`` in the same shuffle that arranges the rows for ``table``, whose partition the key determines.
+
+    ``enrich`` adds columns beforehand, for lookups that would undo the arrangement.
+    """
+    rows, tasks = thinned(rows, key, partial(latest_per_key, key=key))
+    if enrich:
+        # A join moves its key to the front, but ties are broken in the order of the original columns.
+        enriched = enrich(rows)
+        rows = enriched.select(*dict.fromkeys([*rows.columns, *enriched.columns]))
+    return latest_per_key(table.arranged_by(rows, key, tasks), [ARRANGED, *key])
+
+
+def thinned(rows: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """Rows that are safe to shuffle by a key as they are, and the number of tasks to share them among.
+
+    Merging all keys before a shuffle makes each task sort or hash its whole input. Here ``merge`` gets only the
+    keys that would fill half a task. A sample finds those and the size; it affects the balance, never the result.
+    """
+    cores, fingerprint = rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*key)
+    counts = rows.select(fingerprint.alias("key")).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+    sampled, most = counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    tasks = max(cores, ceil(sampled / _SAMPLED_SHARE / ROWS_PER_TASK))
+    if most > (allowed := max(1, sampled / tasks / 2)):
+        is_crowded = fingerprint.isin([row.key for row in counts.where(F.col("count") > allowed).collect()])
+        rows = rows.where(~is_crowded).unionByName(merge(rows.where(is_crowded)))
+    return rows, tasks

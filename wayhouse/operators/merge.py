@@ -61,7 +61,7 @@ def merge_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) ->
         most_copies = dict(copies.groupBy("_part").agg(F.max("_copies")).collect())
         if any(count > 1 for count in most_copies.values()):
             _refuse_repeats(rows, key, table)
-        table.replace_partitions(_upserted(table, most_copies, rows, key) if table.exists() else rows)
+        table.replace_partitions(_upserted(table, most_copies, rows.drop(ARRANGED), key) if table.exists() else rows)
 
 
 def _upserted(table: PartitionedTable, partitions: Container[int], batch: DataFrame, key: Sequence[str]) -> DataFrame:

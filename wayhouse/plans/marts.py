@@ -124,7 +124,7 @@ def refresh_fact(
     refresh(
         table,
         rows_from,
-        build=lambda rows: fact.build(rows, dimensions, run_time),
+        build=lambda rows: fact.build(rows, dimensions, run_time, table),
         key=[fact.key],
         date_column=fact.bookings.travel_date,
         full_refresh=full_refresh,
