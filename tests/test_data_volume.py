@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import customer, evening, flight, listed, march, masters, source_of, write_export
+from tests.rows import customer, evening, flight, listed, march, masters, source_of, write_export, write_tables
 from tests.test_plans import executed_steps
 from wayhouse.models.facts import FLIGHT_FACT
 from wayhouse.operators.dedup import thinned
@@ -15,6 +15,7 @@ from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
 from wayhouse.plans.upkeep import rekey_facts
 from wayhouse.session import report_frame
+from wayhouse.sources.inputs import open_source
 from wayhouse.sources.tables import Table
 
 
@@ -106,3 +107,12 @@ def test_only_keys_that_would_crowd_a_task_are_merged_in_advance(spark):
     rows = spark.range(200_000).selectExpr("CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id DIV 4 END AS key")
     copies = thinned(rows, ["key"], lambda crowded: crowded.distinct())[0].groupBy("key").count()
     assert listed(copies.where("count <> 2")) == [(-1, 1), (None, 1)] and copies.count() == 50_002
+
+
+def test_bookings_from_files_land_by_month_without_a_shuffle(spark, warehouse, written, tmp_path, monkeypatch):
+    monkeypatch.setattr("wayhouse.plans.load.ROWS_PER_SORT", 2)
+    folder = write_tables(tmp_path / "source", flight_bookings=[flight(1), flight(2, "2024-04-01"), flight(3, "TBD")])
+    land(warehouse, open_source(spark, folder), "first", ["flight_bookings"])
+    assert warehouse.landing("flight_bookings").partitions() == [0, 202403, 202404]
+    assert listed(warehouse.landed("flight_bookings"), "trip_id") == [1, 2, 3]
+    assert shuffles_of(written["flight_bookings"], "trip_id") == 0
