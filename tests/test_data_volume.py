@@ -13,7 +13,7 @@ from wayhouse.operators.dedup import thinned
 from wayhouse.operators.joins import History, as_of_join
 from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
-from wayhouse.plans.upkeep import rekey_facts
+from wayhouse.plans.upkeep import rekey_facts, repair_customer_keys
 from wayhouse.session import report_frame
 from wayhouse.sources.inputs import open_source
 from wayhouse.sources.tables import Table
@@ -116,3 +116,11 @@ def test_bookings_from_files_land_by_month_without_a_shuffle(spark, warehouse, w
     assert warehouse.landing("flight_bookings").partitions() == [0, 202403, 202404]
     assert listed(warehouse.landed("flight_bookings"), "trip_id") == [1, 2, 3]
     assert shuffles_of(written["flight_bookings"], "trip_id") == 0
+
+
+def test_flights_get_their_own_key_after_the_last_shuffle_before_a_repair(spark, warehouse, monkeypatch):
+    stored, replace = [], Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows: (stored.append(rows), replace(table, rows)))
+    source = source_of(spark, flight_bookings=[flight()], customers=[customer(loaded_on=march(2))])
+    assert listed(repair_customer_keys(spark, source, warehouse=warehouse), "old_key", "reason") == [(None, "late")]
+    assert shuffles_of(stored[0], FLIGHT_FACT.key) == 0
