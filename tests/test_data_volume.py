@@ -11,6 +11,7 @@ from tests.test_plans import executed_steps
 from wayhouse.models.facts import FLIGHT_FACT
 from wayhouse.operators.dedup import thinned
 from wayhouse.operators.joins import History, as_of_join
+from wayhouse.plans.landing_upkeep import compact_landing
 from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
 from wayhouse.plans.upkeep import rekey_facts, repair_customer_keys
@@ -124,3 +125,13 @@ def test_flights_get_their_own_key_after_the_last_shuffle_before_a_repair(spark,
     source = source_of(spark, flight_bookings=[flight()], customers=[customer(loaded_on=march(2))])
     assert listed(repair_customer_keys(spark, source, warehouse=warehouse), "old_key", "reason") == [(None, "late")]
     assert shuffles_of(stored[0], FLIGHT_FACT.key) == 0
+
+
+def test_compaction_sheds_copies_and_gathers_months_in_one_shuffle(spark, warehouse, written):
+    for day in (1, 2):
+        flights = [flight(1, loaded_on=march(day)), flight(day + 1, "TBD")]
+        land(warehouse, source_of(spark, flight_bookings=flights), f"day-{day}", ["flight_bookings"])
+    compact_landing(warehouse)
+    kept = listed(warehouse.landed("flight_bookings"), "trip_id", "loaded_on")
+    assert kept == [(1, march(2)), (2, march(1)), (3, march(1))]
+    assert shuffles_of(written["flight_bookings"], "seat_number") == 1

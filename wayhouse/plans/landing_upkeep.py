@@ -14,7 +14,7 @@ from wayhouse.functions.keys import packed_key, unpacked_key
 from wayhouse.models.bookings import BOOKING_KINDS
 from wayhouse.models.dimensions import DIMENSIONS
 from wayhouse.models.facts import FACTS
-from wayhouse.operators.dedup import latest_per_key
+from wayhouse.operators.dedup import latest_for_table, latest_per_key
 from wayhouse.operators.joins import union_all
 from wayhouse.operators.merge import side_by_side
 from wayhouse.plans.load import land
@@ -23,6 +23,7 @@ from wayhouse.plans.runs import run_id
 from wayhouse.session import in_parallel, materialize
 from wayhouse.sources.inputs import SourceLike, open_source
 from wayhouse.sources.schemas import LOADED_ON, SOURCE_SCHEMAS, SOURCE_TABLES
+from wayhouse.sources.tables import PartitionedTable
 from wayhouse.sources.warehouse import Warehouse
 
 _AUDIT_COLUMNS = ("created_at", "updated_at", "dwh_loaded_at")
@@ -39,7 +40,8 @@ def compact_landing(warehouse: Warehouse, tables: Sequence[str] = SOURCE_TABLES)
     def compact(name: str) -> None:
         table = warehouse.landing(name)
         content = [column for column in SOURCE_SCHEMAS[name].names if column != LOADED_ON]
-        table.compact(partial(latest_per_key, key=content))
+        latest = partial(latest_for_table, table) if isinstance(table, PartitionedTable) else latest_per_key
+        table.compact(partial(latest, key=content))
         warehouse.publish(table)
 
     in_parallel(warehouse.spark, compact, [name for name in tables if warehouse.landing(name).exists()])
