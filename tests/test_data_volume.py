@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.rows import customer, evening, flight, listed, march, masters, source_of, write_export, write_tables
-from tests.test_plans import executed_steps
+from tests.test_plans import executed_steps, metric
 from wayhouse.models.facts import FLIGHT_FACT
 from wayhouse.operators.dedup import thinned
 from wayhouse.operators.joins import History, as_of_join
@@ -15,6 +15,7 @@ from wayhouse.plans.landing_upkeep import compact_landing
 from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
 from wayhouse.plans.upkeep import rekey_facts, repair_customer_keys
+from wayhouse.quality.checks import Unique, run_tests
 from wayhouse.session import report_frame
 from wayhouse.sources.inputs import open_source
 from wayhouse.sources.tables import Table
@@ -135,3 +136,14 @@ def test_compaction_sheds_copies_and_gathers_months_in_one_shuffle(spark, wareho
     kept = listed(warehouse.landed("flight_bookings"), "trip_id", "loaded_on")
     assert kept == [(1, march(2)), (2, march(1)), (3, march(1))]
     assert shuffles_of(written["flight_bookings"], "seat_number") == 1
+
+
+def test_data_tests_shuffle_keys_packed_and_still_tell_all_texts_apart(spark):
+    def shuffled_bytes(value: str) -> int:
+        models = {"keys": spark.range(50_000).selectExpr(f"{value} AS key")}
+        return metric(run_tests([Unique("keys", "key")], models), "Exchange", "shuffleBytesWritten")
+
+    assert shuffled_bytes("md5(string(id))") < 0.8 * shuffled_bytes("upper(md5(string(id)))")
+    texts = ["6a" * 16, "6a" * 16, "6A" * 16, "j" * 16, "j" * 16 + "k", "x" * 32, "y" * 32, ""]
+    models = {"keys": report_frame(spark, [(text,) for text in texts], "key string")}
+    assert listed(run_tests([Unique("keys", "key")], models), "failures") == [1]

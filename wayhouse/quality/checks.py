@@ -17,6 +17,8 @@ from wayhouse.session import report_frame
 # The tables and views under test, by name.
 Models = Mapping[str, DataFrame]
 
+_KEY_DIGITS = 32
+
 
 @dataclass(frozen=True)
 class DataTest:
@@ -131,7 +133,7 @@ def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:
     )
     counted = (
         values.where(filled("value"))
-        .groupBy("test", "value")
+        .groupBy("test", _shortened(F.col("value")))
         .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent"))
     )
     by_kind = [
@@ -149,3 +151,10 @@ def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:
     )
     report = declared.join(F.broadcast(found), "test", "left").drop("test").fillna({"failures": 0})
     return report.withColumn("passed", F.col("failures") == 0)
+
+
+def _shortened(text: Column) -> Column:
+    """Bytes that are equal only where the texts are, and half as many for a hexadecimal key."""
+    packed = F.unhex(text)
+    is_key = (F.octet_length(text) == _KEY_DIGITS) & (F.lower(F.hex(packed)) == text)
+    return F.when(is_key, F.concat(packed, F.lit(b"k"))).otherwise(F.concat(text.cast("binary"), F.lit(b"t")))
