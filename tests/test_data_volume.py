@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import customer, evening, flight, listed, march, masters, source_of, write_export, write_tables
+from tests.rows import customer, evening, flight, listed, march, masters, source_of, stay, write_export, write_tables
 from tests.test_plans import executed_steps, metric
 from wayhouse.models.facts import FLIGHT_FACT
 from wayhouse.operators.dedup import thinned
@@ -14,6 +14,7 @@ from wayhouse.operators.joins import History, as_of_join
 from wayhouse.plans.landing_upkeep import compact_landing
 from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
+from wayhouse.plans.reports import mart_destination_report
 from wayhouse.plans.upkeep import rekey_facts, repair_customer_keys
 from wayhouse.quality.checks import Unique, run_tests
 from wayhouse.session import report_frame
@@ -147,3 +148,11 @@ def test_data_tests_shuffle_keys_packed_and_still_tell_all_texts_apart(spark):
     texts = ["6a" * 16, "6a" * 16, "6A" * 16, "j" * 16, "j" * 16 + "k", "x" * 32, "y" * 32, ""]
     models = {"keys": report_frame(spark, [(text,) for text in texts], "key string")}
     assert listed(run_tests([Unique("keys", "key")], models), "failures") == [1]
+
+
+def test_visitors_and_origins_are_counted_by_packed_keys(spark, warehouse):
+    source = source_of(spark, **masters(), flight_bookings=[flight(1), flight(2)], hotel_bookings=[stay()])
+    report = mart_destination_report(spark, source, warehouse=warehouse)
+    assert listed(report, "flights", "origins", "visitors") == [(2, 1, 1)]
+    shuffled = [step.schema().catalogString() for step in executed_steps(report) if step.nodeName() == "Exchange"]
+    assert max(columns.count(":binary") for columns in shuffled) == 2

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayhouse.functions.keys import packed_key
 from wayhouse.functions.money import mean_price, total_or_zero
 from wayhouse.models.dimensions import AIRPORTS, HOTELS, Dimension
 from wayhouse.models.facts import FLIGHT_FACT, HOTEL_FACT
@@ -40,13 +41,13 @@ def destination_report(marts: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("city", "year_actual", "month_actual")
         .agg(
             F.count("is_flight").alias("flights"),
-            F.count_distinct("sk_airport_src_id").alias("origins"),
+            F.count_distinct(packed_key("sk_airport_src_id")).alias("origins"),
             total_or_zero("fare").alias("flight_revenue"),
             mean_price("fare").alias("avg_fare"),
             (F.count("*") - F.count("is_flight")).alias("stays"),
             F.sum(F.greatest("duration_nights", F.lit(0))).alias("room_nights"),
             total_or_zero().alias("hotel_revenue"),
             F.count("has_flight").alias("package_stays"),
-            F.count_distinct("sk_customer_id").alias("visitors"),
+            F.count_distinct(packed_key("sk_customer_id")).alias("visitors"),
         )
     )
