@@ -11,6 +11,7 @@ from tests.test_plans import executed_steps, metric
 from wayhouse.models.facts import FLIGHT_FACT
 from wayhouse.operators.dedup import thinned
 from wayhouse.operators.joins import History, as_of_join
+from wayhouse.operators.merge import merge_into
 from wayhouse.plans.landing_upkeep import compact_landing
 from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
@@ -156,3 +157,12 @@ def test_visitors_and_origins_are_counted_by_packed_keys(spark, warehouse):
     assert listed(report, "flights", "origins", "visitors") == [(2, 1, 1)]
     shuffled = [step.schema().catalogString() for step in executed_steps(report) if step.nodeName() == "Exchange"]
     assert max(columns.count(":binary") for columns in shuffled) == 2
+
+
+def test_a_merge_shuffles_no_arranged_row_that_opens_a_new_month(spark, warehouse, written):
+    table = warehouse.dated_mart("sales", "day")
+    sales = spark.range(1000).selectExpr("id", "if(id < 2, DATE '2024-03-01', DATE '2024-04-01') AS day", "1 AS run")
+    table.replace(sales.where("id < 2"))
+    merge_into(table, table.arranged(sales.where("id > 0").withColumn("run", F.lit(2))), ["id"])
+    assert listed(table.read(), "id", "run") == [(0, 1), *((number, 2) for number in range(1, 1000))]
+    assert metric(written["sales"], "Exchange", "shuffleRecordsWritten") == 3

@@ -61,7 +61,13 @@ def merge_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) ->
         most_copies = dict(copies.groupBy("_part").agg(F.max("_copies")).collect())
         if any(count > 1 for count in most_copies.values()):
             _refuse_repeats(rows, key, table)
-        table.replace_partitions(_upserted(table, most_copies, rows.drop(ARRANGED), key) if table.exists() else rows)
+        if table.exists():
+            # Rows of new partitions have nothing to meet, so they stay where an arranged batch has them.
+            shared = sorted(most_copies.keys() & table.partitions())
+            is_shared = table.partitioning.value().isin(shared)
+            merged = _upserted(table, shared, rows.where(is_shared).drop(ARRANGED), key)
+            rows = union_all([merged, table.arranged(rows.where(~is_shared))])
+        table.replace_partitions(rows)
 
 
 def _upserted(table: PartitionedTable, partitions: Container[int], batch: DataFrame, key: Sequence[str]) -> DataFrame:
