@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.rows import customer, evening, flight, listed, march, masters, source_of, stay, write_export, write_tables
-from tests.test_plans import executed_steps, metric
+from tests.test_plans import executed_steps, metric, plan_of
 from wayhouse.models.facts import FLIGHT_FACT
 from wayhouse.operators.dedup import thinned
 from wayhouse.operators.joins import History, as_of_join
@@ -21,6 +21,8 @@ from wayhouse.quality.checks import Unique, run_tests
 from wayhouse.session import report_frame
 from wayhouse.sources.inputs import open_source
 from wayhouse.sources.tables import Table
+from wayhouse.sources.warehouse import Warehouse
+from wayhouse.streaming.quality import BookingQuality
 
 
 @pytest.fixture
@@ -166,3 +168,16 @@ def test_a_merge_shuffles_no_arranged_row_that_opens_a_new_month(spark, warehous
     merge_into(table, table.arranged(sales.where("id > 0").withColumn("run", F.lit(2))), ["id"])
     assert listed(table.read(), "id", "run") == [(0, 1), *((number, 2) for number in range(1, 1000))]
     assert metric(written["sales"], "Exchange", "shuffleRecordsWritten") == 3
+
+
+def test_bookings_are_not_shuffled_to_find_a_few_orphans_among_many_customers(spark, written, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    flights = [flight(1), flight(2, customer_id=None), flight(3, customer_id=-1)]
+    source = source_of(session, customers=[customer(number) for number in range(500)], flight_bookings=flights)
+    job = BookingQuality(Warehouse(session, str(tmp_path)), source)
+    quarantine = job.warehouse.quarantine("failing")
+    job.warehouse.quarantine = lambda name: quarantine
+    job.apply(source("flight_bookings"), 0)
+    assert listed(quarantine.read(), "trip_id", "reasons") == [(3, "orphan")]
+    assert "SortMergeJoin" not in plan_of(written["failing"])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayhouse.models.bookings import FLIGHTS
-from wayhouse.operators.joins import Lookup
+from wayhouse.operators.joins import Lookup, union_all
 from wayhouse.quality.failures import TRAVEL_CLASSES
-from wayhouse.session import materialize, together
+from wayhouse.session import materialize, together, working_copy
 from wayhouse.sources.inputs import Source
 from wayhouse.sources.schemas import LOADED_ON
 from wayhouse.sources.tables import Table
@@ -29,7 +29,7 @@ class BookingQuality(StreamingJob):
     def __init__(self, warehouse: Warehouse, masters: Source) -> None:
         super().__init__(warehouse)
         ids = materialize(masters("customers").select("customer_id").distinct(), "customer-ids")
-        self._customers = Lookup(ids.withColumn("is_known", F.lit(True)), "customer_id")
+        self._customers = ids.withColumn("is_known", F.lit(True))
 
     @property
     def output(self) -> Table:
@@ -39,14 +39,21 @@ class BookingQuality(StreamingJob):
         return arriving(FLIGHTS.table)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Only ids are shuffled to meet the customers. The bookings meet the unknown ones, which are usually few.
+        ids = union_all([batch.select("customer_id").dropna(), self._customers])
+        unknown = ids.groupBy("customer_id").agg((F.count("is_known") == 0).alias("is_orphan")).where("is_orphan")
+        with working_copy(unknown, "unknown-customers") as orphans:
+            self._record(batch, batch_id, Lookup(orphans, "customer_id"))
+
+    def _record(self, batch: DataFrame, batch_id: int, orphans: Lookup) -> None:
         faults = {
             "missing": F.col("trip_id").isNull() | F.col("price").isNull(),
             "malformed": FLIGHTS.is_malformed(),
-            "orphan": F.col("customer_id").isNotNull() & F.col("is_known").isNull(),
+            "orphan": F.col("is_orphan"),
             "bad_class": ~F.col("travel_class").isin(*TRAVEL_CLASSES),
         }
         reasons = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
-        tested = self._customers.attach(batch).select(*batch.columns, reasons.alias("reasons"))
+        tested = orphans.attach(batch).select(*batch.columns, reasons.alias("reasons"))
         counts = tested.groupBy(LOADED_ON).agg(
             F.count("*").alias("row_count"),
             *(F.count_if(F.col("reasons").contains(name)).alias(f"{name}_rows") for name in faults),
