@@ -17,6 +17,7 @@ from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
 from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
 from wayhouse.plans.reports import mart_destination_report
 from wayhouse.plans.upkeep import rekey_facts, repair_customer_keys
+from wayhouse.quality.audits import load_volume_monitor
 from wayhouse.quality.checks import Unique, run_tests
 from wayhouse.session import report_frame
 from wayhouse.sources.inputs import open_source
@@ -181,3 +182,12 @@ def test_bookings_are_not_shuffled_to_find_a_few_orphans_among_many_customers(sp
     job.apply(source("flight_bookings"), 0)
     assert listed(quarantine.read(), "trip_id", "reasons") == [(3, "orphan")]
     assert "SortMergeJoin" not in plan_of(written["failing"])
+
+
+def test_copies_are_counted_by_more_tasks_as_a_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wayhouse.operators.dedup.ROWS_PER_TASK", 500)
+    flights = [flight(number % 19_000) for number in range(20_000)]
+    report = load_volume_monitor(spark, write_tables(tmp_path, flight_bookings=flights))
+    assert listed(report, "row_count", "copied_rows") == [(20_000, 1000)]
+    exchanges = [step for step in executed_steps(report) if step.nodeName() == "Exchange"]
+    assert max(step.numPartitions() for step in exchanges) >= 30

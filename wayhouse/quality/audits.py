@@ -10,6 +10,7 @@ from wayhouse.functions.nulls import filled
 from wayhouse.functions.temporal import month_start
 from wayhouse.models.bookings import BOOKING_KINDS, FLIGHTS, read_current
 from wayhouse.models.facts import FACTS
+from wayhouse.operators.dedup import thinned
 from wayhouse.operators.joins import same_key, union_all
 from wayhouse.operators.merge import LOOKBACK_DAYS
 from wayhouse.session import materialize
@@ -76,8 +77,7 @@ def load_volume_monitor(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each day's rows against the median of the four weeks before, to spot loads that failed or ran twice."""
     loads = []
     for table in BOOKING_TABLES:
-        rows = read_table(spark, source, table)
-        different = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        different = _different_rows(read_table(spark, source, table))
         loads.append(
             different.groupBy(F.lit(table).alias("source_table"), F.col(LOADED_ON).alias("load_day")).agg(
                 F.sum("copies").alias("row_count"), F.sum(F.col("copies") - 1).alias("copied_rows")
@@ -101,6 +101,19 @@ def load_volume_monitor(spark: SparkSession, source: SourceLike) -> DataFrame:
     )
 
 
+def _different_rows(rows: DataFrame) -> DataFrame:
+    """Each row once, with its number of ``copies``.
+
+    Nearly all rows differ, so they are counted after a shuffle into tasks of a fixed size, not by the scanning tasks.
+    """
+
+    def counted(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*rows.columns).agg(F.sum("copies").alias("copies"))
+
+    copies, tasks = thinned(rows.withColumn("copies", F.lit(1)), rows.columns, counted)
+    return counted(copies.repartition(tasks, *rows.columns))
+
+
 def lookback_miss_report(spark: SparkSession, source: SourceLike, *, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per load, the rows that a daily incremental run skips, and the lookback that would have caught them.
 
