@@ -1,4 +1,4 @@
-"""Four kinds of data test, and a runner that counts the failures of any number of them in one pass."""
+"""Four kinds of data test, and a runner that counts the failures of any number of them together."""
 
 from __future__ import annotations
 
@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayhouse.functions.nulls import filled
+from wayhouse.operators.dedup import may_repeat
 from wayhouse.operators.joins import salted_join, union_all
-from wayhouse.session import report_frame
+from wayhouse.session import in_parallel, report_frame
 
 # The tables and views under test, by name.
 Models = Mapping[str, DataFrame]
 
 _KEY_DIGITS = 32
+_PARENT = -1
 
 
 @dataclass(frozen=True)
@@ -117,40 +119,74 @@ class Relationship(DataTest):
 def run_tests(tests: Sequence[DataTest], models: Models) -> DataFrame:
     """``model``, ``column_name``, ``test_name``, ``failures`` and ``passed`` for every test.
 
-    Each model is scanned once, and all tests share one count of rows per value. Parent keys are
-    counted along with the values that refer to them, so there is no join for a frequent key to skew.
+    All tests share one scan of each model and one count of rows per value. Parent keys are counted
+    along with the values that refer to them, so there is no join for a frequent key to skew.
+    A column that has to be unique is screened first, and only the values that may repeat are counted.
     """
-    entries = defaultdict(list)
-    for number, test in enumerate(tests):
-        entries[test.model] += [F.lit(number), test.examined().cast("string"), F.lit(False)]
-        if isinstance(test, Relationship):
-            entries[test.parent] += [F.lit(number), F.col(test.parent_column).cast("string"), F.lit(True)]
-    values = union_all(
-        [
-            models[model].select(F.stack(F.lit(len(cells) // 3), *cells).alias("test", "value", "is_parent"))
-            for model, cells in entries.items()
-        ]
-    )
+    groups = _by_parent(tests)
+    members = range(max(map(len, groups)))
     counted = (
-        values.where(filled("value"))
-        .groupBy("test", _shortened(F.col("value")))
-        .agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent"))
-    )
-    by_kind = [
-        F.when(
-            F.col("test").isin([number for number, test in enumerate(tests) if type(test) is kind]),
-            kind.failures(F.col("rows"), F.col("in_parent")),
+        _examined_values(groups, models)
+        .groupBy("group", _shortened(F.col("value")))
+        .agg(
+            *(F.count_if(F.col("member") == member).alias(f"rows_{member}") for member in members),
+            F.bool_or(F.col("member") == _PARENT).alias("in_parent"),
         )
-        for kind in dict.fromkeys(map(type, tests))
-    ]
-    found = counted.groupBy("test").agg(F.sum(F.coalesce(*by_kind)).alias("failures"))
+    )
+
+    def failures(member: int) -> Column:
+        by_kind = [
+            F.when(
+                F.col("group").isin([number for number, group in enumerate(groups) if type(group[0]) is kind]),
+                kind.failures(F.col(f"rows_{member}"), F.col("in_parent")),
+            )
+            for kind in dict.fromkeys(map(type, tests))
+        ]
+        return F.sum(F.coalesce(*by_kind))
+
+    totals = counted.groupBy("group").agg(F.array(*map(failures, members)).alias("totals"))
+    found = totals.select("group", F.posexplode("totals").alias("member", "failures"))
     declared = report_frame(
-        values.sparkSession,
-        [(number, test.model, test.column, test.name) for number, test in enumerate(tests)],
-        "test int, model string, column_name string, test_name string",
+        counted.sparkSession,
+        [
+            (number, member, test.model, test.column, test.name)
+            for number, group in enumerate(groups)
+            for member, test in enumerate(group)
+        ],
+        "group int, member int, model string, column_name string, test_name string",
     )
-    report = declared.join(F.broadcast(found), "test", "left").drop("test").fillna({"failures": 0})
-    return report.withColumn("passed", F.col("failures") == 0)
+    report = declared.join(F.broadcast(found), ["group", "member"], "left").drop("group", "member")
+    return report.fillna({"failures": 0}).withColumn("passed", F.col("failures") == 0)
+
+
+def _by_parent(tests: Sequence[DataTest]) -> list[list[DataTest]]:
+    """Relationships to one parent column form a group, which shares its keys. Other tests stand alone."""
+    groups = defaultdict(list)
+    for test in tests:
+        groups[(type(test), test.parent, test.parent_column) if isinstance(test, Relationship) else test].append(test)
+    return list(groups.values())
+
+
+def _examined_values(groups: Sequence[Sequence[DataTest]], models: Models) -> DataFrame:
+    """A row for each ``value`` that a ``member`` of a ``group`` of tests has to count, and for each parent key."""
+
+    def screened(test: DataTest) -> Column:
+        return F.when(may_repeat(models[test.model].where(filled(test.column)), [test.column]), test.examined())
+
+    examined = {test: test.examined() for group in groups for test in group}
+    unique = [test for test in examined if isinstance(test, Unique)]
+    examined.update(zip(unique, in_parallel(models[groups[0][0].model].sparkSession, screened, unique)))
+    entries = defaultdict(list)
+    for number, group in enumerate(groups):
+        for member, test in enumerate(group):
+            entries[test.model] += [F.lit(number), examined[test].cast("string"), F.lit(member)]
+        if isinstance(first := group[0], Relationship):
+            entries[first.parent] += [F.lit(number), F.col(first.parent_column).cast("string"), F.lit(_PARENT)]
+    values = [
+        models[model].select(F.stack(F.lit(len(cells) // 3), *cells).alias("group", "value", "member"))
+        for model, cells in entries.items()
+    ]
+    return union_all(values).where(filled("value"))
 
 
 def _shortened(text: Column) -> Column:
