@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayhouse.operators.dedup import may_repeat
 from wayhouse.operators.joins import same_key, union_all
 from wayhouse.session import working_copy
 from wayhouse.sources.tables import ARRANGED, PartitionedTable, Table
@@ -54,8 +55,11 @@ def merge_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) ->
     """Upsert a batch into a stored table, rewriting only the partitions that it touches.
 
     The key has to determine the partition. A batch that repeats a key is refused before the table
-    is written to. Merging the same batch again changes nothing.
+    changes. Merging the same batch again changes nothing.
     """
+    if table.exists() and not table.parts():
+        _fill(table, batch, key)
+        return
     with working_copy(batch, "merge-batch") as rows:
         copies = rows.groupBy(*key).agg(F.count("*").alias("_copies"), F.min(table.partitioning.value()).alias("_part"))
         most_copies = dict(copies.groupBy("_part").agg(F.max("_copies")).collect())
@@ -70,6 +74,12 @@ def merge_into(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) ->
         table.replace_partitions(rows)
 
 
+def _fill(table: PartitionedTable, batch: DataFrame, key: Sequence[str]) -> None:
+    """``merge_into`` for a table without rows. The batch has nothing to meet, so it needs no working copy."""
+    rows = union_all([table.in_place(table.read()), table.arranged(batch)])
+    table.replace_partitions(rows, lambda written: _refuse_repeats(written.where(may_repeat(written, key)), key, table))
+
+
 def _upserted(table: PartitionedTable, partitions: Container[int], batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """``upsert`` for some partitions, whose rows meet the batch in the shuffle that arranges them for writing."""
     stored, sent = table.read(partitions), F.col("_sent").isNotNull()

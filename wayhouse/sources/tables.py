@@ -151,7 +151,10 @@ class Table:
 
     def _read(self, wanted: Callable[[Part], bool]) -> DataFrame:
         manifest = self._manifest()
-        schema, folders = self._schema_in(manifest), [self.location(part) for part in manifest["parts"] if wanted(part)]
+        return self._rows_of(filter(wanted, manifest["parts"]), self._schema_in(manifest))
+
+    def _rows_of(self, parts: Iterable[Part], schema: StructType) -> DataFrame:
+        folders = [self.location(part) for part in parts]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_rows(self.spark, schema)
 
     def _widened_by(self, rows: DataFrame) -> StructType:
@@ -198,12 +201,15 @@ class PartitionedTable(Table):
         """The partitions that hold rows, in ascending order."""
         return sorted({part.partition for part in self.parts()})
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows``, which may come from the table itself, the whole content of the partitions they fall in.
 
         New columns are added; other partitions read as null there and need no rewriting.
+        ``check`` gets the rows once they are written aside. If it raises, the table stays as it was.
         """
         schema, written = self._widened_by(rows), self._written_aside(rows, WHOLE)
+        if check:
+            check(self._rows_of(written, schema))
         touched = {part.partition for part in written}
         self._save(schema, [part for part in self.parts() if part.partition not in touched] + written)
 
