@@ -14,7 +14,7 @@ from wayhouse.operators.joins import History, as_of_join
 from wayhouse.operators.merge import merge_into
 from wayhouse.plans.landing_upkeep import compact_landing
 from wayhouse.plans.load import CsvExport, land, load_export, truncate_landing
-from wayhouse.plans.marts import build_dimensions, fact_table, rebuild_marts
+from wayhouse.plans.marts import build_dimensions, fact_table, read_dimensions, rebuild_marts
 from wayhouse.plans.reports import mart_destination_report
 from wayhouse.plans.upkeep import rekey_facts, repair_customer_keys
 from wayhouse.quality.audits import load_volume_monitor
@@ -103,6 +103,16 @@ def test_a_rebuild_shuffles_bookings_once_and_before_they_get_their_keys(spark,
     assert listed(fact_table(warehouse, FLIGHT_FACT).read(), "nk_trip_id") == [1, 2]
 
 
+def test_large_dimensions_cost_the_bookings_no_further_shuffle(spark, warehouse, written, without_broadcast):
+    strangers = [flight(2, customer_id=None, airport_src=9), flight(None, None, customer_id=9, aircraft_id=None)]
+    source = source_of(spark, **masters(), flight_bookings=[flight(1), flight(1), flight(1, "2024-04-01"), *strangers])
+    rebuild_marts(warehouse, source, evening(1), [*FLIGHT_FACT.dimensions, FLIGHT_FACT.name])
+    dimensions = read_dimensions(warehouse, FLIGHT_FACT.dimensions)
+    joined = FLIGHT_FACT.build(source("flight_bookings"), dimensions, evening(1))
+    assert listed(fact_table(warehouse, FLIGHT_FACT).read()) == listed(joined)
+    assert shuffles_of(written[FLIGHT_FACT.name], "seat_number") == 1
+
+
 def test_looking_up_keys_first_does_not_change_which_row_wins(spark, warehouse, without_broadcast):
     flights = [flight(seat_number="1A", customer_id=2, airport_dst=3), flight(seat_number="1B")]
     source = source_of(spark, **masters(), flight_bookings=flights)
