@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import customer, evening, flight, listed, march, masters, source_of, stay, write_export, write_tables
 from tests.test_plans import executed_steps, metric, plan_of
-from wayhouse.models.facts import FLIGHT_FACT
+from wayhouse.models.facts import FACTS, FLIGHT_FACT
 from wayhouse.operators.dedup import thinned
 from wayhouse.operators.joins import History, as_of_join
 from wayhouse.operators.merge import merge_into
@@ -113,6 +113,19 @@ def test_large_dimensions_cost_the_bookings_no_further_shuffle(spark, warehouse,
     assert shuffles_of(written[FLIGHT_FACT.name], "seat_number") == 1
 
 
+@pytest.mark.parametrize("fact", FACTS, ids=lambda fact: fact.name)
+def test_a_fact_of_many_tasks_is_shuffled_in_parcels_alone(
+    spark, warehouse, written, without_broadcast, rough_tables, monkeypatch, fact
+):
+    tasks = spark.sparkContext.defaultParallelism + 1
+    monkeypatch.setattr("wayhouse.operators.dedup._tasks_and_allowance", lambda rows, sampled: (tasks, sampled))
+    source = open_source(spark, rough_tables)
+    rebuild_marts(warehouse, source, evening(1), [*fact.dimensions, fact.name])
+    joined = fact.build(source(fact.bookings.table), read_dimensions(warehouse, fact.dimensions), evening(1))
+    assert listed(fact_table(warehouse, fact).read()) == listed(joined)
+    assert [shuffles_of(written[fact.name], column) for column in ("_parcel", "price")] == [1, 0]
+
+
 def test_looking_up_keys_first_does_not_change_which_row_wins(spark, warehouse, without_broadcast):
     flights = [flight(seat_number="1A", customer_id=2, airport_dst=3), flight(seat_number="1B")]
     source = source_of(spark, **masters(), flight_bookings=flights)

@@ -9,6 +9,7 @@ from tests.rows import flight, listed, source_of
 from tests.test_plans import metric
 from wayhouse.models.bookings import FLIGHTS
 from wayhouse.operators.dedup import latest_for_table, may_repeat
+from wayhouse.operators.shuffles import TASK, sent_to_tasks
 from wayhouse.quality.checks import Relationship, Unique, run_tests
 from wayhouse.sources.tables import ARRANGED
 
@@ -27,6 +28,20 @@ def test_similar_flights_travel_together_in_fewer_bytes(spark, warehouse):
     assert metric(current, "Exchange", "shuffleBytesWritten") < 0.7 * metric(plain, "Exchange", "shuffleBytesWritten")
 
 
+def test_rows_for_many_tasks_travel_in_under_half_the_bytes(spark):
+    tasks = spark.sparkContext.defaultParallelism + 1
+    rows = spark.range(0, 5000 * tasks, numPartitions=1).selectExpr(
+        "id AS trip",
+        "pmod(hash(id), 100000) AS customer",
+        "concat('WH', pmod(hash(id, 1), 500)) AS flight",
+        "concat(pmod(hash(id, 2), 40), 'C') AS seat",
+        f"int(id % {tasks}) AS {TASK}",
+    )
+    sent, plain = sent_to_tasks(rows, tasks, {}, ["flight"]), rows.repartitionById(tasks, TASK)
+    assert listed(sent) == listed(rows)
+    assert metric(sent, "Exchange", "shuffleBytesWritten") < 0.5 * metric(plain, "Exchange", "shuffleBytesWritten")
+
+
 def test_one_large_trip_is_shared_among_all_tasks(spark, warehouse):
     rows = spark.range(200_000).selectExpr(
         "if(id % 4 = 0, id, NULL) AS trip", "id AS leg", "DATE '2024-03-01' AS day", "DATE '2024-03-02' AS loaded_on"

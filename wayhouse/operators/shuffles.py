@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayhouse.operators.joins import union_all
+from wayhouse.operators.parcels import packed, unpacked
 
 ROWS_PER_SORT = 1_000_000
+MIN_ROWS_PER_PARCEL = 100
 
 # The number of the task that a row is to go to. It is never null.
 TASK = "_task"
 
+_IS_ROW = "_is_row"
+
 
 def in_sortable_tasks(rows: DataFrame, column: str, rows_per_sort: int = ROWS_PER_SORT) -> DataFrame:
     """Share each Parquet split among several tasks, by a column, if it packs more rows than one should sort."""
@@ -32,15 +36,15 @@ def sent_to_tasks(rows: DataFrame, tasks: int, lookups: Mapping[str, DataFrame],
     again; instead, each task is sent the entries that its rows refer to, for which the rows are read once more.
     ``alike`` are columns in which many rows agree, the coarsest first. They affect the volume, never the result.
     """
-    sent = _side_by_side(rows, alike) if alike else rows
     entries = [_entries_for(rows, on, lookup) for on, lookup in lookups.items()]
-    met = union_all([sent.withColumn("_is_row", F.lit(True)), *entries]).repartitionById(tasks, TASK)
+    send = _sent_in_parcels if _parcels_pay(rows, tasks) else _sent_singly
+    met = send(rows, entries, tasks, alike)
     found = {
         name: F.min(name).over(Window.partitionBy(on, TASK))
         for on, lookup in lookups.items()
         for name in lookup.drop(on).columns
     }
-    return met.withColumns(found).where("_is_row").select(*rows.columns, *found)
+    return met.withColumns(found).where(_IS_ROW).select(*rows.columns, *found)
 
 
 def _entries_for(rows: DataFrame, on: str, lookup: DataFrame) -> DataFrame:
@@ -49,10 +53,33 @@ def _entries_for(rows: DataFrame, on: str, lookup: DataFrame) -> DataFrame:
     return wanted.join(lookup.hint("merge"), on).withColumn(TASK, F.explode(TASK))
 
 
+def _parcels_pay(rows: DataFrame, tasks: int) -> bool:
+    """Packing costs time, which is wasted on one wave of tasks, or if each task is sent only a few rows at a time."""
+    return rows.sparkSession.sparkContext.defaultParallelism < tasks <= ROWS_PER_SORT / MIN_ROWS_PER_PARCEL
+
+
+def _sent_singly(rows: DataFrame, entries: Sequence[DataFrame], tasks: int, alike: Sequence[str]) -> DataFrame:
+    sent = _side_by_side(rows, alike) if alike else rows
+    return union_all([sent.withColumn(_IS_ROW, F.lit(True)), *entries]).repartitionById(tasks, TASK)
+
+
+def _sent_in_parcels(rows: DataFrame, entries: Sequence[DataFrame], tasks: int, alike: Sequence[str]) -> DataFrame:
+    spare_bits = 62 - tasks.bit_length()
+    order = F.shiftleft(F.col(TASK).cast("bigint"), spare_bits) + _likeness(alike, spare_bits)
+    frames = [rows.sortWithinPartitions(order).withColumn(_IS_ROW, F.lit(True))]
+    frames += [frame.sortWithinPartitions(TASK) for frame in entries]
+    parcels = union_all([packed(frame, TASK) for frame in frames])
+    return unpacked(parcels.repartitionById(tasks, TASK), TASK, union_all(frames).schema)
+
+
 def _side_by_side(rows: DataFrame, alike: Sequence[str]) -> DataFrame:
     """Put similar rows, and the columns in which they agree, next to each other."""
-    # One number, with a few bits for each column, sorts much faster than the columns do.
-    bits = 62 // len(alike)
-    order = sum(F.shiftleft(F.pmod(F.xxhash64(name), 2**bits), bits * n) for n, name in enumerate(reversed(alike)))
     fixed_width = [name for name, kind in rows.dtypes if name not in alike and kind != "string"]
-    return rows.sortWithinPartitions(order).select(*dict.fromkeys([*fixed_width, *alike, *rows.columns]))
+    return rows.sortWithinPartitions(_likeness(alike, 62)).select(*dict.fromkeys([*fixed_width, *alike, *rows.columns]))
+
+
+def _likeness(alike: Sequence[str], bits: int) -> Column:
+    """One number, with a few of its ``bits`` for each column. It sorts much faster than the columns do."""
+    each = bits // max(1, len(alike))
+    digits = (F.shiftleft(F.pmod(F.xxhash64(name), 2**each), each * n) for n, name in enumerate(reversed(alike)))
+    return sum(digits, F.lit(0))
